@@ -1,0 +1,118 @@
+"""The part of the isolation forest that runs inside tasks: growing a tree and finding leaves.
+
+Method: Liu, Ting and Zhou, "Isolation Forest", ICDM 2008. Trees are numbered like a heap: the
+root is node 1, and node k has the children 2k (value at most the cut) and 2k + 1.
+
+This module is sent to the workers by value, so it may import nothing but NumPy.
+"""
+
+import numpy as np
+
+EULER_GAMMA = 0.5772156649
+LEAF = -1
+
+_WORD_BITS = 64
+# Rows looked up at a time: few enough for their bit masks to stay in the processor's cache.
+_CHUNK_ROWS = 256
+
+
+def expected_path(rows):
+    """The mean depth at which one of `rows` points would be isolated."""
+    many = np.maximum(rows, 3).astype(float)
+    depth = 2 * (np.log(many - 1) + EULER_GAMMA) - 2 * (many - 1) / many
+    return np.where(rows > 2, depth, rows - 1.0)
+
+
+def grow_tree(points, random):
+    """Yield (node_id, depth, feature, cut, rows) for each node of one tree over `points`."""
+    deepest = (max(len(points), 2) - 1).bit_length()
+    pending = [(1, 0, points)]
+    while pending:
+        node, depth, inside = pending.pop()
+        low, high = inside.min(axis=0), inside.max(axis=0)
+        varying = np.flatnonzero(low < high)
+        if depth == deepest or not len(varying):
+            yield node, depth, LEAF, np.nan, len(inside)
+            continue
+        feature = varying[random.integers(len(varying))]
+        cut = min(random.uniform(low[feature], high[feature]), np.nextafter(high[feature], -np.inf))
+        left = inside[:, feature] <= cut
+        pending += [(2 * node, depth + 1, inside[left]), (2 * node + 1, depth + 1, inside[~left])]
+        yield node, depth, feature, cut, len(inside)
+
+
+class LeafIndex:
+    """Finds a point's leaf in every tree at once, without walking the trees.
+
+    A leaf is a box, and has one bit. For each feature a table gives, for every gap between
+    neighbouring cuts, the bits of the leaves that cover the gap. The AND of a point's table rows
+    leaves one bit per tree (after Lucchese et al., "QuickScorer", SIGIR 2015).
+
+    `feature`, `cut` and `rows` are arrays indexed by tree and node; `rows` is 0 where there is
+    no node.
+    """
+
+    def __init__(self, feature, cut, rows, features):
+        self.trees = len(rows)
+        self.sample_path = float(expected_path(rows[0, 1]))
+        tree, leaf = np.nonzero((rows > 0) & (feature == LEAF))
+        low, high, saved = self._climb(feature, cut, rows, tree, leaf, features)
+
+        leaves = np.bincount(tree)
+        words = -(-leaves // _WORD_BITS)
+        first_place = (np.cumsum(words) - words) * _WORD_BITS
+        place = np.arange(len(tree)) + (first_place - (np.cumsum(leaves) - leaves))[tree]
+        word, bit = np.divmod(place, _WORD_BITS)
+
+        self.cuts = [np.unique(cut[feature == number]) for number in range(features)]
+        self.masks = []
+        for number, cuts in enumerate(self.cuts):
+            switches = np.zeros((len(cuts) + 2, words.sum()), np.uint64)
+            first_gap = np.searchsorted(cuts, low[:, number], "right")
+            for gap in (first_gap, np.searchsorted(cuts, high[:, number]) + 1):
+                np.bitwise_xor.at(switches, (gap, word), np.uint64(1) << bit.astype(np.uint64))
+            self.masks.append(np.bitwise_xor.accumulate(switches, out=switches))
+
+        # Each word has a slot per bit, and one more that holds zero for "no bit set".
+        self.first_slot = np.arange(words.sum()) * (_WORD_BITS + 1)
+        self.saved = np.zeros((words.sum() * (_WORD_BITS + 1), features))
+        self.saved[self.first_slot[word] + bit] = saved
+        self.saved_in_all = self.saved.sum(axis=1)
+
+    @staticmethod
+    def _climb(feature, cut, rows, tree, leaf, features):
+        """Each leaf's box, and by how much the splits on each feature shortened its path."""
+        low = np.full((len(leaf), features), -np.inf)
+        high = np.full((len(leaf), features), np.inf)
+        saved = np.zeros((len(leaf), features))
+        node = leaf.copy()
+        while len(climbing := np.flatnonzero(node > 1)):
+            child, parent = (tree[climbing], node[climbing]), (tree[climbing], node[climbing] // 2)
+            side, is_right = (climbing, feature[parent]), node[climbing] % 2 == 1
+            low[side] = np.maximum(low[side], np.where(is_right, cut[parent], -np.inf))
+            high[side] = np.minimum(high[side], np.where(is_right, np.inf, cut[parent]))
+            saved[side] += expected_path(rows[parent]) - 1 - expected_path(rows[child])
+            node[climbing] //= 2
+        return low, high, saved
+
+    def _mean_over_trees(self, points, per_slot):
+        gaps = [np.searchsorted(cuts, points[:, number]) for number, cuts in enumerate(self.cuts)]
+        sums = np.empty((len(points), *per_slot.shape[1:]))
+        for start in range(0, len(points), _CHUNK_ROWS):
+            chunk = slice(start, start + _CHUNK_ROWS)
+            bits = self.masks[0][gaps[0][chunk]]
+            for masks, gap in zip(self.masks[1:], gaps[1:]):
+                bits &= masks[gap[chunk]]
+            bits -= np.uint64(1)
+            sums[chunk] = per_slot.take(self.first_slot + np.bitwise_count(bits), axis=0).sum(axis=1)
+        return sums / self.trees
+
+    def scores(self, points):
+        """2 ^ (-mean path length / expected path length): near 1 for points isolated at once."""
+        if not self.sample_path:
+            return np.full(len(points), 0.5)
+        return 2.0 ** (self._mean_over_trees(points, self.saved_in_all) / self.sample_path - 1)
+
+    def contributions(self, points):
+        """Each feature's part of log2(2 * score). Positive parts make a point more anomalous."""
+        return self._mean_over_trees(points, self.saved) / (self.sample_path or 1.0)
