@@ -47,6 +47,16 @@ def hundredths(measure: str) -> Column:
     return fixed_point(F.col(measure), 2)
 
 
+def exact_sum_sql(term: str, bits: int) -> str:
+    """SQL for the sum of whole numbers of up to `bits` bits, as a decimal that cannot overflow.
+
+    The upper and lower halves are added as longs, and become decimals only once per group.
+    """
+    half = bits // 2
+    upper, lower = f"sum(shiftright({term}, {half}))", f"sum(({term}) & {2**half - 1})"
+    return f"(CAST({upper} AS DECIMAL(19,0)) * {2**half} + {lower})"
+
+
 def total_of(summed_hundredths: Column) -> Column:
     return (summed_hundredths.cast("decimal(20,0)") / 100).cast(MEASURE_TOTAL)
 

@@ -1,9 +1,7 @@
-"""The part of the isolation forest that runs inside tasks: growing a tree and finding leaves.
+"""Growing an isolation tree, and finding the leaves of a batch of points.
 
 Method: Liu, Ting and Zhou, "Isolation Forest", ICDM 2008. Trees are numbered like a heap: the
 root is node 1, and node k has the children 2k (value at most the cut) and 2k + 1.
-
-This module is sent to the workers by value, so it may import nothing but NumPy.
 """
 
 import numpy as np
@@ -32,7 +30,7 @@ def grow_tree(points, random):
         low, high = inside.min(axis=0), inside.max(axis=0)
         varying = np.flatnonzero(low < high)
         if depth == deepest or not len(varying):
-            yield node, depth, LEAF, np.nan, len(inside)
+            yield node, depth, LEAF, None, len(inside)
             continue
         feature = varying[random.integers(len(varying))]
         cut = min(random.uniform(low[feature], high[feature]), np.nextafter(high[feature], -np.inf))

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.functions.labels import anomaly_type
-from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, exceeds, hundredths, zscore
+from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, exceeds, zscore
+from linegauge.operators.drift import mean_torque, with_drift
 from linegauge.operators.forest import (
     MOST_FORESTS_AT_ONCE,
     Forest,
@@ -17,7 +18,7 @@ from linegauge.operators.forest import (
     fit_forest,
     fit_forests,
 )
-from linegauge.operators.moments import fit_scaling, fit_scalings, mean_and_deviation, moment_sums
+from linegauge.operators.moments import fit_line_scalings, fit_scaling, mean_and_deviation, merged_sums, sums_by
 from linegauge.operators.quantiles import (
     Span,
     exact_percentile,
@@ -25,7 +26,10 @@ from linegauge.operators.quantiles import (
     span_metrics,
     unflagged_share,
 )
-from linegauge.runtime import Written, materialize
+from linegauge.runtime import Written, materialize, union_all
+
+# The columns that labelling adds, apart from the forest's `raw_score`.
+LABELS = ("torque_zscore", "zscore_anomaly", "iforest_score", "iforest_anomaly", "anomaly_type")
 
 
 @dataclass(frozen=True)
@@ -70,14 +74,21 @@ class Detector:
     cutoff: float
     threshold: float = DEFAULT_Z_THRESHOLD
 
+    @property
+    def fitted_rows(self) -> int:
+        return self.forest.scaling.rows
+
+    @cached_property
+    def _raw_score(self) -> Column:
+        return ForestScorer(SparkSession.active(), [self.forest]).raw_score()
+
     def label_scored(self, scored: DataFrame) -> DataFrame:
         torque_zscore = self.forest.scaling.zscore("torque_value")
         return _with_labels(scored, torque_zscore, self.threshold, self.cutoff)
 
     def label(self, records: DataFrame) -> DataFrame:
         """Add both scores, both flags and `anomaly_type`. Rows do not affect each other."""
-        scorer = ForestScorer(records.sparkSession, [self.forest])
-        return self.label_scored(records.withColumn("raw_score", scorer.raw_score()))
+        return self.label_scored(records.withColumn("raw_score", self._raw_score))
 
 
 def _score_and_cut(
@@ -128,22 +139,22 @@ def anomalies_only(labelled: DataFrame) -> DataFrame:
     return labelled.where("zscore_anomaly OR iforest_anomaly")
 
 
-def score_per_group(facts: DataFrame, by: str, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
-    """Judge each group, such as a line, by a scaling, forest and cutoff of its own.
+def score_per_line(facts: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """Judge each `assembly_line` by a scaling, forest and cutoff of its own.
 
-    The rows of a group are never brought together: every task scores whichever rows it reads.
-    Groups are taken a few at a time, which keeps the broadcast forests small.
+    The rows of a line are never brought together: every task scores whichever rows it reads.
+    Lines are taken a few at a time, which keeps the broadcast forests small.
     """
-    scalings = list(fit_scalings(facts, by, settings.forest.features).items())
+    scalings = sorted(fit_line_scalings(facts, settings.forest.features).items())
     parts = []
     for first in range(0, len(scalings), MOST_FORESTS_AT_ONCE):
-        groups, own_scalings = zip(*scalings[first : first + MOST_FORESTS_AT_ONCE])
-        slot = F.coalesce(*(F.when(F.col(by).eqNullSafe(group), n) for n, group in enumerate(groups)))
-        rows = facts.where(slot.isNotNull())
+        lines, own_scalings = zip(*scalings[first : first + MOST_FORESTS_AT_ONCE])
+        slot = (F.array_position(F.lit(list(lines)), F.col("assembly_line")) - 1).cast("int")
+        rows = facts.where(F.col("assembly_line").isin(*lines))
         forests = fit_forests(rows, slot, own_scalings, settings.forest, ["production_id"])
         scored, cutoffs = _score_and_cut(rows, slot, forests, settings.contamination)
         parts.append(_with_forest_flag(scored.frame, F.get(F.lit(cutoffs), slot)))
-    return reduce(DataFrame.unionByName, parts or [_with_forest_flag(_without_rows(facts), 0.0)])
+    return union_all(parts or [_with_forest_flag(_without_rows(facts), 0.0)])
 
 
 def explain_anomalies(facts: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
@@ -196,17 +207,17 @@ def group_torque_outliers(facts: DataFrame, by: str, threshold: float = DEFAULT_
 
     Adds `group_zscore`, and `is_plant_outlier` for those that the plant-wide rule finds too.
     """
-    sums = materialize(facts.groupBy(by).agg(*moment_sums(hundredths("torque_value")))).frame
-    figures = [figure.alias(name) for name, figure in mean_and_deviation(2).items()]
-    plant_sums = sums.agg(*(F.sum(name).alias(name) for name in ("units", "total", "squares")))
-    plant = plant_sums.select(F.struct(*figures)).scalar()
-    torque = F.col("torque_value")
+    sums = materialize(sums_by(facts, [by], ["torque_value"])).frame
+    figures = mean_and_deviation("torque_value").alias("_own")
+    plant = sums.agg(merged_sums("torque_value").alias("torque_value")).select(figures).scalar()
+    own_score, plant_score = (
+        zscore(F.col("torque_value"), basis["mean"], basis["deviation"]) for basis in (F.col("_own"), plant)
+    )
     return (
-        facts.join(sums.select(by, *figures), by)
-        .withColumn("group_zscore", zscore(torque, F.col("mean"), F.col("deviation")))
+        facts.join(sums.select(by, figures), by)
+        .withColumns({"group_zscore": own_score, "is_plant_outlier": exceeds(plant_score, threshold)})
         .where(exceeds(F.col("group_zscore"), threshold))
-        .withColumn("is_plant_outlier", exceeds(zscore(torque, plant["mean"], plant["deviation"]), threshold))
-        .drop("mean", "deviation")
+        .drop("_own")
     )
 
 
@@ -228,8 +239,8 @@ def daily_counts(labelled: DataFrame) -> DataFrame:
     return counts.where("anomaly_count > 0")
 
 
-def compare_detectors(labelled: DataFrame) -> DataFrame:
-    """One row: how much each detector flags, how far they agree, and the defects they catch."""
+def compare_detectors(labelled: DataFrame, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
+    """One row: what each detector flags, how far they agree, the defects they catch, and the drifting machines."""
     conditions = {
         "defects": "defect_flag",
         "zscore_flagged": "zscore_anomaly",
@@ -239,5 +250,6 @@ def compare_detectors(labelled: DataFrame) -> DataFrame:
         "zscore_defects": "zscore_anomaly AND defect_flag",
         "iforest_defects": "iforest_anomaly AND defect_flag",
     }
-    counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
-    return labelled.agg(F.count("*").alias("facts"), *counts)
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    drifting = with_drift(mean_torque(labelled, "machine_id"), threshold=threshold).agg(F.count_if("is_drift"))
+    return labelled.agg(F.count("*").alias("facts"), *counts).withColumn("drifting_machines", drifting.scalar())

@@ -4,17 +4,20 @@ Cleaning is a projection and a filter: it needs no shuffle and works on streams
 other than the nine raw fields are passed through.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.errors import MissingColumnsError
 from linegauge.functions import parsing
-from linegauge.functions.numbers import finite_or_null, overflows_measure
+from linegauge.functions.numbers import finite_or_null, is_finite, overflows_measure
 from linegauge.functions.times import utc_date
 from linegauge.operators.constraints import (
     LINE_RANGE,
     TORQUE_RANGE,
     Rule,
+    any_of,
     first_broken,
     is_not_uuid,
     outside,
@@ -37,7 +40,7 @@ _PARSERS = {
 }
 
 
-def require_columns(frame: DataFrame, required: tuple[str, ...] = RAW_FIELDS) -> None:
+def require_columns(frame: DataFrame, required: Sequence[str] = RAW_FIELDS) -> None:
     """Fail naming the absent columns. Case matters, and further columns are allowed."""
     missing = set(required).difference(frame.columns)
     if missing:
@@ -86,6 +89,11 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return keep_usable(normalize_feed(feed))
 
 
+def with_finite_measures(cleaned: DataFrame) -> DataFrame:
+    """The cleaned records that can be scored. Cleaning lets infinite measures other than torque pass."""
+    return cleaned.where(~any_of(~is_finite(F.col(measure)) for measure in MEASURES))
+
+
 def drop_rules() -> list[Rule]:
     """Why cleaning drops a typed record. Unknown torque counts as impossible, not as missing."""
     impossible = ~F.coalesce(has_possible_torque(), F.lit(False))

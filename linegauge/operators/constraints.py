@@ -7,7 +7,7 @@ before a load writes.
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from linegauge.errors import ConstraintError
 from linegauge.functions.numbers import overflows_measure
+from linegauge.runtime import checkpointed, union_all
 from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, MEASURES, STAGED_FACTS
 
 # Inclusive limits of what the warehouse stores.
@@ -75,6 +76,11 @@ def operator_rules() -> list[Rule]:
     return _not_null(DIM_OPERATOR.schema) + lengths
 
 
+def dimension_rules(lines: tuple[int, int] = LINE_RANGE) -> tuple[list[Rule], ...]:
+    """The rules for dates, machines and operators."""
+    return date_rules(), machine_rules(lines), operator_rules()
+
+
 def fact_rules(*, numbered: bool = True) -> list[Rule]:
     """Rules for facts with unrounded measures. Facts not yet `numbered` need no production_id."""
     return [
@@ -118,26 +124,36 @@ def count_violations(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return frame.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def fact_checks(schema: StructType) -> dict[str, Column]:
+    """Aggregates that find incomplete facts and impossible torque."""
+    gaps = _not_null(schema, "production_id")
+    return {
+        "null_columns": F.concat_ws(",", *(F.when(F.bool_or(gap.broken), gap.column) for gap in gaps)),
+        "rows_with_null": F.count_if(any_of(gap.broken for gap in gaps)),
+        "torque_out_of_range": F.count_if(torque_rule().broken),
+    }
+
+
+def require_passed(found: Mapping[str, Any]) -> None:
+    """Raise `ConstraintError`, saying why, unless the results of `fact_checks` are clean."""
+    faults = [f"nulls in {found['null_columns']}"] if found["rows_with_null"] else []
+    if found["torque_out_of_range"]:
+        faults.append(f"torque outside {list(TORQUE_RANGE)} in {found['torque_out_of_range']} rows")
+    if faults:
+        raise ConstraintError(f"The facts hold {' and '.join(faults)}")
+
+
 def check_facts(facts: DataFrame, *, strict: bool = False) -> DataFrame:
     """One row that tells whether facts are complete and their torque is possible.
 
-    With `strict`, a batch that does not pass raises `ConstraintError` saying why.
+    With `strict`, a batch that does not pass raises `ConstraintError`.
     """
-    gaps = _not_null(facts.schema, "production_id")
-    names = [F.when(F.bool_or(gap.broken), gap.column) for gap in gaps]
-    verdict = facts.agg(
-        F.count("*").alias("rows_checked"),
-        F.concat_ws(",", *names).alias("null_columns"),
-        F.count_if(any_of(gap.broken for gap in gaps)).alias("rows_with_null"),
-        F.count_if(torque_rule().broken).alias("torque_out_of_range"),
-    ).withColumn("passed", F.expr("rows_with_null = 0 AND torque_out_of_range = 0"))
+    checks = (check.alias(name) for name, check in fact_checks(facts.schema).items())
+    found = facts.agg(F.count("*").alias("rows_checked"), *checks)
+    verdict = found.withColumn("passed", F.expr("rows_with_null = 0 AND torque_out_of_range = 0"))
     if strict:
-        found = verdict.first()
-        faults = [f"nulls in {found.null_columns}"] if found.rows_with_null else []
-        if found.torque_out_of_range:
-            faults.append(f"torque outside {list(TORQUE_RANGE)} in {found.torque_out_of_range} rows")
-        if faults:
-            raise ConstraintError(f"The facts hold {' and '.join(faults)}")
+        verdict = checkpointed(verdict)
+        require_passed(verdict.first().asDict())
     return verdict
 
 
@@ -148,12 +164,9 @@ def orphan_keys(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
     looked up, so the child is scanned once and a very common key costs no more than a rare one.
     """
     used = child.unpivot([], list(parents), "column_name", "key_value").dropna()
-    known = reduce(
-        DataFrame.unionByName,
-        (
-            parent.select(F.lit(key).alias("column_name"), F.col(key).alias("key_value"))
-            for key, parent in parents.items()
-        ),
+    known = union_all(
+        parent.select(F.lit(key).alias("column_name"), F.col(key).alias("key_value"))
+        for key, parent in parents.items()
     )
     counted = used.groupBy(*used.columns).agg(F.count("*").alias("facts"))
     return counted.join(known.distinct(), used.columns, "left_anti")

@@ -12,19 +12,16 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from linegauge.functions.numbers import uniform_draw
-from linegauge.operators import isolation_trees
-from linegauge.operators.isolation_trees import LEAF, LeafIndex, grow_tree
+from linegauge.kernels.isolation_trees import LEAF, LeafIndex, grow_tree
 from linegauge.operators.moments import Scaling, fit_scaling
-from linegauge.schemas import DOUBLE, INT, MEASURES, STRING, struct_of
-
-# Workers then need no installed copy of this package.
-cloudpickle.register_pickle_by_value(isolation_trees)
+from linegauge.schemas import DOUBLE, INT, MEASURES, STRING, extended, struct_of
 
 NODES = struct_of(tree_id=INT, node_id=INT, depth=INT, feature=STRING, cut=DOUBLE, n_rows=INT)
 
@@ -50,7 +47,7 @@ class Forest:
     """`nodes` has the columns of `NODES`. Its cuts are in the standardised units of `scaling`."""
 
     scaling: Scaling
-    nodes: pd.DataFrame
+    nodes: pa.Table
 
     def arrays(self) -> dict:
         """The forest as plain NumPy arrays, indexed by tree and node."""
@@ -58,9 +55,9 @@ class Forest:
         at = nodes["tree_id"].to_numpy(), nodes["node_id"].to_numpy()
         shape = at[0].max() + 1, at[1].max() + 1
         feature, cut, rows = np.full(shape, LEAF, np.int16), np.zeros(shape), np.zeros(shape, np.int32)
-        feature[at] = pd.Categorical(nodes["feature"], features).codes
-        cut[at] = nodes["cut"].astype(float)
-        rows[at] = nodes["n_rows"]
+        feature[at] = pc.index_in(nodes["feature"], pa.array(features)).fill_null(LEAF).to_numpy()
+        cut[at] = nodes["cut"].to_numpy()
+        rows[at] = nodes["n_rows"].to_numpy()
         return {"trees": (feature, cut, rows, len(features)), **_scaling_arrays(self.scaling)}
 
 
@@ -106,23 +103,24 @@ def fit_forests(
     features, sample_size, seed = list(settings.features), settings.sample_size, settings.seed % 2**64
     scales = [_scaling_arrays(scaling) for scaling in scalings]
     names = np.array([*features, None])
+    slotted = extended(NODES, slot=INT)
+    schema = to_arrow_schema(slotted)
 
-    def grow(group: tuple, lot: pd.DataFrame) -> pd.DataFrame:
-        number, tree_id = group
+    def grow(lot: pa.Table) -> pa.Table:
+        number, tree_id = lot["slot"][0].as_py(), lot["tree_id"][0].as_py()
         sample = np.argsort(lot["draw"].to_numpy())[:sample_size]
         points = np.column_stack([lot[name].to_numpy()[sample] for name in features])
         points = (points - scales[number]["means"]) / scales[number]["deviations"]
         node, depth, feature, cut, rows = zip(*grow_tree(points, np.random.default_rng([seed, tree_id])))
-        columns = {"node_id": node, "depth": depth, "feature": names[list(feature)], "cut": cut}
-        return pd.DataFrame({"slot": number, "tree_id": tree_id, **columns, "n_rows": rows})
+        columns = [[tree_id] * len(node), node, depth, names[list(feature)], cut, rows, [number] * len(node)]
+        return pa.table(columns, schema=schema)
 
     lots = _deal_rows(frame, slot, [scaling.rows for scaling in scalings], key, settings)
     # The lots are few bytes but much work, so Spark must not merge their partitions.
     tasks = min(settings.trees, frame.sparkSession.sparkContext.defaultParallelism)
-    trees = lots.repartition(tasks, "slot", "tree_id").groupBy("slot", "tree_id")
-    nodes = trees.applyInPandas(grow, f"slot int, {NODES.toDDL()}").toArrow().to_pandas()
+    nodes = lots.repartition(tasks, "slot", "tree_id").groupBy("slot", "tree_id").applyInArrow(grow, slotted).toArrow()
     return [
-        Forest(scaling, nodes.loc[nodes["slot"] == number, NODES.fieldNames()])
+        Forest(scaling, nodes.filter(pc.equal(nodes["slot"], number)).drop_columns("slot").combine_chunks())
         for number, scaling in enumerate(scalings)
     ]
 
@@ -155,17 +153,18 @@ class ForestScorer:
     def _evaluate(self, method, fields: list[str], slot: Column | int) -> Column:
         shared = self._forests
 
-        @F.pandas_udf(struct_of(**dict.fromkeys(fields, DOUBLE)))
-        def isolation_forest(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf(struct_of(**dict.fromkeys(fields, DOUBLE)))
+        def isolation_forest(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             indexes = {}
-            for slots, *columns in batches:
-                points, result = np.column_stack(columns), np.empty((len(slots), len(fields)))
-                for number in slots.unique():
-                    forest, own = shared.value[number], (slots == number).to_numpy()
+            for batch in batches:
+                slots, points = np.asarray(batch[0]), np.column_stack(batch[1:])
+                result = np.empty((len(slots), len(fields)))
+                for number in np.unique(slots):
+                    forest, own = shared.value[number], slots == number
                     if number not in indexes:
                         indexes[number] = LeafIndex(*forest["trees"])
                     scaled = (points[own] - forest["means"]) / forest["deviations"]
                     result[own] = method(indexes[number], scaled).reshape(len(scaled), -1)
-                yield pd.DataFrame(result, columns=fields)
+                yield pa.StructArray.from_arrays(list(result.T), fields)
 
         return isolation_forest(F.lit(slot), *(F.col(name).cast("double") for name in self._features))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linegauge.functions import times
 from linegauge.functions.labels import ALL_TIME, count_text, line_label, month_label, ratio_text
-from linegauge.functions.numbers import percent
+from linegauge.functions.numbers import exact_sum_sql, percent
 from linegauge.operators.totals import figures, roll_up, summed_totals, totals_by
 
 DEFAULT_TOP = 5
@@ -126,8 +126,9 @@ def defect_rates(records: DataFrame, by: str = "assembly_line") -> DataFrame:
 
 
 def mean_reading_torque() -> Column:
-    """The mean of unrounded, possible torque readings, the same in whatever order they are added."""
-    return F.avg(F.col("torque_value").cast("decimal(22,18)")).cast("double").alias("avg_torque")
+    """The mean of possible torque readings to twelve decimals, the same in whatever order they are added."""
+    total = exact_sum_sql("bigint(rint(torque_value * 1e12))", bits=50)
+    return F.expr(f"double({total} / count(*)) / 1e12 AS avg_torque")
 
 
 def record_kpis() -> list[Column]:
@@ -135,7 +136,7 @@ def record_kpis() -> list[Column]:
     return [
         F.count("*").alias("units"),
         percent(F.count_if("defect_flag"), F.count("*")).alias("defect_rate_pct"),
-        F.avg("torque_value").alias("avg_torque"),
+        mean_reading_torque(),
         F.avg("cycle_time_seconds").alias("avg_cycle_time"),
         F.sum("downtime_minutes").alias("total_downtime"),
     ]

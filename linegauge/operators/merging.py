@@ -27,13 +27,13 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return incoming.join(stored, key, "left_anti")
 
 
-def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows with `changes` laid over them. Each side is evaluated once."""
+def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """Stored rows with `changes` laid over them. A stored row stays only if its `order_by` is higher."""
     both = stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
-    return last_per_key(both, keys, ["_is_new"]).drop("_is_new")
+    return last_per_key(both, keys, [*order_by, "_is_new"]).drop("_is_new")
 
 
-def add_up(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the sum of every other column, in that column's own type."""
-    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in frame.schema if f.name not in keys]
-    return frame.groupBy(*keys).agg(*sums)
+def add_up(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sum of every other column over both frames."""
+    sums = [F.sum(column).alias(column) for column in stored.columns if column not in keys]
+    return stored.unionByName(changes).groupBy(*keys).agg(*sums)

@@ -1,8 +1,8 @@
 """Means and population standard deviations from exact sums.
 
-Counts, sums and sums of squares are kept as whole numbers. They can be added across partitions,
-groups and stream batches in any order with the same result, and the deviation of equal values
-is exactly zero instead of nearly so.
+Counts, sums and sums of squares are kept as whole hundredths. They can be added across
+partitions and groups in any order with the same result, and the deviation of equal values is
+exactly zero instead of nearly so.
 """
 
 from collections.abc import Sequence
@@ -11,39 +11,48 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linegauge.functions.numbers import hundredths, zscore
+from linegauge.functions.numbers import exact_sum_sql, hundredths, zscore
 from linegauge.schemas import MEASURES
 
-_WHOLE = "decimal(16,0)"
+# The hundredths of a stored measure fit in this many bits.
+_BITS = 34
 
 
-def moment_terms(steps: Column) -> dict[str, Column]:
-    """What a fixed-point value adds to `total` and to `squares`."""
-    whole = steps.cast(_WHOLE)
-    return {"total": whole, "squares": whole * whole}
+def moment_sums(steps: str) -> Column:
+    """An aggregate over a column of hundredths: a struct of `units`, `total` and `squares`.
 
+    A square can overflow 64 bits, so it is summed as the three products of its halves.
+    """
+    half = _BITS // 2
+    high, low = f"shiftright({steps}, {half})", f"({steps} & {2**half - 1})"
+    products = {f"{high} * {high}": 4**half, f"{high} * {low}": 2 * 2**half, f"{low} * {low}": 1}
+    squares = " + ".join(f"{exact_sum_sql(product, _BITS)} * {weight}" for product, weight in products.items())
+    return F.expr(f"struct(count({steps}) AS units, {exact_sum_sql(steps, _BITS)} AS total, {squares} AS squares)")
 
-def moment_sums(steps: Column, prefix: str = "") -> list[Column]:
-    """The aggregates `units`, `total` and `squares` of a fixed-point value."""
-    sums = [F.sum(term).alias(prefix + name) for name, term in moment_terms(steps).items()]
-    return [F.count(steps).alias(f"{prefix}units"), *sums]
 
+def merged_sums(sums: str) -> Column:
+    """An aggregate that adds up structs made by `moment_sums`."""
+    return F.struct(*(F.sum(f"{sums}.{name}").alias(name) for name in ("units", "total", "squares")))
 
-def mean_and_deviation(decimals: int, prefix: str = "") -> dict[str, Column]:
-    """`mean` and `deviation` from the columns of `moment_sums`."""
-    units, total, squares = (F.col(prefix + name) for name in ("units", "total", "squares"))
-    mean = F.try_divide(total.cast("double"), units)
-    # Squares are moved to the whole number nearest the mean while they are still exact, so that
+
+def mean_and_deviation(sums: str) -> Column:
+    """A struct of `mean` and `deviation` from one made by `moment_sums`. Null without units."""
+    units, total = f"{sums}.units", f"{sums}.total"
+    # Squares are moved to a whole number near the mean while they are still exact, so that
     # nothing cancels once they are doubles.
-    pivot = F.rint(mean).cast("long").cast(_WHOLE)
-    excess = total - units.cast(_WHOLE) * pivot
-    about_pivot = squares - pivot * (total + excess)
-    spread = units * about_pivot.cast("double") - F.pow(excess.cast("double"), 2)
-    step = float(10**decimals)
-    return {
-        "mean": F.try_divide(total.cast("double"), units * step),
-        "deviation": F.try_divide(F.sqrt(spread), units * step),
-    }
+    pivot = f"CAST(rint(try_divide(double({total}), {units})) AS DECIMAL(11,0))"
+    excess = f"({total} - {units} * {pivot})"
+    spread = f"{units} * double({sums}.squares - {pivot} * ({total} + {excess})) - pow({excess}, 2)"
+    return F.expr(
+        f"struct(try_divide(double({total}), {units} * 100) AS mean,"
+        f" try_divide(sqrt({spread}), {units} * 100) AS deviation)"
+    )
+
+
+def sums_by(facts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per group, the `moment_sums` of each stored measure under the measure's own name."""
+    steps = facts.select(*by, *(hundredths(measure).alias(measure) for measure in measures))
+    return steps.groupBy(*by).agg(*(moment_sums(measure).alias(measure) for measure in measures))
 
 
 @dataclass(frozen=True)
@@ -72,16 +81,14 @@ class Scaling:
         return F.sqrt(sum(value * value for value in scaled))
 
 
-def _scaling_rows(frame: DataFrame, by: Sequence[str], measures: Sequence[str]) -> list[Row]:
-    sums = [total for m in measures for total in moment_sums(hundredths(m), f"{m}_")]
-    figures = [F.array(*mean_and_deviation(2, f"{m}_").values()).alias(m) for m in measures]
-    summed = frame.groupBy(*by).agg(F.count("*").alias("rows"), *sums)
-    return summed.select(*by, "rows", *figures).collect()
+def _scaling_rows(facts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> list[Row]:
+    figures = [mean_and_deviation(measure).alias(measure) for measure in measures]
+    return sums_by(facts, by, measures).select(*by, f"{measures[0]}.units", *figures).collect()
 
 
 def _scaling(row: Row, measures: Sequence[str]) -> Scaling:
-    means = {measure: row[measure][0] or 0.0 for measure in measures}
-    return Scaling(row["rows"], means, {measure: row[measure][1] or 0.0 for measure in measures})
+    means = {measure: row[measure].mean or 0.0 for measure in measures}
+    return Scaling(row.units, means, {measure: row[measure].deviation or 0.0 for measure in measures})
 
 
 def fit_scaling(facts: DataFrame, measures: Sequence[str] = MEASURES) -> Scaling:
@@ -89,6 +96,6 @@ def fit_scaling(facts: DataFrame, measures: Sequence[str] = MEASURES) -> Scaling
     return _scaling(_scaling_rows(facts, [], measures)[0], measures)
 
 
-def fit_scalings(facts: DataFrame, by: str, measures: Sequence[str] = MEASURES) -> dict[object, Scaling]:
-    """One scaling for each value of a column that has few values, such as the line."""
-    return {row[by]: _scaling(row, measures) for row in _scaling_rows(facts, [by], measures)}
+def fit_line_scalings(facts: DataFrame, measures: Sequence[str] = MEASURES) -> dict[int, Scaling]:
+    """One scaling for each line. Lines are smallints, which bounds their number."""
+    return {row.assembly_line: _scaling(row, measures) for row in _scaling_rows(facts, ["assembly_line"], measures)}

@@ -1,7 +1,5 @@
 """Data-quality measures, and the long-form report that gathers them."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from linegauge.operators.drift import drift_size, with_drift
 from linegauge.operators.kpis import defects_by_line
 from linegauge.operators.star import with_machine
 from linegauge.operators.totals import fact_totals, figures
-from linegauge.runtime import checkpointed
+from linegauge.runtime import checkpointed, union_all
 from linegauge.schemas import RAW_FIELDS
 
 REPORT_COLUMNS = ("scope", "entity", "metric", "value")
@@ -122,7 +120,7 @@ def quality_report(facts: DataFrame, machines: DataFrame, threshold: float = DEF
             ("machine_torque_drift", "is_drift", "is_drift"),
         ),
     ]
-    return reduce(DataFrame.unionByName, sections)
+    return union_all(sections)
 
 
 def report_as_text(report: DataFrame) -> DataFrame:

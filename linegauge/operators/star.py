@@ -24,7 +24,7 @@ class Star(NamedTuple):
     facts: DataFrame
     dates: DataFrame
     machines: DataFrame
-    operators: DataFrame
+    operators: DataFrame | None = None
 
     @property
     def dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -89,18 +89,24 @@ def machine_of_line(machines: DataFrame) -> DataFrame:
     return machines.groupBy("assembly_line").agg(F.min("machine_id").alias("machine_id"))
 
 
+def rounded_measures() -> dict[str, Column]:
+    return {measure: round_measure(F.col(measure)) for measure in MEASURES}
+
+
 def stored_form() -> dict[str, Column]:
     """The engine id and the measures as the warehouse keeps them."""
-    rounded = {measure: round_measure(F.col(measure)) for measure in MEASURES}
-    return {"engine_id": lower_ascii(F.col("engine_id")), **rounded}
+    return {"engine_id": lower_ascii(F.col("engine_id")), **rounded_measures()}
+
+
+def date_id_of(moment: str = "timestamp") -> Column:
+    return date_key(utc_date(F.col(moment))).alias("date_id")
 
 
 def fact_rows(cleaned: DataFrame, machines: DataFrame) -> DataFrame:
     """Records with machine and date keys for their line and time. An unknown line gives null."""
     # The lookup has at most one row for each smallint.
     keyed = cleaned.join(F.broadcast(machine_of_line(machines)), "assembly_line", "left")
-    dated = keyed.withColumn("date_id", date_key(utc_date(F.col("timestamp"))))
-    return dated.drop("assembly_line", "timestamp")
+    return keyed.select("*", date_id_of()).drop("assembly_line", "timestamp")
 
 
 def build_star(cleaned: DataFrame, stored_machines: DataFrame) -> Star:

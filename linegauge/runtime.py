@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -20,22 +21,29 @@ from pyspark.sql.types import StructType
 from linegauge.errors import ConfigurationError
 from linegauge.sources.files import OwnFolder
 
+_scratch_roots: dict[str, OwnFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="linegauge-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_folder(spark)}/linegauge", f"{purpose}-")
+    """A new place inside the shared folder. It lasts until the application ends."""
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        _scratch_roots[shared] = OwnFolder(spark, shared, "linegauge-").remove_at_exit()
+    return OwnFolder(spark, _scratch_roots[shared].path, f"{purpose}-")
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ class Written:
     @property
     def frame(self) -> DataFrame:
         stored = self.spark.read.schema(self.schema).parquet(self.folder.path)
-        return stored.select(*self.schema.fieldNames())
+        return stored.to(self.schema)
 
     def __enter__(self) -> "Written":
         return self
@@ -73,14 +81,24 @@ class Written:
 
 
 def write_observed(
-    frame: DataFrame, folder: OwnFolder, metrics: dict[str, Column], partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    folder: OwnFolder,
+    metrics: dict[str, Column],
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> Written:
-    """Write Parquet and evaluate the aggregates in `metrics` in the same pass."""
+    """Write Parquet and evaluate the aggregates in `metrics` in the same pass.
+
+    They are taken in the final stage, where Spark counts a task once however often it is retried.
+    """
     observation = Observation()
     figures = [figure.alias(name) for name, figure in {"rows": F.count("*"), **metrics}.items()]
-    frame.observe(observation, *figures).write.partitionBy(*partition_by).parquet(folder.path)
+    rows = frame.observe(observation, *figures)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
     schema = StructType([field for field in frame.schema if field.name not in partition_by])
-    return Written(frame.sparkSession, folder, schema, observation.get)
+    return Written(frame.sparkSession, folder, schema.toNullable(), observation.get)
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Written:
@@ -94,9 +112,11 @@ def materialize(frame: DataFrame, **metrics: Column) -> Written:
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and with its types."""
-    return frame.selectExpr(
-        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    )
+    return frame.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -108,7 +128,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, as none of them would fill the cluster alone."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

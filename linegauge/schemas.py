@@ -30,20 +30,19 @@ RAW_FIELDS = (
     "timestamp",
 )
 MEASURES = ("torque_value", "temperature_celsius", "cycle_time_seconds", "downtime_minutes")
+READINGS = ("torque_value", "temperature_celsius", "cycle_time_seconds", "defect_flag", "downtime_minutes")
 
 
 def struct_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    return T.StructType([*schema, *struct_of(**columns)])
+
+
 def _readings(measure: T.DataType) -> dict[str, T.DataType]:
-    return {
-        "torque_value": measure,
-        "temperature_celsius": measure,
-        "cycle_time_seconds": measure,
-        "defect_flag": BOOLEAN,
-        "downtime_minutes": measure,
-    }
+    return {name: measure if name in MEASURES else BOOLEAN for name in READINGS}
 
 
 def _facts(measure: T.DataType) -> T.StructType:
@@ -118,6 +117,7 @@ PRODUCTION_ANOMALIES = TableSpec(
 )
 DIMENSIONS = (DIM_DATE, DIM_MACHINE, DIM_OPERATOR)
 STAR_TABLES = (*DIMENSIONS, FACT_PRODUCTION)
+ANALYSED_TABLES = (FACT_PRODUCTION, DIM_DATE, DIM_MACHINE)
 
 RAW_EXPORT = struct_of(**dict.fromkeys(RAW_FIELDS, STRING))
 RAW_PRODUCTION = struct_of(source_row=BIGINT, file_id=BIGINT, **dict.fromkeys(RAW_FIELDS, STRING))
@@ -132,3 +132,15 @@ UNIT_RECORD = struct_of(
 UNIT_FEED = T.StructType([T.StructField("arrival_seq", BIGINT), *UNIT_RECORD])
 STAGED_FACTS = _facts(DOUBLE)
 OPERATOR_CHANGES = T.StructType([T.StructField("change_seq", BIGINT), *DIM_OPERATOR.schema])
+STAR_EXPORT = struct_of(
+    position=BIGINT,
+    production_id=BIGINT,
+    engine_id=STRING,
+    machine_id=BIGINT,
+    assembly_line=SMALLINT,
+    machine_description=STRING,
+    operator_id=BIGINT,
+    date_id=BIGINT,
+    full_date=DATE,
+    **_readings(MEASURE),
+)

@@ -48,19 +48,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, text: str, draft: str, location: str) -> bool:
-    """Make a complete file appear at `location`. Returns False if one is there already."""
-    system, draft_path = _resolve(spark, draft)
-    stream = system.create(draft_path, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    path = _hadoop(spark, "Path")(location)
-    if not system.exists(path) and system.rename(draft_path, path):
-        return True
-    system.delete(draft_path, False)
-    return False
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file or folder a new name. Returns False, and changes nothing, if the name is taken."""
+    system, path = _resolve(spark, target)
+    if system.exists(path):
+        return False
+    system.mkdirs(path.getParent())
+    return system.rename(_hadoop(spark, "Path")(source), path)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -69,9 +63,28 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     system, path = _resolve(spark, target)
     if system.isDirectory(path):
         raise IsADirectoryError(f"{target} is a folder, not a file")
-    _hadoop(spark, "FileUtil").copy(
-        source_system, source_path, system, path, False, True, system.getConf()
-    )
+    _hadoop(spark, "FileUtil").copy(source_system, source_path, system, path, False, True, system.getConf())
+
+
+def latest_note(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The number and text of the last note that `publish_note` left in a folder; 0 if none."""
+    number = count_matches(spark, f"{folder}/*.json")
+    return number, read_text(spark, f"{folder}/{number:010d}.json") if number else None
+
+
+def publish_note(spark: SparkSession, folder: str, number: int, text: str) -> bool:
+    """Make a complete numbered file appear. Returns False if that number is taken."""
+    draft = f"{folder}/{uuid.uuid4().hex}.draft"
+    system, path = _resolve(spark, draft)
+    stream = system.create(path, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if move(spark, draft, f"{folder}/{number:010d}.json"):
+        return True
+    system.delete(path, False)
+    return False
 
 
 class OwnFolder:
@@ -85,3 +98,9 @@ class OwnFolder:
     def remove(self) -> None:
         system, path = _resolve(self._spark, self.path)
         system.delete(path, True)
+
+    def remove_at_exit(self) -> "OwnFolder":
+        system, path = _resolve(self._spark, self.path)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return self

@@ -6,21 +6,25 @@ was read earlier stays valid, and a table can be replaced by a result computed f
 """
 
 import json
-import uuid
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from linegauge.errors import ConcurrentWriteError
-from linegauge.runtime import Written, conform, local_frame, write_observed
-from linegauge.schemas import BIGINT, STRING, TableSpec, struct_of
+from linegauge.runtime import Written, conform, local_frame, materialize, union_all, write_observed
+from linegauge.schemas import BIGINT, STRING, TableSpec, extended
 from linegauge.sources import files
 
-# A long-running writer keeps this many of its own replaced batches for readers still using them.
-REPLACED_BATCHES_KEPT = 20
+# The month (yyyyMM) under which a dated table keeps a row.
+MONTH_ID = "date_id div 100"
+
+
+def months_touched() -> Column:
+    """An aggregate: the months of some dated rows. The calendar bounds their number."""
+    return F.expr(f"collect_set({MONTH_ID})")
 
 
 class Mark(NamedTuple):
@@ -31,16 +35,19 @@ class Mark(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    batches: list[str] = field(default_factory=list)
+class _Content:
+    folders: list[str] = field(default_factory=list)
     attached: str | None = None
     max_key: int | None = None
     marks: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def has_files(self) -> bool:
+        return bool(self.folders or self.attached)
+
 
 class Table:
-    """One version of a table. It moves on with its own writes, or when it is refreshed.
+    """One version of a table. It moves on only with its own writes.
 
     A write fails with `ConcurrentWriteError` if someone else has written since, because keys and
     ids derived from the older version may no longer be free.
@@ -50,39 +57,36 @@ class Table:
         self.spark = spark
         self.location = location.rstrip("/")
         self.spec = spec
-        self._own_batches: list[files.OwnFolder] = []
-        self.refresh()
-
-    def refresh(self) -> "Table":
-        number = files.count_matches(self.spark, f"{self.location}/versions/*.json")
-        stored = files.read_text(self.spark, self._version_file(number)) if number else "{}"
-        self._version = _Version(**json.loads(stored))
-        return self
+        self.version, stored = files.latest_note(spark, f"{self.location}/versions")
+        self._content = _Content(**json.loads(stored or "{}"))
 
     @property
     def exists(self) -> bool:
-        return self._version.number > 0
+        return self.version > 0
 
     def has_seen(self, mark: Mark | None) -> bool:
-        return mark is not None and self._version.marks.get(mark.writer, -1) >= mark.sequence
-
-    def read(self, date_ids: tuple[int, int] | None = None) -> DataFrame:
-        """All rows, or those of a dated table within an inclusive range of `date_id`."""
-        rows = self._read_batches(date_ids) if self._version.batches else None
-        if self._version.attached:
-            attached = self.spark.read.schema(self.spec.schema).parquet(self._version.attached)
-            rows = attached if rows is None else attached.unionByName(rows)
-        if rows is None:
-            return local_frame(self.spark, [], self.spec.schema)
-        return rows.where(F.col("date_id").between(*date_ids)) if date_ids else rows
+        return mark is not None and self._content.marks.get(mark.writer, -1) >= mark.sequence
+
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those that a dated table keeps under some months."""
+        content, parts = self._content, []
+        if content.attached:
+            rows = self.spark.read.schema(self.spec.schema).parquet(content.attached)
+            parts.append(rows if months is None else rows.where(F.expr(MONTH_ID).isin(*months)))
+        if content.folders:
+            data = f"{self.location}/data"
+            schema = extended(self.spec.schema, batch=STRING, month_id=BIGINT)
+            reader = self.spark.read.schema(schema).option("basePath", data)
+            rows = reader.parquet(*(f"{data}/{folder}" for folder in content.folders))
+            rows = rows if months is None else rows.where(F.col("month_id").isin(*months))
+            parts.append(rows.drop("batch", "month_id"))
+        return union_all(parts) if parts else local_frame(self.spark, [], self.spec.schema)
 
     def max_key(self) -> int | None:
         """The highest key. Once known it is carried from version to version without a scan."""
-        version = self._version
-        if version.max_key is None and (version.batches or version.attached):
-            highest = self.read().agg(F.max(self.spec.key)).first()[0]
-            self._version = replace(version, max_key=highest)
-        return self._version.max_key
+        if self._content.max_key is None and self._content.has_files:
+            self._content = replace(self._content, max_key=self.read().agg(F.max(self.spec.key)).first()[0])
+        return self._content.max_key
 
     def next_key(self) -> int:
         return (self.max_key() or 0) + 1
@@ -94,12 +98,12 @@ class Table:
 
     def reset(self) -> None:
         """Start again from no rows and no memory of earlier writes."""
-        self._publish(_Version())
+        self._publish(_Content())
 
     def attach(self, parquet_location: str) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor changed."""
         files.require_input(self.spark, parquet_location)
-        self._publish(_Version(attached=files.absolute(self.spark, parquet_location)))
+        self._publish(_Content(attached=files.absolute(self.spark, parquet_location)))
 
     def stage(self, frame: DataFrame, **metrics: Column) -> Written:
         """Write a batch that stays invisible until it is committed."""
@@ -109,61 +113,62 @@ class Table:
             metrics["max_key"] = F.max(self.spec.key)
         if not self.spec.dated:
             return write_observed(rows, folder, metrics)
-        rows = rows.withColumn("month_id", F.expr("date_id div 100"))
-        rows = rows.sortWithinPartitions("month_id", "date_id")
-        return write_observed(rows, folder, metrics, ["month_id"])
+        rows = rows.withColumn("month_id", F.expr(MONTH_ID))
+        return write_observed(rows, folder, {**metrics, "months": months_touched()}, ["month_id"], ["date_id"])
 
-    def commit(self, batch: Written, mark: Mark | None = None, *, replacing: bool = False) -> int:
-        """Show a staged batch beside or instead of the stored rows. Returns the rows added."""
-        if self.has_seen(mark) or not (batch.rows or replacing):
+    def commit(self, batch: Written, mark: Mark | None = None) -> int:
+        """Show a staged batch beside the stored rows. Returns the number of rows added."""
+        if self.has_seen(mark) or not batch.rows:
             batch.folder.remove()
             return 0
-        base = _Version(marks=self._version.marks) if replacing else self._version
-        highest = batch.metrics.get("max_key")
-        if base.batches or base.attached:
-            highest = None if None in (highest, base.max_key) else max(highest, base.max_key)
-        marks = {**base.marks, mark.writer: mark.sequence} if mark else base.marks
-        batches = [*base.batches, batch.folder.name]
-        self._publish(replace(base, batches=batches, max_key=highest, marks=marks))
-        self._own_batches.append(batch.folder)
-        self._remove_own_replaced_batches()
-        return batch.rows
+        return self._add(self._content, batch, mark)
 
     def append(self, frame: DataFrame, mark: Mark | None = None) -> int:
         return 0 if self.has_seen(mark) else self.commit(self.stage(frame), mark)
 
     def replace(self, frame: DataFrame, mark: Mark | None = None) -> int:
-        return 0 if self.has_seen(mark) else self.commit(self.stage(frame), mark, replacing=True)
+        return 0 if self.has_seen(mark) else self._add(_Content(), self.stage(frame), mark)
+
+    def rewrite(
+        self, months: Collection[int] | None, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None
+    ) -> int:
+        """Replace the rows of some months by `change(rows)`, and leave the other months' files alone.
+
+        Attached files are not laid out by month, so while there are any, `change` gets every row.
+        """
+        if months is None or self._content.attached or self.has_seen(mark):
+            return self.replace(change(self.read()), mark)
+        endings = tuple(f"/month_id={month}" for month in months)
+        others = [folder for folder in self._content.folders if not folder.endswith(endings)]
+        return self._add(_Content(others), self.stage(change(self.read(months))), mark)
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark | None = None
+    ) -> None:
+        """Rewrite what `changes` touch as `combine(stored, changes)`. No changes write nothing."""
+        if self.has_seen(mark):
+            return
+        with materialize(changes, **({"months": months_touched()} if self.spec.dated else {})) as incoming:
+            if incoming.rows:
+                self.rewrite(incoming.metrics.get("months"), lambda rows: combine(rows, incoming.frame), mark)
 
     def unused_folders(self) -> list[str]:
-        """Batch folders that this version does not name: replaced, abandoned or being written."""
-        folders = files.matches(self.spark, f"{self.location}/data/batch=*")
-        live = set(self._version.batches)
-        return [folder for folder in folders if folder.rsplit("/", 1)[1] not in live]
-
-    def _read_batches(self, date_ids: tuple[int, int] | None) -> DataFrame:
-        data = f"{self.location}/data"
-        schema = StructType([*self.spec.schema, *struct_of(batch=STRING, month_id=BIGINT)])
-        reader = self.spark.read.schema(schema).option("basePath", data)
-        rows = reader.parquet(*(f"{data}/{batch}" for batch in self._version.batches))
-        if date_ids:
-            rows = rows.where("month_id BETWEEN {:d} div 100 AND {:d} div 100".format(*date_ids))
-        return rows.drop("batch", "month_id")
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.location}/versions/{number:010d}.json"
-
-    def _publish(self, content: _Version) -> None:
-        version = replace(content, number=self._version.number + 1)
-        draft = f"{self.location}/versions/{uuid.uuid4().hex}.draft"
-        text = json.dumps(asdict(version))
-        if not files.publish_text(self.spark, text, draft, self._version_file(version.number)):
+        """Folders that this version does not name: replaced, abandoned or still being written."""
+        folders = files.matches(self.spark, f"{self.location}/data/batch=*" + "/month_id=*" * self.spec.dated)
+        live = set(self._content.folders)
+        return [folder for folder in folders if folder[folder.rindex("batch=") :] not in live]
+
+    def _add(self, kept: _Content, batch: Written, mark: Mark | None) -> int:
+        name, highest = batch.folder.name, batch.metrics.get("max_key")
+        added = [f"{name}/month_id={month}" for month in batch.metrics["months"]] if self.spec.dated else [name]
+        if kept.has_files:
+            highest = None if None in (highest, kept.max_key) else max(highest, kept.max_key)
+        marks = {**self._content.marks, **({mark.writer: mark.sequence} if mark else {})}
+        self._publish(replace(kept, folders=kept.folders + added, max_key=highest, marks=marks))
+        return batch.rows
+
+    def _publish(self, content: _Content) -> None:
+        text = json.dumps(asdict(content))
+        if not files.publish_note(self.spark, f"{self.location}/versions", self.version + 1, text):
             raise ConcurrentWriteError(f"{self.location} was changed by another job")
-        self._version = version
-
-    def _remove_own_replaced_batches(self) -> None:
-        live = set(self._version.batches)
-        replaced = [folder for folder in self._own_batches if folder.name not in live]
-        for folder in replaced[:-REPLACED_BATCHES_KEPT]:
-            folder.remove()
-            self._own_batches.remove(folder)
+        self.version, self._content = self.version + 1, content

@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from linegauge.errors import MissingTablesError
 from linegauge.operators.star import Star, within_dates
-from linegauge.schemas import (
-    DIM_DATE,
-    DIM_MACHINE,
-    DIM_OPERATOR,
-    FACT_PRODUCTION,
-    PRODUCTION_ANOMALIES,
-    STAR_TABLES,
-    TableSpec,
-)
-from linegauge.sources.table import Table
+from linegauge.schemas import ANALYSED_TABLES, PRODUCTION_ANOMALIES, STAR_TABLES, TableSpec
+from linegauge.sources.inputs import table_location
+from linegauge.sources.table import Table, months_touched
 
 
 class Warehouse:
@@ -55,20 +48,20 @@ class Warehouse:
     def attach(self, folder: str, specs: tuple[TableSpec, ...] = STAR_TABLES) -> "Warehouse":
         """Take over history kept as `NAME.parquet` in `folder`, without copying it."""
         for spec in specs:
-            self.table(spec).attach(f"{folder}/{spec.name}.parquet")
+            self.table(spec).attach(table_location(folder, spec.name))
         return self
 
     def star(self, start: date | None = None, end: date | None = None) -> Star:
-        """The star schema, optionally for an inclusive range of dates.
+        """Facts with their dates and machines, optionally for an inclusive range of dates.
 
-        The range is turned into bounds on `date_id`, which prune month folders and row groups.
+        The range is turned into months and bounds on `date_id`, which prune folders and row groups.
         Facts are opened first: loads write them last, so they never outrun their dimensions.
         """
-        facts, *dimensions = self.require(FACT_PRODUCTION, DIM_DATE, DIM_MACHINE, DIM_OPERATOR)
-        dates, machines, operators = (table.read() for table in dimensions)
+        facts, dates, machines = self.require(*ANALYSED_TABLES)
+        days = within_dates(dates.read(), start, end)
         if start is None and end is None:
-            return Star(facts.read(), dates, machines, operators)
-        dates = within_dates(dates, start, end)
-        first, last = dates.agg(F.min("date_id"), F.max("date_id")).first()
-        chosen = facts.read().limit(0) if first is None else facts.read((first, last))
-        return Star(chosen, dates, machines, operators)
+            chosen = facts.read()
+        else:
+            months, first, last = days.agg(months_touched(), F.min("date_id"), F.max("date_id")).first()
+            chosen = facts.read(months).where(F.col("date_id").between(first, last))
+        return Star(chosen, days, machines.read())
