@@ -3,11 +3,13 @@
 For small files whose headers differ from one to the next, see `uploads`.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.operators.cleaning import require_columns
-from linegauge.schemas import RAW_EXPORT, RAW_FIELDS
+from linegauge.runtime import local_frame
+from linegauge.schemas import RAW_EXPORT, RAW_FIELDS, RAW_PRODUCTION
 from linegauge.sources.csv_output import CSV_DIALECT
 from linegauge.sources.files import require_input
 
@@ -36,11 +38,16 @@ def _with_origin(records: DataFrame) -> DataFrame:
 def read_exports(spark: SparkSession, location: str, split_above: int = LARGEST_UNSPLIT_BYTES) -> DataFrame:
     """The nine raw fields as text, taken by name, with `file_id` and `source_row`.
 
-    Fails if there is no input or the header lacks required columns, naming them. A file whose
-    header differs from the others fails the job that reads it.
+    Fails if the location is absent or the header lacks required columns, naming them. A file whose
+    header differs from the others fails the job that reads it. An empty folder gives no rows.
     """
     require_input(spark, location)
-    header = spark.read.options(**CSV_DIALECT).csv(location)
+    try:
+        header = spark.read.options(**CSV_DIALECT).csv(location)
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return local_frame(spark, [], RAW_PRODUCTION)
     require_columns(header)
 
     def read(multi_line: bool) -> DataFrame:

@@ -8,8 +8,9 @@ from linegauge.operators.star import Star
 from linegauge.runtime import conform
 from linegauge.sources.files import require_input
 
-_SCHEMAS = {
+INPUT_SCHEMAS = {
     **{spec.name: spec.schema for spec in schemas.STAR_TABLES},
+    "raw_production": schemas.RAW_PRODUCTION,
     "csv_files": schemas.CSV_FILES,
     "unit_feed": schemas.UNIT_FEED,
     "staged_facts": schemas.STAGED_FACTS,
@@ -30,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Times that were stored without a zone are taken to be UTC."""
     location = table_location(folder, name)
     require_input(spark, location)
-    return spark.read.schema(_SCHEMAS[name]).parquet(location)
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
 
 
 def read_raw_archive(spark: SparkSession, location: str) -> DataFrame:
