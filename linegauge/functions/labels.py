@@ -50,12 +50,12 @@ def anomaly_type(by_zscore: Column, by_forest: Column) -> Column:
     )
 
 
-def count_text(count: Column) -> Column:
+def count_text(count: str) -> Column:
     """A count with thousands separators: 12,000."""
     return F.format_number(count, 0)
 
 
-def ratio_text(numerator: Column, denominator: Column, decimals: int) -> Column:
-    """The exact ratio of two whole numbers to a fixed number of decimals, halves to even."""
-    ratio = numerator.cast("decimal(19,0)") / denominator.cast("decimal(18,0)")
-    return F.bround(ratio, decimals).cast("string")
+def ratio_text(numerator: str, denominator: str, decimals: int) -> Column:
+    """The exact ratio of two whole numbers, given in SQL, to a fixed number of decimals. Halves go to even."""
+    ratio = f"CAST({numerator} AS DECIMAL(19,0)) / CAST({denominator} AS DECIMAL(18,0))"
+    return F.expr(f"string(bround({ratio}, {decimals}))")

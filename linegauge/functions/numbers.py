@@ -4,51 +4,28 @@ Stored measures have two decimals. They are added up as whole hundredths, which
 the same total in any order, and is about three times as fast as a wide decimal sum.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linegauge.schemas import MEASURE, MEASURE_TOTAL
+from linegauge.schemas import MEASURE
 
 DEFAULT_Z_THRESHOLD = 3.0
 
 # Scores that agree to this many decimals differ only by floating-point error.
 SCORE_DECIMALS = 10
 
-# The least magnitude that rounds to more than a stored measure can hold.
-_MEASURE_OVERFLOW = 99_999_999.995
-
 
-def is_finite(value: Column) -> Column:
+def is_finite_sql(value: str) -> str:
     """False for infinity and for NaN, which Spark sorts above infinity."""
-    return F.abs(value) < math.inf
-
-
-def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
-
-
-def round_measure(value: Column) -> Column:
-    """Two decimals, halves away from zero (1.005 gives 1.01); null if that does not fit."""
-    return value.try_cast(MEASURE)
-
+    return f"abs({value}) < double('inf')"
 
-def overflows_measure(value: Column) -> Column:
-    return (F.abs(value) >= _MEASURE_OVERFLOW) & ~F.isnan(value)
 
-
-def fixed_point(value: Column, decimals: int) -> Column:
-    """A value as a whole number of steps of its last decimal."""
-    return F.rint(value.cast("double") * 10**decimals).cast("long")
-
-
-def hundredths(measure: str) -> Column:
-    return fixed_point(F.col(measure), 2)
+def hundredths_sql(measure: str) -> str:
+    return f"bigint(rint(double({measure}) * 100))"
 
 
 def exact_sum_sql(term: str, bits: int) -> str:
-    """SQL for the sum of whole numbers of up to `bits` bits, as a decimal that cannot overflow.
+    """The sum of whole numbers of up to `bits` bits, as a decimal that cannot overflow.
 
     The upper and lower halves are added as longs, and become decimals only once per group.
     """
@@ -57,18 +34,18 @@ def exact_sum_sql(term: str, bits: int) -> str:
     return f"(CAST({upper} AS DECIMAL(19,0)) * {2**half} + {lower})"
 
 
-def total_of(summed_hundredths: Column) -> Column:
-    return (summed_hundredths.cast("decimal(20,0)") / 100).cast(MEASURE_TOTAL)
+def percent_sql(part: str, whole: str) -> str:
+    """Null if the whole is zero."""
+    return f"try_divide(double({part}) * 100, {whole})"
 
 
-def mean_of(summed_hundredths: Column, count: Column) -> Column:
-    """One division of two whole numbers, so that equal means give equal doubles."""
-    return F.try_divide(summed_hundredths, count * 100)
+def hundredths(measure: str) -> Column:
+    return F.expr(hundredths_sql(measure))
 
 
-def percent(part: Column, whole: Column) -> Column:
-    """Null if the whole is zero."""
-    return F.try_divide(part.cast("double") * 100, whole)
+def round_measure(value: str) -> Column:
+    """Two decimals, halves away from zero (1.005 gives 1.01); null if that does not fit."""
+    return F.expr(f"try_cast({value} AS {MEASURE.simpleString()})")
 
 
 def zscore(value: Column, mean: Column, deviation: Column) -> Column:
@@ -76,7 +53,7 @@ def zscore(value: Column, mean: Column, deviation: Column) -> Column:
     return F.try_divide(value.cast("double") - mean, deviation)
 
 
-def exceeds(score: Column, threshold: float) -> Column:
+def exceeds(score: Column | str, threshold: float) -> Column:
     """Whether a score is strictly beyond a threshold on either side. No score is not."""
     return F.coalesce(F.abs(score) > threshold + 10.0**-SCORE_DECIMALS, F.lit(False))
 

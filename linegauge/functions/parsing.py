@@ -1,7 +1,8 @@
 """Raw text to typed values. Text that cannot be read becomes null and never stops a job.
 
 Spark's casts accept more than exports may contain (`37f` as a number, `yes` as a flag, a bare
-time as today), so each cast is guarded by the pattern of what is allowed.
+time as today), so each cast is guarded by the pattern of what is allowed. Each function takes
+the name of a text column.
 """
 
 import string
@@ -38,50 +39,54 @@ _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
-def _is(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *+{pattern} *+\z")
+def _is(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A *+{pattern} *+\z'"
 
 
-def is_missing_text(text: Column) -> Column:
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+def _is_token(text: str) -> str:
+    return f"{text} IN ({', '.join(map(repr, MISSING_TOKENS))})"
 
 
-def parse_text(text: Column) -> Column:
+def _number(text: str) -> str:
+    # Patterns are most of the cost of parsing. The cast alone is strict enough for text that
+    # begins and ends with a digit and is not hexadecimal, and nearly all text is like that.
+    is_plain = f"{text} >= '0' AND {text} < ':' AND substr({text}, 2, 1) < ':' AND ascii(substr({text}, -1)) BETWEEN 48 AND 57"
+    return f"if({is_plain} OR {_is(text, _NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+
+
+def is_missing_text(text: str) -> Column:
+    return F.expr(f"{text} IS NULL OR {_is_token(text)}")
+
+
+def parse_text(text: str) -> Column:
     """The text as it is, or null for a missing token."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.expr(f"if({_is_token(text)}, NULL, {text})")
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> Column:
     """A decimal or exponent number in ASCII digits, or infinity."""
-    return F.when(_is(text, _NUMBER), text.try_cast("double"))
+    return F.expr(_number(text))
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(text: str) -> Column:
     """A number cut toward zero (`3.7` is 3) that fits 32 bits."""
-    return parse_number(text).try_cast("int")
+    return F.expr(f"try_cast({_number(text)} AS INT)")
 
 
-def parse_flag(text: Column) -> Column:
+def parse_flag(text: str) -> Column:
     """`true` or `false` in any case, or a number, which is true unless it is zero."""
-    return (
-        F.when(_is(text, "(?i:false)"), False)
-        .when(_is(text, "(?i:true)"), True)
-        .otherwise(parse_number(text) != 0)
-    )
+    words = (f"WHEN {text} = '{word}' OR {_is(text, f'(?i:{word})')} THEN {word}" for word in (False, True))
+    return F.expr(f"CASE {' '.join(words)} ELSE {_number(text)} != 0 END")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: str) -> Column:
     """An ISO 8601 date or time. No zone means UTC, and fractions are cut to microseconds."""
-    bare = F.trim(text)
-    zoned = (
-        F.when(_is(text, _DATE + _TIME), F.concat(bare, F.lit("Z")))
-        .when(_is(text, _DATE + _TIME + _ZONE), bare)
-        .when(_is(text, _DATE), F.concat(bare, F.lit("T00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp_ltz")
+    endings = {_DATE + _TIME: "Z", _DATE + _TIME + _ZONE: "", _DATE: "T00:00:00Z"}
+    zoned = (f"WHEN {_is(text, pattern)} THEN trim({text}) || '{ending}'" for pattern, ending in endings.items())
+    return F.expr(f"try_cast(CASE {' '.join(zoned)} END AS TIMESTAMP_LTZ)")
 
 
-def lower_ascii(text: Column) -> Column:
+def lower_ascii(text: str) -> Column:
     """A-Z in lower case, and every other character as it is."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(text.rlike(r"\A[^A-Z]*+\z"), text).otherwise(lowered)
+    letter_by_letter = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return F.expr(f"if(length({text}) = octet_length({text}), lower({text}), {letter_by_letter})")

@@ -15,11 +15,11 @@ _HOUR = 3600 * _SECOND
 _DAY = 24 * _HOUR
 
 
-def _time_of_day(moment: Column) -> Column:
+def _time_of_day(moment: Column | str) -> Column:
     return F.pmod(F.unix_micros(moment), F.lit(_DAY))
 
 
-def _midnight(moment: Column) -> Column:
+def _midnight(moment: Column | str) -> Column:
     return F.unix_micros(moment) - _time_of_day(moment)
 
 
@@ -27,7 +27,7 @@ def _at_hour(moment: Column, hour: int) -> Column:
     return F.timestamp_micros(_midnight(moment) + hour * _HOUR)
 
 
-def utc_date(moment: Column) -> Column:
+def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.rint(_midnight(moment) / _DAY).cast("int"))
 
 
@@ -42,7 +42,7 @@ def calendar_parts(day: Column) -> dict[str, Column]:
     return {name: part(day).try_cast("smallint") for name, part in parts.items()}
 
 
-def week_start(day: Column) -> Column:
+def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))
 
@@ -57,7 +57,7 @@ def align_to_shift(moment: Column) -> Column:
     )
 
 
-def shift_name(aligned: Column) -> Column:
+def shift_name(aligned: Column | str) -> Column:
     """The shift of a time that lies within working hours."""
     is_day = _time_of_day(aligned) < EVENING_SHIFT_HOUR * _HOUR
     return F.when(is_day, "Day").when(~is_day, "Evening")

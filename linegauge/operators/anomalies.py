@@ -19,13 +19,7 @@ from linegauge.operators.forest import (
     fit_forests,
 )
 from linegauge.operators.moments import fit_line_scalings, fit_scaling, mean_and_deviation, merged_sums, sums_by
-from linegauge.operators.quantiles import (
-    Span,
-    exact_percentile,
-    exact_percentiles,
-    span_metrics,
-    unflagged_share,
-)
+from linegauge.operators.quantiles import exact_percentile, exact_percentiles, unflagged_share
 from linegauge.runtime import Written, materialize, union_all
 
 # The columns that labelling adds, apart from the forest's `raw_score`.
@@ -51,19 +45,18 @@ def _with_forest_flag(scored: DataFrame, cutoff: Column | float) -> DataFrame:
     return scored.withColumns({"iforest_score": margin, "iforest_anomaly": margin > 0})
 
 
-def _with_labels(scored: DataFrame, torque_zscore: Column, threshold: float, cutoff: float) -> DataFrame:
-    by_torque = {"torque_zscore": torque_zscore, "zscore_anomaly": exceeds(torque_zscore, threshold)}
-    flagged = _with_forest_flag(scored.withColumns(by_torque), cutoff)
+def _with_labels(scored: DataFrame, torque_zscore: Column, threshold: float) -> DataFrame:
+    flagged = scored.withColumn("torque_zscore", torque_zscore).withColumn("zscore_anomaly", exceeds("torque_zscore", threshold))
     return flagged.withColumn("anomaly_type", anomaly_type(F.col("zscore_anomaly"), F.col("iforest_anomaly")))
 
 
 def _without_rows(frame: DataFrame) -> DataFrame:
-    return frame.limit(0).withColumn("raw_score", F.lit(None).cast("double"))
+    return _with_forest_flag(frame.limit(0).withColumn("raw_score", F.expr("double(NULL)")), 0.0)
 
 
 def no_labels(frame: DataFrame) -> DataFrame:
     """The columns of a labelled frame and no rows: the result when there is nothing to learn from."""
-    return _with_labels(_without_rows(frame), F.lit(None).cast("double"), 0.0, 0.0)
+    return _with_labels(_without_rows(frame), F.expr("double(NULL)"), 0.0)
 
 
 @dataclass(frozen=True)
@@ -83,25 +76,20 @@ class Detector:
         return ForestScorer(SparkSession.active(), [self.forest]).raw_score()
 
     def label_scored(self, scored: DataFrame) -> DataFrame:
-        torque_zscore = self.forest.scaling.zscore("torque_value")
-        return _with_labels(scored, torque_zscore, self.threshold, self.cutoff)
+        return _with_labels(scored, self.forest.scaling.zscore("torque_value"), self.threshold)
 
     def label(self, records: DataFrame) -> DataFrame:
         """Add both scores, both flags and `anomaly_type`. Rows do not affect each other."""
-        return self.label_scored(records.withColumn("raw_score", self._raw_score))
+        return self.label_scored(_with_forest_flag(records.withColumn("raw_score", self._raw_score), self.cutoff))
 
 
 def _score_and_cut(
-    frame: DataFrame, slot: Column, forests: Sequence[Forest], contamination: float
-) -> tuple[Written, list[float]]:
+    frame: DataFrame, keep: Sequence[str], slot: Column, forests: Sequence[Forest], contamination: float
+) -> tuple[Written, dict[int, float]]:
     """Score every row once, store the scores, and find each forest's exact cutoff among them."""
-    scored = frame.withColumn("raw_score", ForestScorer(frame.sparkSession, forests).raw_score(slot))
-    score, numbers = F.col("raw_score"), range(len(forests))
-    metrics = {f"span_{n}": F.struct(*span_metrics(F.when(slot == n, score))) for n in numbers}
-    stored = materialize(scored, **metrics)
-    spans = {number: Span(*stored.metrics[f"span_{number}"]) for number in numbers}
-    cutoffs = exact_percentiles(stored.frame, score, unflagged_share(contamination), slot, spans)
-    return stored, [cutoffs[number] for number in numbers]
+    score = ForestScorer(frame.sparkSession, forests).raw_score(slot)
+    stored = materialize(frame.select(*keep, score.alias("raw_score")))
+    return stored, exact_percentiles(stored.frame, F.col("raw_score"), unflagged_share(contamination), slot)
 
 
 def fit_detector(
@@ -113,18 +101,22 @@ def fit_detector(
     forest = fit_forest(facts, settings.forest, key)
     if forest is None:
         return None
-    scores = facts.select(ForestScorer(facts.sparkSession, [forest]).raw_score().alias("raw_score"))
-    with materialize(scores) as stored:
-        cutoff = exact_percentile(stored.frame, F.col("raw_score"), unflagged_share(settings.contamination))
-    return Detector(forest, cutoff, settings.threshold)
+    scores, cutoffs = _score_and_cut(facts, [], F.lit(0), [forest], settings.contamination)
+    scores.folder.remove()
+    return Detector(forest, cutoffs[0], settings.threshold)
 
 
-def _fit_and_label(facts: DataFrame, settings: DetectionSettings) -> tuple[Forest | None, DataFrame]:
+def _fit_and_score(facts: DataFrame, keep: Sequence[str], settings: DetectionSettings) -> tuple[Detector | None, DataFrame]:
     forest = fit_forest(facts, settings.forest)
     if forest is None:
-        return None, no_labels(facts)
-    scored, [cutoff] = _score_and_cut(facts, F.lit(0), [forest], settings.contamination)
-    return forest, Detector(forest, cutoff, settings.threshold).label_scored(scored.frame)
+        return None, _without_rows(facts.select(*keep))
+    scored, cutoffs = _score_and_cut(facts, keep, F.lit(0), [forest], settings.contamination)
+    return Detector(forest, cutoffs[0], settings.threshold), _with_forest_flag(scored.frame, cutoffs[0])
+
+
+def score_facts(facts: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
+    """Fit the forest on the facts: (production_id, raw_score, iforest_score, iforest_anomaly) for each."""
+    return _fit_and_score(facts, ["production_id"], settings)[1]
 
 
 def label_facts(facts: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
@@ -132,7 +124,8 @@ def label_facts(facts: DataFrame, settings: DetectionSettings = DetectionSetting
 
     Every column of `facts` is stored along with the scores, so pass only those that are needed.
     """
-    return _fit_and_label(facts, settings)[1]
+    detector, scored = _fit_and_score(facts, facts.columns, settings)
+    return detector.label_scored(scored) if detector else no_labels(facts)
 
 
 def anomalies_only(labelled: DataFrame) -> DataFrame:
@@ -140,21 +133,21 @@ def anomalies_only(labelled: DataFrame) -> DataFrame:
 
 
 def score_per_line(facts: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
-    """Judge each `assembly_line` by a scaling, forest and cutoff of its own.
+    """As `score_facts`, but each `assembly_line` has a scaling, forest and cutoff of its own.
 
     The rows of a line are never brought together: every task scores whichever rows it reads.
     Lines are taken a few at a time, which keeps the broadcast forests small.
     """
     scalings = sorted(fit_line_scalings(facts, settings.forest.features).items())
-    parts = []
+    keep, parts = ["production_id", "assembly_line"], []
     for first in range(0, len(scalings), MOST_FORESTS_AT_ONCE):
         lines, own_scalings = zip(*scalings[first : first + MOST_FORESTS_AT_ONCE])
         slot = (F.array_position(F.lit(list(lines)), F.col("assembly_line")) - 1).cast("int")
         rows = facts.where(F.col("assembly_line").isin(*lines))
         forests = fit_forests(rows, slot, own_scalings, settings.forest, ["production_id"])
-        scored, cutoffs = _score_and_cut(rows, slot, forests, settings.contamination)
-        parts.append(_with_forest_flag(scored.frame, F.get(F.lit(cutoffs), slot)))
-    return union_all(parts or [_with_forest_flag(_without_rows(facts), 0.0)])
+        scored, cutoffs = _score_and_cut(rows, keep, slot, forests, settings.contamination)
+        parts.append(_with_forest_flag(scored.frame, F.get(F.lit([cutoffs[n] for n in range(len(lines))]), slot)))
+    return union_all(parts or [_without_rows(facts.select(*keep))])
 
 
 def explain_anomalies(facts: DataFrame, settings: DetectionSettings = DetectionSettings()) -> DataFrame:
@@ -165,11 +158,11 @@ def explain_anomalies(facts: DataFrame, settings: DetectionSettings = DetectionS
     `share_pct` divides up the positive ones, and `position` 1 is the main cause.
     """
     features = settings.forest.features
-    forest, labelled = _fit_and_label(facts.select("production_id", *features), settings)
-    if forest is None:
+    detector, scored = _fit_and_score(facts, ["production_id", *features], settings)
+    if detector is None:
         parts = F.struct(*(F.lit(0.0).alias(name) for name in features))
     else:
-        parts = ForestScorer(facts.sparkSession, [forest]).contributions()
+        parts = ForestScorer(facts.sparkSession, [detector.forest]).contributions()
     causes = [
         F.struct(
             F.col(f"parts.{name}").alias("contribution"),
@@ -181,7 +174,7 @@ def explain_anomalies(facts: DataFrame, settings: DetectionSettings = DetectionS
     none = F.lit(0.0)
     in_all = sum(F.greatest(f"parts.{name}", none) for name in features)
     return (
-        labelled.where("iforest_anomaly")
+        scored.where("iforest_anomaly")
         .withColumn("parts", parts)
         .select("*", F.posexplode(F.sort_array(F.array(*causes), asc=False)).alias("place", "cause"))
         .select(

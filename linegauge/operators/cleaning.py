@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from linegauge.errors import MissingColumnsError
 from linegauge.functions import parsing
-from linegauge.functions.numbers import finite_or_null, is_finite, overflows_measure
+from linegauge.functions.columns import named
+from linegauge.functions.numbers import is_finite_sql
 from linegauge.functions.times import utc_date
 from linegauge.operators.constraints import (
     LINE_RANGE,
     TORQUE_RANGE,
     Rule,
-    any_of,
     first_broken,
     is_not_uuid,
     outside,
+    overflow_rules,
 )
 from linegauge.schemas import MEASURES, RAW_FIELDS
 
@@ -30,6 +31,15 @@ MISSING_FIELD = "missing_field"
 # A record cannot be used without these. Unknown downtime is taken to be none.
 CRITICAL_FIELDS = tuple(field for field in RAW_FIELDS if field != "downtime_minutes")
 
+# Aggregates that account for every record, given its `reason` under the drop rules.
+AUDIT_COUNTS = {
+    "rows_read": "count(*)",
+    "dropped_torque": f"count_if(reason = '{IMPOSSIBLE_TORQUE}')",
+    "dropped_missing": f"count_if(reason = '{MISSING_FIELD}')",
+    "kept": "count_if(reason IS NULL)",
+    "downtime_filled": "count_if(reason IS NULL AND downtime_minutes IS NULL)",
+}
+
 _PARSERS = {
     "engine_id": parsing.parse_text,
     "assembly_line": parsing.parse_id,
@@ -42,43 +52,50 @@ _PARSERS = {
 
 def require_columns(frame: DataFrame, required: Sequence[str] = RAW_FIELDS) -> None:
     """Fail naming the absent columns. Case matters, and further columns are allowed."""
-    missing = set(required).difference(frame.columns)
-    if missing:
+    if missing := set(required).difference(frame.columns):
         raise MissingColumnsError(missing)
 
 
 def parsed_field(field: str) -> Column:
-    return _PARSERS[field](F.col(field))
+    return _PARSERS[field](field)
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
     """Replace the text of the nine raw fields by typed values."""
     require_columns(raw)
-    typed = F.struct(*(parsed_field(field).alias(field) for field in RAW_FIELDS))
     others = [f"`{column}`" for column in raw.columns if column not in RAW_FIELDS]
     # Filters cannot be pushed through a generator, so each field is parsed once and not once
     # more for every condition on it.
-    return raw.select(*others, F.inline(F.array(typed)))
+    return raw.select(*others, F.inline(F.array(F.struct(*map(parsed_field, RAW_FIELDS)))).alias(*RAW_FIELDS))
 
 
 def normalize_feed(feed: DataFrame) -> DataFrame:
     """Turn the NaN and infinite readings of typed feed records into nulls."""
     require_columns(feed)
-    return feed.withColumns({measure: finite_or_null(F.col(measure)) for measure in MEASURES})
+    return feed.withColumns({m: F.expr(f"if({is_finite_sql(m)}, {m}, NULL)") for m in MEASURES})
+
 
+def with_possible_torque(records: DataFrame) -> DataFrame:
+    """Torque is judged before rounding, so 1000.004 is impossible. So is an unknown one."""
+    return records.where("torque_value BETWEEN {} AND {}".format(*TORQUE_RANGE))
 
-def has_possible_torque() -> Column:
-    """Judged before rounding, so 1000.004 is impossible. Null if the torque is unknown."""
-    return F.col("torque_value").between(*TORQUE_RANGE)
+
+def with_critical_fields(records: DataFrame) -> DataFrame:
+    return records.dropna(subset=CRITICAL_FIELDS)
+
+
+def with_finite_measures(cleaned: DataFrame) -> DataFrame:
+    """The cleaned records that can be scored. Cleaning lets infinite measures other than torque pass."""
+    return cleaned.where(" AND ".join(map(is_finite_sql, MEASURES)))
 
 
 def fill_downtime(records: DataFrame) -> DataFrame:
-    return records.withColumn("downtime_minutes", F.coalesce("downtime_minutes", F.lit(0.0)))
+    return records.fillna(0.0, "downtime_minutes")
 
 
 def keep_usable(records: DataFrame) -> DataFrame:
     """Typed records with a possible torque and every critical field. Repeats are all kept."""
-    return fill_downtime(records.where(has_possible_torque()).dropna(subset=CRITICAL_FIELDS))
+    return fill_downtime(with_critical_fields(with_possible_torque(records)))
 
 
 def clean_records(raw: DataFrame) -> DataFrame:
@@ -89,15 +106,10 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return keep_usable(normalize_feed(feed))
 
 
-def with_finite_measures(cleaned: DataFrame) -> DataFrame:
-    """The cleaned records that can be scored. Cleaning lets infinite measures other than torque pass."""
-    return cleaned.where(~any_of(~is_finite(F.col(measure)) for measure in MEASURES))
-
-
 def drop_rules() -> list[Rule]:
     """Why cleaning drops a typed record. Unknown torque counts as impossible, not as missing."""
-    impossible = ~F.coalesce(has_possible_torque(), F.lit(False))
-    gaps = [Rule(field, MISSING_FIELD, F.col(field).isNull()) for field in CRITICAL_FIELDS]
+    impossible = f"torque_value IS NULL OR {outside('torque_value', TORQUE_RANGE)}"
+    gaps = [Rule(field, MISSING_FIELD, f"{field} IS NULL") for field in CRITICAL_FIELDS]
     return [Rule("torque_value", IMPOSSIBLE_TORQUE, impossible), *gaps]
 
 
@@ -106,63 +118,32 @@ def refusal_rules(lines: tuple[int, int] = LINE_RANGE) -> list[Rule]:
     return [
         Rule("assembly_line", "bad_line", outside("assembly_line", lines)),
         Rule("engine_id", "bad_engine_id", is_not_uuid("engine_id")),
-        *(Rule(measure, "overflow", overflows_measure(F.col(measure))) for measure in MEASURES),
+        *overflow_rules(),
     ]
 
 
 def with_reason(records: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add `reason`: the name of the first rule that a typed record breaks, or null."""
-    return records.withColumn("reason", first_broken(rules, [rule.name for rule in rules]))
-
-
-def audit_counts() -> dict[str, Column]:
-    """Aggregates that account for every record, given its `reason` under the drop rules."""
-    reason = F.col("reason")
-    return {
-        "rows_read": F.count("*"),
-        "dropped_torque": F.count_if(reason == IMPOSSIBLE_TORQUE),
-        "dropped_missing": F.count_if(reason == MISSING_FIELD),
-        "kept": F.count_if(reason.isNull()),
-        "downtime_filled": F.count_if(reason.isNull() & F.col("downtime_minutes").isNull()),
-    }
+    return records.withColumn("reason", first_broken(rules, "'{name}'"))
 
 
 def audit_files(raw: DataFrame) -> DataFrame:
     """Per `file_id`: what cleaning does to its records, and the dimension sizes they imply."""
-    kept = F.col("reason").isNull()
-    members = {
-        "date_count": utc_date(F.col("timestamp")),
-        "line_count": F.col("assembly_line"),
-        "operator_count": F.col("operator_id"),
-    }
-    counts = audit_counts()
+    members = {"date_count": "full_date", "line_count": "assembly_line", "operator_count": "operator_id"}
     # Spark copies its input once for each distinct count, so that input is reduced first.
     combinations = (
         with_reason(parse_records(raw), drop_rules())
-        .groupBy("file_id", *(F.when(kept, member).alias(name) for name, member in members.items()))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    return combinations.groupBy("file_id").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        *(F.count_distinct(name).alias(name) for name in members),
+        .withColumn("full_date", utc_date("timestamp"))
+        .groupBy("file_id", *named(**{name: f"if(reason IS NULL, {key}, NULL)" for name, key in members.items()}))
+        .agg(*named(**AUDIT_COUNTS))
     )
+    sums, sizes = {name: f"sum({name})" for name in AUDIT_COUNTS}, {name: f"count(DISTINCT {name})" for name in members}
+    return combinations.groupBy("file_id").agg(*named(**sums, **sizes))
 
 
 def rejected_records(raw: DataFrame, lines: tuple[int, int] = LINE_RANGE) -> DataFrame:
     """Faulty records with their original text, and `reason`, `column_name` and `raw_value`."""
     require_columns(raw)
-    rules = drop_rules() + refusal_rules(lines)
-    faults = [
-        F.struct(
-            F.lit(rule.name).alias("reason"),
-            F.lit(rule.column).alias("column_name"),
-            F.col(f"_original.{rule.column}").alias("raw_value"),
-        )
-        for rule in rules
-    ]
-    return (
-        parse_records(raw.select(F.struct("*").alias("_original"), *RAW_FIELDS))
-        .withColumn("_fault", first_broken(rules, faults))
-        .where(F.col("_fault").isNotNull())
-        .select("_original.*", "_fault.*")
-    )
+    fault = "array(struct('{name}' AS reason, '{column}' AS column_name, _original.{column} AS raw_value))"
+    typed = parse_records(raw.selectExpr("struct(*) AS _original", *RAW_FIELDS))
+    return typed.select("_original.*", F.inline(first_broken(drop_rules() + refusal_rules(lines), fault)))

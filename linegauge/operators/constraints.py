@@ -4,9 +4,7 @@ Parquet enforces nothing, so column domains, primary keys and foreign keys are c
 before a load writes.
 """
 
-import operator
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from linegauge.errors import ConstraintError
-from linegauge.functions.numbers import overflows_measure
+from linegauge.functions.columns import named
 from linegauge.runtime import checkpointed, union_all
 from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, MEASURES, STAGED_FACTS
 
@@ -23,39 +21,40 @@ TORQUE_RANGE = (0, 1000)
 LINE_RANGE = (1, 5)
 CALENDAR_RANGES = {"day": (1, 31), "month": (1, 12), "week_number": (1, 53)}
 LONGEST_OPERATOR_TEXT = 20
+
 UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+# The least magnitude that rounds to more than a stored measure can hold.
+_MEASURE_OVERFLOW = 99_999_999.995
 
 
 class Rule(NamedTuple):
-    """`broken` is true for offending rows, and false or null for the others."""
+    """`broken` is a SQL condition: true for offending rows, and false or null for the others."""
 
     column: str
     name: str
-    broken: Column
+    broken: str
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+def is_missing(field: StructField) -> str:
+    """Null, or NaN in a floating-point column."""
+    is_float = isinstance(field.dataType, (DoubleType, FloatType))
+    return f"(`{field.name}` IS NULL OR isnan(`{field.name}`))" if is_float else f"`{field.name}` IS NULL"
 
 
-def is_missing(field: StructField) -> Column:
-    """Null, or NaN in a floating-point column."""
-    value = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+def outside(column: str, limits: tuple[int, int]) -> str:
+    return "{} NOT BETWEEN {:d} AND {:d}".format(column, *limits)
 
 
-def outside(column: str, limits: tuple[int, int]) -> Column:
-    return ~F.col(column).between(*limits)
+def is_not_uuid(column: str) -> str:
+    return f"{column} NOT RLIKE r'{UUID_PATTERN}'"
 
 
-def is_not_uuid(column: str) -> Column:
-    return ~F.col(column).rlike(UUID_PATTERN)
+def overflow_rules() -> list[Rule]:
+    return [Rule(m, "overflow", f"abs({m}) >= {_MEASURE_OVERFLOW}D AND NOT isnan({m})") for m in MEASURES]
 
 
 def _not_null(schema: StructType, *optional: str) -> list[Rule]:
-    return [Rule(f.name, "not_null", is_missing(f)) for f in schema if f.name not in optional]
+    return [Rule(field.name, "not_null", is_missing(field)) for field in schema if field.name not in optional]
 
 
 def date_rules() -> list[Rule]:
@@ -69,10 +68,8 @@ def machine_rules(lines: tuple[int, int] = LINE_RANGE) -> list[Rule]:
 
 
 def operator_rules() -> list[Rule]:
-    lengths = [
-        Rule(text, "length", F.length(text) > LONGEST_OPERATOR_TEXT)
-        for text in ("shift", "experience_level")
-    ]
+    texts = ("shift", "experience_level")
+    lengths = [Rule(text, "length", f"length({text}) > {LONGEST_OPERATOR_TEXT}") for text in texts]
     return _not_null(DIM_OPERATOR.schema) + lengths
 
 
@@ -83,54 +80,46 @@ def dimension_rules(lines: tuple[int, int] = LINE_RANGE) -> tuple[list[Rule], ..
 
 def fact_rules(*, numbered: bool = True) -> list[Rule]:
     """Rules for facts with unrounded measures. Facts not yet `numbered` need no production_id."""
-    return [
-        *_not_null(STAGED_FACTS, *(() if numbered else ("production_id",))),
-        Rule("engine_id", "uuid", is_not_uuid("engine_id")),
-        *(Rule(measure, "overflow", overflows_measure(F.col(measure))) for measure in MEASURES),
-    ]
+    required = _not_null(STAGED_FACTS) if numbered else _not_null(STAGED_FACTS, "production_id")
+    return [*required, Rule("engine_id", "uuid", is_not_uuid("engine_id")), *overflow_rules()]
 
 
 def torque_rule() -> Rule:
-    return Rule("torque_value", "range", outside("torque_value", TORQUE_RANGE) & ~F.isnan("torque_value"))
+    return Rule("torque_value", "range", f"{outside('torque_value', TORQUE_RANGE)} AND NOT isnan(torque_value)")
 
 
-def first_broken(rules: Sequence[Rule], outcomes: Sequence[Column | str]) -> Column:
-    """The outcome that belongs to the first rule a row breaks; null if it breaks none."""
-    chain = F.when(rules[0].broken, outcomes[0])
-    for rule, outcome in zip(rules[1:], outcomes[1:]):
-        chain = chain.when(rule.broken, outcome)
-    return chain
+def first_broken(rules: Sequence[Rule], outcome: str) -> Column:
+    """For the first rule that a row breaks, `outcome`: SQL that may use its `{column}` and `{name}`."""
+    choices = (f"WHEN {rule.broken} THEN {outcome.format(**rule._asdict())}" for rule in rules)
+    return F.expr(f"CASE {' '.join(choices)} END")
 
 
 def violation(rules: Sequence[Rule]) -> Column:
     """The first broken rule as `column:rule`; null for a valid row."""
-    return first_broken(rules, [f"{rule.column}:{rule.name}" for rule in rules])
+    return first_broken(rules, "'{column}:{name}'")
 
 
 def valid_rows(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return frame.where(violation(rules).isNull())
+    return frame.where(F.isnull(violation(rules)))
 
 
 def count_violations(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(column_name, rule, violations) for every rule, zeros included, from one scan."""
-    counts = [
-        F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.name).alias("rule"),
-            F.count_if(rule.broken).alias("violations"),
-        )
+    counts = (
+        f"struct('{rule.column}' AS column_name, '{rule.name}' AS rule, count_if({rule.broken}) AS violations)"
         for rule in rules
-    ]
-    return frame.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    )
+    return frame.selectExpr(f"array({', '.join(counts)}) AS counts").selectExpr("inline(counts)")
 
 
-def fact_checks(schema: StructType) -> dict[str, Column]:
+def fact_checks(schema: StructType) -> dict[str, str]:
     """Aggregates that find incomplete facts and impossible torque."""
     gaps = _not_null(schema, "production_id")
+    names = (f"if(bool_or({gap.broken}), '{gap.column}', NULL)" for gap in gaps)
     return {
-        "null_columns": F.concat_ws(",", *(F.when(F.bool_or(gap.broken), gap.column) for gap in gaps)),
-        "rows_with_null": F.count_if(any_of(gap.broken for gap in gaps)),
-        "torque_out_of_range": F.count_if(torque_rule().broken),
+        "null_columns": f"concat_ws(',', {', '.join(names)})",
+        "rows_with_null": f"count_if({' OR '.join(gap.broken for gap in gaps)})",
+        "torque_out_of_range": f"count_if({torque_rule().broken})",
     }
 
 
@@ -148,9 +137,8 @@ def check_facts(facts: DataFrame, *, strict: bool = False) -> DataFrame:
 
     With `strict`, a batch that does not pass raises `ConstraintError`.
     """
-    checks = (check.alias(name) for name, check in fact_checks(facts.schema).items())
-    found = facts.agg(F.count("*").alias("rows_checked"), *checks)
-    verdict = found.withColumn("passed", F.expr("rows_with_null = 0 AND torque_out_of_range = 0"))
+    found = facts.agg(*named(rows_checked="count(*)", **fact_checks(facts.schema)))
+    verdict = found.selectExpr("*", "rows_with_null = 0 AND torque_out_of_range = 0 AS passed")
     if strict:
         verdict = checkpointed(verdict)
         require_passed(verdict.first().asDict())
@@ -163,20 +151,14 @@ def orphan_keys(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
     `parents` maps each key column to the frame that defines it. Keys are counted before they are
     looked up, so the child is scanned once and a very common key costs no more than a rare one.
     """
-    used = child.unpivot([], list(parents), "column_name", "key_value").dropna()
-    known = union_all(
-        parent.select(F.lit(key).alias("column_name"), F.col(key).alias("key_value"))
-        for key, parent in parents.items()
-    )
-    counted = used.groupBy(*used.columns).agg(F.count("*").alias("facts"))
-    return counted.join(known.distinct(), used.columns, "left_anti")
+    key = ["column_name", "key_value"]
+    counted = child.unpivot([], list(parents), *key).dropna().groupBy(*key).agg(*named(facts="count(*)"))
+    known = union_all(parent.selectExpr(f"'{name}'", name).toDF(*key) for name, parent in parents.items())
+    return counted.join(known.distinct(), key, "left_anti")
 
 
 def duplicate_keys(frame: DataFrame, key: str) -> DataFrame:
     """(key_value, occurrences, versions) for each repeated key. Plain copies are one version."""
-    versions = frame.dropna(subset=key).groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    return (
-        versions.groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("versions"))
-        .where("occurrences > 1")
-    )
+    versions = frame.dropna(subset=key).groupBy(*frame.columns).agg(*named(_copies="count(*)"))
+    keys = versions.groupBy(key).agg(*named(occurrences="sum(_copies)", versions="count(*)"))
+    return keys.where("occurrences > 1").withColumnRenamed(key, "key_value")

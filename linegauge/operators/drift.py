@@ -2,28 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, SCORE_DECIMALS, exceeds, mean_of, zscore
+from linegauge.functions.columns import named
+from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, SCORE_DECIMALS, exceeds
 from linegauge.functions.times import week_start
 from linegauge.operators.ordering import with_rank
 from linegauge.operators.star import with_date
-from linegauge.operators.totals import figures, roll_up, totals_by
+from linegauge.operators.totals import FIGURES, figures, roll_up, totals_by
 from linegauge.runtime import checkpointed
 
+# The magnitude of `zscore`, in which scores that mirror each other tie.
+DRIFT_SIZE = f"round(abs(zscore), {SCORE_DECIMALS})"
 
-def _peer_figures(over: Window | None = None) -> Column:
-    """Mean and population deviation of `avg_torque`. The deviation is null if all are equal."""
-    least, greatest, mean, deviation = (
-        aggregate("avg_torque") if over is None else aggregate("avg_torque").over(over)
-        for aggregate in (F.min, F.max, F.avg, F.stddev_pop)
-    )
-    return F.struct(mean.alias("mean"), F.when(least < greatest, deviation).alias("deviation"))
+_PEER_ZSCORE = "try_divide(avg_torque - _peers.mean, _peers.deviation)"
 
 
-def _peer_zscore() -> Column:
-    return zscore(F.col("avg_torque"), F.col("_peers.mean"), F.col("_peers.deviation"))
+def _peers(over: str = "") -> Column:
+    """Count, mean and population deviation of `avg_torque`. The deviation is null if all are equal."""
+    count, least, greatest, mean, deviation = (
+        f"{aggregate}(avg_torque) {over}" for aggregate in ("count", "min", "max", "avg", "stddev_pop")
+    )
+    spread = f"if({least} < {greatest}, {deviation}, NULL)"
+    return F.expr(f"struct({count} AS count, {mean} AS mean, {spread} AS deviation) AS _peers")
 
 
 def with_drift(means: DataFrame, within: Sequence[str] = (), threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
@@ -33,10 +35,10 @@ def with_drift(means: DataFrame, within: Sequence[str] = (), threshold: float =
     Among n peers no score can pass sqrt(n - 1), so a threshold of 3 needs at least eleven.
     `means` is read twice.
     """
-    peers = means.groupBy(*within).agg(_peer_figures().alias("_peers"))
+    peers = means.groupBy(*within).agg(_peers())
     compared = means.join(peers, list(within)) if within else means.withColumn("_peers", peers.scalar())
-    scored = compared.select(*means.columns, F.coalesce(_peer_zscore(), F.lit(0.0)).alias("zscore"))
-    return scored.withColumn("is_drift", exceeds(F.col("zscore"), threshold))
+    scored = compared.selectExpr(*means.columns, f"coalesce({_PEER_ZSCORE}, 0) AS zscore")
+    return scored.withColumn("is_drift", exceeds("zscore", threshold))
 
 
 def mean_torque(facts: DataFrame, by: str) -> DataFrame:
@@ -46,19 +48,13 @@ def mean_torque(facts: DataFrame, by: str) -> DataFrame:
 
 def torque_drift(facts: DataFrame, by: str = "machine_id", threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
     """Every group's drift, with its `position` from the most unusual to the least."""
-    drift = checkpointed(with_drift(checkpointed(mean_torque(facts, by)), threshold=threshold))
-    return with_rank(drift, drift_size(), by)
-
-
-def drift_size() -> Column:
-    """The magnitude of `zscore`, in which scores that mirror each other tie."""
-    return F.round(F.abs("zscore"), SCORE_DECIMALS)
+    return with_rank(with_drift(checkpointed(mean_torque(facts, by)), threshold=threshold), DRIFT_SIZE, by)
 
 
 def weekly_drift(facts: DataFrame, dates: DataFrame, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
     """Machine drift within each week, Monday to Sunday."""
     days = with_date(totals_by(facts, "machine_id", "date_id"), dates)
-    weeks = roll_up(days, week_start(F.col("full_date")).alias("week_start"), "machine_id")
+    weeks = roll_up(days, week_start("full_date").alias("week_start"), "machine_id")
     means = weeks.select("week_start", "machine_id", "units", *figures("avg_torque"))
     return with_drift(checkpointed(means), ["week_start"], threshold)
 
@@ -67,15 +63,12 @@ def rolling_drift(
     totals: DataFrame, days: int = 28, fewest_days: int = 7, threshold: float = DEFAULT_Z_THRESHOLD
 ) -> DataFrame:
     """Each line's daily mean against its own daily means on the preceding calendar days."""
-    before = Window.partitionBy("assembly_line").orderBy(F.unix_date("full_date")).rangeBetween(-days, -1)
-    return (
-        roll_up(totals, "assembly_line", "full_date")
-        .select("assembly_line", "full_date", *figures("avg_torque"))
-        .withColumns({"baseline_days": F.count("*").over(before).cast("int"), "_peers": _peer_figures(before)})
-        .withColumn("zscore", F.when(F.col("baseline_days") >= fewest_days, _peer_zscore()))
-        .withColumn("is_drift", exceeds(F.col("zscore"), threshold))
-        .drop("_peers")
-    )
+    # A line has at most one row for each calendar day.
+    earlier = f"PARTITION BY assembly_line ORDER BY unix_date(full_date) RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING"
+    scores = named(baseline_days="int(_peers.count)", zscore=f"if(_peers.count >= {fewest_days:d}, {_PEER_ZSCORE}, NULL)")
+    means = roll_up(totals, "assembly_line", "full_date").select("assembly_line", "full_date", *figures("avg_torque"))
+    scored = means.select("*", _peers(f"OVER ({earlier})")).select(*means.columns, *scores)
+    return scored.withColumn("is_drift", exceeds("zscore", threshold))
 
 
 def wear_trend(facts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -83,26 +76,25 @@ def wear_trend(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
     The normal equations are summed exactly from daily totals, so steady torque has slope zero.
     """
-    day, units, torque = (F.col(name).cast("decimal(19,0)") for name in ("day", "units", "torque_sum"))
-    sums = (
+    sums = named(
+        units="sum(units)",
+        last_date="max(full_date)",
+        torque_sum="sum(torque_sum)",
+        days="sum(units * day)",
+        day_squares="sum(units * day * day)",
+        products="sum(torque_sum * day)",
+    )
+    slope = "try_divide(double(units * products - days * torque_sum), double(units * day_squares - days * days) * 100)"
+    past_middle = "double(units * decimal(unix_date(last_date)) - days) / units"
+    return (
         with_date(totals_by(facts, "machine_id", "date_id"), dates)
-        .withColumn("day", F.unix_date("full_date"))
+        .selectExpr("*", "decimal(unix_date(full_date)) AS day")
         .groupBy("machine_id")
-        .agg(
-            F.sum("units").alias("units"),
-            F.max("full_date").alias("last_date"),
-            F.sum("torque_sum").alias("torque_sum"),
-            F.sum(units * day).alias("days"),
-            F.sum(units * day * day).alias("day_squares"),
-            F.sum(torque * day).alias("products"),
+        .agg(*sums)
+        .select(
+            "machine_id",
+            "units",
+            "last_date",
+            *named(slope_per_day=slope, fitted_torque=f"{FIGURES['avg_torque']} + {slope} * {past_middle}"),
         )
     )
-    days = F.col("days")
-    covariation = (units * F.col("products") - days * torque).cast("double")
-    variation = (units * F.col("day_squares") - days * days).cast("double")
-    slope = F.try_divide(covariation, variation * 100)
-    past_middle = (units * F.unix_date("last_date") - days).cast("double") / F.col("units")
-    fitted = mean_of(F.col("torque_sum"), F.col("units")) + slope * past_middle
-    return sums.select(
-        "machine_id", "units", "last_date", slope.alias("slope_per_day"), fitted.alias("fitted_torque")
-    )

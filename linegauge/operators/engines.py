@@ -24,14 +24,14 @@ def distinct_passes(facts: DataFrame) -> DataFrame:
     )
 
 
-def reloaded_facts(facts: DataFrame) -> DataFrame:
-    """Facts that are copies of an earlier one, which `kept_production_id` names."""
-    copied = distinct_passes(facts).where("copies > 1")
-    return (
-        facts.join(copied, FACT_CONTENT)
-        .where("production_id > first_id")
-        .select(*facts.columns, F.col("first_id").alias("kept_production_id"))
-    )
+def copied_passes(facts: DataFrame) -> DataFrame:
+    """The passes that are stored more than once, each with the id of the copy to keep."""
+    return distinct_passes(facts).where("copies > 1").selectExpr(*FACT_CONTENT, "first_id AS kept_production_id")
+
+
+def reloaded_facts(facts: DataFrame, copied: DataFrame) -> DataFrame:
+    """The facts that are later copies of `copied` passes."""
+    return facts.join(copied, FACT_CONTENT).where("production_id > kept_production_id")
 
 
 def engine_history(facts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def engine_history(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def engine_overlap(cleaned: DataFrame, facts: DataFrame) -> DataFrame:
     """Incoming engines that are already stored or that arrive more than once, whatever their case."""
-    engine = lower_ascii(F.col("engine_id")).alias("engine_id")
+    engine = lower_ascii("engine_id").alias("engine_id")
     incoming = cleaned.groupBy(engine).agg(
         F.count("*").alias("incoming_records"), F.min("source_row").alias("first_source_row")
     )

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.functions.labels import ALL_TIME, line_label, month_label
 from linegauge.operators.moments import fit_scaling
+from linegauge.runtime import local_frame
 from linegauge.schemas import MEASURES
 
 DEFAULT_RANK_ERROR = 0.001
@@ -88,10 +90,9 @@ def frequent_engines(facts: DataFrame, share: float = 0.002) -> DataFrame:
     One scan finds at most 2 / share candidates, among which every such engine is sure to be.
     A second scan counts only those, so the counts are in fact exact.
     """
-    candidates = facts.stat.freqItems(["engine_id"], share / 2).first()[0]
-    is_candidate = F.col("engine_id").isin(candidates)
-    counts = facts.groupBy(F.when(is_candidate, F.col("engine_id")).alias("engine_id")).agg(
-        F.count("*").alias("estimated_facts")
-    )
-    least = F.floor(counts.agg(F.sum("estimated_facts")).scalar() * share)
-    return counts.where(F.col("engine_id").isNotNull() & (F.col("estimated_facts") >= least))
+    engines = facts.select("engine_id")
+    [(candidates,)] = engines.stat.freqItems(["engine_id"], share / 2).collect()
+    least = math.ceil(facts.count() * Fraction(str(share)))
+    wanted = local_frame(facts.sparkSession, zip(candidates), engines.schema)
+    counts = facts.join(F.broadcast(wanted), "engine_id", "left_semi").groupBy("engine_id").count()
+    return counts.where(F.col("count") >= least).withColumnRenamed("count", "estimated_facts")

@@ -4,24 +4,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegauge.functions import times
+from linegauge.functions.columns import named
 from linegauge.functions.labels import ALL_TIME, count_text, line_label, month_label, ratio_text
-from linegauge.functions.numbers import exact_sum_sql, percent
+from linegauge.functions.numbers import exact_sum_sql, percent_sql
 from linegauge.operators.totals import figures, roll_up, summed_totals, totals_by
 
 DEFAULT_TOP = 5
 
+# The mean of possible torque readings to twelve decimals, the same in whatever order they are added.
+MEAN_READING_TORQUE = f"double({exact_sum_sql('bigint(rint(torque_value * 1e12))', bits=50)} / count(*)) / 1e12"
+
+# The KPIs as aggregates over cleaned records, whose measures are not rounded.
+RECORD_KPIS = {
+    "units": "count(*)",
+    "defect_rate_pct": percent_sql("count_if(defect_flag)", "count(*)"),
+    "avg_torque": MEAN_READING_TORQUE,
+    "avg_cycle_time": "avg(cycle_time_seconds)",
+    "total_downtime": "sum(downtime_minutes)",
+}
+
 
 def headline(totals: DataFrame) -> DataFrame:
     """Units, defect rate, mean cycle time and total downtime, as numbers and as display text."""
-    units, downtime = F.col("units"), F.coalesce("downtime_sum", F.lit(0))
-    return roll_up(totals).select(
-        units.alias("total_units"),
-        *figures("defect_rate_pct", "avg_cycle_time", "total_downtime"),
-        count_text(units).alias("units_text"),
-        F.concat(ratio_text(F.col("defects") * 100, units, 2), F.lit("%")).alias("defect_rate_text"),
-        ratio_text(F.col("cycle_time_sum"), units * 100, 1).alias("cycle_time_text"),
-        ratio_text(downtime, F.lit(100), 1).alias("downtime_text"),
-    )
+    texts = {
+        "units_text": count_text("units"),
+        "defect_rate_text": F.concat(ratio_text("defects * 100", "units", 2), F.lit("%")),
+        "cycle_time_text": ratio_text("cycle_time_sum", "units * 100", 1),
+        "downtime_text": ratio_text("downtime_sum", "100", 1),
+    }
+    numbers = named(total_units="units") + figures("defect_rate_pct", "avg_cycle_time", "total_downtime")
+    return roll_up(totals).withColumns(texts).select(*numbers, *texts)
 
 
 def torque_trend(totals: DataFrame) -> DataFrame:
@@ -62,7 +74,7 @@ def monthly_top_downtime(totals: DataFrame, top: int = DEFAULT_TOP) -> DataFrame
         F.row_number().over(month.orderBy(*_most_downtime_first())).alias("position"),
         "machine_id",
         "downtime_minutes",
-        percent(F.col("downtime_sum"), F.sum("downtime_sum").over(month)).alias("share_pct"),
+        *named(share_pct=percent_sql("downtime_sum", "sum(downtime_sum) OVER (PARTITION BY month_start)")),
     )
     return ranked.where(F.col("position") <= top)
 
@@ -114,42 +126,21 @@ def defect_rates(records: DataFrame, by: str = "assembly_line") -> DataFrame:
 
     `defect_rate_pct` counts an unknown result as no defect, and `known_defect_rate_pct` skips it.
     """
-    units, defects, unknown = F.col("units"), F.col("defects"), F.col("unknown_flags")
-    counts = records.where(F.col(by).isNotNull()).groupBy(by).agg(
-        F.count("*").alias("units"),
-        F.count_if("defect_flag").alias("defects"),
-        F.count_if(F.isnull("defect_flag")).alias("unknown_flags"),
-    )
-    return counts.withColumns(
-        {"defect_rate_pct": percent(defects, units), "known_defect_rate_pct": percent(defects, units - unknown)}
+    counts = named(units="count(*)", defects="count_if(defect_flag)", unknown_flags="count_if(defect_flag IS NULL)")
+    rates = named(
+        defect_rate_pct=percent_sql("defects", "units"),
+        known_defect_rate_pct=percent_sql("defects", "units - unknown_flags"),
     )
-
-
-def mean_reading_torque() -> Column:
-    """The mean of possible torque readings to twelve decimals, the same in whatever order they are added."""
-    total = exact_sum_sql("bigint(rint(torque_value * 1e12))", bits=50)
-    return F.expr(f"double({total} / count(*)) / 1e12 AS avg_torque")
-
-
-def record_kpis() -> list[Column]:
-    """The KPIs as aggregates over cleaned records, whose measures are not rounded."""
-    return [
-        F.count("*").alias("units"),
-        percent(F.count_if("defect_flag"), F.count("*")).alias("defect_rate_pct"),
-        mean_reading_torque(),
-        F.avg("cycle_time_seconds").alias("avg_cycle_time"),
-        F.sum("downtime_minutes").alias("total_downtime"),
-    ]
+    return records.dropna(subset=by).groupBy(by).agg(*counts).select("*", *rates)
 
 
 def shift_kpis(cleaned: DataFrame) -> DataFrame:
     """KPIs per line and working shift. Records out of hours go to the next shift."""
-    aligned = F.col("aligned_at")
-    shifts = [times.utc_date(aligned).alias("shift_date"), times.shift_name(aligned).alias("shift")]
     return (
         cleaned.withColumn("aligned_at", times.align_to_shift(F.col("timestamp")))
-        .groupBy(*shifts, "assembly_line")
-        .agg(*record_kpis())
+        .withColumns({"shift_date": times.utc_date("aligned_at"), "shift": times.shift_name("aligned_at")})
+        .groupBy("shift_date", "shift", "assembly_line")
+        .agg(*named(**RECORD_KPIS))
     )
 
 

@@ -55,7 +55,7 @@ def clipped_limits(
         raise ValueError("A threshold below 1 could remove every fact")
     exact_threshold = Fraction(str(threshold))
     counted = facts.groupBy("machine_id", hundredths("torque_value").alias("steps")).count()
-    stored = materialize(counted, span=F.max("steps") - F.min("steps") + 1)
+    stored = materialize(counted, span="max(steps) - min(steps) + 1")
     counts, wide = stored.frame, []
     if min(stored.rows, stored.metrics["span"] or 0) > most_values:
         too_wide = counts.groupBy("machine_id").count().where(F.col("count") > most_values)

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from linegauge.runtime import checkpointed_and_counted
+
 BLOCK = "_block"
 
 SMALLEST_BLOCK_ROWS = 20_000
@@ -77,7 +79,7 @@ def with_serial(
     )
 
 
-def with_rank(frame: DataFrame, metric: Column, tie_break: str, name: str = "position") -> DataFrame:
-    """Number stored rows from 1 by a descending metric. Ties go to the lower `tie_break`."""
-    ranked = with_serial(frame.withColumn("_rank_by", -metric), name, ["_rank_by", tie_break])
-    return ranked.drop("_rank_by")
+def with_rank(frame: DataFrame, metric: str, tie_break: str, name: str = "position") -> DataFrame:
+    """Number rows from 1 by a descending SQL expression. Ties go to the lower `tie_break`."""
+    stored, rows = checkpointed_and_counted(frame.selectExpr("*", f"-({metric}) AS _rank_by"))
+    return with_serial(stored, name, ["_rank_by", tie_break], rows=rows).drop("_rank_by")

@@ -1,17 +1,17 @@
 """Data-quality measures, and the long-form report that gathers them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.functions.labels import numbered
-from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, percent
+from linegauge.functions.columns import named
+from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, percent_sql
 from linegauge.functions.parsing import is_missing_text
 from linegauge.operators.cleaning import parsed_field, require_columns
 from linegauge.operators.constraints import is_missing
-from linegauge.operators.drift import drift_size, with_drift
+from linegauge.operators.drift import DRIFT_SIZE, with_drift
 from linegauge.operators.kpis import defects_by_line
 from linegauge.operators.star import with_machine
-from linegauge.operators.totals import fact_totals, figures
+from linegauge.operators.totals import figures, totals_by
 from linegauge.runtime import checkpointed, union_all
 from linegauge.schemas import RAW_FIELDS
 
@@ -19,58 +19,43 @@ REPORT_COLUMNS = ("scope", "entity", "metric", "value")
 REPORT_ORDER = "report_order"
 
 
-def _percent_per_column(frame: DataFrame, rows: Column, **counts: dict[str, Column]) -> DataFrame:
-    """One row per column name, with each kind of count as a percentage of `rows`."""
-    shares = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(percent(count[name], rows).alias(kind) for kind, count in counts.items()),
-        )
-        for name in next(iter(counts.values()))
-    ]
-    totals = frame.agg(rows.alias("rows"), F.array(*shares).alias("shares"))
-    return totals.where("rows > 0").select(F.inline("shares"))
+def _percent_per_column(frame: DataFrame, rows: str, **counts: dict[str, str]) -> DataFrame:
+    """One row per column name, with each kind of count as a percentage of `rows`. All are SQL aggregates."""
+    columns = list(next(iter(counts.values())))
+    shares = {kind: f"array({', '.join(percent_sql(count[c], rows) for c in columns)})" for kind, count in counts.items()}
+    totals = frame.agg(*named(_rows=rows, **shares)).where("_rows > 0").withColumn("column_name", F.lit(columns))
+    return totals.select(F.inline(F.arrays_zip("column_name", *counts)))
 
 
 def _worst_first(shares: DataFrame) -> DataFrame:
     # The window holds one row for each column.
-    order = Window.orderBy(F.desc("missing_pct"), "column_name")
-    return shares.withColumn("position", F.row_number().over(order))
+    return shares.selectExpr("*", "row_number() OVER (ORDER BY missing_pct DESC, column_name) AS position")
 
 
 def missing_percentages(frame: DataFrame) -> DataFrame:
     """(column_name, missing_pct, position): the null and NaN values of any frame."""
-    missing = {field.name: F.count_if(is_missing(field)) for field in frame.schema}
-    return _worst_first(_percent_per_column(frame, F.count("*"), missing_pct=missing))
+    missing = {field.name: f"count_if({is_missing(field)})" for field in frame.schema}
+    return _worst_first(_percent_per_column(frame, "count(*)", missing_pct=missing))
 
 
 def raw_missing_percentages(raw: DataFrame) -> DataFrame:
     """Per raw field, the share of values that are missing, and that are missing or unreadable."""
     require_columns(raw)
-    missing = {field: F.count_if(is_missing_text(F.col(field))) for field in RAW_FIELDS}
-    unusable = {field: F.count("*") - F.count(parsed_field(field)) for field in RAW_FIELDS}
-    return _worst_first(_percent_per_column(raw, F.count("*"), missing_pct=missing, unusable_pct=unusable))
+    judged = raw.withColumns({f"_lacks_{field}": is_missing_text(field) for field in RAW_FIELDS})
+    judged = judged.withColumns({field: parsed_field(field) for field in RAW_FIELDS})
+    missing = {field: f"count_if(_lacks_{field})" for field in RAW_FIELDS}
+    unusable = {field: f"count(*) - count({field})" for field in RAW_FIELDS}
+    return _worst_first(_percent_per_column(judged, "count(*)", missing_pct=missing, unusable_pct=unusable))
 
 
-def _section(number: int, frame: DataFrame, entity: Column, order: list[Column], *lines: tuple[str, str, str]):
+def _section(frame: DataFrame, entity: str, rank_by: str, key: str, *lines: tuple[str, str, str]) -> DataFrame:
     """Report rows for each row of `frame`. A line is (scope, metric, column with the value)."""
-    entries = [
-        F.struct(
-            F.lit(scope).alias("scope"),
-            entity.alias("entity"),
-            F.lit(metric).alias("metric"),
-            F.col(column).cast("double").alias("value"),
-            F.struct(
-                F.lit(number).alias("section"),
-                order[0].alias("rank"),
-                order[1].cast("long").alias("key"),
-                entity.alias("entity"),
-                F.lit(line).alias("line"),
-            ).alias(REPORT_ORDER),
-        )
-        for line, (scope, metric, column) in enumerate(lines)
-    ]
-    return frame.select(F.inline(F.array(*entries)))
+    entries = (
+        f"struct('{scope}' AS scope, '{metric}' AS metric, double({column}) AS value, {number} AS line)"
+        for number, (scope, metric, column) in enumerate(lines)
+    )
+    place = f"{entity} AS entity", f"-{rank_by} AS rank", f"bigint({key}) AS key"
+    return frame.selectExpr(*place, f"inline(array({', '.join(entries)}))")
 
 
 def quality_report(facts: DataFrame, machines: DataFrame, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
@@ -79,62 +64,58 @@ def quality_report(facts: DataFrame, machines: DataFrame, threshold: float = DEF
     Facts are scanned once, into totals per machine, and every section follows from those.
     Sorting by `report_order` lists the sections in turn, each with its worst entity first.
     """
-    gaps = [F.count_if(is_missing(field)).alias(f"missing_{field.name}") for field in facts.schema]
-    totals = checkpointed(with_machine(facts.groupBy("machine_id").agg(*fact_totals(), *gaps), machines))
-
-    missing = {name: F.sum(f"missing_{name}") for name in facts.columns}
-    for field in machines.drop("machine_id").schema:
-        missing[field.name] = F.sum(F.when(is_missing(field), F.col("units")).otherwise(0))
-    means = totals.select("machine_id", "units", *figures("avg_torque"))
-    machine = numbered("machine_", "machine_id")
+    gaps = {f"missing_{field.name}": f"count_if({is_missing(field)})" for field in facts.schema}
+    totals = checkpointed(with_machine(totals_by(facts, "machine_id", **gaps), machines))
+    missing = {field.name: f"sum(if({is_missing(field)}, units, 0))" for field in machines.schema}
+    missing |= {name: f"sum(missing_{name})" for name in facts.columns}
+    means, machine = totals.select("machine_id", "units", *figures("avg_torque")), "'machine_' || machine_id"
     sections = [
         _section(
-            0,
-            _percent_per_column(totals, F.sum("units"), missing_pct=missing),
-            F.col("column_name"),
-            [-F.col("missing_pct"), F.lit(0)],
+            _percent_per_column(totals, "sum(units)", missing_pct=missing),
+            "column_name",
+            "missing_pct",
+            "0",
             ("column_missingness", "missing_pct", "missing_pct"),
         ),
         _section(
-            1,
             defects_by_line(totals),
-            numbered("line_", "assembly_line"),
-            [-F.col("defect_rate_pct"), F.col("assembly_line")],
+            "'line_' || assembly_line",
+            "defect_rate_pct",
+            "assembly_line",
             ("assembly_line_defect_rate", "defect_rate_pct", "defect_rate_pct"),
             ("assembly_line_volume", "record_count", "units"),
         ),
         _section(
-            2,
             means,
             machine,
-            [-F.col("avg_torque"), F.col("machine_id")],
+            "avg_torque",
+            "machine_id",
             ("machine_avg_torque", "avg_torque", "avg_torque"),
             ("machine_volume", "record_count", "units"),
         ),
         _section(
-            3,
             with_drift(means, threshold=threshold),
             machine,
-            [-drift_size(), F.col("machine_id")],
+            DRIFT_SIZE,
+            "machine_id",
             ("machine_torque_drift", "zscore", "zscore"),
             ("machine_torque_drift", "is_drift", "is_drift"),
         ),
     ]
-    return union_all(sections)
+    return union_all(
+        section.selectExpr(*REPORT_COLUMNS, f"struct({number} AS section, rank, key, entity, line) AS {REPORT_ORDER}")
+        for number, section in enumerate(sections)
+    )
 
 
 def report_as_text(report: DataFrame) -> DataFrame:
     """`value` the way a reader expects it: counts as integers, drift as True or False."""
-    metric, value = F.col("metric"), F.col("value")
-    text = (
-        F.when(metric == "record_count", value.cast("long").cast("string"))
-        .when(metric == "is_drift", F.when(value == 1, "True").otherwise("False"))
-        .otherwise(value.cast("string"))
-    )
-    return report.withColumn("value", text)
+    text = """CASE metric
+        WHEN 'record_count' THEN string(bigint(value))
+        WHEN 'is_drift' THEN if(value = 1, 'True', 'False')
+        ELSE string(value) END"""
+    return report.withColumn("value", F.expr(text))
 
 
 def report_from_text(report: DataFrame) -> DataFrame:
-    text = F.col("value")
-    value = F.when(text == "True", 1.0).when(text == "False", 0.0).otherwise(text.cast("double"))
-    return report.withColumn("value", value)
+    return report.withColumn("value", F.expr("CASE value WHEN 'True' THEN 1 WHEN 'False' THEN 0 ELSE double(value) END"))

@@ -1,7 +1,7 @@
 """Exact percentiles of a column of any size.
 
 Spark's `percentile` gathers every distinct value in one task. Here each pass counts the values
-in equal-width buckets and goes on with the one bucket that holds the wanted rank. No pass
+in a few thousand buckets and goes on with the one bucket that holds the wanted rank. No pass
 shuffles more than bucket counts, and a value that fills a third of the rows is just one bucket
 whose least and greatest value agree. Two passes usually settle a million rows, four a trillion.
 """
@@ -14,89 +14,74 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linegauge.functions.columns import named
+
 BUCKETS = 4096
 
 
-class Span(NamedTuple):
+class _Span(NamedTuple):
     """`rows` values from `least` to `greatest`, with `below` smaller ones before them."""
 
     rows: int
     least: float
     greatest: float
-    below: int = 0
-
-
-def span_metrics(value: Column) -> list[Column]:
-    """The aggregates that make up the `Span` of all values."""
-    return [F.count(value), F.min(value), F.max(value)]
-
-
-def _split(frame: DataFrame, value: Column, slot: Column, spans: Mapping[int, Span]) -> dict[int, list[Span]]:
-    """Each span cut into its non-empty buckets, in order."""
-    buckets = [
-        F.when(
-            (slot == number) & value.between(span.least, span.greatest),
-            F.floor((value - span.least) / (span.greatest - span.least) * BUCKETS),
-        )
-        for number, span in spans.items()
-    ]
-    lowest = min(span.least for span in spans.values())
-    highest = max(span.greatest for span in spans.values())
-    counted = (
-        frame.where(value.between(lowest, highest))
-        .groupBy(slot.alias("slot"), F.coalesce(*buckets).alias("bucket"))
-        .agg(*span_metrics(value))
-        .dropna(subset="bucket")
-    )
-    parts = {number: [] for number in spans}
-    below = {number: span.below for number, span in spans.items()}
-    for number, _, rows, least, greatest in sorted(counted.collect()):
-        parts[number].append(Span(rows, least, greatest, below[number]))
-        below[number] += rows
-    return parts
-
-
-def _value_at(rank: int, span: Span) -> float | None:
-    """The value of a zero-based rank inside a span, if the span's ends give it away."""
-    if rank == span.below or span.least == span.greatest:
-        return span.least
-    return span.greatest if rank == span.below + span.rows - 1 else None
-
-
-def exact_percentiles(
-    frame: DataFrame, value: Column, share: Fraction, slot: Column, spans: Mapping[int, Span]
-) -> dict[int, float]:
-    """The percentile within each of a few numbered groups, whose spans are already known.
+    below: int
+
+    def value_at(self, rank: int) -> float | None:
+        """The value of a zero-based rank inside the span, if the span's ends give it away."""
+        if rank == self.below or self.least == self.greatest:
+            return self.least
+        return self.greatest if rank == self.below + self.rows - 1 else None
+
+
+def _count_buckets(values: DataFrame, bucket: str, below: Mapping[int, int]) -> dict[int, list[_Span]]:
+    """The non-empty buckets of each slot, in order. `bucket` must never fall as the value rises."""
+    extent = named(rows="count(*)", least="min(value)", greatest="max(value)")
+    spans: dict[int, list[_Span]] = {}
+    for slot, _, *figures in sorted(values.groupBy("slot", *named(bucket=bucket)).agg(*extent).collect()):
+        own = spans.setdefault(slot, [])
+        own.append(_Span(*figures, own[-1].below + own[-1].rows if own else below.get(slot, 0)))
+    return spans
+
+
+def _split(values: DataFrame, spans: Mapping[int, _Span]) -> dict[int, list[_Span]]:
+    """One span of each slot, cut into equally wide buckets."""
+    inside = (f"slot = {n} AND value BETWEEN {span.least!r}D AND {span.greatest!r}D" for n, span in spans.items())
+    places = (f"WHEN {n} THEN (value - {span.least!r}D) / {span.greatest - span.least!r}D" for n, span in spans.items())
+    bucket = f"floor({BUCKETS} * CASE slot {' '.join(places)} END)"
+    return _count_buckets(values.where(" OR ".join(inside)), bucket, {n: span.below for n, span in spans.items()})
+
+
+def exact_percentiles(frame: DataFrame, value: Column, share: Fraction, slot: Column) -> dict[int, float]:
+    """The percentile of finite values within each of a few groups, which `slot` numbers.
 
     It is interpolated linearly at the zero-based rank `share * (rows - 1)`.
     """
-    ranks = {number: share * (span.rows - 1) for number, span in spans.items()}
-    candidates = {number: [span] for number, span in spans.items()}
-    known: dict[tuple[int, int], float] = {}
-    while True:
+    values = frame.select(slot, value).toDF("slot", "value").where("value IS NOT NULL")
+    # The arctangent maps any values into a fixed range, so no pass is spent on finding theirs.
+    spans = _count_buckets(values, f"floor({BUCKETS} * atan(value))", {})
+    ranks = {number: share * (sum(span.rows for span in own) - 1) for number, own in spans.items()}
+    percentiles = {}
+    while spans:
         unsettled = {}
-        for number, rank in ranks.items():
-            for whole in (math.floor(rank), math.ceil(rank)):
-                span = next(s for s in candidates[number] if s.below <= whole < s.below + s.rows)
-                known[number, whole] = _value_at(whole, span)
-                if known[number, whole] is None:
+        for number, own in spans.items():
+            neighbours = []
+            for rank in (math.floor(ranks[number]), math.ceil(ranks[number])):
+                span = next(span for span in own if rank < span.below + span.rows)
+                neighbours.append(span.value_at(rank))
+                if neighbours[-1] is None:
+                    # Neighbours in different spans lie at their ends, so an unsettled span holds both.
                     unsettled[number] = span
-        if not unsettled:
-            break
-        # Neighbouring ranks in different spans lie at their ends, so an unsettled span holds both.
-        candidates.update(_split(frame, value, slot, unsettled))
-
-    percentiles = {}
-    for number, rank in ranks.items():
-        lower, upper = known[number, math.floor(rank)], known[number, math.ceil(rank)]
-        percentiles[number] = lower + (upper - lower) * float(rank % 1)
+            if number not in unsettled:
+                lower, upper = neighbours
+                percentiles[number] = lower + (upper - lower) * float(ranks[number] % 1)
+        spans = _split(values, unsettled) if unsettled else {}
     return percentiles
 
 
 def exact_percentile(frame: DataFrame, value: Column, share: Fraction) -> float | None:
     """The exact percentile of finite values, or None if there are none."""
-    span = Span(*frame.agg(*span_metrics(value)).first())
-    return exact_percentiles(frame, value, share, F.lit(0), {0: span})[0] if span.rows else None
+    return exact_percentiles(frame, value, share, F.lit(0)).get(0)
 
 
 def unflagged_share(contamination: float) -> Fraction:

@@ -20,8 +20,8 @@ from linegauge.schemas import BIGINT, DOUBLE, INT, MEASURES, TableSpec, struct_o
 
 REGIME_CENTRES = TableSpec("regime_centres", struct_of(regime=INT, units=BIGINT, **dict.fromkeys(MEASURES, DOUBLE)))
 
-_TRIALS = 8
-_SAMPLE_ROWS = 30_000
+TRIALS = 8
+SAMPLE_ROWS = 30_000
 _SCALED = [f"_z_{measure}" for measure in MEASURES]
 
 Point = tuple[float, ...]
@@ -80,9 +80,9 @@ def _starting_centres(scaled: DataFrame, rows: int, count: int, seed: int) -> li
         centres, cost = seed_centres(np.column_stack([ordered[name] for name in columns]), count, random)
         return pa.table({"cost": [cost], "centres": [centres.tolist()]})
 
-    sample = scaled.where(uniform_draw(seed, "production_id") < _SAMPLE_ROWS / rows)
-    trials = sample.select("production_id", *columns, F.expr(f"explode(sequence(0, {_TRIALS - 1})) AS trial"))
-    found = trials.repartitionById(_TRIALS, "trial").groupBy("trial")
+    sample = scaled.where(uniform_draw(seed, "production_id") < SAMPLE_ROWS / rows)
+    trials = sample.select("production_id", *columns, F.expr(f"explode(sequence(0, {TRIALS - 1})) AS trial"))
+    found = trials.repartitionById(TRIALS, "trial").groupBy("trial")
     best = min(found.applyInArrow(search, "cost double, centres array<array<double>>").collect())
     return sorted(tuple(centre) for centre in best.centres)
 

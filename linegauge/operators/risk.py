@@ -50,7 +50,7 @@ def fit_risk_model(facts: DataFrame) -> RiskModel | None:
     scaling = fit_scaling(facts)
     grid = [(F.rint(value / _GRID_STEP) * _GRID_STEP).alias(name) for name, value in _bounded(scaling).items()]
     counts = facts.groupBy(*grid, F.col("defect_flag").cast("double").alias("label")).count()
-    with materialize(counts, mixed=F.min("label") < F.max("label")) as cells:
+    with materialize(counts, mixed="min(label) < max(label)") as cells:
         if not cells.metrics["mixed"]:
             return None
         features = array_to_vector(F.array(*_terms([F.col(name) for name in scaling.features])))

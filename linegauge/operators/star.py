@@ -57,7 +57,7 @@ def on_line(frame: DataFrame, line: int | None) -> DataFrame:
 def date_dimension(cleaned: DataFrame) -> DataFrame:
     """One row for each UTC date on which there is a record. Gaps are not filled."""
     day = F.col("full_date")
-    days = cleaned.select(utc_date(F.col("timestamp")).alias("full_date")).distinct()
+    days = cleaned.select(utc_date("timestamp").alias("full_date")).distinct()
     return days.select(date_key(day).alias("date_id"), day).withColumns(calendar_parts(day))
 
 
@@ -90,16 +90,16 @@ def machine_of_line(machines: DataFrame) -> DataFrame:
 
 
 def rounded_measures() -> dict[str, Column]:
-    return {measure: round_measure(F.col(measure)) for measure in MEASURES}
+    return {measure: round_measure(measure) for measure in MEASURES}
 
 
 def stored_form() -> dict[str, Column]:
     """The engine id and the measures as the warehouse keeps them."""
-    return {"engine_id": lower_ascii(F.col("engine_id")), **rounded_measures()}
+    return {"engine_id": lower_ascii("engine_id"), **rounded_measures()}
 
 
 def date_id_of(moment: str = "timestamp") -> Column:
-    return date_key(utc_date(F.col(moment))).alias("date_id")
+    return date_key(utc_date(moment)).alias("date_id")
 
 
 def fact_rows(cleaned: DataFrame, machines: DataFrame) -> DataFrame:

@@ -6,31 +6,41 @@ totals that a result does not use, and with them the columns they would read.
 """
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from linegauge.functions.numbers import hundredths, mean_of, percent, total_of
+from linegauge.functions.columns import named
+from linegauge.functions.numbers import hundredths_sql, percent_sql
 from linegauge.operators.star import Star, with_date, with_machine
+from linegauge.schemas import MEASURE_TOTAL
+
+# Aggregates over facts. The sums are in whole hundredths.
+TOTALS = {
+    "units": "count(*)",
+    "defects": "count_if(defect_flag)",
+    "torque_sum": f"sum({hundredths_sql('torque_value')})",
+    "cycle_time_sum": f"sum({hundredths_sql('cycle_time_seconds')})",
+    "downtime_sum": f"coalesce(sum({hundredths_sql('downtime_minutes')}), 0)",
+}
 
-# Sums of measures, in whole hundredths.
-_MEASURE_SUMS = {
-    "torque_sum": "torque_value",
-    "cycle_time_sum": "cycle_time_seconds",
-    "downtime_sum": "downtime_minutes",
+# The KPIs of a row of totals. A mean is one division of whole numbers, so equal means give equal doubles.
+FIGURES = {
+    "defect_rate_pct": percent_sql("defects", "units"),
+    "avg_torque": "try_divide(torque_sum, units * 100)",
+    "avg_cycle_time": "try_divide(cycle_time_sum, units * 100)",
+    "total_downtime": f"CAST(downtime_sum * 0.01 AS {MEASURE_TOTAL.simpleString()})",
 }
-TOTALS = ("units", "defects", *_MEASURE_SUMS)
 
 
-def fact_totals() -> list[Column]:
-    sums = [F.sum(hundredths(measure)).alias(name) for name, measure in _MEASURE_SUMS.items()]
-    return [F.count("*").alias("units"), F.count_if("defect_flag").alias("defects"), *sums]
+def summed_totals() -> list[Column]:
+    return named(**{total: f"sum({total})" for total in TOTALS})
 
 
-def summed_totals() -> list[Column]:
-    return [F.sum(total).alias(total) for total in TOTALS]
+def figures(*names: str) -> list[Column]:
+    return named(**{name: FIGURES[name] for name in names})
 
 
-def totals_by(facts: DataFrame, *keys: Column | str) -> DataFrame:
-    return facts.groupBy(*keys).agg(*fact_totals())
+def totals_by(facts: DataFrame, *keys: Column | str, **extras: str) -> DataFrame:
+    """`extras` are further aggregates, in SQL."""
+    return facts.groupBy(*keys).agg(*named(**TOTALS, **extras))
 
 
 def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
@@ -39,19 +49,6 @@ def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     return rolled if keys else rolled.where("units > 0")
 
 
-def machine_days(star: Star, *extras: Column) -> DataFrame:
+def machine_days(star: Star, **extras: str) -> DataFrame:
     """Totals per machine and day, with the line, description and full date."""
-    cells = star.facts.groupBy("machine_id", "date_id").agg(*fact_totals(), *extras)
-    return with_date(with_machine(cells, star.machines), star.dates)
-
-
-def figures(*names: str) -> list[Column]:
-    """KPIs of a row of totals, by name."""
-    units = F.col("units")
-    formulas = {
-        "defect_rate_pct": lambda: percent(F.col("defects"), units),
-        "avg_torque": lambda: mean_of(F.col("torque_sum"), units),
-        "avg_cycle_time": lambda: mean_of(F.col("cycle_time_sum"), units),
-        "total_downtime": lambda: total_of(F.coalesce("downtime_sum", F.lit(0))),
-    }
-    return [formulas[name]().alias(name) for name in names]
+    return with_date(with_machine(totals_by(star.facts, "machine_id", "date_id", **extras), star.machines), star.dates)

@@ -62,8 +62,7 @@ def build_dashboard(
     warehouse = Warehouse(spark, warehouse_location)
     in_range = warehouse.star(start, end)
     chosen = in_range._replace(machines=on_line(in_range.machines, line))
-    cycle_range = F.min("cycle_time_seconds").alias("fastest"), F.max("cycle_time_seconds").alias("slowest")
-    totals = checkpointed(machine_days(chosen, *cycle_range))
+    totals = checkpointed(machine_days(chosen, fastest="min(cycle_time_seconds)", slowest="max(cycle_time_seconds)"))
     fastest, slowest = totals.agg(F.min("fastest"), F.max("slowest")).first()
     return Dashboard(
         options=kpis.filter_options(machine_days(warehouse.star())),

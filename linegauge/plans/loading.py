@@ -91,8 +91,8 @@ def _load(screened: DataFrame, warehouse: Warehouse, options: LoadOptions) -> Lo
     *dimensions, facts = warehouse.require(*STAR_TABLES)
     report, mark = warehouse.table(LOAD_REPORT), options.mark
     load_id = f"{mark.writer}/{mark.sequence}" if mark else uuid.uuid4().hex
-    totals = {name: F.expr(f"coalesce(sum({name}), 0)") for name in _COUNTS}
-    totals["files_refused"] = F.count_if(F.col("status") != screening.LOADED)
+    totals = {name: f"coalesce(sum({name}), 0)" for name in _COUNTS}
+    totals["files_refused"] = f"count_if(status != '{screening.LOADED}')"
 
     records, _ = run_together(warehouse.spark, lambda: materialize(screened), facts.max_key)
     with records:

@@ -1,20 +1,30 @@
 """Repairs and upkeep of a warehouse."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linegauge.operators.engines import reloaded_facts
-from linegauge.operators.merging import unseen_rows
-from linegauge.runtime import materialize
+from linegauge.operators.engines import copied_passes, reloaded_facts
+from linegauge.runtime import Written, materialize
 from linegauge.schemas import BIGINT, FACT_PRODUCTION, TableSpec, extended
-from linegauge.sources.table import Table, months_touched
+from linegauge.sources.table import MONTHS_TOUCHED, Table
 from linegauge.sources.warehouse import Warehouse
 
 REMOVED_FACTS = TableSpec("removed_facts", extended(FACT_PRODUCTION.schema, kept_production_id=BIGINT))
 
+MOST_BROADCAST_IDS = 2_000_000
+
 
 def _in_full_files(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Spark merges the small days and splits the large ones."""
-    return rows.hint("rebalance", "date_id") if spec.dated else rows.hint("rebalance")
+    """Even ranges of dates for each task. The second sort key lets a very busy day span several."""
+    return rows.repartitionByRange("date_id", F.xxhash64(*spec.columns)) if spec.dated else rows.hint("rebalance")
+
+
+def _without(facts: DataFrame, removed: Written) -> DataFrame:
+    """A short list is broadcast, which leaves the facts where they are. A long one needs a shuffle."""
+    ids = removed.frame.select("production_id")
+    if removed.rows <= MOST_BROADCAST_IDS:
+        return facts.join(F.broadcast(ids), "production_id", "left_anti")
+    return _in_full_files(facts.join(ids, "production_id", "left_anti"), FACT_PRODUCTION)
 
 
 def remove_reloaded_facts(warehouse: Warehouse) -> int:
@@ -24,15 +34,14 @@ def remove_reloaded_facts(warehouse: Warehouse) -> int:
     Only the months that hold copies are rewritten.
     """
     [facts] = warehouse.require(FACT_PRODUCTION)
-    removed = warehouse.table(REMOVED_FACTS)
-    with materialize(reloaded_facts(facts.read()), months=months_touched()) as copies:
-        if copies.rows:
-            removed.append(copies.frame.join(removed.read(), REMOVED_FACTS.columns, "left_anti"))
-            facts.rewrite(
-                copies.metrics["months"],
-                lambda rows: _in_full_files(unseen_rows(rows, copies.frame, "production_id"), FACT_PRODUCTION),
-            )
-        return copies.rows
+    listed = warehouse.table(REMOVED_FACTS)
+    with materialize(copied_passes(facts.read()), months=MONTHS_TOUCHED) as copied:
+        if not copied.rows:
+            return 0
+        with materialize(reloaded_facts(facts.read(copied.metrics["months"]), copied.frame)) as removed:
+            listed.append(removed.frame.join(listed.read(), REMOVED_FACTS.columns, "left_anti"))
+            facts.rewrite(copied.metrics["months"], lambda rows: _without(rows, removed))
+            return removed.rows
 
 
 def compact(table: Table, months: list[int] | None = None) -> None:

@@ -35,7 +35,7 @@ def _judge_facts(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFram
     rules, looked_up = [*fact_rules(numbered=False), torque_rule()], facts
     for key, dimension in dimensions.items():
         looked_up = looked_up.join(dimension.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
-        rules.append(Rule(key, "foreign_key", F.isnull(f"_has_{key}")))
+        rules.append(Rule(key, "foreign_key", f"_has_{key} IS NULL"))
     return looked_up.select(*facts.columns, violation(rules).alias("reason"))
 
 

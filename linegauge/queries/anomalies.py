@@ -19,7 +19,6 @@ from linegauge.schemas import ANALYSED_TABLES, FACT_PRODUCTION, MEASURES, PRODUC
 from linegauge.sources.inputs import read_facts, read_raw, read_star, read_table
 from linegauge.sources.models import ISOLATION_FOREST, save_forest
 
-_FOREST_RESULTS = ("raw_score", "iforest_score", "iforest_anomaly")
 _TWO_MORNINGS = (datetime(2027, 1, 5, 6, tzinfo=UTC), datetime(2027, 1, 6, 6, tzinfo=UTC))
 
 
@@ -79,15 +78,12 @@ def isolation_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def isolation_forest_score(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact's forest score, with the most anomalous 5% flagged."""
-    labelled = anomalies.label_facts(read_facts(spark, folder).select("production_id", *MEASURES))
-    return labelled.select("production_id", *_FOREST_RESULTS)
+    return anomalies.score_facts(read_facts(spark, folder))
 
 
 def isolation_forest_per_line(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact's score in a forest of its own line."""
-    facts = with_machine(read_facts(spark, folder), read_table(spark, folder, "dim_machine"))
-    scored = anomalies.score_per_line(facts.select("production_id", "assembly_line", *MEASURES))
-    return scored.select("production_id", "assembly_line", *_FOREST_RESULTS)
+    return anomalies.score_per_line(with_machine(read_facts(spark, folder), read_table(spark, folder, "dim_machine")))
 
 
 def anomaly_explanations(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linegauge.functions.numbers import percent
 from linegauge.operators import engines, estimates, kpis
 from linegauge.operators.histogram import histograms, measure_ranges
-from linegauge.operators.totals import machine_days
+from linegauge.operators.totals import figures, machine_days
 from linegauge.plans.dashboard import build_dashboard
 from linegauge.plans.summaries import KPI_CUBE, rebuild_kpi_cube
 from linegauge.queries.trial import trial_warehouse
@@ -78,7 +76,7 @@ def defect_rate_by_measure_bin(spark: SparkSession, folder: str) -> DataFrame:
     """The defect rate across the range of each measure, which shows the safe process windows."""
     facts = read_facts(spark, folder)
     bins = histograms(facts, measure_ranges(facts, MEASURES)).drop("upper_edge")
-    return bins.withColumn("defect_rate_pct", percent(F.col("defects"), F.col("units")))
+    return bins.select("*", *figures("defect_rate_pct"))
 
 
 def engine_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from linegauge.operators import cleaning, kpis, quality
 from linegauge.operators.ordering import with_rank
 from linegauge.plans.quality import RAW_QUARANTINE, quarantine_records
 from linegauge.queries.trial import trial_warehouse
-from linegauge.runtime import checkpointed
 from linegauge.sources import uploads
 from linegauge.sources.inputs import read_feed, read_raw, read_table
 
@@ -59,8 +58,8 @@ def feed_missing_percentages(spark: SparkSession, folder: str) -> DataFrame:
 
 def defect_rate_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Lines ranked by the defect rate of their uncleaned feed records."""
-    rates = checkpointed(kpis.defect_rates(read_feed(spark, folder)))
-    return with_rank(rates, F.col("defect_rate_pct"), "assembly_line").withColumn("position", F.expr("int(position)"))
+    ranked = with_rank(kpis.defect_rates(read_feed(spark, folder)), "defect_rate_pct", "assembly_line")
+    return ranked.withColumn("position", F.expr("int(position)"))
 
 
 def align_to_shift(spark: SparkSession, folder: str) -> DataFrame:

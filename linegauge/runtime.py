@@ -13,12 +13,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linegauge.errors import ConfigurationError
+from linegauge.functions.columns import named
 from linegauge.sources.files import OwnFolder
 
 _scratch_roots: dict[str, OwnFolder] = {}
@@ -52,6 +52,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpointed_and_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    observation = Observation()
+    stored = checkpointed(frame.observe(observation, *named(rows="count(*)")))
+    return stored, observation.get["rows"]
+
+
 @dataclass(frozen=True)
 class Written:
     """Rows in a folder of their own, with the figures that were taken while writing them.
@@ -83,17 +89,16 @@ class Written:
 def write_observed(
     frame: DataFrame,
     folder: OwnFolder,
-    metrics: dict[str, Column],
+    metrics: dict[str, str],
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
 ) -> Written:
-    """Write Parquet and evaluate the aggregates in `metrics` in the same pass.
+    """Write Parquet and evaluate the SQL aggregates in `metrics` in the same pass.
 
     They are taken in the final stage, where Spark counts a task once however often it is retried.
     """
     observation = Observation()
-    figures = [figure.alias(name) for name, figure in {"rows": F.count("*"), **metrics}.items()]
-    rows = frame.observe(observation, *figures)
+    rows = frame.observe(observation, *named(rows="count(*)", **metrics))
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     rows.write.partitionBy(*partition_by).parquet(folder.path)
@@ -101,7 +106,7 @@ def write_observed(
     return Written(frame.sparkSession, folder, schema.toNullable(), observation.get)
 
 
-def materialize(frame: DataFrame, **metrics: Column) -> Written:
+def materialize(frame: DataFrame, **metrics: str) -> Written:
     """Write a frame to the shared folder as Parquet.
 
     Unlike a checkpoint, later passes read only the columns they need, and the planner knows

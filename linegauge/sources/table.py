@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.errors import ConcurrentWriteError
@@ -20,11 +20,8 @@ from linegauge.sources import files
 
 # The month (yyyyMM) under which a dated table keeps a row.
 MONTH_ID = "date_id div 100"
-
-
-def months_touched() -> Column:
-    """An aggregate: the months of some dated rows. The calendar bounds their number."""
-    return F.expr(f"collect_set({MONTH_ID})")
+# An aggregate: the months of some dated rows. The calendar bounds their number.
+MONTHS_TOUCHED = f"collect_set({MONTH_ID})"
 
 
 class Mark(NamedTuple):
@@ -105,16 +102,16 @@ class Table:
         files.require_input(self.spark, parquet_location)
         self._publish(_Content(attached=files.absolute(self.spark, parquet_location)))
 
-    def stage(self, frame: DataFrame, **metrics: Column) -> Written:
+    def stage(self, frame: DataFrame, **metrics: str) -> Written:
         """Write a batch that stays invisible until it is committed."""
         rows = conform(frame, self.spec.schema)
         folder = files.OwnFolder(self.spark, f"{self.location}/data", "batch=")
         if self.spec.key:
-            metrics["max_key"] = F.max(self.spec.key)
+            metrics["max_key"] = f"max({self.spec.key})"
         if not self.spec.dated:
             return write_observed(rows, folder, metrics)
         rows = rows.withColumn("month_id", F.expr(MONTH_ID))
-        return write_observed(rows, folder, {**metrics, "months": months_touched()}, ["month_id"], ["date_id"])
+        return write_observed(rows, folder, {**metrics, "months": MONTHS_TOUCHED}, ["month_id"], ["date_id"])
 
     def commit(self, batch: Written, mark: Mark | None = None) -> int:
         """Show a staged batch beside the stored rows. Returns the number of rows added."""
@@ -148,7 +145,7 @@ class Table:
         """Rewrite what `changes` touch as `combine(stored, changes)`. No changes write nothing."""
         if self.has_seen(mark):
             return
-        with materialize(changes, **({"months": months_touched()} if self.spec.dated else {})) as incoming:
+        with materialize(changes, **({"months": MONTHS_TOUCHED} if self.spec.dated else {})) as incoming:
             if incoming.rows:
                 self.rewrite(incoming.metrics.get("months"), lambda rows: combine(rows, incoming.frame), mark)
 

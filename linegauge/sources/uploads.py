@@ -67,7 +67,7 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
             "upload_id",
             "is_accepted",
             F.col("record_no").cast("long"),
-            *(parse_text(F.col(field)).alias(field) for field in RAW_FIELDS),
+            *(parse_text(field).alias(field) for field in RAW_FIELDS),
         )
     )
 

@@ -9,7 +9,7 @@ from linegauge.errors import MissingTablesError
 from linegauge.operators.star import Star, within_dates
 from linegauge.schemas import ANALYSED_TABLES, PRODUCTION_ANOMALIES, STAR_TABLES, TableSpec
 from linegauge.sources.inputs import table_location
-from linegauge.sources.table import Table, months_touched
+from linegauge.sources.table import MONTHS_TOUCHED, Table
 
 
 class Warehouse:
@@ -62,6 +62,6 @@ class Warehouse:
         if start is None and end is None:
             chosen = facts.read()
         else:
-            months, first, last = days.agg(months_touched(), F.min("date_id"), F.max("date_id")).first()
+            months, first, last = days.selectExpr(MONTHS_TOUCHED, "min(date_id)", "max(date_id)").first()
             chosen = facts.read(months).where(F.col("date_id").between(first, last))
         return Star(chosen, days, machines.read())

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, exceeds
 from linegauge.operators import running
-from linegauge.operators.cleaning import has_possible_torque
+from linegauge.operators.cleaning import with_possible_torque
 from linegauge.runtime import materialize
 from linegauge.schemas import BIGINT, DOUBLE, INT, TableSpec, struct_of
 from linegauge.sources.table import Mark
@@ -33,7 +33,7 @@ def start_torque_alerts(
     is a row in a table and not per-key stream state, which would pass a whole line through one
     task. It moves on only after the alerts are written, so a replayed batch sees the same history.
     """
-    possible = feed.where(has_possible_torque() & F.col("assembly_line").isNotNull())
+    possible = with_possible_torque(feed).where("assembly_line IS NOT NULL")
     is_alert = (F.col("history_units") >= fewest_units) & exceeds(F.col("torque_zscore"), threshold)
 
     def judge(readings: DataFrame, mark: Mark) -> None:

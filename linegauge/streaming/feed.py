@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linegauge.functions.columns import named
 from linegauge.functions.labels import numbered
 from linegauge.operators import cleaning
 from linegauge.operators.merging import add_up
 from linegauge.operators.star import date_id_of
 from linegauge.runtime import materialize, run_together
 from linegauge.schemas import BIGINT, RAW_FIELDS, STRING, UNIT_FEED, UNIT_RECORD, TableSpec, extended, struct_of
-from linegauge.sources.table import Mark, months_touched
+from linegauge.sources.table import MONTHS_TOUCHED, Mark
 from linegauge.sources.warehouse import Warehouse
 from linegauge.streaming.runner import start_job
 
 CLEANED_FEED = TableSpec("cleaned_feed", extended(UNIT_FEED, date_id=BIGINT), dated=True)
-FEED_AUDIT = TableSpec(
-    "feed_audit",
-    struct_of(
-        line_label=STRING,
-        **dict.fromkeys(("rows_read", "dropped_torque", "dropped_missing", "kept", "downtime_filled"), BIGINT),
-    ),
-)
+FEED_AUDIT = TableSpec("feed_audit", struct_of(line_label=STRING, **dict.fromkeys(cleaning.AUDIT_COUNTS, BIGINT)))
 # A record without a time is kept under date_id 0.
 DISTINCT_FEED = TableSpec("distinct_feed", extended(UNIT_RECORD, date_id=BIGINT), dated=True)
 
 
 def start_cleaning(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append usable records to `cleaned_feed`, and keep count per line in `feed_audit` of what each rule drops."""
-    counts = [count.alias(name) for name, count in cleaning.audit_counts().items()]
+    counts = named(**cleaning.AUDIT_COUNTS)
     line = F.coalesce(numbered("line_", "assembly_line"), F.lit("unknown")).alias("line_label")
     judged = cleaning.with_reason(cleaning.normalize_feed(feed), cleaning.drop_rules()).select("*", line, date_id_of())
 
@@ -62,7 +57,7 @@ def start_dropping_resent(feed: DataFrame, warehouse: Warehouse, every: str | No
 
     def pass_on(batch: DataFrame, mark: Mark) -> None:
         table = warehouse.table(DISTINCT_FEED)
-        with materialize(batch.distinct(), months=months_touched(), dates=F.collect_set("date_id")) as arrived:
+        with materialize(batch.distinct(), months=MONTHS_TOUCHED, dates="collect_set(date_id)") as arrived:
             stored = table.read(arrived.metrics["months"]).where(F.col("date_id").isin(arrived.metrics["dates"]))
             table.append(_not_among(arrived.frame, stored), mark)
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linegauge.functions.columns import named
 from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD
 from linegauge.functions.times import utc_date
-from linegauge.operators.cleaning import clean_feed, has_possible_torque
+from linegauge.operators.cleaning import clean_feed, with_possible_torque
 from linegauge.operators.drift import with_drift
-from linegauge.operators.kpis import mean_reading_torque, record_kpis
+from linegauge.operators.kpis import MEAN_READING_TORQUE, RECORD_KPIS
 from linegauge.operators.merging import overlay
 from linegauge.operators.star import date_id_of
 from linegauge.runtime import conform
@@ -75,7 +76,7 @@ def start_daily_kpis(
     feed: DataFrame, warehouse: Warehouse, give_up_after: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep `live_daily_kpis` at one row per UTC day and line. Late records correct their own day."""
-    days = _windowed(clean_feed(feed), "assembly_line", give_up_after, "1 day").agg(*record_kpis())
+    days = _windowed(clean_feed(feed), "assembly_line", give_up_after, "1 day").agg(*named(**RECORD_KPIS))
     rows = conform(_with_period(days), LIVE_DAILY_KPIS.schema)
     return _keep_current(rows, warehouse, LIVE_DAILY_KPIS, partial(overlay, keys=["date_id", "assembly_line"]), every)
 
@@ -89,11 +90,9 @@ def start_sliding_torque(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `live_torque_windows`: the mean, least and greatest torque per line in overlapping windows."""
-    windows = _windowed(feed.where(has_possible_torque()), "assembly_line", give_up_after, length, slide).agg(
-        F.count("*").alias("units"),
-        mean_reading_torque(),
-        F.min("torque_value").alias("min_torque"),
-        F.max("torque_value").alias("max_torque"),
+    windows = _windowed(with_possible_torque(feed), "assembly_line", give_up_after, length, slide).agg(
+        *named(units="count(*)", avg_torque=MEAN_READING_TORQUE),
+        *named(min_torque="min(torque_value)", max_torque="max(torque_value)"),
     )
     rows = conform(_with_period(windows), LIVE_TORQUE_WINDOWS.schema)
     combine = partial(overlay, keys=["window_start", "assembly_line"])
@@ -111,8 +110,8 @@ def start_operator_drift(
 
     One changed mean moves the scores of all its peers, so they are worked out afresh from the table.
     """
-    days = _windowed(feed.where(has_possible_torque()), "operator_id", give_up_after, "1 day")
-    means = conform(_with_period(days.agg(F.count("*").alias("units"), mean_reading_torque())), _OPERATOR_MEANS)
+    days = _windowed(with_possible_torque(feed), "operator_id", give_up_after, "1 day")
+    means = conform(_with_period(days.agg(*named(units="count(*)", avg_torque=MEAN_READING_TORQUE))), _OPERATOR_MEANS)
 
     def rescore(stored: DataFrame, changed: DataFrame) -> DataFrame:
         current = overlay(stored.select(*changed.columns), changed, ["date_id", "operator_id"])

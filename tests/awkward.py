@@ -48,7 +48,7 @@ _RULE_BREAKS = [
     {"cycle_time_seconds": "-inf", "downtime_minutes": "1e8"},
 ]
 
-_DAYS = [date(2026, 2, 20) + timedelta(days) for days in range(45) if days % 9]
+_DAYS = [date(2026, 2, 20) + timedelta(days) for days in range(45) if days % 8]
 _DAYS += [date(2025, 12, 29), date(2026, 1, 4), date(2026, 8, 31), date(2026, 9, 1)]
 _MACHINES = [(number, 1 + number % 2, f"Bay {number // 2}") for number in range(1, 14)]
 _MACHINES += [(20, 2, None), (21, 2, ""), (22, 4, ' Prüfstand, 1/2" \\\r\nNA '), (2**40, 9, "Idle")]
@@ -102,6 +102,7 @@ _FEED = [
 # Line 3 is constant before its last readings, and every variant is sent again much later.
 _FEED += [unit(400 + number, assembly_line=3, torque_value=500.1 + (number > 40)) for number in range(44)]
 _FEED += [{**unit(500 + n, **fields), "arrival_seq": start + n} for n, fields in enumerate(_FEED_VARIANTS) for start in (500, 1100)]
+_FEED.append(unit(1200))
 
 TABLES = {
     "raw_production": [

@@ -48,3 +48,17 @@ def any_folder(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse")).initialize()
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting for one test."""
+    earlier = {}
+
+    def change(name: str, value) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
