@@ -37,7 +37,7 @@ _ARGUMENTS = {
     "--run-id": {"type": Mark, "help": "a name for this run; repeating it under that name adds nothing twice"},
     "--clear-log": {"action": "store_true", "help": "empty the anomaly log too"},
     "--threshold": {"type": float, "default": DetectionSettings.threshold, "help": "the z-score beyond which to flag"},
-    "--contamination": {"type": float, "default": DetectionSettings.contamination, "help": "the forest's share to flag"},
+    "--contamination": {"type": float, "default": DetectionSettings.contamination, "help": "the share to flag"},
     "--seed": {"type": int, "default": ForestSettings.seed, "help": "the seed of the forest"},
     "--start": {"type": date.fromisoformat, "help": "the first date to include"},
     "--end": {"type": date.fromisoformat, "help": "the last date to include"},
@@ -90,7 +90,8 @@ def _quality(warehouse: Warehouse, given: argparse.Namespace) -> None:
 
 def _dashboard(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Print the panels of the dashboard."""
-    for name, panel in vars(build_dashboard(warehouse.spark, warehouse.location, given.start, given.end, given.line)).items():
+    dashboard = build_dashboard(warehouse.spark, warehouse.location, given.start, given.end, given.line)
+    for name, panel in vars(dashboard).items():
         print(name)
         panel.orderBy(*panel.columns).show(_ROWS_SHOWN, truncate=False)
 

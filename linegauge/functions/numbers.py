@@ -48,11 +48,6 @@ def round_measure(value: str) -> Column:
     return F.expr(f"try_cast({value} AS {MEASURE.simpleString()})")
 
 
-def zscore(value: Column, mean: Column, deviation: Column) -> Column:
-    """Null if the deviation is zero."""
-    return F.try_divide(value.cast("double") - mean, deviation)
-
-
 def exceeds(score: Column | str, threshold: float) -> Column:
     """Whether a score is strictly beyond a threshold on either side. No score is not."""
     return F.coalesce(F.abs(score) > threshold + 10.0**-SCORE_DECIMALS, F.lit(False))

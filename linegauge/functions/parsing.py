@@ -33,7 +33,9 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_NUMBER = r"[+-]?(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?))"
+# Characters from the space to the 9, with an exponent or infinity. The cast judges their order,
+# which takes half the time that a pattern for the whole grammar would.
+_NUMBER_CHARACTERS = r"\A[ -9]*+(?:\z|(?i:e[ -9]*+|inf(?:inity)? *+)\z)"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -48,10 +50,7 @@ def _is_token(text: str) -> str:
 
 
 def _number(text: str) -> str:
-    # Patterns are most of the cost of parsing. The cast alone is strict enough for text that
-    # begins and ends with a digit and is not hexadecimal, and nearly all text is like that.
-    is_plain = f"{text} >= '0' AND {text} < ':' AND substr({text}, 2, 1) < ':' AND ascii(substr({text}, -1)) BETWEEN 48 AND 57"
-    return f"if({is_plain} OR {_is(text, _NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+    return f"if({text} RLIKE r'{_NUMBER_CHARACTERS}', try_cast({text} AS DOUBLE), NULL)"
 
 
 def is_missing_text(text: str) -> Column:

@@ -7,8 +7,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linegauge.functions.columns import named
 from linegauge.functions.labels import anomaly_type
-from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, exceeds, zscore
+from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, exceeds
 from linegauge.operators.drift import mean_torque, with_drift
 from linegauge.operators.forest import (
     MOST_FORESTS_AT_ONCE,
@@ -18,9 +19,9 @@ from linegauge.operators.forest import (
     fit_forest,
     fit_forests,
 )
-from linegauge.operators.moments import fit_line_scalings, fit_scaling, mean_and_deviation, merged_sums, sums_by
+from linegauge.operators.moments import fit_line_scalings, fit_scaling
 from linegauge.operators.quantiles import exact_percentile, exact_percentiles, unflagged_share
-from linegauge.runtime import Written, materialize, union_all
+from linegauge.runtime import Written, materialize, run_together, union_all
 
 # The columns that labelling adds, apart from the forest's `raw_score`.
 LABELS = ("torque_zscore", "zscore_anomaly", "iforest_score", "iforest_anomaly", "anomaly_type")
@@ -46,8 +47,11 @@ def _with_forest_flag(scored: DataFrame, cutoff: Column | float) -> DataFrame:
 
 
 def _with_labels(scored: DataFrame, torque_zscore: Column, threshold: float) -> DataFrame:
-    flagged = scored.withColumn("torque_zscore", torque_zscore).withColumn("zscore_anomaly", exceeds("torque_zscore", threshold))
-    return flagged.withColumn("anomaly_type", anomaly_type(F.col("zscore_anomaly"), F.col("iforest_anomaly")))
+    return (
+        scored.withColumn("torque_zscore", torque_zscore)
+        .withColumn("zscore_anomaly", exceeds("torque_zscore", threshold))
+        .withColumn("anomaly_type", anomaly_type(F.col("zscore_anomaly"), F.col("iforest_anomaly")))
+    )
 
 
 def _without_rows(frame: DataFrame) -> DataFrame:
@@ -106,7 +110,9 @@ def fit_detector(
     return Detector(forest, cutoffs[0], settings.threshold)
 
 
-def _fit_and_score(facts: DataFrame, keep: Sequence[str], settings: DetectionSettings) -> tuple[Detector | None, DataFrame]:
+def _fit_and_score(
+    facts: DataFrame, keep: Sequence[str], settings: DetectionSettings
+) -> tuple[Detector | None, DataFrame]:
     forest = fit_forest(facts, settings.forest)
     if forest is None:
         return None, _without_rows(facts.select(*keep))
@@ -200,17 +206,17 @@ def group_torque_outliers(facts: DataFrame, by: str, threshold: float = DEFAULT_
 
     Adds `group_zscore`, and `is_plant_outlier` for those that the plant-wide rule finds too.
     """
-    sums = materialize(sums_by(facts, [by], ["torque_value"])).frame
-    figures = mean_and_deviation("torque_value").alias("_own")
-    plant = sums.agg(merged_sums("torque_value").alias("torque_value")).select(figures).scalar()
-    own_score, plant_score = (
-        zscore(F.col("torque_value"), basis["mean"], basis["deviation"]) for basis in (F.col("_own"), plant)
+    moments = named(_mean="avg(double(torque_value))", _deviation="stddev_pop(torque_value)")
+    varied = facts.groupBy(by).agg(*moments, *named(_varies="min(torque_value) < max(torque_value)")).where("_varies")
+    # Once stored, the groups' figures have a known size by which Spark decides how to join them.
+    groups, plant = run_together(
+        facts.sparkSession, lambda: materialize(varied), lambda: fit_scaling(facts, ["torque_value"])
     )
     return (
-        facts.join(sums.select(by, figures), by)
-        .withColumns({"group_zscore": own_score, "is_plant_outlier": exceeds(plant_score, threshold)})
-        .where(exceeds(F.col("group_zscore"), threshold))
-        .drop("_own")
+        facts.join(groups.frame, by)
+        .select(*facts.columns, *named(group_zscore="(double(torque_value) - _mean) / _deviation"))
+        .where(exceeds("group_zscore", threshold))
+        .withColumn("is_plant_outlier", exceeds(plant.zscore("torque_value"), threshold))
     )
 
 

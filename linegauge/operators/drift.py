@@ -64,10 +64,11 @@ def rolling_drift(
 ) -> DataFrame:
     """Each line's daily mean against its own daily means on the preceding calendar days."""
     # A line has at most one row for each calendar day.
-    earlier = f"PARTITION BY assembly_line ORDER BY unix_date(full_date) RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING"
-    scores = named(baseline_days="int(_peers.count)", zscore=f"if(_peers.count >= {fewest_days:d}, {_PEER_ZSCORE}, NULL)")
+    line = "PARTITION BY assembly_line ORDER BY unix_date(full_date)"
+    baseline = _peers(f"OVER ({line} RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING)")
+    score = f"if(_peers.count >= {fewest_days:d}, {_PEER_ZSCORE}, NULL)"
     means = roll_up(totals, "assembly_line", "full_date").select("assembly_line", "full_date", *figures("avg_torque"))
-    scored = means.select("*", _peers(f"OVER ({earlier})")).select(*means.columns, *scores)
+    scored = means.select("*", baseline).select(*means.columns, *named(baseline_days="int(_peers.count)", zscore=score))
     return scored.withColumn("is_drift", exceeds("zscore", threshold))
 
 

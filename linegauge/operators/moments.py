@@ -1,58 +1,23 @@
 """Means and population standard deviations from exact sums.
 
-Counts, sums and sums of squares are kept as whole hundredths. They can be added across
-partitions and groups in any order with the same result, and the deviation of equal values is
+Sums and sums of squares are kept as whole hundredths. They come out the same however the facts
+are partitioned, and so does every model that is fitted on them. The deviation of equal values is
 exactly zero instead of nearly so.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from linegauge.functions.numbers import exact_sum_sql, hundredths, zscore
+from linegauge.functions.columns import named
+from linegauge.functions.numbers import exact_sum_sql, hundredths_sql
 from linegauge.schemas import MEASURES
 
-# The hundredths of a stored measure fit in this many bits.
-_BITS = 34
-
-
-def moment_sums(steps: str) -> Column:
-    """An aggregate over a column of hundredths: a struct of `units`, `total` and `squares`.
-
-    A square can overflow 64 bits, so it is summed as the three products of its halves.
-    """
-    half = _BITS // 2
-    high, low = f"shiftright({steps}, {half})", f"({steps} & {2**half - 1})"
-    products = {f"{high} * {high}": 4**half, f"{high} * {low}": 2 * 2**half, f"{low} * {low}": 1}
-    squares = " + ".join(f"{exact_sum_sql(product, _BITS)} * {weight}" for product, weight in products.items())
-    return F.expr(f"struct(count({steps}) AS units, {exact_sum_sql(steps, _BITS)} AS total, {squares} AS squares)")
-
-
-def merged_sums(sums: str) -> Column:
-    """An aggregate that adds up structs made by `moment_sums`."""
-    return F.struct(*(F.sum(f"{sums}.{name}").alias(name) for name in ("units", "total", "squares")))
-
-
-def mean_and_deviation(sums: str) -> Column:
-    """A struct of `mean` and `deviation` from one made by `moment_sums`. Null without units."""
-    units, total = f"{sums}.units", f"{sums}.total"
-    # Squares are moved to a whole number near the mean while they are still exact, so that
-    # nothing cancels once they are doubles.
-    pivot = f"CAST(rint(try_divide(double({total}), {units})) AS DECIMAL(11,0))"
-    excess = f"({total} - {units} * {pivot})"
-    spread = f"{units} * double({sums}.squares - {pivot} * ({total} + {excess})) - pow({excess}, 2)"
-    return F.expr(
-        f"struct(try_divide(double({total}), {units} * 100) AS mean,"
-        f" try_divide(sqrt({spread}), {units} * 100) AS deviation)"
-    )
-
-
-def sums_by(facts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Per group, the `moment_sums` of each stored measure under the measure's own name."""
-    steps = facts.select(*by, *(hundredths(measure).alias(measure) for measure in measures))
-    return steps.groupBy(*by).agg(*(moment_sums(measure).alias(measure) for measure in measures))
+# The hundredths of a stored measure fit in twice this many bits.
+_HALF = 17
 
 
 @dataclass(frozen=True)
@@ -67,35 +32,50 @@ class Scaling:
     def features(self) -> list[str]:
         return list(self.means)
 
-    def zscore(self, measure: str) -> Column:
-        """Null if the measure was constant."""
-        return zscore(F.col(measure), F.lit(self.means[measure]), F.lit(self.deviations[measure]))
+    def standardized_sql(self, measure: str, if_constant: str = "0D") -> str:
+        mean, deviation = self.means[measure], self.deviations[measure]
+        return f"((double({measure}) - {mean!r}D) / {deviation!r}D)" if deviation else if_constant
 
     def standardized(self, measure: str) -> Column:
         """Zero if the measure was constant."""
-        return self.zscore(measure) if self.deviations[measure] else F.lit(0.0)
+        return F.expr(self.standardized_sql(measure))
+
+    def zscore(self, measure: str) -> Column:
+        """Null if the measure was constant."""
+        return F.expr(self.standardized_sql(measure, "double(NULL)"))
 
     def distance(self) -> Column:
         """How far a row lies from the mean, in standardised units."""
-        scaled = [self.standardized(measure) for measure in self.features]
-        return F.sqrt(sum(value * value for value in scaled))
+        squares = (f"{scaled} * {scaled}" for scaled in map(self.standardized_sql, self.features))
+        return F.expr(f"sqrt({' + '.join(squares)})")
 
 
-def _scaling_rows(facts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> list[Row]:
-    figures = [mean_and_deviation(measure).alias(measure) for measure in measures]
-    return sums_by(facts, by, measures).select(*by, f"{measures[0]}.units", *figures).collect()
+def _sums(facts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> list[Row]:
+    """A square can overflow 64 bits, so it is summed as the three products of its halves."""
+    sums = {}
+    for measure in measures:
+        high, low = f"shiftright({measure}, {_HALF})", f"({measure} & {2**_HALF - 1})"
+        terms = measure, f"{high} * {high}", f"{high} * {low}", f"{low} * {low}"
+        sums[measure] = f"array({', '.join(exact_sum_sql(term, 2 * _HALF) for term in terms)})"
+    steps = facts.select(*by, *named(**{measure: hundredths_sql(measure) for measure in measures}))
+    return steps.groupBy(*by).agg(*named(rows="count(*)", **sums)).collect()
 
 
-def _scaling(row: Row, measures: Sequence[str]) -> Scaling:
-    means = {measure: row[measure].mean or 0.0 for measure in measures}
-    return Scaling(row.units, means, {measure: row[measure].deviation or 0.0 for measure in measures})
+def _scaling(sums: Row, measures: Sequence[str]) -> Scaling:
+    means, deviations = dict.fromkeys(measures, 0.0), dict.fromkeys(measures, 0.0)
+    for measure in measures if sums.rows else ():
+        total, highs, mixed, lows = map(int, sums[measure])
+        squares = (highs << 2 * _HALF) + (2 * mixed << _HALF) + lows
+        means[measure] = total / (100 * sums.rows)
+        deviations[measure] = math.sqrt(sums.rows * squares - total**2) / (100 * sums.rows)
+    return Scaling(sums.rows, means, deviations)
 
 
 def fit_scaling(facts: DataFrame, measures: Sequence[str] = MEASURES) -> Scaling:
-    """Means and deviations of stored (two-decimal) measures, from one scan."""
-    return _scaling(_scaling_rows(facts, [], measures)[0], measures)
+    """Means and deviations of stored (two-decimal, never null) measures, from one scan."""
+    return _scaling(_sums(facts, [], measures)[0], measures)
 
 
 def fit_line_scalings(facts: DataFrame, measures: Sequence[str] = MEASURES) -> dict[int, Scaling]:
     """One scaling for each line. Lines are smallints, which bounds their number."""
-    return {row.assembly_line: _scaling(row, measures) for row in _scaling_rows(facts, ["assembly_line"], measures)}
+    return {sums.assembly_line: _scaling(sums, measures) for sums in _sums(facts, ["assembly_line"], measures)}

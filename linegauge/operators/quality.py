@@ -22,7 +22,10 @@ REPORT_ORDER = "report_order"
 def _percent_per_column(frame: DataFrame, rows: str, **counts: dict[str, str]) -> DataFrame:
     """One row per column name, with each kind of count as a percentage of `rows`. All are SQL aggregates."""
     columns = list(next(iter(counts.values())))
-    shares = {kind: f"array({', '.join(percent_sql(count[c], rows) for c in columns)})" for kind, count in counts.items()}
+    shares = {
+        kind: f"array({', '.join(percent_sql(count[column], rows) for column in columns)})"
+        for kind, count in counts.items()
+    }
     totals = frame.agg(*named(_rows=rows, **shares)).where("_rows > 0").withColumn("column_name", F.lit(columns))
     return totals.select(F.inline(F.arrays_zip("column_name", *counts)))
 
@@ -118,4 +121,5 @@ def report_as_text(report: DataFrame) -> DataFrame:
 
 
 def report_from_text(report: DataFrame) -> DataFrame:
-    return report.withColumn("value", F.expr("CASE value WHEN 'True' THEN 1 WHEN 'False' THEN 0 ELSE double(value) END"))
+    number = "CASE value WHEN 'True' THEN 1 WHEN 'False' THEN 0 ELSE double(value) END"
+    return report.withColumn("value", F.expr(number))

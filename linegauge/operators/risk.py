@@ -5,6 +5,7 @@ too low a reading can be as risky as too high a one. Training facts are scanned
 on a fine grid of the measures, and the regression iterates over those counts.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linegauge.functions.columns import named
 from linegauge.operators.moments import Scaling, fit_scaling
 from linegauge.runtime import materialize
 
@@ -24,13 +26,12 @@ _PRIOR_FACTS = 10.0
 _WEIGHT_DECIMALS = 6
 
 
-def _bounded(scaling: Scaling) -> dict[str, Column]:
-    low, high = F.lit(-_FAR_OFF), F.lit(_FAR_OFF)
-    return {name: F.least(F.greatest(scaling.standardized(name), low), high) for name in scaling.features}
+def _bounded(scaling: Scaling) -> dict[str, str]:
+    return {m: f"least(greatest({scaling.standardized_sql(m)}, -{_FAR_OFF}), {_FAR_OFF})" for m in scaling.features}
 
 
-def _terms(values: list[Column]) -> list[Column]:
-    return values + [F.abs(value) for value in values]
+def _terms(values: Collection[str]) -> list[str]:
+    return [*values, *(f"abs({value})" for value in values)]
 
 
 @dataclass(frozen=True)
@@ -40,20 +41,20 @@ class RiskModel:
     weights: list[float]
 
     def risk(self) -> Column:
-        terms = _terms(list(_bounded(self.scaling).values()))
-        log_odds = sum((term * weight for term, weight in zip(terms, self.weights)), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-log_odds))
+        terms = _terms(_bounded(self.scaling).values())
+        effects = (f"{weight!r}D * {term}" for weight, term in zip(self.weights, terms))
+        return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(effects)})))")
 
 
 def fit_risk_model(facts: DataFrame) -> RiskModel | None:
     """None unless the facts hold both sound and defective units."""
     scaling = fit_scaling(facts)
-    grid = [(F.rint(value / _GRID_STEP) * _GRID_STEP).alias(name) for name, value in _bounded(scaling).items()]
-    counts = facts.groupBy(*grid, F.col("defect_flag").cast("double").alias("label")).count()
+    grid = {name: f"rint({value} / {_GRID_STEP}) * {_GRID_STEP}" for name, value in _bounded(scaling).items()}
+    counts = facts.groupBy(*named(**grid, label="double(defect_flag)")).count()
     with materialize(counts, mixed="min(label) < max(label)") as cells:
         if not cells.metrics["mixed"]:
             return None
-        features = array_to_vector(F.array(*_terms([F.col(name) for name in scaling.features])))
+        features = array_to_vector(F.array(*map(F.expr, _terms(scaling.features))))
         learner = LogisticRegression(weightCol="count", regParam=_PRIOR_FACTS / scaling.rows, tol=1e-4)
         fitted = learner.fit(cells.frame.withColumn("features", features))
     intercept, *weights = (round(float(value), _WEIGHT_DECIMALS) for value in (fitted.intercept, *fitted.coefficients))

@@ -10,16 +10,19 @@ accurate, and makes it exactly zero for as long as the torque is constant.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.functions.numbers import zscore
+from linegauge.functions.columns import named
 from linegauge.operators.ordering import BLOCK, with_blocks
 from linegauge.schemas import BIGINT, DOUBLE, INT, struct_of
 
 HISTORY = struct_of(assembly_line=INT, pivot=DOUBLE, units=BIGINT, mean=DOUBLE, variance=DOUBLE)
 
-_SUMS = ("units", "total", "squares")
+# What one reading adds to each running sum, and what follows from the sums.
+_TERMS = {"units": "1", "total": "torque_value - pivot", "squares": "pow(torque_value - pivot, 2)"}
+_MEAN = "pivot + try_divide(total, units)"
+_VARIANCE = "greatest(0, try_divide(squares, units) - pow(try_divide(total, units), 2))"
 
 
 class Blocks(NamedTuple):
@@ -29,60 +32,43 @@ class Blocks(NamedTuple):
     sums: DataFrame
 
 
-def _sum_before(term: Column, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(term).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-
-def _mean_and_variance() -> tuple[Column, Column]:
-    return (
-        F.expr("pivot + try_divide(total, units)"),
-        F.expr("greatest(0, try_divide(squares, units) - pow(try_divide(total, units), 2))"),
-    )
+def _sum_before(term: str, window: str) -> str:
+    return f"coalesce(sum({term}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
 
 
 def cut_into_blocks(readings: DataFrame, history: DataFrame) -> Blocks:
     """`history` has the columns of `HISTORY`, and describes all readings before these."""
     blocked, _ = with_blocks(readings, ["arrival_seq"], readings.count())
-    is_constant = F.min("torque_value") == F.max("torque_value")
-    moments = blocked.groupBy("assembly_line", BLOCK).agg(
-        F.min_by("torque_value", "arrival_seq").alias("pivot"),
-        F.count("*").alias("units"),
-        F.when(is_constant, F.min("torque_value")).otherwise(F.avg("torque_value")).alias("mean"),
-        F.when(is_constant, 0.0).otherwise(F.var_pop("torque_value")).alias("variance"),
+    is_constant = "min(torque_value) = max(torque_value)"
+    moments = named(
+        pivot="min_by(torque_value, arrival_seq)",
+        units="count(*)",
+        mean=f"if({is_constant}, min(torque_value), avg(torque_value))",
+        variance=f"if({is_constant}, 0, var_pop(torque_value))",
     )
-    # The window holds one row for each block, and their number is capped.
-    line = Window.partitionBy("assembly_line").orderBy(BLOCK)
-    own = {"total": F.expr("units * (mean - pivot)"), "squares": F.expr("units * (variance + pow(mean - pivot, 2))")}
+    # The window holds one row for each block, and there are never more than a few thousand.
+    line = f"PARTITION BY assembly_line ORDER BY {BLOCK}"
     sums = (
-        moments.unionByName(history.withColumn(BLOCK, F.lit(-1)))
-        .withColumn("pivot", F.first("pivot").over(line))
-        .withColumns(own)
-        .withColumns({f"earlier_{name}": _sum_before(F.col(name), line) for name in _SUMS})
+        blocked.groupBy("assembly_line", BLOCK)
+        .agg(*moments)
+        .unionByName(history.withColumn(BLOCK, F.lit(-1)))
+        .withColumn("pivot", F.expr(f"first(pivot) OVER ({line})"))
+        .select("*", *named(total="units * (mean - pivot)", squares="units * (variance + pow(mean - pivot, 2))"))
+        .select("*", *named(**{f"earlier_{name}": _sum_before(name, line) for name in _TERMS}))
     )
     return Blocks(blocked, sums)
 
 
 def running_zscores(blocks: Blocks) -> DataFrame:
     """Each reading with the number of earlier ones on its line, and its z-score among those."""
-    block = Window.partitionBy("assembly_line", BLOCK).orderBy("arrival_seq")
-    offset = F.col("torque_value") - F.col("pivot")
-    terms = dict(zip(_SUMS, (F.lit(1), offset, offset * offset)))
-    mean, variance = _mean_and_variance()
-    return (
-        blocks.readings.join(blocks.sums, ["assembly_line", BLOCK])
-        .withColumns({name: F.col(f"earlier_{name}") + _sum_before(term, block) for name, term in terms.items()})
-        .select(
-            "arrival_seq",
-            "assembly_line",
-            "torque_value",
-            F.col("units").alias("history_units"),
-            zscore(F.col("torque_value"), mean, F.sqrt(variance)).alias("torque_zscore"),
-        )
-    )
+    block = f"PARTITION BY assembly_line, {BLOCK} ORDER BY arrival_seq"
+    so_far = {name: F.expr(f"earlier_{name} + {_sum_before(term, block)}") for name, term in _TERMS.items()}
+    scores = named(history_units="units", torque_zscore=f"try_divide(torque_value - ({_MEAN}), sqrt({_VARIANCE}))")
+    summed = blocks.readings.join(blocks.sums, ["assembly_line", BLOCK]).withColumns(so_far)
+    return summed.select("arrival_seq", "assembly_line", "torque_value", *scores)
 
 
 def updated_history(blocks: Blocks) -> DataFrame:
     """The history for the readings that come next."""
-    mean, variance = _mean_and_variance()
-    lines = blocks.sums.groupBy("assembly_line", "pivot").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    return lines.select("assembly_line", "pivot", "units", mean.alias("mean"), variance.alias("variance"))
+    lines = blocks.sums.groupBy("assembly_line", "pivot").agg(*named(**{name: f"sum({name})" for name in _TERMS}))
+    return lines.select("assembly_line", "pivot", "units", *named(mean=_MEAN, variance=_VARIANCE))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linegauge.functions.columns import named
 from linegauge.operators.cleaning import (
     IMPOSSIBLE_TORQUE,
     MISSING_FIELD,
@@ -13,6 +14,7 @@ from linegauge.operators.cleaning import (
     with_reason,
 )
 from linegauge.operators.constraints import LINE_RANGE
+from linegauge.runtime import broadcast_if_few
 
 LOADED = "loaded"
 REFUSED = "refused"
@@ -39,15 +41,15 @@ def screen_uploads(upload_lines: DataFrame, lines: tuple[int, int] = LINE_RANGE)
 
 def file_outcomes(screened: DataFrame) -> DataFrame:
     """Per `file_id`: its `status`, what became of its records, and the number of facts it adds."""
-    counts = screened.groupBy("file_id").agg(
-        F.expr(f"count_if(reason = '{MISSING_COLUMNS}') = 0 AS is_readable"),
-        F.expr(f"count_if(reason IS DISTINCT FROM '{_HEADER}') AS records_read"),
-        F.expr(f"count_if(reason = '{IMPOSSIBLE_TORQUE}') AS dropped_torque"),
-        F.expr(f"count_if(reason = '{MISSING_FIELD}') AS dropped_missing"),
-        F.expr("count_if(reason IS NULL) AS sound"),
-    )
-    accounts = ("records_read", "dropped_torque", "dropped_missing", "rule_breaks")
-    return counts.selectExpr("*", "records_read - dropped_torque - dropped_missing - sound AS rule_breaks").selectExpr(
+    accounts = {
+        "records_read": f"count_if(reason IS DISTINCT FROM '{_HEADER}')",
+        "dropped_torque": f"count_if(reason = '{IMPOSSIBLE_TORQUE}')",
+        "dropped_missing": f"count_if(reason = '{MISSING_FIELD}')",
+        "rule_breaks": f"count_if(reason NOT IN ('{_HEADER}', '{IMPOSSIBLE_TORQUE}', '{MISSING_FIELD}'))",
+    }
+    verdicts = {"is_readable": f"count_if(reason = '{MISSING_COLUMNS}') = 0", "sound": "count_if(reason IS NULL)"}
+    files = screened.groupBy("file_id").agg(*named(**accounts, **verdicts))
+    return files.selectExpr(
         "file_id",
         f"if(is_readable, if(rule_breaks = 0, '{LOADED}', '{REFUSED}'), '{MISSING_COLUMNS}') AS status",
         *(f"if(is_readable, {name}, NULL) AS {name}" for name in accounts),
@@ -55,8 +57,11 @@ def file_outcomes(screened: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(screened: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The cleaned records of the files that are not refused."""
-    file_id = F.col("file_id").cast(screened.schema["file_id"].dataType)
-    refused = outcomes.where(F.col("status") == REFUSED).select(file_id)
-    return fill_downtime(screened.where("reason IS NULL").join(refused, "file_id", "left_anti")).drop("reason", "file_id")
+def accepted_records(screened: DataFrame, outcomes: DataFrame, most_refused: int) -> DataFrame:
+    """The cleaned records of the files that are not refused. `most_refused` bounds the number that are."""
+    sound = screened.where("reason IS NULL")
+    if most_refused:
+        file_id = F.col("file_id").cast(sound.schema["file_id"].dataType)
+        refused = outcomes.where(f"status = '{REFUSED}'").select(file_id)
+        sound = sound.join(broadcast_if_few(refused, most_refused), "file_id", "left_anti")
+    return fill_downtime(sound).drop("reason", "file_id")

@@ -13,7 +13,12 @@ from linegauge.plans.quality import run_quality
 from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, FACT_PRODUCTION, PRODUCTION_ANOMALIES
 from linegauge.sources.warehouse import Warehouse
 
-_SIZES = {"fact_rows": FACT_PRODUCTION, "date_rows": DIM_DATE, "machine_rows": DIM_MACHINE, "operator_rows": DIM_OPERATOR}
+_SIZES = {
+    "fact_rows": FACT_PRODUCTION,
+    "date_rows": DIM_DATE,
+    "machine_rows": DIM_MACHINE,
+    "operator_rows": DIM_OPERATOR,
+}
 
 
 @dataclass(frozen=True)

@@ -100,7 +100,7 @@ def _load(screened: DataFrame, warehouse: Warehouse, options: LoadOptions) -> Lo
         counts = {name: outcomes.metrics[name] for name in totals}
         options.on_progress(FILES_CHECKED)
         if counts["facts_loaded"] and not facts.has_seen(mark):
-            accepted = screening.accepted_records(records.frame, outcomes.frame)
+            accepted = screening.accepted_records(records.frame, outcomes.frame, counts["files_refused"])
             _write_star(accepted, counts["facts_loaded"], dimensions, facts, options)
     report.commit(outcomes, mark)
     log.info("Load %s: %s", load_id, counts)

@@ -31,12 +31,20 @@ def _stage_dimension(table: Table, judged: DataFrame) -> Written:
 
 
 def _judge_facts(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Add `reason`. `dimensions` maps each foreign key to a frame in which it is unique."""
+    """Add `reason` and a unique `_row`. `dimensions` maps each foreign key to a frame in which it is unique."""
     rules, looked_up = [*fact_rules(numbered=False), torque_rule()], facts
     for key, dimension in dimensions.items():
         looked_up = looked_up.join(dimension.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
         rules.append(Rule(key, "foreign_key", f"_has_{key} IS NULL"))
-    return looked_up.select(*facts.columns, violation(rules).alias("reason"))
+    judged = looked_up.select(*facts.columns, violation(rules).alias("reason"))
+    return judged.withColumn("_row", F.monotonically_increasing_id())
+
+
+def _stage_facts(table: Table, judged: Written) -> Written:
+    """Any order of ids will do, and that by date gives the fewest files."""
+    valid = judged.frame.where("reason IS NULL")
+    numbered = with_serial(valid, "production_id", ["date_id", "_row"], table.next_key(), judged.rows)
+    return table.stage(numbered.withColumns(stored_form()))
 
 
 def _set_aside(table: Table, judged: DataFrame) -> DataFrame:
@@ -57,20 +65,15 @@ def load_staged(
     *dimensions, facts = tables
     quarantine, spark = warehouse.table(STAGED_QUARANTINE), warehouse.spark
 
-    judged = [rows.withColumn("reason", violation(rules)) for rows, rules in zip(batch.dimensions, dimension_rules(lines))]
-    _, *additions = run_together(spark, facts.max_key, *(partial(_stage_dimension, *both) for both in zip(dimensions, judged)))
+    rules = dimension_rules(lines)
+    judged = [rows.withColumn("reason", violation(own)) for rows, own in zip(batch.dimensions, rules)]
+    additions = run_together(spark, *(partial(_stage_dimension, *both) for both in zip(dimensions, judged)))
     known = {table.spec.key: table.read().unionByName(added.frame) for table, added in zip(dimensions, additions)}
-    with_reasons = _judge_facts(conform(batch.facts, STAGED_FACTS), known)
-
-    with materialize(with_reasons.withColumn("_row", F.monotonically_increasing_id())) as stored:
-
-        def stage_facts() -> Written:
-            valid = stored.frame.where("reason IS NULL")
-            numbered = with_serial(valid, "production_id", ["date_id", "_row"], facts.next_key(), stored.rows)
-            return facts.stage(numbered.withColumns(stored_form()))
-
-        faulty = union_all(map(_set_aside, tables, [*judged, stored.frame]))
-        new_facts, set_aside = run_together(spark, stage_facts, lambda: quarantine.stage(faulty))
+    with materialize(_judge_facts(conform(batch.facts, STAGED_FACTS), known)) as judged_facts:
+        faulty = union_all(map(_set_aside, tables, [*judged, judged_facts.frame]))
+        new_facts, set_aside = run_together(
+            spark, lambda: _stage_facts(facts, judged_facts), lambda: quarantine.stage(faulty)
+        )
 
     for table, added in zip(dimensions, additions):
         table.commit(added)

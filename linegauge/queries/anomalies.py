@@ -100,7 +100,8 @@ def score_new_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The 5% of facts that lie farthest from typical measures, by an exact cutoff."""
-    return anomalies.flag_by_distance(read_facts(spark, folder)).select("production_id", "score", "cutoff", "is_flagged")
+    flagged = anomalies.flag_by_distance(read_facts(spark, folder))
+    return flagged.select("production_id", "score", "cutoff", "is_flagged")
 
 
 def approx_contamination_cutoffs(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,5 +14,6 @@ WITH scores AS (
     SELECT production_id, sqrt(torque_z ^ 2 + temperature_z ^ 2 + cycle_time_z ^ 2 + downtime_z ^ 2) AS score
     FROM ({STANDARDIZED_MEASURES})
 )
-SELECT *, score > cutoff AS is_flagged FROM (SELECT *, (SELECT quantile_cont(score, 0.95) FROM scores) AS cutoff FROM scores)
+SELECT *, score > cutoff AS is_flagged
+FROM (SELECT *, (SELECT quantile_cont(score, 0.95) FROM scores) AS cutoff FROM scores)
 """

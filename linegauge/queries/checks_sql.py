@@ -87,7 +87,10 @@ WITH joined AS (
     SELECT 'line_' || assembly_line AS entity, count(*) AS units, {DEFECT_RATE} AS rate FROM joined GROUP BY ALL
 ), machines AS (
     SELECT *, coalesce({peer_zscore("()")}, 0) AS zscore
-    FROM (SELECT 'machine_' || machine_id AS entity, count(*) AS units, avg(torque_value) AS avg_torque FROM joined GROUP BY 1)
+    FROM (
+        SELECT 'machine_' || machine_id AS entity, count(*) AS units, avg(torque_value) AS avg_torque
+        FROM joined GROUP BY machine_id
+    )
 )
 {_MISSING_SHARES}
 UNION ALL SELECT 'assembly_line_defect_rate', entity, 'defect_rate_pct', rate FROM lines

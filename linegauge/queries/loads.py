@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linegauge.functions.columns import named
 from linegauge.operators.totals import figures
 from linegauge.plans import maintenance, summaries
 from linegauge.plans.full_run import run_everything
@@ -48,11 +49,8 @@ def _table_sizes(spark: SparkSession, states: list[dict[str, DataFrame]]) -> Dat
     listed = [(state, name) for state, tables in enumerate(states) for name in tables]
     # An empty table is to have a row in the result too.
     every_table = local_frame(spark, listed, struct_of(state=INT, table_name=STRING))
-    return (
-        keys.unionByName(every_table, allowMissingColumns=True)
-        .groupBy("state", "table_name")
-        .agg(F.count("row").alias("row_count"), F.count_distinct("key").alias("distinct_keys"), F.max("key").alias("max_key"))
-    )
+    sizes = named(row_count="count(row)", distinct_keys="count(DISTINCT key)", max_key="max(key)")
+    return keys.unionByName(every_table, allowMissingColumns=True).groupBy("state", "table_name").agg(*sizes)
 
 
 def _star_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -63,13 +61,12 @@ def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
     """Reset a filled warehouse: each table's columns, and its size before and after."""
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
     before = _star_tables(warehouse)
-    after = {table.spec.name: table.read() for table in warehouse.initialize().require(*STAR_TABLES, PRODUCTION_ANOMALIES)}
+    tables = warehouse.initialize().require(*STAR_TABLES, PRODUCTION_ANOMALIES)
+    after = {table.spec.name: table.read() for table in tables}
     columns = F.create_map(*(F.lit(text) for name, rows in after.items() for text in (name, ",".join(rows.columns))))
-    sizes = _table_sizes(spark, [before, after]).groupBy("table_name", columns[F.col("table_name")].alias("column_names"))
-    return sizes.agg(
-        F.expr("max(row_count) FILTER (WHERE state = 0) AS rows_before"),
-        F.expr("max(row_count) FILTER (WHERE state = 1) AS rows_after"),
-    )
+    sizes = named(rows_before="max(if(state = 0, row_count, NULL))", rows_after="max(if(state = 1, row_count, NULL))")
+    described = _table_sizes(spark, [before, after]).withColumn("column_names", columns[F.col("table_name")])
+    return described.groupBy("table_name", "column_names").agg(*sizes)
 
 
 def etl_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,14 +106,15 @@ def etl_restart(spark: SparkSession, folder: str) -> DataFrame:
     with suppress(_DrillStop):
         _load_archive(folder, warehouse, LoadOptions(mark=mark, on_progress=stop_before_facts))
     _load_archive(folder, warehouse, LoadOptions(mark=mark))
-    days = warehouse.read(FACT_PRODUCTION).groupBy("date_id").agg(
-        F.count("*").alias("facts"),
-        F.count_distinct("production_id").alias("distinct_ids"),
-        F.max("production_id").alias("max_production_id"),
-        F.sum("torque_value").alias("torque_sum"),
-        F.sum("downtime_minutes").alias("downtime_sum"),
+    totals = named(
+        facts="count(*)",
+        distinct_ids="count(DISTINCT production_id)",
+        max_production_id="max(production_id)",
+        torque_sum="sum(torque_value)",
+        downtime_sum="sum(downtime_minutes)",
     )
-    date_rows = warehouse.read(DIM_DATE).groupBy("date_id").agg(F.count("*").alias("date_rows"))
+    days = warehouse.read(FACT_PRODUCTION).groupBy("date_id").agg(*totals)
+    date_rows = warehouse.read(DIM_DATE).groupBy("date_id").agg(*named(date_rows="count(*)"))
     return days.join(date_rows, "date_id", "left").fillna(0, "date_rows")
 
 
@@ -163,6 +161,6 @@ def daily_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
     summaries.rebuild_daily_summary(warehouse)
     before = warehouse.read(summaries.DAILY_SUMMARY).select(*keys, F.col("units").alias("units_before"))
     summaries.merge_into_daily_summary(read_raw(spark, folder), warehouse)
-    action = F.expr("CASE WHEN units = units_before THEN 'unchanged' WHEN units > units_before THEN 'updated' ELSE 'inserted' END")
+    action = "if(units_before IS NULL, 'inserted', if(units > units_before, 'updated', 'unchanged'))"
     merged = warehouse.read(summaries.DAILY_SUMMARY).join(before, keys, "left")
-    return merged.select(*keys, "units", "defects", *figures("avg_torque", "total_downtime"), action.alias("action"))
+    return merged.select(*keys, "units", "defects", *figures("avg_torque", "total_downtime"), *named(action=action))

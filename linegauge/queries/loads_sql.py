@@ -70,9 +70,11 @@ WITH {LOAD}, with_machine AS (
 ), joined AS (
     FROM with_machine JOIN dates USING (date_id)
 ), unit_scores AS (
-    SELECT (torque_value - avg(torque_value) OVER ()) / nullif(stddev_pop(torque_value) OVER (), 0) AS zscore FROM joined
+    SELECT (torque_value - avg(torque_value) OVER ()) / nullif(stddev_pop(torque_value) OVER (), 0) AS zscore
+    FROM joined
 ), machine_scores AS (
-    SELECT {peer_zscore("()")} AS zscore FROM (SELECT avg(torque_value) AS avg_torque FROM with_machine GROUP BY machine_id)
+    SELECT {peer_zscore("()")} AS zscore
+    FROM (SELECT avg(torque_value) AS avg_torque FROM with_machine GROUP BY machine_id)
 )
 SELECT (SELECT count(*) FROM refused) AS files_refused,
     (SELECT count(*) FROM appended) AS facts_added,
@@ -115,14 +117,15 @@ WHERE {" AND ".join(f"{measure} IS NOT NULL" for measure in MEASURES)}
 
 RELOADED_FACTS = f"""
 SELECT production_id, engine_id,
-    min(production_id) OVER (PARTITION BY engine_id, machine_id, operator_id, date_id, {_READINGS}) AS kept_production_id
+    min(production_id) OVER (PARTITION BY engine_id, machine_id, operator_id, date_id, {_READINGS})
+        AS kept_production_id
 FROM fact_production QUALIFY production_id > kept_production_id
 """
 
 FACTS_IN_ORDER = f"""
 SELECT row_number() OVER (ORDER BY full_date, production_id) AS position, production_id,
-    nullif(engine_id, '') AS engine_id, machine_id, assembly_line, nullif(machine_description, '') AS machine_description,
-    operator_id, date_id, full_date, {_READINGS}
+    nullif(engine_id, '') AS engine_id, machine_id, assembly_line,
+    nullif(machine_description, '') AS machine_description, operator_id, date_id, full_date, {_READINGS}
 FROM {JOINED}
 """
 

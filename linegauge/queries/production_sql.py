@@ -95,7 +95,8 @@ KPIS_PER_PERIOD_AND_LINE = f"""
 WITH periods AS (
     SELECT *, unnest([full_date::VARCHAR, strftime(full_date, '%Y-%m'), 'all']) AS period FROM {JOINED}
 )
-SELECT period, line_label, count(*) AS units, count(*) FILTER (defect_flag) AS defects, {DEFECT_RATE} AS defect_rate_pct,
+SELECT period, line_label,
+    count(*) AS units, count(*) FILTER (defect_flag) AS defects, {DEFECT_RATE} AS defect_rate_pct,
     avg(torque_value) AS avg_torque, avg(cycle_time_seconds) AS avg_cycle_time, {_DOWNTIME} AS total_downtime
 FROM (SELECT *, unnest(['Line ' || assembly_line, 'All lines']) AS line_label FROM periods) GROUP BY ALL
 """
@@ -113,7 +114,8 @@ DEFECTS_PER_MEASURE_BIN = " UNION ALL ".join(
 )
 
 ENGINE_PASSES = f"""
-SELECT engine_id, count(*) AS facts, count(DISTINCT (machine_id, operator_id, date_id, {", ".join(READINGS)})) AS passes,
+SELECT engine_id, count(*) AS facts,
+    count(DISTINCT (machine_id, operator_id, date_id, {", ".join(READINGS)})) AS passes,
     min(full_date) AS first_date, first(defect_flag ORDER BY full_date, production_id) AS first_defect,
     max(full_date) AS last_date, last(defect_flag ORDER BY full_date, production_id) AS last_defect,
     last(machine_id ORDER BY full_date, production_id) AS last_machine_id

@@ -28,11 +28,9 @@ _FAULTS = [
     (f"NOT {IS_UUID}", "bad_engine_id", "engine_id"),
     *((overflows(measure), "overflow", measure) for measure in MEASURES),
 ]
+_FIRST_FAULT = " ".join(f"WHEN {test} THEN ['{reason}', '{field}']" for test, reason, field in _FAULTS)
 FAULTY_RECORDS = f"""
-WITH {CLEANING}, faults AS (
-    SELECT source_row, CASE {" ".join(f"WHEN {test} THEN ['{why}', '{field}']" for test, why, field in _FAULTS)} END AS fault
-    FROM judged
-)
+WITH {CLEANING}, faults AS (SELECT source_row, CASE {_FIRST_FAULT} END AS fault FROM judged)
 SELECT source_row, file_id, fault[1] AS reason, fault[2] AS column_name,
     CASE fault[2] {" ".join(f"WHEN '{field}' THEN raw_production.{field}" for field in RAW_FIELDS)} END AS raw_value
 FROM faults JOIN raw_production USING (source_row) WHERE fault IS NOT NULL

@@ -10,7 +10,8 @@ DEFECT_RATE = "100 * avg(defect_flag::INT)"
 
 _NUMBER = r" *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)) *"
 _TIMESTAMP = (
-    r"^ *(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:(\.\d{1,6})\d*)?(?:Z|([+-])(\d\d):([0-5]\d))?)? *$"
+    r"^ *(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)"
+    r"(?:(\.\d{1,6})\d*)?(?:Z|([+-])(\d\d):([0-5]\d))?)? *$"
 )
 
 
@@ -49,7 +50,8 @@ CALENDAR = """strftime(full_date, '%Y%m%d')::BIGINT AS date_id, full_date, day(f
 
 ASSUMED_OPERATOR = """operator_id,
     CASE WHEN operator_id % 3 = 0 THEN 'Night' WHEN operator_id % 2 = 0 THEN 'Evening' ELSE 'Day' END AS shift,
-    CASE WHEN operator_id >= 140 THEN 'Senior' WHEN operator_id >= 120 THEN 'Mid' ELSE 'Junior' END AS experience_level"""
+    CASE WHEN operator_id >= 140 THEN 'Senior' WHEN operator_id >= 120 THEN 'Mid' ELSE 'Junior' END
+        AS experience_level"""
 
 # Defines `parsed`, `judged` and `cleaned`.
 CLEANING = f"""
@@ -103,7 +105,8 @@ LOAD = f"""{ACCEPTANCE}, machines AS (
             AS production_id,
         engine_id, machine_id, operator_id, date_id,
         torque_value, temperature_celsius, cycle_time_seconds, defect_flag, downtime_minutes
-    FROM accepted JOIN (SELECT assembly_line, min(machine_id) AS machine_id FROM machines GROUP BY ALL) USING (assembly_line)
+    FROM accepted
+    JOIN (SELECT assembly_line, min(machine_id) AS machine_id FROM machines GROUP BY ALL) USING (assembly_line)
 ), facts AS (
     FROM fact_production UNION ALL FROM appended
 ), dates AS (

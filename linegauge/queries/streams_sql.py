@@ -56,5 +56,6 @@ SELECT arrival_seq, assembly_line, torque_value, count(*) OVER earlier AS histor
     (torque_value - avg(torque_value) OVER earlier) / stddev_pop(torque_value) OVER earlier AS torque_zscore
 FROM {_POSSIBLE} AND assembly_line IS NOT NULL
 WINDOW earlier AS (PARTITION BY assembly_line ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-QUALIFY history_units >= 30 AND abs(torque_zscore) > 3 AND min(torque_value) OVER earlier < max(torque_value) OVER earlier
+QUALIFY history_units >= 30 AND abs(torque_zscore) > 3
+    AND min(torque_value) OVER earlier < max(torque_value) OVER earlier
 """

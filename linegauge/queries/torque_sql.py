@@ -42,7 +42,8 @@ SELECT *, coalesce({peer_zscore("(PARTITION BY week_start)")}, 0) AS zscore, abs
 DRIFT_FROM_FOUR_WEEKS = f"""
 WITH means AS (SELECT assembly_line, full_date, avg(torque_value) AS avg_torque FROM {JOINED} GROUP BY ALL)
 SELECT *, (count(*) OVER earlier)::INT AS baseline_days,
-    CASE WHEN baseline_days >= 7 THEN {peer_zscore("earlier")} END AS zscore, coalesce(abs(zscore) > 3, false) AS is_drift
+    CASE WHEN baseline_days >= 7 THEN {peer_zscore("earlier")} END AS zscore,
+    coalesce(abs(zscore) > 3, false) AS is_drift
 FROM means
 WINDOW earlier AS (
     PARTITION BY assembly_line ORDER BY full_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING

@@ -21,6 +21,8 @@ from linegauge.errors import ConfigurationError
 from linegauge.functions.columns import named
 from linegauge.sources.files import OwnFolder
 
+MOST_BROADCAST_KEYS = 500_000
+
 _scratch_roots: dict[str, OwnFolder] = {}
 
 
@@ -115,6 +117,11 @@ def materialize(frame: DataFrame, **metrics: str) -> Written:
     return write_observed(frame, scratch_folder(frame.sparkSession, "step"), metrics)
 
 
+def broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
+    """Ask for a counted list of keys to be broadcast if it is short. A long one is shuffled as usual."""
+    return keys.hint("broadcast") if rows <= MOST_BROADCAST_KEYS else keys
+
+
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and with its types."""
     return frame.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))

@@ -3,15 +3,14 @@
 For small files whose headers differ from one to the next, see `uploads`.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.operators.cleaning import require_columns
 from linegauge.runtime import local_frame
 from linegauge.schemas import RAW_EXPORT, RAW_FIELDS, RAW_PRODUCTION
+from linegauge.sources import files
 from linegauge.sources.csv_output import CSV_DIALECT
-from linegauge.sources.files import require_input
 
 # Larger files are split among tasks, unless a quoted field in one of them runs over several lines.
 LARGEST_UNSPLIT_BYTES = 256 * 2**20
@@ -21,8 +20,7 @@ _RECORDS_PER_PART = 1_000_000
 _READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": False}
 
 
-def _has_unfinished_line(spark: SparkSession, location: str, larger_than: int) -> bool:
-    lines = spark.read.text(location).where(F.col("_metadata.file_size") > larger_than)
+def _has_unfinished_line(lines: DataFrame) -> bool:
     return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
@@ -41,28 +39,25 @@ def read_exports(spark: SparkSession, location: str, split_above: int = LARGEST_
     Fails if the location is absent or the header lacks required columns, naming them. A file whose
     header differs from the others fails the job that reads it. An empty folder gives no rows.
     """
-    require_input(spark, location)
-    try:
-        header = spark.read.options(**CSV_DIALECT).csv(location)
-    except AnalysisException as failure:
-        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    files.require_input(spark, location)
+    first = files.first_data_file(spark, location)
+    if first is None:
         return local_frame(spark, [], RAW_PRODUCTION)
+    header = spark.read.options(**CSV_DIALECT).csv(files.literal(first))
     require_columns(header)
 
     def read(multi_line: bool) -> DataFrame:
         return spark.read.schema(header.schema).options(**_READ_OPTIONS, multiLine=multi_line).csv(location)
 
-    if _has_unfinished_line(spark, location, split_above):
-        return _with_origin(read(multi_line=True))
-    is_large = F.col("_metadata.file_size") > split_above
-    small, large = read(multi_line=True).where(~is_large), read(multi_line=False).where(is_large)
-    return _with_origin(small).unionByName(_with_origin(large))
+    whole, is_large = read(multi_line=True), F.col("_metadata.file_size") > split_above
+    if whole.where(is_large).isEmpty() or _has_unfinished_line(spark.read.text(location).where(is_large)):
+        return _with_origin(whole)
+    return _with_origin(whole.where(~is_large)).unionByName(_with_origin(read(multi_line=False).where(is_large)))
 
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Exports as they land in a folder. They must begin with the nine raw fields, in order."""
-    require_input(spark, folder)
+    files.require_input(spark, folder)
     options = {**_READ_OPTIONS, "multiLine": True, "maxFilesPerTrigger": files_per_batch}
     records = spark.readStream.schema(RAW_EXPORT).options(**options).csv(folder)
     return records.select(F.col("_metadata.file_path").alias("file_id"), *RAW_FIELDS)

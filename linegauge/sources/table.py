@@ -19,7 +19,7 @@ from linegauge.schemas import BIGINT, STRING, TableSpec, extended
 from linegauge.sources import files
 
 # The month (yyyyMM) under which a dated table keeps a row.
-MONTH_ID = "date_id div 100"
+MONTH_ID = "coalesce(date_id div 100, 0)"
 # An aggregate: the months of some dated rows. The calendar bounds their number.
 MONTHS_TOUCHED = f"collect_set({MONTH_ID})"
 

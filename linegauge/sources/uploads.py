@@ -1,7 +1,8 @@
 """CSV files from shop-floor terminals: many small ones, each with a header of its own.
 
 Spark's CSV source gives all files of a read one layout. Uploads are therefore taken as rows of
-(upload_id, content) and cut up with built-in string functions, in one stage without a shuffle.
+(upload_id, content) and cut up with built-in string functions. Only the lines of an unusually
+large upload are shuffled, so that the work on its fields is not left to one task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from linegauge.functions.parsing import parse_text
 from linegauge.schemas import RAW_FIELDS
 from linegauge.sources.files import require_input
 
+LARGEST_UNSPREAD_BYTES = 2**20
+
 # Quotes count only at the start of a field, so a stray one cannot swallow the records after it.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
@@ -28,14 +31,14 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def _unquoted(field: str) -> str:
+    return f"""if({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
-    line = F.nullif(F.regexp_extract("content", _RECORD, 1), F.lit(""))
-    return uploads.withColumn("_header", F.coalesce(F.transform(_fields(line), _unquoted), F.array()))
+    fields = _fields(F.nullif(F.regexp_extract("content", _RECORD, 1), F.lit("")))
+    names = F.expr(f"coalesce(transform(_header, name -> {_unquoted('name')}), array())")
+    return uploads.withColumn("_header", fields).withColumn("_header", names)
 
 
 def _missing_columns() -> Column:
@@ -49,29 +52,33 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     return checked.withColumn("is_accepted", F.col("missing_columns") == "")
 
 
-def upload_lines(uploads: DataFrame) -> DataFrame:
+def _split_into_lines(uploads: DataFrame) -> DataFrame:
+    """Each line still as text, with the places of the nine raw fields in it."""
+    lines = F.when(F.col("is_accepted"), F.regexp_extract_all("content", F.lit(_RECORD), 1))
+    places = {f"_{field}": F.expr(f"int(array_position(_header, '{field}')) - 1") for field in RAW_FIELDS}
+    numbered = F.posexplode(F.coalesce(lines, F.lit([""]))).alias("record_no", "_line")
+    checked = _with_header(uploads).withColumns({"is_accepted": F.array_size(_missing_columns()) == 0, **places})
+    return checked.select("upload_id", "is_accepted", *places, numbered)
+
+
+def upload_lines(uploads: DataFrame, spread_above: int = LARGEST_UNSPREAD_BYTES) -> DataFrame:
     """Every upload's header as `record_no` 0, followed by its records if it `is_accepted`.
 
     Fields are taken by header name, the first if a name repeats. They stay untrimmed text, and
     are null if they are absent or a missing token.
     """
-    records = F.when(F.col("is_accepted"), F.regexp_extract_all("content", F.lit(_RECORD), 1))
-    places = {f"_{field}": F.expr(f"int(array_position(_header, '{field}')) - 1") for field in RAW_FIELDS}
+    is_large = F.octet_length("content") > spread_above
+    spread = _split_into_lines(uploads.where(is_large)).repartition("upload_id", "record_no")
     return (
-        _with_header(uploads)
-        .withColumns({"is_accepted": F.array_size(_missing_columns()) == 0, **places})
-        .select("*", F.posexplode(F.coalesce(records, F.array(F.lit("")))).alias("record_no", "_record"))
-        .withColumn("_fields", _fields(F.col("_record")))
-        .withColumns({field: _unquoted(F.expr(f"get(_fields, _{field})")) for field in RAW_FIELDS})
-        .select(
-            "upload_id",
-            "is_accepted",
-            F.col("record_no").cast("long"),
-            *(parse_text(field).alias(field) for field in RAW_FIELDS),
-        )
+        _split_into_lines(uploads.where(~is_large))
+        .unionByName(spread)
+        .withColumn("_fields", _fields(F.col("_line")))
+        .withColumns({field: F.expr(_unquoted(f"get(_fields, _{field})")) for field in RAW_FIELDS})
+        .withColumns({field: parse_text(field) for field in RAW_FIELDS})
+        .selectExpr("upload_id", "is_accepted", "bigint(record_no) AS record_no", *RAW_FIELDS)
     )
 
 
-def upload_records(uploads: DataFrame) -> DataFrame:
+def upload_records(uploads: DataFrame, spread_above: int = LARGEST_UNSPREAD_BYTES) -> DataFrame:
     """The records of the uploads whose header has all nine raw fields, numbered from 1 in each."""
-    return upload_lines(uploads).where("record_no > 0").drop("is_accepted")
+    return upload_lines(uploads, spread_above).where("record_no > 0").drop("is_accepted")

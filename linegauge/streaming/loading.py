@@ -14,7 +14,9 @@ from linegauge.sources.warehouse import Warehouse
 from linegauge.streaming.runner import start_job
 
 
-def start_load(exports: DataFrame, warehouse: Warehouse, lines: tuple[int, int] = LINE_RANGE, every: str | None = None) -> StreamingQuery:
+def start_load(
+    exports: DataFrame, warehouse: Warehouse, lines: tuple[int, int] = LINE_RANGE, every: str | None = None
+) -> StreamingQuery:
     """Load each export once, by the rules of the batch load. A file must arrive within one batch.
 
     Every file's outcome goes to the load report.

@@ -1,13 +1,24 @@
 """Labelling feed records with both detectors as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linegauge.functions.columns import named
 from linegauge.operators.anomalies import DetectionSettings, Detector, anomalies_only, fit_detector
 from linegauge.operators.cleaning import clean_feed
 from linegauge.operators.star import date_id_of, rounded_measures
-from linegauge.schemas import BIGINT, BOOLEAN, DOUBLE, FACT_PRODUCTION, INT, MEASURES, STRING, UNIT_FEED, TableSpec, extended
+from linegauge.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    FACT_PRODUCTION,
+    INT,
+    MEASURES,
+    STRING,
+    UNIT_FEED,
+    TableSpec,
+    extended,
+)
 from linegauge.sources.models import load_detector, model_table, save_detector
 from linegauge.sources.table import Mark
 from linegauge.sources.warehouse import Warehouse
@@ -36,33 +47,33 @@ class _Labeller:
     def __init__(self, warehouse: Warehouse, settings: DetectionSettings, refit_growth: float | None):
         self.warehouse, self.settings, self.refit_growth = warehouse, settings, refit_growth
         self.models = warehouse.table(FEED_DETECTOR)
-        self.detector = load_detector(self.models)
+        self.detector, self.since_fit = load_detector(self.models), 0
         if self.detector is None:
             self._adopt(fit_detector(warehouse.require(FACT_PRODUCTION)[0].read(), settings))
+        elif refit_growth is not None:
+            self.since_fit = warehouse.read(LABELLED_FEED).where(f"model_version = {self.models.version}").count()
 
     def __call__(self, records: DataFrame, mark: Mark) -> None:
-        if self.detector is None:
+        labelled = self.warehouse.table(LABELLED_FEED)
+        if self.detector is None or labelled.has_seen(mark):
             return
-        labelled, flagged = self.warehouse.table(LABELLED_FEED), self.warehouse.table(FEED_ANOMALIES)
-        if not labelled.has_seen(mark):
-            model = {"model_version": F.lit(self.models.version), "fitted_rows": F.lit(self.detector.fitted_rows)}
-            batch = labelled.stage(self.detector.label(records).withColumns(model))
-            flagged.append(anomalies_only(batch.frame), mark)
-            labelled.commit(batch, mark)
-        if self.refit_growth is not None:
-            self._refit_if_due(labelled.read())
+        if self.refit_growth is not None and self.since_fit > self.refit_growth * self.detector.fitted_rows:
+            self._refit(labelled.read())
+        model = named(model_version=str(self.models.version), fitted_rows=str(self.detector.fitted_rows))
+        batch = labelled.stage(self.detector.label(records).select("*", *model))
+        self.warehouse.table(FEED_ANOMALIES).append(anomalies_only(batch.frame), mark)
+        self.since_fit += labelled.commit(batch, mark)
 
-    def _refit_if_due(self, feed: DataFrame) -> None:
+    def _refit(self, feed: DataFrame) -> None:
+        """Feed records take part as the warehouse would store them: rounded, and only if they fit."""
         facts = self.warehouse.read(FACT_PRODUCTION).selectExpr("true AS is_fact", "production_id AS id", *MEASURES)
         arrivals = feed.withColumns(rounded_measures()).selectExpr("false AS is_fact", "arrival_seq AS id", *MEASURES)
-        history = facts.unionByName(arrivals.dropna())
-        if history.count() > self.detector.fitted_rows * (1 + self.refit_growth):
-            self._adopt(fit_detector(history, self.settings, ["is_fact", "id"]))
+        self._adopt(fit_detector(facts.unionByName(arrivals.dropna()), self.settings, ["is_fact", "id"]))
 
     def _adopt(self, detector: Detector | None) -> None:
         if detector:
             save_detector(self.models, detector)
-        self.detector = detector
+            self.detector, self.since_fit = detector, 0
 
 
 def start_labelling(

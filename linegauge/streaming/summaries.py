@@ -4,9 +4,10 @@ By default a record counts however late it is, and the state holds one small row
 and day or window. With `give_up_after`, such as "30 days", older periods are closed and forgotten.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,18 +53,22 @@ LIVE_OPERATOR_DRIFT = TableSpec(
 )
 
 
-def _windowed(records: DataFrame, key: str, give_up_after: str | None, length: str, slide: str | None = None):
+def _windowed(
+    records: DataFrame, key: str, give_up_after: str | None, length: str, slide: str | None = None
+) -> GroupedData:
     """Windows are counted from the epoch, so a day is a UTC day in any session time zone."""
     timely = records.withWatermark("timestamp", give_up_after) if give_up_after else records
-    return timely.where(F.col(key).isNotNull()).groupBy(F.window("timestamp", length, slide), key)
+    return timely.dropna(subset=key).groupBy(F.window("timestamp", length, slide), key)
 
 
 def _with_period(summary: DataFrame) -> DataFrame:
-    start = F.col("window.start")
-    return summary.select("*", date_id_of("window.start"), utc_date(start).alias("full_date"), start.alias("window_start"))
+    started = summary.withColumn("window_start", F.col("window.start"))
+    return started.withColumns({"full_date": utc_date("window_start"), "date_id": date_id_of("window_start")})
 
 
-def _keep_current(summary: DataFrame, warehouse: Warehouse, spec: TableSpec, combine, every: str | None) -> StreamingQuery:
+def _keep_current(
+    summary: DataFrame, warehouse: Warehouse, spec: TableSpec, combine: Callable, every: str | None
+) -> StreamingQuery:
     """A batch holds the new state of the rows that changed, so writing it twice does no harm."""
 
     def merge(changed: DataFrame, _: Mark) -> None:

@@ -9,7 +9,8 @@ from tests.support import HEADER, csv_text, day, engine, fact, raw, staged_fact,
 
 _random = random.Random(7)
 
-_NUMBERS = [".5", "3.", "1E2", " +4.5e+0 ", "-0", "1.005", "2.675", "1 0", "0x10", "37f", "1d", "４", "\t5", "5\n", "1e", "."]
+_NUMBERS = [".5", "3.", "1E2", " +4.5e+0 ", "-0", "1.005", "2.675"]
+_NUMBERS += ["1 0", "0x10", "37f", "1d", "４", "\t5", "5\n", "1e", "."]
 _TEXTS = {
     "engine_id": [engine(1).upper(), engine(1), engine(900)],
     "assembly_line": ["3.0", "3.7", " 5", "2147483648", "inf", "two"],
@@ -96,12 +97,16 @@ _FEED_VARIANTS = [
     {"torque_value": 1000.0},
 ]
 _FEED = [
-    _ordinary(unit, number, assembly_line=1 + number % 2, timestamp=datetime(2026, 12, 31) + timedelta(minutes=number * 7))
-    for number in range(-20, 300)
+    _ordinary(unit, n, assembly_line=1 + n % 2, timestamp=datetime(2026, 12, 31) + timedelta(minutes=7 * n))
+    for n in range(-20, 300)
 ]
 # Line 3 is constant before its last readings, and every variant is sent again much later.
 _FEED += [unit(400 + number, assembly_line=3, torque_value=500.1 + (number > 40)) for number in range(44)]
-_FEED += [{**unit(500 + n, **fields), "arrival_seq": start + n} for n, fields in enumerate(_FEED_VARIANTS) for start in (500, 1100)]
+_FEED += [
+    {**unit(500 + number, **fields), "arrival_seq": first + number}
+    for number, fields in enumerate(_FEED_VARIANTS)
+    for first in (500, 1100)
+]
 _FEED.append(unit(1200))
 
 TABLES = {
@@ -132,7 +137,13 @@ TABLES = {
     "fact_production": _FACTS,
     "dim_date": [day(when) for when in (*_DAYS, date(2020, 1, 1))],
     "dim_machine": _MACHINES,
-    "dim_operator": [(100, "Day", "Mid"), (101, "day", "Mid"), (102, "", ""), (103, "Day", "Mid"), (120, "Day", "Junior")],
+    "dim_operator": [
+        (100, "Day", "Mid"),
+        (101, "day", "Mid"),
+        (102, "", ""),
+        (103, "Day", "Mid"),
+        (120, "Day", "Junior"),
+    ],
     "staged_facts": [
         *({**staged_fact(number), column: None} for number, column in enumerate(STAGED_FACTS.fieldNames())),
         *(staged_fact(50, **{m: value}) for m in MEASURES for value in (math.nan, math.nan, -math.inf, 1e8, 1.005)),
@@ -151,7 +162,7 @@ TABLES = {
         day(date(2026, 3, 1), day=2),
         *[(None,) * 6] * 2,
     ],
-    "staged_machines": [(30, 5, None), (30, 5, "Annex"), (31, 6, "Annex"), (1, 3, "Moved"), (None, 1, ""), (33, None, "")],
+    "staged_machines": [(30, 5, None), (30, 5, "Annex"), (31, 6, ""), (1, 3, "Moved"), (None, 1, ""), (33, None, "")],
     "staged_operators": [
         (9, 100, "Night", "Senior"),
         (3, 100, "Evening", "Mid"),

@@ -18,11 +18,11 @@ HEADER = ",".join(schemas.RAW_FIELDS)
 
 
 def engine(number: int) -> str:
-    return f"{number:08x}-abcd-4ef0-8000-0123456789ab"
+    return f"{abs(number) % 2**32:08x}-abcd-4ef0-8000-0123456789ab"
 
 
 def raw(source_row: int, file_id: int = 1, **fields) -> dict:
-    values = (engine(abs(source_row) % 2**32), "1", "100", "500", "90", "300", "False", "0", "2026-11-02 08:00:00")
+    values = (engine(source_row), "1", "100", "500", "90", "300", "False", "0", "2026-11-02 08:00:00")
     return {"source_row": source_row, "file_id": file_id, **dict(zip(schemas.RAW_FIELDS, values)), **fields}
 
 
@@ -36,13 +36,13 @@ def _readings(**fields) -> dict:
 
 
 def unit(arrival_seq: int, **fields) -> dict:
-    origin = {"engine_id": engine(abs(arrival_seq) % 2**32), "assembly_line": 1, "operator_id": 100}
+    origin = {"engine_id": engine(arrival_seq), "assembly_line": 1, "operator_id": 100}
     return {"arrival_seq": arrival_seq, **origin, "timestamp": datetime(2026, 12, 21, 8), **_readings(**fields)}
 
 
 def staged_fact(production_id: int | None, **fields) -> dict:
     keys = {"machine_id": 1, "operator_id": 100, "date_id": 20260301}
-    return {"production_id": production_id, "engine_id": engine(abs(production_id or 0) % 2**32), **keys, **_readings(**fields)}
+    return {"production_id": production_id, "engine_id": engine(production_id or 0), **keys, **_readings(**fields)}
 
 
 def fact(production_id: int, **fields) -> dict:

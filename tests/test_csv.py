@@ -3,14 +3,16 @@ import io
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linegauge.errors import MissingColumnsError, MissingInputError
 from linegauge.functions.parsing import MISSING_TOKENS
 from linegauge.queries import loads, records
 from linegauge.queries.shared_sql import CLEANING, IS_UUID, overflows
-from linegauge.schemas import MEASURES, RAW_FIELDS, STRING, struct_of
+from linegauge.schemas import CSV_FILES, MEASURES, RAW_FIELDS, STRING, struct_of
 from linegauge.sources.csv_output import current_csv_folder, publish_csv_folder, read_csv
 from linegauge.sources.exports import read_exports
+from linegauge.sources.uploads import upload_records
 from tests.support import HEADER, assert_same_rows, csv_text, frame_of, raw, rows_of, run_sql, values_of, write_tables
 
 
@@ -47,12 +49,14 @@ def test_every_upload_has_an_outcome(spark, any_folder, tmp_path):
     uploads = read_uploads_in_python(any_folder)
     archive = [raw(0, upload_id, **fields) for upload_id, (_, lines) in uploads.items() for fields in lines]
     breaks = f"assembly_line NOT BETWEEN 1 AND 5 OR NOT {IS_UUID} OR {' OR '.join(map(overflows, MEASURES))}"
-    fates = f"WITH {CLEANING} SELECT file_id, list(if(fate = 'kept' AND ({breaks}), 'rule', fate)) FROM judged GROUP BY 1"
+    fate = f"if(fate = 'kept' AND ({breaks}), 'rule', fate)"
+    fates = f"WITH {CLEANING} SELECT file_id, list({fate}) FROM judged GROUP BY file_id"
     per_file, expected = dict(rows_of(run_sql(write_tables(tmp_path, raw_production=archive), fates))), []
     for upload_id, (header, lines) in uploads.items():
         torque, missing, rule, kept = map(per_file.get(upload_id, []).count, ("torque", "missing", "rule", "kept"))
         if set(RAW_FIELDS) <= set(header):
-            expected.append((upload_id, "refused" if rule else "loaded", len(lines), torque, missing, rule, 0 if rule else kept))
+            status, loaded = ("refused", 0) if rule else ("loaded", kept)
+            expected.append((upload_id, status, len(lines), torque, missing, rule, loaded))
         else:
             expected.append((upload_id, "missing_columns", None, None, None, None, 0))
     assert_same_rows(loads.etl_csv_files(spark, any_folder), expected)
@@ -65,6 +69,15 @@ def test_a_long_field_full_of_quotes_is_read_whole(spark, tmp_path):
     assert values_of(scanned, "temperature_celsius") == ["90", dump]
 
 
+def test_the_records_of_a_large_upload_are_spread_over_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    contents = [(1, "large.csv", csv_text(*map(raw, range(400)))), (2, "small.csv", csv_text(raw(1)))]
+    uploads = frame_of(spark, contents, CSV_FILES)
+    spread = upload_records(uploads, spread_above=1000)
+    assert rows_of(spread) == rows_of(upload_records(uploads))
+    assert max(values_of(spread.groupBy(F.spark_partition_id()).count(), "count")) < 150
+
+
 def test_export_fields_are_taken_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text(raw(1, note='"x\ny"'), columns=("note", *RAW_FIELDS[::-1])))
     assert rows_of(read_exports(spark, str(tmp_path)).select(*RAW_FIELDS)) == [tuple(raw(1)[f] for f in RAW_FIELDS)]

@@ -28,7 +28,8 @@ def test_every_joined_fact_is_labelled_and_the_flagged_ones_are_numbered(labelle
     scores = (labelled.torque - labelled.torque.mean()) / labelled.torque.std(ddof=0)
     np.testing.assert_allclose(labelled.torque_zscore.astype(float), scores, atol=0.00005, equal_nan=False)
     assert (labelled.zscore_anomaly == (scores.abs() > 3)).all() and labelled.zscore_anomaly.any()
-    assert list(labelled.anomaly_type) == [KINDS[flags] for flags in zip(labelled.zscore_anomaly, labelled.iforest_anomaly)]
+    flags = zip(labelled.zscore_anomaly, labelled.iforest_anomaly)
+    assert list(labelled.anomaly_type) == [KINDS[both] for both in flags]
     is_flagged = labelled.anomaly_type != "none"
     assert list(labelled.anomaly_id[is_flagged]) == list(range(1, is_flagged.sum() + 1))
     assert labelled.anomaly_id[~is_flagged].isna().all()
@@ -45,7 +46,8 @@ def test_daily_counts_agree_with_the_labels(spark, awkward_folder, labelled):
 
 def test_detector_counts_agree_with_the_labels(spark, awkward_folder, labelled):
     zscore, forest, defect = labelled.zscore_anomaly, labelled.iforest_anomaly, labelled.defect_flag
-    counts = [flags.sum() for flags in (defect, zscore, forest, zscore & forest, zscore | forest, zscore & defect, forest & defect)]
+    kinds = defect, zscore, forest, zscore & forest, zscore | forest, zscore & defect, forest & defect
+    counts = [flags.sum() for flags in kinds]
     means = f"SELECT avg(torque_value) AS avg_torque FROM {JOINED} GROUP BY machine_id"
     drifting = run_sql(awkward_folder, f"FROM ({means}) QUALIFY abs({peer_zscore('()')}) > 3").num_rows
     assert drifting == 1

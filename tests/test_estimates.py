@@ -34,7 +34,8 @@ def test_quantiles_are_stored_values_of_nearly_the_right_rank(spark, any_folder)
 
 def test_distinct_engines_are_within_five_percent(spark, any_folder):
     exact = f"""
-        SELECT coalesce(period, 'all'), coalesce('Line ' || assembly_line, 'All lines'), count(*), count(DISTINCT engine_id)
+        SELECT coalesce(period, 'all'), coalesce('Line ' || assembly_line, 'All lines'),
+            count(*), count(DISTINCT engine_id)
         FROM (SELECT *, strftime(full_date, '%Y-%m') AS period FROM {JOINED})
         GROUP BY CUBE (period, assembly_line) HAVING count(*) > 0"""
     expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=3)) for row in rows_of(run_sql(any_folder, exact))]
@@ -75,11 +76,13 @@ def test_regimes_do_not_depend_on_the_order_of_the_facts(spark, awkward_folder):
     assert regimes.fit_regimes(facts) == regimes.fit_regimes(facts.repartition(5, "torque_value"))
 
 
-@pytest.mark.parametrize("rare, sizes", [([], [2000]), ([510, 900], [1, 1, 2000]), ([1, 2, 510, 700, 900], [1, 1, 1, 2, 2000])])
+@pytest.mark.parametrize(
+    "rare, sizes", [([], [2000]), ([510, 900], [1, 1, 2000]), ([1, 2, 510, 700, 900], [1, 1, 1, 2, 2000])]
+)
 def test_points_that_the_sample_missed_still_get_regimes(spark, monkeypatch, rare, sizes):
     monkeypatch.setattr(regimes, "SAMPLE_ROWS", 50)
-    fitted = regimes.fit_regimes(facts_of(spark, [fact(n, torque_value=v) for n, v in enumerate([500.1] * 2000 + rare)]))
-    centres = fitted.describe(spark)
+    facts = [fact(number, torque_value=value) for number, value in enumerate([500.1] * 2000 + rare)]
+    centres = regimes.fit_regimes(facts_of(spark, facts)).describe(spark)
     assert values_of(centres, "units") == sizes
     assert centres.where("units = 2000").first().torque_value == pytest.approx(500.1)
 

@@ -111,7 +111,8 @@ def test_identical_facts_score_one_half_and_none_is_flagged(spark, count):
 
 
 def test_a_small_table_gives_shallow_trees_over_all_its_facts(spark):
-    nodes = fit_forest(facts_of(spark, [fact(n, torque_value=2**n) for n in range(5)]), FEW_TREES.forest).nodes.to_pandas()
+    facts = facts_of(spark, [fact(number, torque_value=2**number) for number in range(5)])
+    nodes = fit_forest(facts, FEW_TREES.forest).nodes.to_pandas()
     assert set(nodes.n_rows[nodes.node_id == 1]) == {5} and nodes.depth.max() == 3
     assert (nodes.feature.isna() == ((nodes.depth == 3) | (nodes.n_rows == 1))).all()
     assert set(nodes.feature.dropna()) == {"torque_value"}

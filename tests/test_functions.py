@@ -24,8 +24,10 @@ def assert_maps(spark, expression, cases: dict, kind=STRING) -> None:
 
 
 def test_numbers_are_ascii_decimals_with_optional_spaces(spark):
-    readable = {".5": 0.5, "3.": 3.0, "1E3": 1000.0, " -2.5e-1 ": -0.25, "+7": 7.0, "INF": math.inf, "-Infinity": -math.inf}
-    junk = ["37f", "1d", "0x1p3", "0X1P3", "412,75", "４９８", "\t5", "5\n", "1.2.3", "NaN", "+nan", "", "e5", None]
+    readable = {".5": 0.5, "3.": 3.0, "1E3": 1000.0, " -2.5e-1 ": -0.25, "+7": 7.0}
+    readable |= {"INF": math.inf, " -Infinity ": -math.inf}
+    junk = ["37f", "1d", "0x1p3", "0X1P3", "412,75", "４９８", "\t5", "5\n"]
+    junk += ["1.2.3", "NaN", "+nan", "", "e5", "5inf", None]
     assert_maps(spark, parsing.parse_number("x"), readable | dict.fromkeys(junk))
 
 

@@ -24,7 +24,19 @@ from linegauge.schemas import (
 from linegauge.sources.inputs import read_staged
 from linegauge.sources.table import Mark
 from linegauge.sources.warehouse import Warehouse
-from tests.support import csv_text, day, engine, fact, facts_of, frame_of, raw, rows_of, staged_fact, values_of, write_tables
+from tests.support import (
+    csv_text,
+    day,
+    engine,
+    fact,
+    facts_of,
+    frame_of,
+    raw,
+    rows_of,
+    staged_fact,
+    values_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -123,7 +135,8 @@ def test_the_strict_gate_says_what_is_wrong(spark):
 def test_the_raw_quarantine_keeps_the_original_text(warehouse, records):
     faulty = raw(2, torque_value=" 5e2", assembly_line="6.0 ")
     assert quarantine_records(records(raw(1), faulty), warehouse) == 1
-    assert rows_of(warehouse.read(RAW_QUARANTINE)) == [(*map(str, faulty.values()), "bad_line", "assembly_line", "6.0 ")]
+    [kept] = rows_of(warehouse.read(RAW_QUARANTINE))
+    assert kept == (*map(str, faulty.values()), "bad_line", "assembly_line", "6.0 ")
 
 
 def test_staged_rows_are_either_loaded_or_set_aside_with_a_reason(spark, warehouse, tmp_path):

@@ -26,9 +26,10 @@ def torques(spark, values):
 
 
 def test_serial_numbers_are_exact_and_balanced_when_one_date_holds_most_rows(spark):
-    rows = spark.range(100_000).selectExpr("date_from_unix_date(if(id % 4 = 0, id % 50, 7)) AS day", "xxhash64(id) AS key")
-    numbered = ordering.with_serial(rows, "serial", ["day", "key"], start=2**40).withColumn("task", F.spark_partition_id())
-    found = numbered.toArrow().sort_by([("day", "ascending"), ("key", "ascending")])
+    rows = spark.range(100_000).selectExpr("date_from_unix_date(if(id % 4 = 0, id % 50, 7)) day", "xxhash64(id) key")
+    numbered = ordering.with_serial(rows, "serial", ["day", "key"], start=2**40)
+    in_tasks = numbered.withColumn("task", F.spark_partition_id())
+    found = in_tasks.toArrow().sort_by([("day", "ascending"), ("key", "ascending")])
     assert found["serial"].to_pylist() == list(range(2**40, 2**40 + 100_000))
     tasks = found["task"].to_numpy()
     assert (np.diff(tasks) >= 0).all() and np.bincount(tasks).max() < 40_000
@@ -58,7 +59,8 @@ _RANDOM = np.random.default_rng(3)
 )
 def test_percentiles_are_exact(spark, values):
     frame = frame_of(spark, [(value,) for value in values], struct_of(x=DOUBLE))
-    assert exact_percentile(frame, F.col("x"), Fraction(19, 20)) == pytest.approx(np.percentile(values, 95), rel=1e-15, abs=0)
+    expected = pytest.approx(np.percentile(values, 95), rel=1e-15, abs=0)
+    assert exact_percentile(frame, F.col("x"), Fraction(19, 20)) == expected
 
 
 def test_moments_are_exact_at_the_limits_of_a_measure_and_in_any_order(spark):
@@ -71,22 +73,28 @@ def test_moments_are_exact_at_the_limits_of_a_measure_and_in_any_order(spark):
     assert fit_scaling(facts.repartition(7)) == scaling
 
 
-@pytest.mark.parametrize("values, scores", [([500] * 10 + [600], [math.sqrt(10)]), ([500] * 9 + [600], []), ([500.1] * 20, [])])
+@pytest.mark.parametrize(
+    "values, scores", [([500] * 10 + [600], [math.sqrt(10)]), ([500] * 9 + [600], []), ([500.1] * 20, [])]
+)
 def test_only_torque_strictly_beyond_three_deviations_is_an_outlier(spark, values, scores):
     assert values_of(torque_outliers(torques(spark, values)), "torque_zscore") == pytest.approx(scores)
 
 
-@pytest.mark.parametrize("peers, score, drifts", [(0, 0, False), (4, 2, False), (9, 3, False), (10, math.sqrt(10), True)])
+@pytest.mark.parametrize(
+    "peers, score, drifts", [(0, 0, False), (4, 2, False), (9, 3, False), (10, math.sqrt(10), True)]
+)
 def test_drift_needs_enough_peers_and_weighs_them_equally(spark, peers, score, drifts):
     steady = [fact(100 * machine + n, machine_id=machine) for machine in range(1, peers + 1) for n in range(machine)]
-    worst = torque_drift(facts_of(spark, [*steady, fact(1, machine_id=99, torque_value=600)])).where("position = 1").first()
+    facts = facts_of(spark, [*steady, fact(1, machine_id=99, torque_value=600)])
+    worst = torque_drift(facts).where("position = 1").first()
     assert (worst.machine_id, worst.zscore, worst.is_drift) == (99, pytest.approx(score), drifts)
 
 
 @pytest.mark.parametrize("values, units", [(range(21), [1] * 19 + [2]), ([300] * 3, [0] * 10 + [3] + [0] * 9)])
 def test_the_last_bin_is_closed_and_a_constant_gets_a_range(spark, values, units):
     facts = torques(spark, values)
-    assert [row[1] for row in rows_of(histograms(facts, measure_ranges(facts, ["torque_value"])).select("bin", "units"))] == units
+    bins = histograms(facts, measure_ranges(facts, ["torque_value"]))
+    assert rows_of(bins.select("bin", "units")) == list(enumerate(units))
 
 
 def clip_in_python(values: list) -> tuple:

@@ -20,7 +20,18 @@ from linegauge.sources.table import Table
 from linegauge.sources.warehouse import Warehouse
 from linegauge.streaming import alerts, feed, loading, scoring, summaries
 from linegauge.streaming.replay import in_order_of, replay
-from tests.support import assert_same_rows, csv_text, engine, frame_of, raw, rows_of, run_sql, unit, values_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    csv_text,
+    engine,
+    frame_of,
+    raw,
+    rows_of,
+    run_sql,
+    unit,
+    values_of,
+    write_tables,
+)
 
 USABLE_RECORDS = f"WITH {FEED_CLEANING} SELECT * EXCLUDE (has_downtime, fate) FROM valid_feed"
 
@@ -50,7 +61,8 @@ def failing_once(monkeypatch):
 @pytest.fixture
 def replay_with_failures(spark, tmp_path, awkward_folder, failing_once):
     def run(start, spec, source="unit_feed"):
-        rows, warehouse = read_table(spark, awkward_folder, source), Warehouse(spark, str(tmp_path)).attach(awkward_folder)
+        rows = read_table(spark, awkward_folder, source)
+        warehouse = Warehouse(spark, str(tmp_path)).attach(awkward_folder)
         replay(rows, in_order_of(rows, rows.columns[0], 2), failing_once(partial(start, warehouse=warehouse), spec))
         return warehouse
 
@@ -70,7 +82,7 @@ def replay_with_failures(spark, tmp_path, awkward_folder, failing_once):
     ],
     ids=["audit", "cleaned", "distinct", "daily", "sliding", "drift", "alerts"],
 )
-def test_a_replayed_batch_neither_loses_nor_repeats_records(replay_with_failures, awkward_folder, start, spec, statement):
+def test_a_replayed_batch_counts_once(replay_with_failures, awkward_folder, start, spec, statement):
     assert_same_rows(replay_with_failures(start, spec).read(spec).drop("date_id"), run_sql(awkward_folder, statement))
 
 
@@ -116,7 +128,8 @@ def test_a_day_that_was_given_up_on_is_not_corrected(spark, warehouse):
     monday = datetime(2026, 12, 21, 8)
     moments = [monday, monday + timedelta(days=9), monday + timedelta(days=9), monday]
     records = frame_of(spark, [unit(number, timestamp=moment) for number, moment in enumerate(moments)], UNIT_FEED)
-    replay(records, F.col("arrival_seq"), partial(summaries.start_daily_kpis, warehouse=warehouse, give_up_after="2 days"))
+    start = partial(summaries.start_daily_kpis, warehouse=warehouse, give_up_after="2 days")
+    replay(records, F.col("arrival_seq"), start)
     days = warehouse.read(summaries.LIVE_DAILY_KPIS).select("full_date", "units")
     assert rows_of(days) == [(date(2026, 12, 21), 1), (date(2026, 12, 30), 2)]
 

@@ -40,7 +40,8 @@ def test_staged_rows_stay_invisible_until_they_are_committed(open_table, units):
 
 def test_a_write_that_fails_part_way_changes_nothing(open_table, units):
     open_table().append(units((20260101, 1)))
-    failing = units(*((20260102, n) for n in range(50))).withColumn("units", F.expr("if(units < 49, 1, raise_error('x'))"))
+    rows = units(*((20260102, number) for number in range(50)))
+    failing = rows.withColumn("units", F.expr("if(units < 49, 1, raise_error('the last row'))"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         open_table().replace(failing)
     assert rows_of(open_table().read()) == [(20260101, 1)]
