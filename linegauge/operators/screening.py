@@ -62,6 +62,6 @@ def accepted_records(screened: DataFrame, outcomes: DataFrame, most_refused: int
     sound = screened.where("reason IS NULL")
     if most_refused:
         file_id = F.col("file_id").cast(sound.schema["file_id"].dataType)
-        refused = outcomes.where(f"status = '{REFUSED}'").select(file_id)
-        sound = sound.join(broadcast_if_few(refused, most_refused), "file_id", "left_anti")
+        refused = outcomes.where(f"status = '{REFUSED}'").select(file_id.alias("refused_id"))
+        sound = sound.join(broadcast_if_few(refused, most_refused), F.expr("file_id <=> refused_id"), "left_anti")
     return fill_downtime(sound).drop("reason", "file_id")

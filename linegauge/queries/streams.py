@@ -48,7 +48,7 @@ def stream_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_drop_resent(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct record of the feed, once."""
-    return _replay_feed(spark, folder, feed.start_dropping_resent, feed.DISTINCT_FEED)
+    return _replay_feed(spark, folder, feed.start_dropping_resent, feed.DISTINCT_FEED).drop("fingerprint")
 
 
 def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:

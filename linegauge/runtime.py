@@ -21,7 +21,10 @@ from linegauge.errors import ConfigurationError
 from linegauge.functions.columns import named
 from linegauge.sources.files import OwnFolder
 
-MOST_BROADCAST_KEYS = 500_000
+MOST_BROADCAST_KEYS = 1_000_000
+
+# Row groups are kept small, so that the next step can share even a few files among many tasks.
+PARQUET_OPTIONS = {"parquet.block.size": 8 * 2**20}
 
 _scratch_roots: dict[str, OwnFolder] = {}
 
@@ -103,7 +106,7 @@ def write_observed(
     rows = frame.observe(observation, *named(rows="count(*)", **metrics))
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder.path)
     schema = StructType([field for field in frame.schema if field.name not in partition_by])
     return Written(frame.sparkSession, folder, schema.toNullable(), observation.get)
 

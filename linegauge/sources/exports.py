@@ -28,9 +28,9 @@ def _with_origin(records: DataFrame) -> DataFrame:
     """Unless the export says otherwise, a record's file is its path and its order its place there."""
     path = F.col("_metadata.file_path")
     place = F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    origin = {"source_row": place, "file_id": path}
-    given = [F.col(name) if name in records.columns else default.alias(name) for name, default in origin.items()]
-    return records.select(*given, *RAW_FIELDS)
+    source_row = F.col("source_row").try_cast("long") if "source_row" in records.columns else place
+    file_id = F.col("file_id") if "file_id" in records.columns else path
+    return records.select(source_row.alias("source_row"), file_id.alias("file_id"), *RAW_FIELDS)
 
 
 def read_exports(spark: SparkSession, location: str, split_above: int = LARGEST_UNSPLIT_BYTES) -> DataFrame:

@@ -9,7 +9,7 @@ from linegauge.functions.labels import numbered
 from linegauge.operators import cleaning
 from linegauge.operators.merging import add_up
 from linegauge.operators.star import date_id_of
-from linegauge.runtime import materialize, run_together
+from linegauge.runtime import Written, broadcast_if_few, materialize, run_together
 from linegauge.schemas import BIGINT, RAW_FIELDS, STRING, UNIT_FEED, UNIT_RECORD, TableSpec, extended, struct_of
 from linegauge.sources.table import MONTHS_TOUCHED, Mark
 from linegauge.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ from linegauge.streaming.runner import start_job
 CLEANED_FEED = TableSpec("cleaned_feed", extended(UNIT_FEED, date_id=BIGINT), dated=True)
 FEED_AUDIT = TableSpec("feed_audit", struct_of(line_label=STRING, **dict.fromkeys(cleaning.AUDIT_COUNTS, BIGINT)))
 # A record without a time is kept under date_id 0.
-DISTINCT_FEED = TableSpec("distinct_feed", extended(UNIT_RECORD, date_id=BIGINT), dated=True)
+DISTINCT_FEED = TableSpec("distinct_feed", extended(UNIT_RECORD, date_id=BIGINT, fingerprint=BIGINT), dated=True)
 
 
 def start_cleaning(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -39,12 +39,12 @@ def start_cleaning(feed: DataFrame, warehouse: Warehouse, every: str | None = No
     return start_job(judged, warehouse, "cleaning", clean, every)
 
 
-def _not_among(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Whole records are compared as structs, in which null equals null and NaN equals NaN."""
-    new, old = (frame.select(F.struct(*RAW_FIELDS).alias("record"), "date_id") for frame in (records, stored))
-    # The stored side is first cut down to the copies, so it need not be shuffled when the batch is small.
-    copies = old.join(new, "record", "left_semi")
-    return new.join(copies, "record", "left_anti").select("record.*", "date_id")
+def _not_among(arrived: Written, stored: DataFrame) -> DataFrame:
+    """Fingerprints narrow the stored rows down to likely copies, and the fields themselves decide."""
+    new = arrived.frame
+    suspects = stored.join(broadcast_if_few(new.select("fingerprint"), arrived.rows), "fingerprint", "left_semi")
+    is_copy = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in ("fingerprint", *RAW_FIELDS)))
+    return new.alias("new").join(suspects.alias("old"), is_copy, "left_anti")
 
 
 def start_dropping_resent(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -53,12 +53,12 @@ def start_dropping_resent(feed: DataFrame, warehouse: Warehouse, every: str | No
     No watermark can bound that, so the table itself is the memory and nothing piles up in a state
     store. A copy has the date of its original, and so a batch reads only the dates that it holds.
     """
-    records = feed.select(*RAW_FIELDS, F.coalesce(date_id_of(), F.lit(0)).alias("date_id"))
+    keys = {"date_id": F.coalesce(date_id_of(), F.lit(0)), "fingerprint": F.xxhash64(*RAW_FIELDS)}
 
     def pass_on(batch: DataFrame, mark: Mark) -> None:
-        table = warehouse.table(DISTINCT_FEED)
-        with materialize(batch.distinct(), months=MONTHS_TOUCHED, dates="collect_set(date_id)") as arrived:
+        table, records = warehouse.table(DISTINCT_FEED), batch.distinct().withColumns(keys)
+        with materialize(records, months=MONTHS_TOUCHED, dates="collect_set(date_id)") as arrived:
             stored = table.read(arrived.metrics["months"]).where(F.col("date_id").isin(arrived.metrics["dates"]))
-            table.append(_not_among(arrived.frame, stored), mark)
+            table.append(_not_among(arrived, stored), mark)
 
-    return start_job(records, warehouse, "distinct", pass_on, every)
+    return start_job(feed.select(*RAW_FIELDS), warehouse, "distinct", pass_on, every)

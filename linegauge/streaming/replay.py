@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linegauge.runtime import scratch_folder
+from linegauge.runtime import PARQUET_OPTIONS, scratch_folder
 from linegauge.sources import files
 from linegauge.streaming.runner import read_arrivals
 
@@ -33,7 +33,7 @@ def replay(frame: DataFrame, delivery: Column, start: Callable[[DataFrame], Stre
     spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession, "replay")
     waiting, arrived = f"{folder.path}/waiting", f"{folder.path}/arrived"
     try:
-        frame.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        frame.withColumn("delivery", delivery).write.options(**PARQUET_OPTIONS).partitionBy("delivery").parquet(waiting)
         numbered = {int(path.rsplit("=", 1)[1]): path for path in files.matches(spark, f"{waiting}/delivery=*")}
         for number in sorted(numbered):
             if not files.move(spark, numbered[number], f"{arrived}/{number}"):

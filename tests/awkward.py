@@ -111,7 +111,7 @@ _FEED.append(unit(1200))
 
 TABLES = {
     "raw_production": [
-        *(raw(1000 - 7 * number, 1 + number % 3, **fields) for number, fields in enumerate(_VARIANTS)),
+        *(raw(300 - 7 * number, 1 + number % 3, **fields) for number, fields in enumerate(_VARIANTS)),
         *(raw(2**40 + number, 10 + number, **fields) for number, fields in enumerate(_RULE_BREAKS)),
         raw(2001, 10, operator_id="555", timestamp="2030-01-01"),
         raw(2002, -1, assembly_line="6", torque_value="-1"),

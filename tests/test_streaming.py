@@ -83,7 +83,8 @@ def replay_with_failures(spark, tmp_path, awkward_folder, failing_once):
     ids=["audit", "cleaned", "distinct", "daily", "sliding", "drift", "alerts"],
 )
 def test_a_replayed_batch_counts_once(replay_with_failures, awkward_folder, start, spec, statement):
-    assert_same_rows(replay_with_failures(start, spec).read(spec).drop("date_id"), run_sql(awkward_folder, statement))
+    expected = run_sql(awkward_folder, statement)
+    assert_same_rows(replay_with_failures(start, spec).read(spec).select(*expected.column_names), expected)
 
 
 def test_a_replayed_batch_of_operator_changes_changes_nothing(replay_with_failures, awkward_folder):
