@@ -34,6 +34,7 @@ _ARGUMENTS = {
     "report": {"help": "the CSV file of the quality report"},
     "output": {"help": "the folder to publish the export in"},
     "--format": {"choices": ["csv", "parquet", "uploads"], "default": "csv", "help": "the kind of input"},
+    "--time-format": {"action": "append", "default": [], "help": "a pattern besides ISO 8601, like 'dd/MM/yyyy HH:mm'"},
     "--run-id": {"type": Mark, "help": "a name for this run; repeating it under that name adds nothing twice"},
     "--clear-log": {"action": "store_true", "help": "empty the anomaly log too"},
     "--threshold": {"type": float, "default": DetectionSettings.threshold, "help": "the z-score beyond which to flag"},
@@ -47,6 +48,10 @@ _ARGUMENTS = {
 _DETECTION = ("--threshold", "--contamination", "--seed")
 
 
+def _load_options(given: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(mark=given.run_id, time_formats=tuple(given.time_format))
+
+
 def _settings(given: argparse.Namespace) -> DetectionSettings:
     return DetectionSettings(given.threshold, given.contamination, ForestSettings(seed=given.seed))
 
@@ -63,7 +68,7 @@ def _attach(warehouse: Warehouse, given: argparse.Namespace) -> None:
 
 def _load(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Clean raw exports and load them."""
-    result = run_load(warehouse.spark, given.input, warehouse.location, given.format, LoadOptions(mark=given.run_id))
+    result = run_load(warehouse.spark, given.input, warehouse.location, given.format, _load_options(given))
     if result.files_refused:
         result.files.where(result.files.status != LOADED).show(_ROWS_SHOWN, truncate=False)
 
@@ -99,7 +104,7 @@ def _dashboard(warehouse: Warehouse, given: argparse.Namespace) -> None:
 def _run(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Load, detect anomalies, report on quality and build the dashboard."""
     locations = given.input, warehouse.location, given.report
-    run = run_everything(warehouse.spark, *locations, given.format, LoadOptions(mark=given.run_id), _settings(given))
+    run = run_everything(warehouse.spark, *locations, given.format, _load_options(given), _settings(given))
     run.summary().show(vertical=True, truncate=False)
 
 
@@ -122,13 +127,13 @@ def _repair(warehouse: Warehouse, _: argparse.Namespace) -> None:
 _COMMANDS = {
     "init": (_init, "--clear-log"),
     "attach": (_attach, "input"),
-    "load": (_load, "input", "--format", "--run-id"),
+    "load": (_load, "input", "--format", "--time-format", "--run-id"),
     "load-staged": (_load_staged, "input", "--run-id"),
     "watch": (_watch, "input", "--every"),
     "detect": (_detect, "--run-id", *_DETECTION),
     "quality": (_quality, "report", "--threshold"),
     "dashboard": (_dashboard, "--start", "--end", "--line"),
-    "run": (_run, "input", "report", "--format", "--run-id", *_DETECTION),
+    "run": (_run, "input", "report", "--format", "--time-format", "--run-id", *_DETECTION),
     "summarize": (_summarize,),
     "export": (_export, "output"),
     "repair": (_repair,),

@@ -6,6 +6,7 @@ the name of a text column.
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,11 +79,15 @@ def parse_flag(text: str) -> Column:
     return F.expr(f"CASE {' '.join(words)} ELSE {_number(text)} != 0 END")
 
 
-def parse_timestamp(text: str) -> Column:
-    """An ISO 8601 date or time. No zone means UTC, and fractions are cut to microseconds."""
+def parse_timestamp(text: str, other_formats: Sequence[str] = ()) -> Column:
+    """An ISO 8601 date or time. No zone means UTC, and fractions are cut to microseconds.
+
+    Other text is tried against `other_formats` in turn: Spark patterns such as `dd/MM/yyyy HH:mm`, in UTC.
+    """
     endings = {_DATE + _TIME: "Z", _DATE + _TIME + _ZONE: "", _DATE: "T00:00:00Z"}
     zoned = (f"WHEN {_is(text, pattern)} THEN trim({text}) || '{ending}'" for pattern, ending in endings.items())
-    return F.expr(f"try_cast(CASE {' '.join(zoned)} END AS TIMESTAMP_LTZ)")
+    others = (F.try_to_timestamp(F.expr(f"trim({text}) || 'Z'"), F.lit(f"{pattern}X")) for pattern in other_formats)
+    return F.coalesce(F.expr(f"try_cast(CASE {' '.join(zoned)} END AS TIMESTAMP_LTZ)"), *others)
 
 
 def lower_ascii(text: str) -> Column:

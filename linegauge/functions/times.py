@@ -1,4 +1,8 @@
-"""The plant's calendar and working hours, all in UTC."""
+"""The plant's calendar and working hours, all in UTC. Each function takes names of columns.
+
+Spark's own functions for hours and days follow the session time zone, so these count in
+microseconds from the epoch instead.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,64 +19,70 @@ _HOUR = 3600 * _SECOND
 _DAY = 24 * _HOUR
 
 
-def _time_of_day(moment: Column | str) -> Column:
-    return F.pmod(F.unix_micros(moment), F.lit(_DAY))
+def _time_of_day(moment: str) -> str:
+    return f"pmod(unix_micros({moment}), {_DAY})"
+
+
+def _is_before(moment: str, hour: int) -> str:
+    return f"{_time_of_day(moment)} < {hour * _HOUR}"
+
 
+def _midnight(moment: str) -> str:
+    return f"(unix_micros({moment}) - {_time_of_day(moment)})"
 
-def _midnight(moment: Column | str) -> Column:
-    return F.unix_micros(moment) - _time_of_day(moment)
 
+def _at_hour(moment: str, hour: int) -> str:
+    return f"timestamp_micros({_midnight(moment)} + {hour * _HOUR})"
 
-def _at_hour(moment: Column, hour: int) -> Column:
-    return F.timestamp_micros(_midnight(moment) + hour * _HOUR)
 
+def _utc_date(moment: str) -> str:
+    return f"date_from_unix_date(int({_midnight(moment)} div {_DAY}))"
 
-def utc_date(moment: Column | str) -> Column:
-    return F.date_from_unix_date(F.rint(_midnight(moment) / _DAY).cast("int"))
 
+def utc_date(moment: str) -> Column:
+    return F.expr(_utc_date(moment))
 
-def date_key(day: Column) -> Column:
-    """A date as the number yyyyMMdd."""
-    return F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
+def date_key(day: str) -> Column:
+    """A date as the number yyyyMMdd, named `date_id`."""
+    return F.expr(f"bigint(year({day})) * 10000 + month({day}) * 100 + day({day}) AS date_id")
 
-def calendar_parts(day: Column) -> dict[str, Column]:
+
+def date_id_of(moment: str = "timestamp") -> Column:
+    return date_key(_utc_date(moment))
+
+
+def calendar_parts(day: str) -> list[Column]:
     """Day, month and calendar year, with the ISO week: 2027-01-01 is year 2027, week 53."""
-    parts = {"day": F.dayofmonth, "month": F.month, "year": F.year, "week_number": F.weekofyear}
-    return {name: part(day).try_cast("smallint") for name, part in parts.items()}
+    parts = {"day": "day", "month": "month", "year": "year", "week_number": "weekofyear"}
+    return [F.expr(f"try_cast({part}({day}) AS SMALLINT) AS {name}") for name, part in parts.items()]
 
 
-def week_start(day: Column | str) -> Column:
+def week_start(day: str) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))
 
 
-def align_to_shift(moment: Column) -> Column:
+def align_to_shift(moment: str) -> Column:
     """The time itself during working hours, otherwise the start of the next day shift."""
-    time = _time_of_day(moment)
-    return (
-        F.when(time < DAY_SHIFT_HOUR * _HOUR, _at_hour(moment, DAY_SHIFT_HOUR))
-        .when(time >= CLOSING_HOUR * _HOUR, _at_hour(moment, 24 + DAY_SHIFT_HOUR))
-        .otherwise(moment)
+    return F.expr(
+        f"""CASE WHEN {_is_before(moment, DAY_SHIFT_HOUR)} THEN {_at_hour(moment, DAY_SHIFT_HOUR)}
+            WHEN {_is_before(moment, CLOSING_HOUR)} THEN {moment}
+            ELSE {_at_hour(moment, 24 + DAY_SHIFT_HOUR)} END"""
     )
 
 
-def shift_name(aligned: Column | str) -> Column:
+def shift_name(aligned: str) -> Column:
     """The shift of a time that lies within working hours."""
-    is_day = _time_of_day(aligned) < EVENING_SHIFT_HOUR * _HOUR
-    return F.when(is_day, "Day").when(~is_day, "Evening")
-
+    return F.expr(f"CASE {_is_before(aligned, EVENING_SHIFT_HOUR)} WHEN true THEN 'Day' WHEN false THEN 'Evening' END")
 
-def closing_time(moment: Column) -> Column:
-    return _at_hour(moment, CLOSING_HOUR)
 
+def closing_time(moment: str) -> Column:
+    return F.expr(_at_hour(moment, CLOSING_HOUR))
 
-def completion_time(start: Column, cycle_seconds: Column, downtime_minutes: Column) -> Column:
-    """When a unit is finished; null unless it takes a known, possible time.
 
-    Unknown downtime counts as none.
-    """
-    seconds = cycle_seconds + 60 * F.coalesce(F.nanvl(downtime_minutes, F.lit(0.0)), F.lit(0.0))
-    micros = F.floor(seconds * _SECOND + 0.5)
-    finished = F.timestamp_micros(F.unix_micros(start) + micros)
-    return F.when(seconds.between(0, LONGEST_DURATION_SECONDS), finished)
+def completion_time(start: str, cycle_seconds: str, downtime_minutes: str) -> Column:
+    """When a unit is finished; null unless it takes a known, possible time. Unknown downtime counts as none."""
+    seconds = f"({cycle_seconds} + 60 * coalesce(nanvl({downtime_minutes}, 0), 0))"
+    finished = f"timestamp_micros(unix_micros({start}) + floor({seconds} * {_SECOND} + 0.5))"
+    return F.expr(f"if({seconds} BETWEEN 0 AND {LONGEST_DURATION_SECONDS}, {finished}, NULL)")

@@ -40,15 +40,6 @@ AUDIT_COUNTS = {
     "downtime_filled": "count_if(reason IS NULL AND downtime_minutes IS NULL)",
 }
 
-_PARSERS = {
-    "engine_id": parsing.parse_text,
-    "assembly_line": parsing.parse_id,
-    "operator_id": lambda text: parsing.parse_id(text).cast("long"),
-    "defect_flag": parsing.parse_flag,
-    "timestamp": parsing.parse_timestamp,
-    **dict.fromkeys(MEASURES, parsing.parse_number),
-}
-
 
 def require_columns(frame: DataFrame, required: Sequence[str] = RAW_FIELDS) -> None:
     """Fail naming the absent columns. Case matters, and further columns are allowed."""
@@ -56,17 +47,27 @@ def require_columns(frame: DataFrame, required: Sequence[str] = RAW_FIELDS) -> N
         raise MissingColumnsError(missing)
 
 
-def parsed_field(field: str) -> Column:
-    return _PARSERS[field](field)
+def parsed_fields(time_formats: Sequence[str] = ()) -> dict[str, Column]:
+    """The typed value of each raw field, in their order."""
+    values = {
+        "engine_id": parsing.parse_text("engine_id"),
+        "assembly_line": parsing.parse_id("assembly_line"),
+        "operator_id": parsing.parse_id("operator_id").cast("long"),
+        "defect_flag": parsing.parse_flag("defect_flag"),
+        "timestamp": parsing.parse_timestamp("timestamp", time_formats),
+        **{measure: parsing.parse_number(measure) for measure in MEASURES},
+    }
+    return {field: values[field] for field in RAW_FIELDS}
 
 
-def parse_records(raw: DataFrame) -> DataFrame:
-    """Replace the text of the nine raw fields by typed values."""
+def parse_records(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Replace the text of the nine raw fields by typed values. `time_formats` are allowed besides ISO 8601."""
     require_columns(raw)
     others = [f"`{column}`" for column in raw.columns if column not in RAW_FIELDS]
+    typed = F.struct(*parsed_fields(time_formats).values())
     # Filters cannot be pushed through a generator, so each field is parsed once and not once
     # more for every condition on it.
-    return raw.select(*others, F.inline(F.array(F.struct(*map(parsed_field, RAW_FIELDS)))).alias(*RAW_FIELDS))
+    return raw.select(*others, F.inline(F.array(typed)).alias(*RAW_FIELDS))
 
 
 def normalize_feed(feed: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def keep_usable(records: DataFrame) -> DataFrame:
     return fill_downtime(with_critical_fields(with_possible_torque(records)))
 
 
-def clean_records(raw: DataFrame) -> DataFrame:
-    return keep_usable(parse_records(raw))
+def clean_records(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    return keep_usable(parse_records(raw, time_formats))
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from linegauge.errors import ConstraintError
 from linegauge.functions.columns import named
+from linegauge.operators.star import Star
 from linegauge.runtime import checkpointed, union_all
-from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, MEASURES, STAGED_FACTS
+from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, DIMENSIONS, FACT_PRODUCTION, MEASURES, STAGED_FACTS
 
 # Inclusive limits of what the warehouse stores.
 TORQUE_RANGE = (0, 1000)
@@ -103,13 +104,11 @@ def valid_rows(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return frame.where(F.isnull(violation(rules)))
 
 
-def count_violations(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """(column_name, rule, violations) for every rule, zeros included, from one scan."""
-    counts = (
-        f"struct('{rule.column}' AS column_name, '{rule.name}' AS rule, count_if({rule.broken}) AS violations)"
-        for rule in rules
-    )
-    return frame.selectExpr(f"array({', '.join(counts)}) AS counts").selectExpr("inline(counts)")
+def count_violations(frame: DataFrame, rules: Sequence[Rule], weight: str = "1") -> DataFrame:
+    """(column_name, rule, violations) for every rule, zeros included, from one scan. A row counts `weight` times."""
+    counts = (f"('{rule.column}', '{rule.name}', coalesce(sum(if({rule.broken}, {weight}, 0)), 0))" for rule in rules)
+    found = frame.selectExpr(f"array({', '.join(counts)}) AS counts")
+    return found.selectExpr("inline(counts) AS (column_name, rule, violations)")
 
 
 def fact_checks(schema: StructType) -> dict[str, str]:
@@ -162,3 +161,20 @@ def duplicate_keys(frame: DataFrame, key: str) -> DataFrame:
     versions = frame.dropna(subset=key).groupBy(*frame.columns).agg(*named(_copies="count(*)"))
     keys = versions.groupBy(key).agg(*named(occurrences="sum(_copies)", versions="count(*)"))
     return keys.where("occurrences > 1").withColumnRenamed(key, "key_value")
+
+
+def audit_star(star: Star, lines: tuple[int, int] = LINE_RANGE) -> DataFrame:
+    """(table_name, column_name, rule, violations) for every rule and key of the four star tables.
+
+    A repeated primary key counts once for each surplus row, and an orphan once for each fact.
+    """
+    rules = [*fact_rules(), torque_rule()], *dimension_rules(lines)
+    findings = {}
+    for spec, rows, own_rules in zip((FACT_PRODUCTION, *DIMENSIONS), star, rules):
+        surplus = rows.selectExpr(f"'{spec.key}'", "'primary_key'", f"count({spec.key}) - count(DISTINCT {spec.key})")
+        findings[spec.name] = count_violations(rows, own_rules).union(surplus)
+    parents = {spec.key: rows for spec, rows in zip(DIMENSIONS, star.dimensions)}
+    links = [Rule(key, "foreign_key", f"column_name = '{key}'") for key in parents]
+    orphans = count_violations(orphan_keys(star.facts, parents), links, weight="facts")
+    findings[FACT_PRODUCTION.name] = findings[FACT_PRODUCTION.name].union(orphans)
+    return union_all(found.selectExpr(f"'{name}' AS table_name", "*") for name, found in findings.items())

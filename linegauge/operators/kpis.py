@@ -7,7 +7,7 @@ from linegauge.functions import times
 from linegauge.functions.columns import named
 from linegauge.functions.labels import ALL_TIME, count_text, line_label, month_label, ratio_text
 from linegauge.functions.numbers import exact_sum_sql, percent_sql
-from linegauge.operators.totals import figures, roll_up, summed_totals, totals_by
+from linegauge.operators.totals import FIGURES, figures, roll_up, summed_totals, totals_by
 
 DEFAULT_TOP = 5
 
@@ -47,6 +47,11 @@ def defects_by_line(totals: DataFrame) -> DataFrame:
     return roll_up(totals, "assembly_line").select("assembly_line", "units", *figures("defect_rate_pct"))
 
 
+def machine_kpis(totals: DataFrame) -> DataFrame:
+    machine = "machine_id", "assembly_line", "machine_description"
+    return roll_up(totals, *machine).select(*machine, "units", *figures(*FIGURES))
+
+
 def downtime_by_machine(totals: DataFrame, *within: Column) -> DataFrame:
     """Summed downtime of the machines that have a description."""
     described = totals.dropna(subset="machine_description")
@@ -105,7 +110,7 @@ def kpi_cube(totals: DataFrame) -> DataFrame:
         line_label().alias("line_label"),
         "units",
         "defects",
-        *figures("defect_rate_pct", "avg_torque", "avg_cycle_time", "total_downtime"),
+        *figures(*FIGURES),
     )
 
 
@@ -137,7 +142,7 @@ def defect_rates(records: DataFrame, by: str = "assembly_line") -> DataFrame:
 def shift_kpis(cleaned: DataFrame) -> DataFrame:
     """KPIs per line and working shift. Records out of hours go to the next shift."""
     return (
-        cleaned.withColumn("aligned_at", times.align_to_shift(F.col("timestamp")))
+        cleaned.withColumn("aligned_at", times.align_to_shift("timestamp"))
         .withColumns({"shift_date": times.utc_date("aligned_at"), "shift": times.shift_name("aligned_at")})
         .groupBy("shift_date", "shift", "assembly_line")
         .agg(*named(**RECORD_KPIS))
@@ -146,11 +151,9 @@ def shift_kpis(cleaned: DataFrame) -> DataFrame:
 
 def with_completion(records: DataFrame) -> DataFrame:
     """Add `completed_at`, and `overruns` if that is after closing time on the day of the start."""
-    start = F.col("_start")
-    completed = times.completion_time(start, F.col("cycle_time_seconds"), F.col("downtime_minutes"))
     return (
-        records.withColumn("_start", times.align_to_shift(F.col("timestamp")))
-        .withColumn("completed_at", completed)
-        .withColumn("overruns", F.col("completed_at") > times.closing_time(start))
+        records.withColumn("_start", times.align_to_shift("timestamp"))
+        .withColumn("completed_at", times.completion_time("_start", "cycle_time_seconds", "downtime_minutes"))
+        .withColumn("overruns", F.col("completed_at") > times.closing_time("_start"))
         .drop("_start")
     )

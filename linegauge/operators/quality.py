@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linegauge.functions.columns import named
 from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, percent_sql
 from linegauge.functions.parsing import is_missing_text
-from linegauge.operators.cleaning import parsed_field, require_columns
+from linegauge.operators.cleaning import parsed_fields, require_columns
 from linegauge.operators.constraints import is_missing
 from linegauge.operators.drift import DRIFT_SIZE, with_drift
 from linegauge.operators.kpis import defects_by_line
@@ -45,7 +45,7 @@ def raw_missing_percentages(raw: DataFrame) -> DataFrame:
     """Per raw field, the share of values that are missing, and that are missing or unreadable."""
     require_columns(raw)
     judged = raw.withColumns({f"_lacks_{field}": is_missing_text(field) for field in RAW_FIELDS})
-    judged = judged.withColumns({field: parsed_field(field) for field in RAW_FIELDS})
+    judged = judged.withColumns(parsed_fields())
     missing = {field: f"count_if(_lacks_{field})" for field in RAW_FIELDS}
     unusable = {field: f"count(*) - count({field})" for field in RAW_FIELDS}
     return _worst_first(_percent_per_column(judged, "count(*)", missing_pct=missing, unusable_pct=unusable))

@@ -1,5 +1,7 @@
 """Deciding, file by file, what a load may take. A file is loaded whole or not at all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +25,17 @@ MISSING_COLUMNS = "missing_columns"
 _HEADER = "header"
 
 
-def screen_records(raw: DataFrame, lines: tuple[int, int] = LINE_RANGE) -> DataFrame:
+def screen_records(raw: DataFrame, lines: tuple[int, int] = LINE_RANGE, time_formats: Sequence[str] = ()) -> DataFrame:
     """Typed records with the `reason` why each is dropped or breaks a rule; null if it is sound."""
-    return with_reason(parse_records(raw), drop_rules() + refusal_rules(lines))
+    return with_reason(parse_records(raw, time_formats), drop_rules() + refusal_rules(lines))
 
 
-def screen_uploads(upload_lines: DataFrame, lines: tuple[int, int] = LINE_RANGE) -> DataFrame:
-    """As `screen_records`. Each header stays as a row, so a file without records has an outcome too."""
+def uploads_as_files(screened_lines: DataFrame) -> DataFrame:
+    """Give screened upload lines a file and an order. Headers stay, so a file without records has an outcome too."""
     origin = {"file_id": F.col("upload_id"), "source_row": F.struct("upload_id", "record_no")}
     header_reason = F.when(F.col("is_accepted"), _HEADER).otherwise(MISSING_COLUMNS)
-    return (
-        screen_records(upload_lines, lines)
-        .withColumns({**origin, "reason": F.when(F.col("record_no") == 0, header_reason).otherwise(F.col("reason"))})
-        .drop("upload_id", "record_no", "is_accepted")
-    )
+    reason = F.when(F.col("record_no") == 0, header_reason).otherwise(F.col("reason"))
+    return screened_lines.withColumns({**origin, "reason": reason}).drop("upload_id", "record_no", "is_accepted")
 
 
 def file_outcomes(screened: DataFrame) -> DataFrame:

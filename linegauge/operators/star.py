@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linegauge.functions.labels import numbered, operator_experience, operator_shift
 from linegauge.functions.numbers import round_measure
 from linegauge.functions.parsing import lower_ascii
-from linegauge.functions.times import calendar_parts, date_key, utc_date
+from linegauge.functions.times import calendar_parts, date_id_of, date_key, utc_date
 from linegauge.schemas import MEASURES
 
 # The line choice that stands for every line.
@@ -56,9 +56,8 @@ def on_line(frame: DataFrame, line: int | None) -> DataFrame:
 
 def date_dimension(cleaned: DataFrame) -> DataFrame:
     """One row for each UTC date on which there is a record. Gaps are not filled."""
-    day = F.col("full_date")
     days = cleaned.select(utc_date("timestamp").alias("full_date")).distinct()
-    return days.select(date_key(day).alias("date_id"), day).withColumns(calendar_parts(day))
+    return days.select(date_key("full_date"), "full_date", *calendar_parts("full_date"))
 
 
 def operator_dimension(cleaned: DataFrame) -> DataFrame:
@@ -98,10 +97,6 @@ def stored_form() -> dict[str, Column]:
     return {"engine_id": lower_ascii("engine_id"), **rounded_measures()}
 
 
-def date_id_of(moment: str = "timestamp") -> Column:
-    return date_key(utc_date(moment)).alias("date_id")
-
-
 def fact_rows(cleaned: DataFrame, machines: DataFrame) -> DataFrame:
     """Records with machine and date keys for their line and time. An unknown line gives null."""
     # The lookup has at most one row for each smallint.

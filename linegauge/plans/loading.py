@@ -40,10 +40,14 @@ FACTS_WRITTEN = "facts written"
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """Loading the same records twice appends them twice, unless both loads have the same `mark`."""
+    """`lines` are the lowest and highest line to accept, and `time_formats` are allowed besides ISO 8601.
+
+    Loading the same records twice appends them twice, unless both loads have the same `mark`.
+    """
 
     lines: tuple[int, int] = LINE_RANGE
     mark: Mark | None = None
+    time_formats: tuple[str, ...] = ()
     on_progress: Callable[[str], None] = log.info
 
 
@@ -79,12 +83,13 @@ def run_load(
 
 def load_records(raw: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> LoadResult:
     """Load the nine raw fields as text, with a `file_id`. Facts are numbered in `source_row` order."""
-    return _load(screening.screen_records(raw, options.lines), warehouse, options)
+    return _load(screening.screen_records(raw, options.lines, options.time_formats), warehouse, options)
 
 
 def load_uploads(uploads: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> LoadResult:
     """Load rows of (upload_id, content), each of which is a CSV file with its own header."""
-    return _load(screening.screen_uploads(upload_lines(uploads), options.lines), warehouse, options)
+    lines = screening.screen_records(upload_lines(uploads), options.lines, options.time_formats)
+    return _load(screening.uploads_as_files(lines), warehouse, options)
 
 
 def _load(screened: DataFrame, warehouse: Warehouse, options: LoadOptions) -> LoadResult:

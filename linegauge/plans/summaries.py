@@ -4,11 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linegauge.functions.times import date_id_of
 from linegauge.operators import screening
 from linegauge.operators.kpis import kpi_cube
 from linegauge.operators.merging import add_up
 from linegauge.operators.ordering import with_serial
-from linegauge.operators.star import Star, date_id_of, rounded_measures, with_machine
+from linegauge.operators.star import Star, rounded_measures, with_machine
 from linegauge.operators.totals import TOTALS, machine_days, roll_up, totals_by
 from linegauge.runtime import materialize
 from linegauge.schemas import (

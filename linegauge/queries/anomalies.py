@@ -36,6 +36,13 @@ def anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     return facts.join(logged, "production_id", "left")
 
 
+def anomaly_log(spark: SparkSession, folder: str, detected_at: datetime = _TWO_MORNINGS[0]) -> DataFrame:
+    """Run the anomaly job: the entries of the log, each a whole fact with its scores."""
+    warehouse = trial_warehouse(spark, folder, *ANALYSED_TABLES)
+    run_detection(spark, warehouse.location, detected_at=detected_at)
+    return warehouse.read(PRODUCTION_ANOMALIES)
+
+
 def anomaly_job_rerun(spark: SparkSession, folder: str, runs: tuple[datetime, ...] = _TWO_MORNINGS) -> DataFrame:
     """Run the anomaly job several times on one warehouse: what each run added to the log."""
     warehouse = trial_warehouse(spark, folder, *ANALYSED_TABLES)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linegauge.operators import constraints
 from linegauge.operators.cleaning import clean_records
 from linegauge.operators.engines import engine_overlap
+from linegauge.operators.star import Star
 from linegauge.plans.quality import run_quality
 from linegauge.queries.trial import trial_warehouse
 from linegauge.runtime import union_all
@@ -49,6 +50,12 @@ def incoming_engine_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return engine_overlap(clean_records(read_raw(spark, folder)), read_facts(spark, folder))
 
 
+def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored rows break each rule and key, which matters for history that was attached and not loaded."""
+    tables = (read_table(spark, folder, spec.name) for spec in (FACT_PRODUCTION, *DIMENSIONS))
+    return constraints.audit_star(Star(*tables))
+
+
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quality report of the stored warehouse, and give its rows."""
     location = trial_warehouse(spark, folder, FACT_PRODUCTION, DIM_MACHINE).location

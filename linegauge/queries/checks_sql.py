@@ -3,7 +3,7 @@
 import string
 
 from linegauge.queries.shared_sql import CLEANING, DEFECT_RATE, IS_UUID, counted, overflows, peer_zscore
-from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, FACT_PRODUCTION, MEASURES
+from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, DIMENSIONS, FACT_PRODUCTION, MEASURES, STAR_TABLES
 
 _STAGED = {
     "staged_facts": FACT_PRODUCTION,
@@ -43,10 +43,25 @@ _RULES = [
     ("staged_facts", "engine_id", "uuid", f"NOT {IS_UUID}"),
     *(("staged_facts", measure, "overflow", overflows(measure)) for measure in MEASURES),
 ]
-VIOLATIONS_PER_RULE = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, {counted(test)} AS violations
-    FROM {table}"""
-    for table, column, rule, test in _RULES
+
+
+def _violations(table: str, column: str, rule: str, count: str) -> str:
+    names = f"'{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule"
+    return f"SELECT {names}, {count} AS violations FROM {table}"
+
+
+VIOLATIONS_PER_RULE = " UNION ALL ".join(_violations(*names, counted(test)) for *names, test in _RULES)
+
+STORED_VIOLATIONS = " UNION ALL ".join(
+    [
+        *(_violations(_STAGED[table].name, column, rule, counted(test)) for table, column, rule, test in _RULES),
+        _violations("fact_production", "torque_value", "range", counted("torque_value NOT BETWEEN 0 AND 1000")),
+        *(_violations(t.name, t.key, "primary_key", f"count({t.key}) - count(DISTINCT {t.key})") for t in STAR_TABLES),
+        *(
+            _violations("fact_production", t.key, "foreign_key", counted(f"{t.key} NOT IN (FROM {t.name} SELECT #1)"))
+            for t in DIMENSIONS
+        ),
+    ]
 )
 
 ORPHAN_KEYS = " UNION ALL ".join(

@@ -45,6 +45,11 @@ def cycle_time_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histograms(facts, measure_ranges(facts, ["cycle_time_seconds"])).drop("measure", "defects")
 
 
+def machine_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Output, defect rate, mean torque, mean cycle time and downtime of every machine."""
+    return kpis.machine_kpis(_totals(spark, folder))
+
+
 def top_downtime_machines(spark: SparkSession, folder: str) -> DataFrame:
     """The five machines that lost the most time."""
     return kpis.top_downtime(_totals(spark, folder))

@@ -66,6 +66,12 @@ FROM {JOINED} GROUP BY full_date
 
 CYCLE_TIME_BINS = f"SELECT * EXCLUDE (defects) FROM {_histogram(JOINED, 'cycle_time_seconds')}"
 
+KPIS_PER_MACHINE = f"""
+SELECT machine_id, assembly_line, machine_description, count(*) AS units, {DEFECT_RATE} AS defect_rate_pct,
+    avg(torque_value) AS avg_torque, avg(cycle_time_seconds) AS avg_cycle_time, {_DOWNTIME} AS total_downtime
+FROM {JOINED} GROUP BY ALL
+"""
+
 DOWNTIME_LEADERS = f"""
 SELECT row_number() OVER (ORDER BY sum(f.downtime_minutes) DESC, machine_id)::INT AS position,
     machine_id, machine_description, {_DOWNTIME} AS downtime_minutes

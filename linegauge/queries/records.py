@@ -64,7 +64,7 @@ def defect_rate_by_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_to_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed record's time, moved to the next shift if it lies outside working hours."""
-    aligned = read_feed(spark, folder).withColumn("aligned_at", times.align_to_shift(F.col("timestamp")))
+    aligned = read_feed(spark, folder).withColumn("aligned_at", times.align_to_shift("timestamp"))
     return aligned.selectExpr("arrival_seq", "aligned_at", "aligned_at != timestamp AS was_moved")
 
 

@@ -5,8 +5,9 @@ Whatever several steps read is written once to the shared folder named by
 """
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -24,7 +25,7 @@ from linegauge.sources.files import OwnFolder
 MOST_BROADCAST_KEYS = 1_000_000
 
 # Row groups are kept small, so that the next step can share even a few files among many tasks.
-PARQUET_OPTIONS = {"parquet.block.size": 8 * 2**20}
+PARQUET_OPTIONS = {"parquet.block.size": 8 * 2**20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _scratch_roots: dict[str, OwnFolder] = {}
 
@@ -143,6 +144,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for a moment. A stream that starts meanwhile keeps it."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, as none of them would fill the cluster alone."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linegauge.functions.columns import named
 from linegauge.functions.labels import numbered
+from linegauge.functions.times import date_id_of
 from linegauge.operators import cleaning
 from linegauge.operators.merging import add_up
-from linegauge.operators.star import date_id_of
 from linegauge.runtime import Written, broadcast_if_few, materialize, run_together
 from linegauge.schemas import BIGINT, RAW_FIELDS, STRING, UNIT_FEED, UNIT_RECORD, TableSpec, extended, struct_of
 from linegauge.sources.table import MONTHS_TOUCHED, Mark
@@ -53,10 +53,10 @@ def start_dropping_resent(feed: DataFrame, warehouse: Warehouse, every: str | No
     No watermark can bound that, so the table itself is the memory and nothing piles up in a state
     store. A copy has the date of its original, and so a batch reads only the dates that it holds.
     """
-    keys = {"date_id": F.coalesce(date_id_of(), F.lit(0)), "fingerprint": F.xxhash64(*RAW_FIELDS)}
+    keys = date_id_of(), F.xxhash64(*RAW_FIELDS).alias("fingerprint")
 
     def pass_on(batch: DataFrame, mark: Mark) -> None:
-        table, records = warehouse.table(DISTINCT_FEED), batch.distinct().withColumns(keys)
+        table, records = warehouse.table(DISTINCT_FEED), batch.distinct().select("*", *keys).fillna(0, "date_id")
         with materialize(records, months=MONTHS_TOUCHED, dates="collect_set(date_id)") as arrived:
             stored = table.read(arrived.metrics["months"]).where(F.col("date_id").isin(arrived.metrics["dates"]))
             table.append(_not_among(arrived, stored), mark)

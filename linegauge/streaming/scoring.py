@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from linegauge.functions.columns import named
+from linegauge.functions.times import date_id_of
 from linegauge.operators.anomalies import DetectionSettings, Detector, anomalies_only, fit_detector
 from linegauge.operators.cleaning import clean_feed
-from linegauge.operators.star import date_id_of, rounded_measures
+from linegauge.operators.star import rounded_measures
 from linegauge.schemas import (
     BIGINT,
     BOOLEAN,

@@ -1,25 +1,25 @@
-"""Live summaries of the feed. Each batch rewrites only the months that its records fall in.
+"""Live summaries of the feed.
 
-By default a record counts however late it is, and the state holds one small row for each line
-and day or window. With `give_up_after`, such as "30 days", older periods are closed and forgotten.
+Spark keeps one small row of state for each group and day or window. The rows that a batch
+changes are merged into a table, of which only the months they fall in are rewritten.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linegauge.functions.columns import named
 from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD
-from linegauge.functions.times import utc_date
+from linegauge.functions.times import date_id_of, utc_date
 from linegauge.operators.cleaning import clean_feed, with_possible_torque
 from linegauge.operators.drift import with_drift
 from linegauge.operators.kpis import MEAN_READING_TORQUE, RECORD_KPIS
 from linegauge.operators.merging import overlay
-from linegauge.operators.star import date_id_of
-from linegauge.runtime import conform
+from linegauge.runtime import conform, session_setting
 from linegauge.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TIMESTAMP, TableSpec, extended, struct_of
 from linegauge.sources.table import Mark
 from linegauge.sources.warehouse import Warehouse
@@ -32,7 +32,10 @@ LIVE_DAILY_KPIS = TableSpec(
         full_date=DATE,
         assembly_line=INT,
         units=BIGINT,
-        **dict.fromkeys(("defect_rate_pct", "avg_torque", "avg_cycle_time", "total_downtime"), DOUBLE),
+        defect_rate_pct=DOUBLE,
+        avg_torque=DOUBLE,
+        avg_cycle_time=DOUBLE,
+        total_downtime=DOUBLE,
     ),
     dated=True,
 )
@@ -43,7 +46,9 @@ LIVE_TORQUE_WINDOWS = TableSpec(
         window_start=TIMESTAMP,
         assembly_line=INT,
         units=BIGINT,
-        **dict.fromkeys(("avg_torque", "min_torque", "max_torque"), DOUBLE),
+        avg_torque=DOUBLE,
+        min_torque=DOUBLE,
+        max_torque=DOUBLE,
     ),
     dated=True,
 )
@@ -52,38 +57,61 @@ LIVE_OPERATOR_DRIFT = TableSpec(
     "live_operator_drift", extended(_OPERATOR_MEANS, zscore=DOUBLE, is_drift=BOOLEAN), dated=True
 )
 
+# Windows are counted from the epoch, so this one is a UTC day in any session time zone.
+_DAY = ("1 day",)
+_MEAN_TORQUE = {"units": "count(*)", "avg_torque": MEAN_READING_TORQUE}
 
-def _windowed(
-    records: DataFrame, key: str, give_up_after: str | None, length: str, slide: str | None = None
-) -> GroupedData:
-    """Windows are counted from the epoch, so a day is a UTC day in any session time zone."""
-    timely = records.withWatermark("timestamp", give_up_after) if give_up_after else records
-    return timely.dropna(subset=key).groupBy(F.window("timestamp", length, slide), key)
 
+@dataclass(frozen=True)
+class StateSettings:
+    """By default a record counts however late it is.
 
-def _with_period(summary: DataFrame) -> DataFrame:
-    started = summary.withColumn("window_start", F.col("window.start"))
-    return started.withColumns({"full_date": utc_date("window_start"), "date_id": date_id_of("window_start")})
+    With `give_up_after`, such as "30 days", older periods are closed and their state is dropped.
+    Records are summed before they reach the state, so a few `partitions` serve any volume, and
+    each further one adds a commit to every batch. The first start of a job fixes their number.
+    """
+
+    give_up_after: str | None = None
+    partitions: int = 4
+
+
+def _summarize(
+    records: DataFrame, key: str, window: tuple[str, ...], state: StateSettings, aggregates: dict[str, str]
+) -> DataFrame:
+    timely = records.withWatermark("timestamp", state.give_up_after) if state.give_up_after else records
+    return (
+        timely.dropna(subset=key)
+        .groupBy(F.window("timestamp", *window), key)
+        .agg(*named(**aggregates))
+        .withColumn("window_start", F.col("window.start"))
+        .withColumns({"full_date": utc_date("window_start"), "date_id": date_id_of("window_start")})
+    )
 
 
 def _keep_current(
-    summary: DataFrame, warehouse: Warehouse, spec: TableSpec, combine: Callable, every: str | None
+    summary: DataFrame,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    state: StateSettings,
+    every: str | None,
 ) -> StreamingQuery:
     """A batch holds the new state of the rows that changed, so writing it twice does no harm."""
 
     def merge(changed: DataFrame, _: Mark) -> None:
         warehouse.table(spec).merge(changed, combine)
 
-    return start_job(summary, warehouse, spec.name, merge, every, output_mode="update")
+    with session_setting(summary.sparkSession, "spark.sql.shuffle.partitions", state.partitions):
+        return start_job(summary, warehouse, spec.name, merge, every, output_mode="update")
 
 
 def start_daily_kpis(
-    feed: DataFrame, warehouse: Warehouse, give_up_after: str | None = None, every: str | None = None
+    feed: DataFrame, warehouse: Warehouse, state: StateSettings = StateSettings(), every: str | None = None
 ) -> StreamingQuery:
     """Keep `live_daily_kpis` at one row per UTC day and line. Late records correct their own day."""
-    days = _windowed(clean_feed(feed), "assembly_line", give_up_after, "1 day").agg(*named(**RECORD_KPIS))
-    rows = conform(_with_period(days), LIVE_DAILY_KPIS.schema)
-    return _keep_current(rows, warehouse, LIVE_DAILY_KPIS, partial(overlay, keys=["date_id", "assembly_line"]), every)
+    days = conform(_summarize(clean_feed(feed), "assembly_line", _DAY, state, RECORD_KPIS), LIVE_DAILY_KPIS.schema)
+    combine = partial(overlay, keys=["date_id", "assembly_line"])
+    return _keep_current(days, warehouse, LIVE_DAILY_KPIS, combine, state, every)
 
 
 def start_sliding_torque(
@@ -91,35 +119,32 @@ def start_sliding_torque(
     warehouse: Warehouse,
     length: str = "1 hour",
     slide: str = "15 minutes",
-    give_up_after: str | None = None,
+    state: StateSettings = StateSettings(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `live_torque_windows`: the mean, least and greatest torque per line in overlapping windows."""
-    windows = _windowed(with_possible_torque(feed), "assembly_line", give_up_after, length, slide).agg(
-        *named(units="count(*)", avg_torque=MEAN_READING_TORQUE),
-        *named(min_torque="min(torque_value)", max_torque="max(torque_value)"),
-    )
-    rows = conform(_with_period(windows), LIVE_TORQUE_WINDOWS.schema)
+    figures = {**_MEAN_TORQUE, "min_torque": "min(torque_value)", "max_torque": "max(torque_value)"}
+    windows = _summarize(with_possible_torque(feed), "assembly_line", (length, slide), state, figures)
+    rows = conform(windows, LIVE_TORQUE_WINDOWS.schema)
     combine = partial(overlay, keys=["window_start", "assembly_line"])
-    return _keep_current(rows, warehouse, LIVE_TORQUE_WINDOWS, combine, every)
+    return _keep_current(rows, warehouse, LIVE_TORQUE_WINDOWS, combine, state, every)
 
 
 def start_operator_drift(
     feed: DataFrame,
     warehouse: Warehouse,
     threshold: float = DEFAULT_Z_THRESHOLD,
-    give_up_after: str | None = None,
+    state: StateSettings = StateSettings(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `live_operator_drift`: each operator's mean torque against the others' on the same UTC day.
 
     One changed mean moves the scores of all its peers, so they are worked out afresh from the table.
     """
-    days = _windowed(with_possible_torque(feed), "operator_id", give_up_after, "1 day")
-    means = conform(_with_period(days.agg(*named(units="count(*)", avg_torque=MEAN_READING_TORQUE))), _OPERATOR_MEANS)
+    means = conform(_summarize(with_possible_torque(feed), "operator_id", _DAY, state, _MEAN_TORQUE), _OPERATOR_MEANS)
 
     def rescore(stored: DataFrame, changed: DataFrame) -> DataFrame:
         current = overlay(stored.select(*changed.columns), changed, ["date_id", "operator_id"])
         return with_drift(current, ["date_id"], threshold)
 
-    return _keep_current(means, warehouse, LIVE_OPERATOR_DRIFT, rescore, every)
+    return _keep_current(means, warehouse, LIVE_OPERATOR_DRIFT, rescore, state, every)

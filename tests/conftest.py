@@ -10,12 +10,15 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests run thousands of tiny jobs, whose code is gone before the optimising compiler would pay off.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("linegauge-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and not a whole hour off, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -35,6 +35,13 @@ def test_every_joined_fact_is_labelled_and_the_flagged_ones_are_numbered(labelle
     assert labelled.anomaly_id[~is_flagged].isna().all()
 
 
+def test_the_log_holds_the_flagged_facts_with_their_labels(spark, awkward_folder, labelled):
+    columns = ["anomaly_id", "production_id", "assembly_line", "full_date", *LABELS]
+    flagged = labelled.loc[labelled.anomaly_type != "none", columns]
+    entries = anomalies.anomaly_log(spark, awkward_folder)
+    assert rows_of(entries.select(columns)) == list(flagged.itertuples(index=False))
+
+
 def test_daily_counts_agree_with_the_labels(spark, awkward_folder, labelled):
     expected = [
         (when, own.anomaly_id.count(), own.zscore_anomaly.sum(), own.iforest_anomaly.sum(), len(own))
@@ -113,6 +120,7 @@ def test_new_records_are_judged_by_the_stored_history(spark, tmp_path, query, us
     "query",
     [
         anomalies.anomaly_job,
+        anomalies.anomaly_log,
         anomalies.anomaly_job_rerun,
         anomalies.daily_anomaly_counts,
         anomalies.isolation_forest_fit,

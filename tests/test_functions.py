@@ -60,6 +60,12 @@ def test_timestamps_become_utc(spark):
     assert_maps(spark, parsing.parse_timestamp("x"), cases)
 
 
+def test_other_time_formats_are_tried_in_turn(spark):
+    cases = {"08/03/2026 02:30 ": datetime(2026, 3, 8, 2, 30), "20260102": datetime(2026, 1, 2)}
+    cases |= {"2026-01-01": datetime(2026, 1, 1), "31/02/2026 08:30": None, "soon": None}
+    assert_maps(spark, parsing.parse_timestamp("x", ["dd/MM/yyyy HH:mm", "yyyyMMdd"]), cases)
+
+
 def test_missing_tokens_must_match_exactly(spark):
     cases = {" NA": " NA", "na": "na", **dict.fromkeys(parsing.MISSING_TOKENS)}
     assert_maps(spark, parsing.parse_text("x"), cases)
@@ -85,7 +91,7 @@ def test_exact_sums_go_beyond_64_bits(spark):
 
 
 def test_the_year_is_the_calendar_year_and_the_week_is_iso(spark):
-    parts = F.array(times.date_key(F.col("x")), *times.calendar_parts(F.col("x")).values())
+    parts = F.array(times.date_key("x"), *times.calendar_parts("x"))
     cases = {date(2027, 1, 1): [20270101, 1, 1, 2027, 53], date(2024, 12, 30): [20241230, 30, 12, 2024, 1]}
     assert_maps(spark, parts, cases, DATE)
 
@@ -99,11 +105,11 @@ def test_times_out_of_hours_move_to_the_next_shift(spark):
         datetime(2026, 12, 31, 22): datetime(2027, 1, 1, 6),
         None: None,
     }
-    assert_maps(spark, times.align_to_shift(F.col("x")), cases, TIMESTAMP)
+    assert_maps(spark, times.align_to_shift("x"), cases, TIMESTAMP)
 
 
 def test_a_unit_may_be_finished_after_closing_time(spark):
-    finished = times.completion_time(F.col("x"), F.lit(300.0), F.lit(10.0))
+    finished = times.completion_time("x", "300D", "10D")
     assert_maps(spark, finished, {datetime(2026, 1, 1, 21, 58): datetime(2026, 1, 1, 22, 13)}, TIMESTAMP)
 
 

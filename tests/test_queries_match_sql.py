@@ -52,11 +52,13 @@ STATEMENTS = {
     checks.foreign_key_orphans: checks_sql.ORPHAN_KEYS,
     checks.duplicate_keys: checks_sql.REPEATED_KEYS,
     checks.incoming_engine_overlap: checks_sql.RETURNING_ENGINES,
+    checks.warehouse_integrity: checks_sql.STORED_VIOLATIONS,
     checks.quality_job: checks_sql.QUALITY_REPORT,
     production.dashboard_metrics: production_sql.DASHBOARD_FIGURES,
     production.production_kpis: production_sql.HEADLINE_FIGURES,
     production.daily_torque_trend: production_sql.TORQUE_PER_DAY,
     production.cycle_time_histogram: production_sql.CYCLE_TIME_BINS,
+    production.machine_kpis: production_sql.KPIS_PER_MACHINE,
     production.top_downtime_machines: production_sql.DOWNTIME_LEADERS,
     production.monthly_downtime_leaders: production_sql.DOWNTIME_LEADERS_PER_MONTH,
     production.filter_options: production_sql.FILTER_CHOICES,

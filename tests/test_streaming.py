@@ -129,7 +129,7 @@ def test_a_day_that_was_given_up_on_is_not_corrected(spark, warehouse):
     monday = datetime(2026, 12, 21, 8)
     moments = [monday, monday + timedelta(days=9), monday + timedelta(days=9), monday]
     records = frame_of(spark, [unit(number, timestamp=moment) for number, moment in enumerate(moments)], UNIT_FEED)
-    start = partial(summaries.start_daily_kpis, warehouse=warehouse, give_up_after="2 days")
+    start = partial(summaries.start_daily_kpis, warehouse=warehouse, state=summaries.StateSettings("2 days"))
     replay(records, F.col("arrival_seq"), start)
     days = warehouse.read(summaries.LIVE_DAILY_KPIS).select("full_date", "units")
     assert rows_of(days) == [(date(2026, 12, 21), 1), (date(2026, 12, 30), 2)]
