@@ -22,8 +22,9 @@ from linegauge.plans.summaries import export_star, rebuild_daily_summary, rebuil
 from linegauge.sources.exports import stream_exports
 from linegauge.sources.inputs import read_staged
 from linegauge.sources.table import Mark
+from linegauge.sources.uploads import stream_upload_folder
 from linegauge.sources.warehouse import Warehouse
-from linegauge.streaming.loading import start_load
+from linegauge.streaming.loading import start_load, start_upload_load
 
 log = logging.getLogger("linegauge")
 
@@ -34,6 +35,7 @@ _ARGUMENTS = {
     "report": {"help": "the CSV file of the quality report"},
     "output": {"help": "the folder to publish the export in"},
     "--format": {"choices": ["csv", "parquet", "uploads"], "default": "csv", "help": "the kind of input"},
+    "--uploads": {"action": "store_true", "help": "the files are small, and their headers may differ"},
     "--time-format": {"action": "append", "default": [], "help": "a pattern besides ISO 8601, like 'dd/MM/yyyy HH:mm'"},
     "--run-id": {"type": Mark, "help": "a name for this run; repeating it under that name adds nothing twice"},
     "--clear-log": {"action": "store_true", "help": "empty the anomaly log too"},
@@ -79,8 +81,10 @@ def _load_staged(warehouse: Warehouse, given: argparse.Namespace) -> None:
 
 
 def _watch(warehouse: Warehouse, given: argparse.Namespace) -> None:
-    """Load each export that lands in a folder, once."""
-    start_load(stream_exports(warehouse.spark, given.input), warehouse, every=given.every).awaitTermination()
+    """Load each CSV file that lands in a folder, once."""
+    read, start = (stream_upload_folder, start_upload_load) if given.uploads else (stream_exports, start_load)
+    options = LoadOptions(time_formats=tuple(given.time_format))
+    start(read(warehouse.spark, given.input), warehouse, options, given.every).awaitTermination()
 
 
 def _detect(warehouse: Warehouse, given: argparse.Namespace) -> None:
@@ -129,7 +133,7 @@ _COMMANDS = {
     "attach": (_attach, "input"),
     "load": (_load, "input", "--format", "--time-format", "--run-id"),
     "load-staged": (_load_staged, "input", "--run-id"),
-    "watch": (_watch, "input", "--every"),
+    "watch": (_watch, "input", "--uploads", "--time-format", "--every"),
     "detect": (_detect, "--run-id", *_DETECTION),
     "quality": (_quality, "report", "--threshold"),
     "dashboard": (_dashboard, "--start", "--end", "--line"),

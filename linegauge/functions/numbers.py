@@ -1,7 +1,7 @@
 """Arithmetic on measures.
 
 Stored measures have two decimals. They are added up as whole hundredths, which is exact, gives
-the same total in any order, and is about three times as fast as a wide decimal sum.
+the same total in any order, and is about twice as fast as a wide decimal sum.
 """
 
 from pyspark.sql import Column
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from linegauge.schemas import MEASURE
 
+# What counts as unusual: a z-score beyond the threshold, or a place in the highest-scoring share.
 DEFAULT_Z_THRESHOLD = 3.0
+DEFAULT_CONTAMINATION = 0.05
 
 # Scores that agree to this many decimals differ only by floating-point error.
 SCORE_DECIMALS = 10

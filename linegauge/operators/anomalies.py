@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.columns import named
 from linegauge.functions.labels import anomaly_type
-from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, exceeds
+from linegauge.functions.numbers import DEFAULT_CONTAMINATION, DEFAULT_Z_THRESHOLD, exceeds
 from linegauge.operators.drift import mean_torque, with_drift
 from linegauge.operators.forest import (
     MOST_FORESTS_AT_ONCE,
@@ -19,9 +19,9 @@ from linegauge.operators.forest import (
     fit_forest,
     fit_forests,
 )
-from linegauge.operators.moments import fit_line_scalings, fit_scaling
-from linegauge.operators.quantiles import exact_percentile, exact_percentiles, unflagged_share
-from linegauge.runtime import Written, materialize, run_together, union_all
+from linegauge.operators.moments import fit_line_scalings
+from linegauge.operators.quantiles import exact_percentiles, unflagged_share
+from linegauge.runtime import Written, materialize, union_all
 
 # The columns that labelling adds, apart from the forest's `raw_score`.
 LABELS = ("torque_zscore", "zscore_anomaly", "iforest_score", "iforest_anomaly", "anomaly_type")
@@ -32,7 +32,7 @@ class DetectionSettings:
     """`contamination` is the share of the training rows that the forest is to flag."""
 
     threshold: float = DEFAULT_Z_THRESHOLD
-    contamination: float = 0.05
+    contamination: float = DEFAULT_CONTAMINATION
     forest: ForestSettings = ForestSettings()
 
     def __post_init__(self):
@@ -195,47 +195,15 @@ def explain_anomalies(facts: DataFrame, settings: DetectionSettings = DetectionS
     )
 
 
-def torque_outliers(facts: DataFrame, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
-    """Facts whose torque is beyond the threshold for the plant, with `torque_zscore`."""
-    score = fit_scaling(facts, ["torque_value"]).zscore("torque_value")
-    return facts.withColumn("torque_zscore", score).where(exceeds(score, threshold))
-
-
-def group_torque_outliers(facts: DataFrame, by: str, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
-    """Facts whose torque is beyond the threshold within their own group.
-
-    Adds `group_zscore`, and `is_plant_outlier` for those that the plant-wide rule finds too.
-    """
-    moments = named(_mean="avg(double(torque_value))", _deviation="stddev_pop(torque_value)")
-    varied = facts.groupBy(by).agg(*moments, *named(_varies="min(torque_value) < max(torque_value)")).where("_varies")
-    # Once stored, the groups' figures have a known size by which Spark decides how to join them.
-    groups, plant = run_together(
-        facts.sparkSession, lambda: materialize(varied), lambda: fit_scaling(facts, ["torque_value"])
-    )
-    return (
-        facts.join(groups.frame, by)
-        .select(*facts.columns, *named(group_zscore="(double(torque_value) - _mean) / _deviation"))
-        .where(exceeds("group_zscore", threshold))
-        .withColumn("is_plant_outlier", exceeds(plant.zscore("torque_value"), threshold))
-    )
-
-
-def flag_by_distance(facts: DataFrame, contamination: float = DetectionSettings.contamination) -> DataFrame:
-    """Add `score`, the distance from typical measures, its exact `cutoff`, and `is_flagged`."""
-    score = fit_scaling(facts).distance()
-    cutoff = F.lit(exact_percentile(facts, score, unflagged_share(contamination))).cast("double")
-    return facts.withColumns({"score": score, "cutoff": cutoff, "is_flagged": score > cutoff})
-
-
 def daily_counts(labelled: DataFrame) -> DataFrame:
     """Anomalies per production date. Dates without any are absent."""
-    counts = labelled.groupBy("full_date").agg(
-        F.expr("count_if(zscore_anomaly OR iforest_anomaly)").alias("anomaly_count"),
-        F.count_if("zscore_anomaly").alias("zscore_count"),
-        F.count_if("iforest_anomaly").alias("iforest_count"),
-        F.count("*").alias("units"),
+    counts = named(
+        anomaly_count="count_if(zscore_anomaly OR iforest_anomaly)",
+        zscore_count="count_if(zscore_anomaly)",
+        iforest_count="count_if(iforest_anomaly)",
+        units="count(*)",
     )
-    return counts.where("anomaly_count > 0")
+    return labelled.groupBy("full_date").agg(*counts).where("anomaly_count > 0")
 
 
 def compare_detectors(labelled: DataFrame, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:

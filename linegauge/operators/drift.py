@@ -46,9 +46,13 @@ def mean_torque(facts: DataFrame, by: str) -> DataFrame:
     return totals_by(facts, by).select(by, "units", *figures("avg_torque"))
 
 
+def ranked_drift(means: DataFrame, by: str, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
+    """Add every group's drift, and its `position` from the most unusual to the least."""
+    return with_rank(with_drift(checkpointed(means), threshold=threshold), DRIFT_SIZE, by)
+
+
 def torque_drift(facts: DataFrame, by: str = "machine_id", threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
-    """Every group's drift, with its `position` from the most unusual to the least."""
-    return with_rank(with_drift(checkpointed(mean_torque(facts, by)), threshold=threshold), DRIFT_SIZE, by)
+    return ranked_drift(mean_torque(facts, by), by, threshold)
 
 
 def weekly_drift(facts: DataFrame, dates: DataFrame, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:

@@ -8,7 +8,7 @@ Several forests can be fitted and applied in the same scans. A `slot` column the
 them a row belongs to.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,21 +25,24 @@ from linegauge.schemas import DOUBLE, INT, MEASURES, STRING, extended, struct_of
 
 NODES = struct_of(tree_id=INT, node_id=INT, depth=INT, feature=STRING, cut=DOUBLE, n_rows=INT)
 
-# Together these bound what is collected and broadcast at once to about four million nodes.
-MOST_SAMPLED_ROWS = 2**18
+# Together these bound what is collected and broadcast at once to about two million nodes.
+MOST_TREES = 1000
+MOST_SAMPLED_ROWS = 2**17
 MOST_FORESTS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """Each of the `trees` is grown from its own `sample_size` rows."""
+
     trees: int = 200
     sample_size: int = 256
     seed: int = 42
     features: tuple[str, ...] = MEASURES
 
     def __post_init__(self):
-        if min(self.trees, self.sample_size) < 1 or self.trees * self.sample_size > MOST_SAMPLED_ROWS:
-            raise ValueError(f"trees times sample_size must be from 1 to {MOST_SAMPLED_ROWS}")
+        if not (1 <= self.trees <= MOST_TREES and 1 <= self.trees * self.sample_size <= MOST_SAMPLED_ROWS):
+            raise ValueError(f"trees must be from 1 to {MOST_TREES}, and times sample_size at most {MOST_SAMPLED_ROWS}")
 
 
 @dataclass(frozen=True)
@@ -150,7 +153,7 @@ class ForestScorer:
         """A struct with one field per feature. The fields add up to log2(2 * raw score)."""
         return self._evaluate(LeafIndex.contributions, self._features, slot)
 
-    def _evaluate(self, method, fields: list[str], slot: Column | int) -> Column:
+    def _evaluate(self, method: Callable, fields: list[str], slot: Column | int) -> Column:
         shared = self._forests
 
         @F.arrow_udf(struct_of(**dict.fromkeys(fields, DOUBLE)))

@@ -13,7 +13,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from linegauge.runtime import checkpointed_and_counted
 
@@ -34,13 +34,16 @@ def _block_count(frame: DataFrame, rows: int) -> int:
     return min(MOST_BLOCKS, max(1, to_fill_cluster, math.ceil(rows / LARGEST_BLOCK_ROWS)))
 
 
-def _fences(frame: DataFrame, key: Column, rows: int, blocks: int) -> Column:
-    """A constant, sorted array of at most `blocks - 1` keys."""
-    keys = frame.select(key.alias("key"))
+def _constant(values: list, kind: DataType) -> Column:
+    """An array literal that reaches the JVM in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(kind))
+
+
+def _fences(keys: DataFrame, rows: int, blocks: int) -> list[dict]:
+    """At most `blocks - 1` ascending keys, from a sample of a few dozen for each block."""
     sample = keys.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / rows), seed=0)
-    ordered = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0])
-    chosen = [ordered[len(ordered) * block // blocks] for block in range(1, blocks) if ordered]
-    return F.from_json(F.lit(json.dumps(chosen)), ArrayType(keys.schema["key"].dataType))
+    ordered = json.loads(sample.selectExpr("to_json(sort_array(collect_list(key)))").first()[0])
+    return [ordered[len(ordered) * block // blocks] for block in range(1, blocks) if ordered]
 
 
 def with_blocks(frame: DataFrame, order_by: Sequence[str], rows: int) -> tuple[DataFrame, int]:
@@ -49,12 +52,13 @@ def with_blocks(frame: DataFrame, order_by: Sequence[str], rows: int) -> tuple[D
     blocked = frame.withColumn(BLOCK, F.lit(0))
     if blocks > 1:
         key = F.struct(*order_by)
-        fences = _fences(frame, key, rows, blocks)
-        # A binary search among the fences, unrolled into one projection for each bit.
+        keys = frame.select(key.alias("key"))
+        fences = _fences(keys, rows, blocks)
+        # A binary search among the fences. Each projection finds one more bit of the block number.
         for bit in reversed(range((blocks - 1).bit_length())):
-            higher = F.col(BLOCK) + 2**bit
-            reaches = key >= F.get(fences, higher - 1)
-            blocked = blocked.withColumn(BLOCK, F.when(reaches, higher).otherwise(F.col(BLOCK)))
+            midpoints = _constant(fences[2**bit - 1 :: 2 ** (bit + 1)], keys.schema["key"].dataType)
+            is_in_upper_half = F.when(key >= F.get(midpoints, BLOCK), 1).otherwise(0)
+            blocked = blocked.withColumn(BLOCK, 2 * F.col(BLOCK) + is_in_upper_half)
     return blocked, blocks
 
 
@@ -64,13 +68,13 @@ def with_serial(
     """Number rows from `start`, without gaps, by ascending columns that together are unique.
 
     The partitions of the result are in that order too. `frame` is read three or four times, all
-    but once for the order columns only, so it should be stored. `rows` saves counting it; an
-    estimate will do.
+    but once for the order columns only, so it should be stored. `rows` saves counting it; a
+    generous estimate will do.
     """
     blocked, blocks = with_blocks(frame, order_by, frame.count() if rows is None else rows)
     sizes = dict(blocked.groupBy(BLOCK).count().collect()) if blocks > 1 else {}
     firsts = list(accumulate((sizes.get(block, 0) for block in range(blocks - 1)), initial=start))
-    first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), F.col(BLOCK))
+    first = F.get(_constant(firsts, LongType()), BLOCK)
     return (
         blocked.repartitionById(blocks, BLOCK)
         .sortWithinPartitions(*order_by)

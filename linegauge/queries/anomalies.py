@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegauge.operators import anomalies, estimates
+from linegauge.operators import anomalies, estimates, outliers
 from linegauge.operators.anomalies import LABELS
 from linegauge.operators.cleaning import clean_records
 from linegauge.operators.forest import NODES, fit_forest
@@ -107,7 +107,7 @@ def score_new_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The 5% of facts that lie farthest from typical measures, by an exact cutoff."""
-    flagged = anomalies.flag_by_distance(read_facts(spark, folder))
+    flagged = outliers.flag_by_distance(read_facts(spark, folder))
     return flagged.select("production_id", "score", "cutoff", "is_flagged")
 
 

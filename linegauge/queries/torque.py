@@ -2,29 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linegauge.operators import anomalies, drift
+from linegauge.operators import drift, outliers
 from linegauge.operators.limits import clipped_limits
-from linegauge.operators.star import with_machine
 from linegauge.operators.totals import machine_days
 from linegauge.sources.inputs import read_facts, read_star, read_table
 
 
 def torque_zscore(spark: SparkSession, folder: str) -> DataFrame:
     """The facts whose torque is more than three deviations from the plant's mean."""
-    outliers = anomalies.torque_outliers(read_star(spark, folder).joined())
-    return outliers.select("production_id", "engine_id", "assembly_line", "full_date", "torque_value", "torque_zscore")
+    found = outliers.torque_outliers(read_star(spark, folder).joined())
+    return found.select("production_id", "engine_id", "assembly_line", "full_date", "torque_value", "torque_zscore")
 
 
 def machine_torque_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The facts whose torque is unusual for their own machine, and whether the plant-wide rule finds them too."""
-    return anomalies.group_torque_outliers(read_facts(spark, folder), "machine_id").selectExpr(
+    return outliers.group_torque_outliers(read_facts(spark, folder), "machine_id").selectExpr(
         "production_id", "machine_id", "torque_value", "group_zscore AS machine_zscore", "is_plant_outlier"
     )
 
 
 def machine_torque_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Machines ranked by how far their mean torque stands out from that of the other machines."""
-    return drift.torque_drift(with_machine(read_facts(spark, folder), read_table(spark, folder, "dim_machine")))
+    means = drift.mean_torque(read_facts(spark, folder), "machine_id")
+    known = means.join(read_table(spark, folder, "dim_machine"), "machine_id", "left_semi")
+    return drift.ranked_drift(known, "machine_id")
 
 
 def operator_torque_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -25,6 +25,7 @@ from linegauge.sources.files import OwnFolder
 MOST_BROADCAST_KEYS = 1_000_000
 
 # Row groups are kept small, so that the next step can share even a few files among many tasks.
+# No reader of these folders waits for a marker file.
 PARQUET_OPTIONS = {"parquet.block.size": 8 * 2**20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _scratch_roots: dict[str, OwnFolder] = {}
@@ -80,10 +81,11 @@ class Written:
     def rows(self) -> int:
         return self.metrics["rows"]
 
-    @property
+    @cached_property
     def frame(self) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).parquet(self.folder.path)
-        return stored.to(self.schema)
+        if not self.rows:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
     def __enter__(self) -> "Written":
         return self

@@ -6,30 +6,38 @@ For small files whose headers differ from one to the next, see `uploads`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linegauge.errors import MixedHeadersError
 from linegauge.operators.cleaning import require_columns
 from linegauge.runtime import local_frame
 from linegauge.schemas import RAW_EXPORT, RAW_FIELDS, RAW_PRODUCTION
 from linegauge.sources import files
 from linegauge.sources.csv_output import CSV_DIALECT
 
-# Larger files are split among tasks, unless a quoted field in one of them runs over several lines.
+# A larger file is split among tasks, unless a quoted field in it runs over several lines.
 LARGEST_UNSPLIT_BYTES = 256 * 2**20
 _RECORDS_PER_PART = 1_000_000
 
-# Every task checks its file's header against the schema, instead of binding fields by position.
-_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": False}
+_PATH = "_metadata.file_path"
 
 
-def _has_unfinished_line(lines: DataFrame) -> bool:
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _files_with_unfinished_lines(lines: DataFrame) -> list[str]:
+    unfinished = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return [path for (path,) in unfinished.select(_PATH).distinct().collect()]
+
+
+def _require_one_header(spark: SparkSession, location: str) -> None:
+    starts = spark.read.text(location).where("_metadata.file_block_start = 0 AND value != ''")
+    numbered = starts.selectExpr(_PATH, "value", "monotonically_increasing_id() AS row")
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "row")).drop("file_path").distinct()
+    if headers.count() > 1:
+        raise MixedHeadersError(location)
 
 
 def _with_origin(records: DataFrame) -> DataFrame:
     """Unless the export says otherwise, a record's file is its path and its order its place there."""
-    path = F.col("_metadata.file_path")
-    place = F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    place = F.struct(_PATH, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     source_row = F.col("source_row").try_cast("long") if "source_row" in records.columns else place
-    file_id = F.col("file_id") if "file_id" in records.columns else path
+    file_id = F.col("file_id" if "file_id" in records.columns else _PATH)
     return records.select(source_row.alias("source_row"), file_id.alias("file_id"), *RAW_FIELDS)
 
 
@@ -45,22 +53,28 @@ def read_exports(spark: SparkSession, location: str, split_above: int = LARGEST_
         return local_frame(spark, [], RAW_PRODUCTION)
     header = spark.read.options(**CSV_DIALECT).csv(files.literal(first))
     require_columns(header)
+    # Spark checks each file's header while it reads, but cannot if it had to number blank or repeated names.
+    has_numbered_names = any(name.endswith(str(place)) for place, name in enumerate(header.columns))
+    if has_numbered_names:
+        _require_one_header(spark, location)
 
     def read(multi_line: bool) -> DataFrame:
-        return spark.read.schema(header.schema).options(**_READ_OPTIONS, multiLine=multi_line).csv(location)
+        options = {**CSV_DIALECT, "enforceSchema": has_numbered_names, "multiLine": multi_line}
+        return spark.read.schema(header.schema).options(**options).csv(location)
 
     whole, is_large = read(multi_line=True), F.col("_metadata.file_size") > split_above
-    if whole.where(is_large).isEmpty() or _has_unfinished_line(spark.read.text(location).where(is_large)):
+    if whole.where(is_large).isEmpty():
         return _with_origin(whole)
-    return _with_origin(whole.where(~is_large)).unionByName(_with_origin(read(multi_line=False).where(is_large)))
+    is_split = is_large & ~F.col(_PATH).isin(_files_with_unfinished_lines(spark.read.text(location).where(is_large)))
+    return _with_origin(whole.where(~is_split)).unionByName(_with_origin(read(multi_line=False).where(is_split)))
 
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Exports as they land in a folder. They must begin with the nine raw fields, in order."""
+    """Exports as they land in a folder. Their header must be the nine raw fields, in order."""
     files.require_input(spark, folder)
-    options = {**_READ_OPTIONS, "multiLine": True, "maxFilesPerTrigger": files_per_batch}
+    options = {**CSV_DIALECT, "enforceSchema": False, "multiLine": True, "maxFilesPerTrigger": files_per_batch}
     records = spark.readStream.schema(RAW_EXPORT).options(**options).csv(folder)
-    return records.select(F.col("_metadata.file_path").alias("file_id"), *RAW_FIELDS)
+    return records.select(F.col(_PATH).alias("file_id"), *RAW_FIELDS)
 
 
 def write_exports(raw: DataFrame, folder: str) -> None:

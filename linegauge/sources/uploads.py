@@ -14,6 +14,8 @@ from linegauge.sources.files import require_input
 
 LARGEST_UNSPREAD_BYTES = 2**20
 
+_FILE_AS_UPLOAD = ("_metadata.file_path AS upload_id", "value AS content")
+
 # Quotes count only at the start of a field, so a stray one cannot swallow the records after it.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
@@ -22,8 +24,14 @@ _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 def read_upload_folder(spark: SparkSession, location: str) -> DataFrame:
     """One row for each file that is not empty, with its path as `upload_id`."""
     require_input(spark, location)
-    texts = spark.read.text(location, wholetext=True)
-    return texts.select(F.col("_metadata.file_path").alias("upload_id"), F.col("value").alias("content"))
+    return spark.read.text(location, wholetext=True).selectExpr(*_FILE_AS_UPLOAD)
+
+
+def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """As `read_upload_folder`, for files as they land."""
+    require_input(spark, folder)
+    texts = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
+    return texts.selectExpr(*_FILE_AS_UPLOAD)
 
 
 def _fields(record: Column) -> Column:

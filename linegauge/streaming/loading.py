@@ -1,13 +1,14 @@
 """Keeping the star schema current as exports and operator changes arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linegauge.operators.cleaning import require_columns
-from linegauge.operators.constraints import LINE_RANGE
 from linegauge.plans.dimensions import apply_operator_changes
-from linegauge.plans.loading import LoadOptions, load_records
+from linegauge.plans.loading import LoadOptions, load_records, load_uploads
 from linegauge.schemas import DIM_OPERATOR, RAW_FIELDS
 from linegauge.sources.table import Mark
 from linegauge.sources.warehouse import Warehouse
@@ -15,7 +16,7 @@ from linegauge.streaming.runner import start_job
 
 
 def start_load(
-    exports: DataFrame, warehouse: Warehouse, lines: tuple[int, int] = LINE_RANGE, every: str | None = None
+    exports: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions(), every: str | None = None
 ) -> StreamingQuery:
     """Load each export once, by the rules of the batch load. A file must arrive within one batch.
 
@@ -25,11 +26,22 @@ def start_load(
 
     def load(batch: DataFrame, mark: Mark) -> None:
         records = batch.select(F.monotonically_increasing_id().alias("source_row"), "file_id", *RAW_FIELDS)
-        load_records(records, warehouse, LoadOptions(lines, mark))
+        load_records(records, warehouse, replace(options, mark=mark))
 
     return start_job(exports, warehouse, "load", load, every)
 
 
+def start_upload_load(
+    uploads: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions(), every: str | None = None
+) -> StreamingQuery:
+    """As `start_load`, for uploads. One with a faulty header is reported and does not hold up the others."""
+
+    def load(batch: DataFrame, mark: Mark) -> None:
+        load_uploads(batch, warehouse, replace(options, mark=mark))
+
+    return start_job(uploads, warehouse, "uploads", load, every)
+
+
 def start_operator_updates(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each operator at its newest valid change, in whatever order the changes arrive."""
     warehouse.require(DIM_OPERATOR)

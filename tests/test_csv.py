@@ -83,6 +83,22 @@ def test_export_fields_are_taken_by_name(spark, tmp_path):
     assert rows_of(read_exports(spark, str(tmp_path)).select(*RAW_FIELDS)) == [tuple(raw(1)[f] for f in RAW_FIELDS)]
 
 
+@pytest.mark.parametrize("split_above", [0, 10**6], ids=["split", "whole"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "\N{BYTE ORDER MARK}" + csv_text(raw(1)).replace("\n", "\r\n"),
+        "\n" + csv_text(raw(1)).replace("\n", "\n\n"),
+        csv_text(raw(1, note="x"), columns=("", *RAW_FIELDS, "note", "note")),
+    ],
+    ids=["spreadsheet", "blank lines", "odd extra columns"],
+)
+def test_exports_from_other_tools_are_read(spark, tmp_path, text, split_above):
+    (tmp_path / "[a] b.csv").write_bytes(text.encode())
+    exports = read_exports(spark, str(tmp_path), split_above)
+    assert rows_of(exports.select(*RAW_FIELDS)) == [tuple(raw(1)[field] for field in RAW_FIELDS)]
+
+
 def test_absent_exports_and_columns_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         read_exports(spark, str(tmp_path / "nowhere"))
@@ -91,10 +107,11 @@ def test_absent_exports_and_columns_are_named(spark, tmp_path):
         read_exports(spark, str(tmp_path))
 
 
-def test_an_export_with_another_layout_is_never_read_by_position(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(csv_text(raw(1)))
-    (tmp_path / "b.csv").write_text(csv_text(raw(2), columns=RAW_FIELDS[::-1]))
-    with pytest.raises(Exception, match="header does not conform"):
+@pytest.mark.parametrize("extra, error", [((), "header does not conform"), (("",), "different headers")])
+def test_an_export_with_another_layout_is_never_read_by_position(spark, tmp_path, extra, error):
+    (tmp_path / "a.csv").write_text(csv_text(raw(1), columns=extra + RAW_FIELDS))
+    (tmp_path / "b.csv").write_text(csv_text(raw(2), columns=extra + RAW_FIELDS[::-1]))
+    with pytest.raises(Exception, match=error):
         read_exports(spark, str(tmp_path)).collect()
 
 

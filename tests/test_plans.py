@@ -24,7 +24,7 @@ def plan_of(frame) -> str:
 )
 def test_row_by_row_work_needs_neither_a_shuffle_nor_python(spark, awkward_folder, query):
     result = query(spark, awkward_folder)
-    result.collect()
+    result.toArrow()
     # The plan as it ran. Spark has by then dropped the branch for large uploads, of which there are none.
     executed = plan_of(result).split("== Initial Plan ==")[0]
     assert "Scan parquet" in executed and not re.search("Exchange|Python|Arrow", executed)

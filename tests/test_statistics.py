@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linegauge.operators import ordering
-from linegauge.operators.anomalies import torque_outliers
 from linegauge.operators.drift import torque_drift
 from linegauge.operators.histogram import histograms, measure_ranges
 from linegauge.operators.limits import clipped_limits
 from linegauge.operators.moments import fit_scaling
+from linegauge.operators.outliers import torque_outliers
 from linegauge.operators.quantiles import exact_percentile
 from linegauge.queries import torque
 from linegauge.schemas import DOUBLE, struct_of

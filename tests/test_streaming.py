@@ -17,6 +17,7 @@ from linegauge.schemas import FACT_PRODUCTION, UNIT_FEED
 from linegauge.sources.exports import stream_exports
 from linegauge.sources.inputs import read_table
 from linegauge.sources.table import Table
+from linegauge.sources.uploads import stream_upload_folder
 from linegauge.sources.warehouse import Warehouse
 from linegauge.streaming import alerts, feed, loading, scoring, summaries
 from linegauge.streaming.replay import in_order_of, replay
@@ -100,15 +101,20 @@ def test_labelling_resumes_with_its_model_and_logs_each_anomaly_once(replay_with
     assert warehouse.table(scoring.FEED_DETECTOR).version == 1
 
 
-def test_each_csv_file_is_loaded_once_across_restarts(spark, warehouse, tmp_path, failing_once):
+@pytest.mark.parametrize(
+    "read, load",
+    [(stream_exports, loading.start_load), (stream_upload_folder, loading.start_upload_load)],
+    ids=["exports", "uploads"],
+)
+def test_each_csv_file_is_loaded_once_across_restarts(spark, warehouse, tmp_path, failing_once, read, load):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    start = partial(loading.start_load, warehouse=warehouse)
+    start = partial(load, warehouse=warehouse)
     (inbox / "monday.csv").write_text(csv_text(raw(1), raw(1)))
-    failing_once(start, FACT_PRODUCTION)(stream_exports(spark, str(inbox))).awaitTermination()
+    failing_once(start, FACT_PRODUCTION)(read(spark, str(inbox))).awaitTermination()
     (inbox / "tuesday.csv").write_text(csv_text(raw(2), raw(3, engine_id="abc")))
     (inbox / "wednesday.csv").write_text(csv_text(raw(4)))
-    start(stream_exports(spark, str(inbox))).awaitTermination()
+    start(read(spark, str(inbox))).awaitTermination()
     facts = warehouse.read(FACT_PRODUCTION).select("production_id", "engine_id")
     assert rows_of(facts) == [(1, engine(1)), (2, engine(1)), (3, engine(4))]
     outcomes = rows_of(warehouse.read(LOAD_REPORT).select("file_id", "status"))

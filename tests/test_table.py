@@ -117,7 +117,7 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(sp
         assert stored.folder.path.startswith(shared_folder(spark))
         assert (stored.rows, stored.metrics["highest"], stored.frame.count()) == (5, 4, 5)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        stored.frame.count()
+        spark.read.parquet(stored.folder.path)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
