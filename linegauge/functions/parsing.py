@@ -39,7 +39,7 @@ MISSING_TOKENS = (
 _NUMBER_CHARACTERS = r"\A[ -9]*+(?:\z|(?i:e[ -9]*+|inf(?:inity)? *+)\z)"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d++)?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def _is(text: str, pattern: str) -> str:
@@ -54,6 +54,10 @@ def _number(text: str) -> str:
     return f"if({text} RLIKE r'{_NUMBER_CHARACTERS}', try_cast({text} AS DOUBLE), NULL)"
 
 
+def _instant(zoned: str) -> str:
+    return f"try_cast({zoned} AS TIMESTAMP_LTZ)"
+
+
 def is_missing_text(text: str) -> Column:
     return F.expr(f"{text} IS NULL OR {_is_token(text)}")
 
@@ -84,10 +88,17 @@ def parse_timestamp(text: str, other_formats: Sequence[str] = ()) -> Column:
 
     Other text is tried against `other_formats` in turn: Spark patterns such as `dd/MM/yyyy HH:mm`, in UTC.
     """
-    endings = {_DATE + _TIME: "Z", _DATE + _TIME + _ZONE: "", _DATE: "T00:00:00Z"}
-    zoned = (f"WHEN {_is(text, pattern)} THEN trim({text}) || '{ending}'" for pattern, ending in endings.items())
-    others = (F.try_to_timestamp(F.expr(f"trim({text}) || 'Z'"), F.lit(f"{pattern}X")) for pattern in other_formats)
-    return F.coalesce(F.expr(f"try_cast(CASE {' '.join(zoned)} END AS TIMESTAMP_LTZ)"), *others)
+    bare = f"trim({text})"
+    offset = f"try_cast(right({bare}, 6) AS INTERVAL HOUR TO MINUTE)"
+    forms = {
+        _DATE + _TIME: _instant(f"{bare} || 'Z'"),
+        _DATE + _TIME + "Z": _instant(bare),
+        _DATE + _TIME + _OFFSET: _instant(f"left({bare}, length({bare}) - 6) || 'Z'") + f" - {offset}",
+        _DATE: _instant(f"{bare} || 'T00:00:00Z'"),
+    }
+    choices = (f"WHEN {_is(text, pattern)} THEN {instant}" for pattern, instant in forms.items())
+    others = (F.try_to_timestamp(F.expr(f"{bare} || 'Z'"), F.lit(f"{pattern}X")) for pattern in other_formats)
+    return F.coalesce(F.expr(f"CASE {' '.join(choices)} END"), *others)
 
 
 def lower_ascii(text: str) -> Column:

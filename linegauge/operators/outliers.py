@@ -7,7 +7,7 @@ from linegauge.functions.columns import named
 from linegauge.functions.numbers import DEFAULT_CONTAMINATION, DEFAULT_Z_THRESHOLD, exceeds
 from linegauge.operators.moments import fit_scaling
 from linegauge.operators.quantiles import exact_percentile, unflagged_share
-from linegauge.runtime import materialize, run_together
+from linegauge.runtime import materialize
 
 
 def torque_outliers(facts: DataFrame, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
@@ -21,17 +21,17 @@ def group_torque_outliers(facts: DataFrame, by: str, threshold: float = DEFAULT_
 
     Adds `group_zscore`, and `is_plant_outlier` for those that the plant-wide rule finds too.
     """
-    moments = named(_mean="avg(double(torque_value))", _deviation="stddev_pop(torque_value)")
-    varied = facts.groupBy(by).agg(*moments, *named(_varies="min(torque_value) < max(torque_value)")).where("_varies")
-    # Once stored, the groups' figures have a known size by which Spark decides how to join them.
-    groups, plant = run_together(
-        facts.sparkSession, lambda: materialize(varied), lambda: fit_scaling(facts, ["torque_value"])
-    )
+    deviation = "if(min(torque_value) < max(torque_value), stddev_pop(torque_value), NULL)"
+    moments = f"struct(avg(double(torque_value)) AS mean, {deviation} AS deviation)"
+    # Once stored, the figures have a known size by which Spark decides how to join them.
+    figures = materialize(facts.rollup(by).agg(*named(_own=moments, is_plant="grouping_id() = 1"))).frame
+    scores = {basis: F.expr(f"(torque_value - {basis}.mean) / {basis}.deviation") for basis in ("_own", "_plant")}
     return (
-        facts.join(groups.frame, by)
-        .select(*facts.columns, *named(group_zscore="(double(torque_value) - _mean) / _deviation"))
+        facts.join(figures.where("NOT is_plant").select(by, "_own"), by)
+        .withColumn("_plant", figures.where("is_plant").select("_own").scalar())
+        .withColumns({"group_zscore": scores["_own"], "is_plant_outlier": exceeds(scores["_plant"], threshold)})
         .where(exceeds("group_zscore", threshold))
-        .withColumn("is_plant_outlier", exceeds(plant.zscore("torque_value"), threshold))
+        .drop("_own", "_plant")
     )
 
 

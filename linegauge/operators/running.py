@@ -38,7 +38,7 @@ def _sum_before(term: str, window: str) -> str:
 
 def cut_into_blocks(readings: DataFrame, history: DataFrame) -> Blocks:
     """`history` has the columns of `HISTORY`, and describes all readings before these."""
-    blocked, _ = with_blocks(readings, ["arrival_seq"], readings.count())
+    blocked, blocks = with_blocks(readings, ["arrival_seq"], readings.count())
     is_constant = "min(torque_value) = max(torque_value)"
     moments = named(
         pivot="min_by(torque_value, arrival_seq)",
@@ -46,7 +46,7 @@ def cut_into_blocks(readings: DataFrame, history: DataFrame) -> Blocks:
         mean=f"if({is_constant}, min(torque_value), avg(torque_value))",
         variance=f"if({is_constant}, 0, var_pop(torque_value))",
     )
-    # The window holds one row for each block, and there are never more than a few thousand.
+    # The window holds one row for each block, and their number has a limit.
     line = f"PARTITION BY assembly_line ORDER BY {BLOCK}"
     sums = (
         blocked.groupBy("assembly_line", BLOCK)
@@ -56,7 +56,7 @@ def cut_into_blocks(readings: DataFrame, history: DataFrame) -> Blocks:
         .select("*", *named(total="units * (mean - pivot)", squares="units * (variance + pow(mean - pivot, 2))"))
         .select("*", *named(**{f"earlier_{name}": _sum_before(name, line) for name in _TERMS}))
     )
-    return Blocks(blocked, sums)
+    return Blocks(blocked.repartitionById(blocks, BLOCK), sums)
 
 
 def running_zscores(blocks: Blocks) -> DataFrame:

@@ -29,6 +29,7 @@ RAW_FIELDS = (
     "downtime_minutes",
     "timestamp",
 )
+# What is measured for each unit, and those with the inspection result in stored order.
 MEASURES = ("torque_value", "temperature_celsius", "cycle_time_seconds", "downtime_minutes")
 READINGS = ("torque_value", "temperature_celsius", "cycle_time_seconds", "defect_flag", "downtime_minutes")
 
@@ -70,6 +71,7 @@ class TableSpec:
         return self.schema.fieldNames()
 
 
+# The tables of the warehouse.
 DIM_DATE = TableSpec(
     "dim_date",
     struct_of(
@@ -119,6 +121,7 @@ DIMENSIONS = (DIM_DATE, DIM_MACHINE, DIM_OPERATOR)
 STAR_TABLES = (*DIMENSIONS, FACT_PRODUCTION)
 ANALYSED_TABLES = (FACT_PRODUCTION, DIM_DATE, DIM_MACHINE)
 
+# What comes in, and the one extract that goes out.
 RAW_EXPORT = struct_of(**dict.fromkeys(RAW_FIELDS, STRING))
 RAW_PRODUCTION = struct_of(source_row=BIGINT, file_id=BIGINT, **dict.fromkeys(RAW_FIELDS, STRING))
 CSV_FILES = struct_of(upload_id=BIGINT, file_name=STRING, content=STRING)

@@ -52,6 +52,7 @@ def test_flags_are_words_or_numbers(spark):
 def test_timestamps_become_utc(spark):
     cases = {
         "2026-01-01T23:30:00-05:00": datetime(2026, 1, 2, 4, 30),
+        "2026-03-08 23:59:00+23:59": datetime(2026, 3, 8),
         "2026-01-01 06:05:12.123456789": datetime(2026, 1, 1, 6, 5, 12, 123456),
         "2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30),
         " 2026-01-01 ": datetime(2026, 1, 1),
