@@ -15,10 +15,11 @@ from linegauge.plans.dashboard import build_dashboard
 from linegauge.plans.detection import run_detection
 from linegauge.plans.full_run import run_everything
 from linegauge.plans.loading import LoadOptions, run_load
-from linegauge.plans.maintenance import remove_reloaded_facts
+from linegauge.plans.maintenance import compact, remove_reloaded_facts
 from linegauge.plans.quality import run_quality
 from linegauge.plans.staged_load import load_staged
 from linegauge.plans.summaries import export_star, rebuild_daily_summary, rebuild_kpi_cube
+from linegauge.schemas import FACT_PRODUCTION
 from linegauge.sources.exports import stream_exports
 from linegauge.sources.inputs import read_staged
 from linegauge.sources.table import Mark
@@ -45,6 +46,7 @@ _ARGUMENTS = {
     "--start": {"type": date.fromisoformat, "help": "the first date to include"},
     "--end": {"type": date.fromisoformat, "help": "the last date to include"},
     "--line": {"type": int, "help": "one assembly line; -1 means all"},
+    "--month": {"type": int, "action": "append", "help": "a month as yyyyMM; without any, all months"},
     "--every": {"help": "an interval such as '1 minute'; without it, load what is there and stop"},
 }
 _DETECTION = ("--threshold", "--contamination", "--seed")
@@ -128,6 +130,13 @@ def _repair(warehouse: Warehouse, _: argparse.Namespace) -> None:
     log.info("Removed %d facts", remove_reloaded_facts(warehouse))
 
 
+def _compact(warehouse: Warehouse, given: argparse.Namespace) -> None:
+    """Rewrite the facts into few large files, and print the folders that are then unused."""
+    [facts] = warehouse.require(FACT_PRODUCTION)
+    compact(facts, given.month)
+    print(*facts.unused_folders(), sep="\n")
+
+
 _COMMANDS = {
     "init": (_init, "--clear-log"),
     "attach": (_attach, "input"),
@@ -141,6 +150,7 @@ _COMMANDS = {
     "summarize": (_summarize,),
     "export": (_export, "output"),
     "repair": (_repair,),
+    "compact": (_compact, "--month"),
 }
 
 

@@ -9,4 +9,5 @@ from pyspark.sql import functions as F
 
 
 def named(**expressions: str) -> list[Column]:
+    """A column for each SQL expression, under its keyword's name."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

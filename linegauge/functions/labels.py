@@ -21,7 +21,8 @@ def line_label(line: str = "assembly_line") -> Column:
     return F.coalesce(numbered("Line ", line), F.lit(ALL_LINES))
 
 
-def month_label(day: Column) -> Column:
+def month_label(day: str) -> Column:
+    """A date's month as yyyy-MM."""
     return F.format_string("%04d-%02d", F.year(day), F.month(day))
 
 
@@ -42,6 +43,7 @@ def operator_experience(operator_id: Column) -> Column:
 
 
 def anomaly_type(by_zscore: Column, by_forest: Column) -> Column:
+    """Which of the two detectors flagged a unit."""
     return (
         F.when(by_zscore & by_forest, "both")
         .when(by_zscore, "zscore")

@@ -23,6 +23,7 @@ def is_finite_sql(value: str) -> str:
 
 
 def hundredths_sql(measure: str) -> str:
+    """A stored measure as a whole number. Doubles hold all ten digits, so nothing is lost."""
     return f"bigint(rint(double({measure}) * 100))"
 
 

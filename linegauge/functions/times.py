@@ -49,6 +49,7 @@ def date_key(day: str) -> Column:
 
 
 def date_id_of(moment: str = "timestamp") -> Column:
+    """The `date_id` of a timestamp's UTC date."""
     return date_key(_utc_date(moment))
 
 
@@ -78,6 +79,7 @@ def shift_name(aligned: str) -> Column:
 
 
 def closing_time(moment: str) -> Column:
+    """The end of the evening shift on a timestamp's day."""
     return F.expr(_at_hour(moment, CLOSING_HOUR))
 
 

@@ -100,10 +100,12 @@ def keep_usable(records: DataFrame) -> DataFrame:
 
 
 def clean_records(raw: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Raw text records as typed, usable ones."""
     return keep_usable(parse_records(raw, time_formats))
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:
+    """The usable records of the feed, in which NaN and infinity count as missing."""
     return keep_usable(normalize_feed(feed))
 
 

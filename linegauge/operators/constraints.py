@@ -86,6 +86,7 @@ def fact_rules(*, numbered: bool = True) -> list[Rule]:
 
 
 def torque_rule() -> Rule:
+    """Not a limit of the column's type, but of what a load accepts."""
     return Rule("torque_value", "range", f"{outside('torque_value', TORQUE_RANGE)} AND NOT isnan(torque_value)")
 
 

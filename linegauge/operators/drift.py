@@ -52,6 +52,7 @@ def ranked_drift(means: DataFrame, by: str, threshold: float = DEFAULT_Z_THRESHO
 
 
 def torque_drift(facts: DataFrame, by: str = "machine_id", threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
+    """Machines, operators or any other groups of facts, ranked by their drift."""
     return ranked_drift(mean_torque(facts, by), by, threshold)
 
 

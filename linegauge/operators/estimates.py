@@ -55,7 +55,7 @@ def distinct_engines(joined: DataFrame) -> DataFrame:
         F.sum("units").alias("units"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("engines")
     )
     return totals.select(
-        F.when(F.isnull("month"), ALL_TIME).otherwise(month_label(F.col("month"))).alias("period"),
+        F.when(F.isnull("month"), ALL_TIME).otherwise(month_label("month")).alias("period"),
         line_label().alias("line_label"),
         "units",
         F.least("engines", "units").alias("engines"),

@@ -10,42 +10,43 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.functions.numbers import hundredths
+from linegauge.functions.columns import named
+from linegauge.functions.numbers import hundredths_sql
 from linegauge.runtime import local_frame
 from linegauge.schemas import BIGINT, DOUBLE, INT, STRING, struct_of
 
 DEFAULT_BINS = 20
 
+# A `cell` numbers the bins of all measures in one sequence.
 _BINS = struct_of(cell=BIGINT, measure=STRING, bin=INT, lower_edge=DOUBLE, upper_edge=DOUBLE)
 
 Ranges = Mapping[str, tuple[Decimal | None, Decimal | None]]
 
 
 def measure_ranges(facts: DataFrame, measures: Sequence[str]) -> Ranges:
-    row = facts.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in measures)).first()
+    """The least and greatest value of each measure; None without facts."""
+    row = facts.agg(*named(**{name: f"array(min({name}), max({name}))" for name in measures})).first()
     return {name: tuple(row[name]) for name in measures}
 
 
-def histograms(facts: DataFrame, ranges: Ranges, bins: int = DEFAULT_BINS) -> DataFrame:
-    """(measure, bin, lower_edge, upper_edge, units, defects) for each measure, from one scan.
+def _start_and_width(least: Decimal, greatest: Decimal) -> tuple[int, int]:
+    """In hundredths. A constant measure gets the range of its value plus and minus one half."""
+    padding = 50 if least == greatest else 0
+    return int(least * 100) - padding, int((greatest - least) * 100) + 2 * padding
+
 
-    Empty bins appear. A constant measure gets the range of its value plus and minus one half.
-    """
+def histograms(facts: DataFrame, ranges: Ranges, bins: int = DEFAULT_BINS) -> DataFrame:
+    """(measure, bin, lower_edge, upper_edge, units, defects) for each measure, from one scan. Empty bins appear."""
     layout, cells = [], []
     for measure, (least, greatest) in ranges.items():
-        if least is None:
-            continue
-        padding = 50 if least == greatest else 0
-        low, width = int(least * 100) - padding, int((greatest - least) * 100) + 2 * padding
-        place = F.call_function("div", (hundredths(measure) - low) * bins, F.lit(width))
-        cells.append(len(layout) + F.when(place >= bins, bins - 1).otherwise(place))
-        edges = [(low * bins + edge * width) / (100 * bins) for edge in range(bins + 1)]
-        layout += [(len(layout) + n, measure, n, edges[n], edges[n + 1]) for n in range(bins)]
-    counts = (
-        facts.select(F.explode(F.array(*cells).cast("array<bigint>")).alias("cell"), "defect_flag")
-        .groupBy("cell")
-        .agg(F.count("*").alias("units"), F.count_if("defect_flag").alias("defects"))
-    )
+        if least is not None:
+            first_cell, (start, width) = len(layout), _start_and_width(least, greatest)
+            place = f"({hundredths_sql(measure)} - {start}) * {bins} div {width}"
+            cells.append(f"{first_cell} + if({place} = {bins}, {bins - 1}, {place})")
+            edges = [(start * bins + edge * width) / (100 * bins) for edge in range(bins + 1)]
+            layout += [(first_cell + n, measure, n, edges[n], edges[n + 1]) for n in range(bins)]
+    placed = facts.selectExpr(f"explode(CAST(array({', '.join(cells)}) AS ARRAY<BIGINT>)) AS cell", "defect_flag")
+    counts = placed.groupBy("cell").agg(*named(units="count(*)", defects="count_if(defect_flag)"))
     # There is at most one count for each bin.
     filled = local_frame(facts.sparkSession, layout, _BINS).join(F.broadcast(counts), "cell", "left")
     return filled.fillna(0, ["units", "defects"]).drop("cell")

@@ -1,28 +1,18 @@
-"""Production figures: headline KPIs, trends, rankings and summaries."""
+"""Production figures: headline KPIs, trends, rankings and summaries.
+
+`totals` are the totals per machine and day that `totals.machine_days` gives.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linegauge.functions import times
 from linegauge.functions.columns import named
 from linegauge.functions.labels import ALL_TIME, count_text, line_label, month_label, ratio_text
-from linegauge.functions.numbers import exact_sum_sql, percent_sql
+from linegauge.functions.numbers import percent_sql
 from linegauge.operators.totals import FIGURES, figures, roll_up, summed_totals, totals_by
 
 DEFAULT_TOP = 5
 
-# The mean of possible torque readings to twelve decimals, the same in whatever order they are added.
-MEAN_READING_TORQUE = f"double({exact_sum_sql('bigint(rint(torque_value * 1e12))', bits=50)} / count(*)) / 1e12"
-
-# The KPIs as aggregates over cleaned records, whose measures are not rounded.
-RECORD_KPIS = {
-    "units": "count(*)",
-    "defect_rate_pct": percent_sql("count_if(defect_flag)", "count(*)"),
-    "avg_torque": MEAN_READING_TORQUE,
-    "avg_cycle_time": "avg(cycle_time_seconds)",
-    "total_downtime": "sum(downtime_minutes)",
-}
-
 
 def headline(totals: DataFrame) -> DataFrame:
     """Units, defect rate, mean cycle time and total downtime, as numbers and as display text."""
@@ -48,6 +38,7 @@ def defects_by_line(totals: DataFrame) -> DataFrame:
 
 
 def machine_kpis(totals: DataFrame) -> DataFrame:
+    """Every KPI for each machine that has facts."""
     machine = "machine_id", "assembly_line", "machine_description"
     return roll_up(totals, *machine).select(*machine, "units", *figures(*FIGURES))
 
@@ -55,9 +46,8 @@ def machine_kpis(totals: DataFrame) -> DataFrame:
 def downtime_by_machine(totals: DataFrame, *within: Column) -> DataFrame:
     """Summed downtime of the machines that have a description."""
     described = totals.dropna(subset="machine_description")
-    [downtime] = figures("total_downtime")
     machines = roll_up(described, *within, "machine_id", "machine_description")
-    return machines.withColumn("downtime_minutes", downtime)
+    return machines.withColumn("downtime_minutes", F.expr(FIGURES["total_downtime"]))
 
 
 def _most_downtime_first() -> list[Column]:
@@ -73,6 +63,7 @@ def top_downtime(totals: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:
 
 def monthly_top_downtime(totals: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:
     """Each month's machines with the most downtime, and their share of that month's downtime."""
+    # A window holds one row for each machine.
     month = Window.partitionBy("month_start")
     ranked = downtime_by_machine(totals, F.trunc("full_date", "month").alias("month_start")).select(
         "month_start",
@@ -100,9 +91,7 @@ def filter_options(totals: DataFrame) -> DataFrame:
 
 def kpi_cube(totals: DataFrame) -> DataFrame:
     """The KPIs of every day, month and all time, for each line and for all lines."""
-    periods = totals.withColumns(
-        {"day": F.col("full_date").cast("string"), "month": month_label(F.col("full_date"))}
-    )
+    periods = totals.withColumns({"day": F.col("full_date").cast("string"), "month": month_label("full_date")})
     levels = [[*period, *line] for period in (["day"], ["month"], []) for line in (["assembly_line"], [])]
     cube = periods.groupingSets(levels, "day", "month", "assembly_line").agg(*summed_totals())
     return cube.where("units > 0").select(
@@ -124,36 +113,3 @@ def operator_group_kpis(facts: DataFrame, operators: DataFrame) -> DataFrame:
     )
     kpis = figures("defect_rate_pct", "avg_cycle_time", "total_downtime")
     return groups.select("shift", "experience_level", "operators", "units", *kpis)
-
-
-def defect_rates(records: DataFrame, by: str = "assembly_line") -> DataFrame:
-    """Defect rates of records whose inspection result may be unknown.
-
-    `defect_rate_pct` counts an unknown result as no defect, and `known_defect_rate_pct` skips it.
-    """
-    counts = named(units="count(*)", defects="count_if(defect_flag)", unknown_flags="count_if(defect_flag IS NULL)")
-    rates = named(
-        defect_rate_pct=percent_sql("defects", "units"),
-        known_defect_rate_pct=percent_sql("defects", "units - unknown_flags"),
-    )
-    return records.dropna(subset=by).groupBy(by).agg(*counts).select("*", *rates)
-
-
-def shift_kpis(cleaned: DataFrame) -> DataFrame:
-    """KPIs per line and working shift. Records out of hours go to the next shift."""
-    return (
-        cleaned.withColumn("aligned_at", times.align_to_shift("timestamp"))
-        .withColumns({"shift_date": times.utc_date("aligned_at"), "shift": times.shift_name("aligned_at")})
-        .groupBy("shift_date", "shift", "assembly_line")
-        .agg(*named(**RECORD_KPIS))
-    )
-
-
-def with_completion(records: DataFrame) -> DataFrame:
-    """Add `completed_at`, and `overruns` if that is after closing time on the day of the start."""
-    return (
-        records.withColumn("_start", times.align_to_shift("timestamp"))
-        .withColumn("completed_at", times.completion_time("_start", "cycle_time_seconds", "downtime_minutes"))
-        .withColumn("overruns", F.col("completed_at") > times.closing_time("_start"))
-        .drop("_start")
-    )

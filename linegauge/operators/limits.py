@@ -48,7 +48,7 @@ def clipped_limits(
 ) -> DataFrame:
     """Per machine, remove torque beyond `threshold` deviations again and again until none is.
 
-    Gives the passes that took, the facts kept and removed, and the mean, deviation and limits of
+    Gives the number of passes, the facts kept and removed, and the mean, deviation and limits of
     what is kept.
     """
     if threshold < 1:

@@ -24,6 +24,7 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 
 def unseen_rows(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The incoming rows whose key is not stored yet."""
     return incoming.join(stored, key, "left_anti")
 
 

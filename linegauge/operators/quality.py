@@ -121,5 +121,6 @@ def report_as_text(report: DataFrame) -> DataFrame:
 
 
 def report_from_text(report: DataFrame) -> DataFrame:
+    """The reverse of `report_as_text`."""
     number = "CASE value WHEN 'True' THEN 1 WHEN 'False' THEN 0 ELSE double(value) END"
     return report.withColumn("value", F.expr(number))

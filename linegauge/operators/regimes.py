@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from linegauge.functions.numbers import hundredths, uniform_draw
+from linegauge.functions.columns import named
+from linegauge.functions.numbers import hundredths_sql, uniform_draw
 from linegauge.kernels.seeding import seed_centres
 from linegauge.operators.moments import Scaling, fit_scaling
 from linegauge.runtime import local_frame
@@ -40,7 +41,7 @@ def _with_nearest(scaled: DataFrame, name: str, centres: list[Point]) -> DataFra
     """Add the number of the nearest centre, and `_gap`, the squared distance to it."""
     gaps = {f"_gap_{number}": F.expr(_gap_sql(centre)) for number, centre in enumerate(centres)}
     choices = " ".join(f"WHEN {gap} THEN {number}" for number, gap in enumerate(gaps))
-    nearest = scaled.withColumns(gaps).withColumn("_gap", F.least(*gaps, "_gap_0"))
+    nearest = scaled.withColumns(gaps).withColumn("_gap", F.least(*gaps, F.lit(np.inf)))
     return nearest.withColumn(name, F.expr(f"CASE _gap {choices} END")).drop(*gaps)
 
 
@@ -87,6 +88,19 @@ def _starting_centres(scaled: DataFrame, rows: int, count: int, seed: int) -> li
     return sorted(tuple(centre) for centre in best.centres)
 
 
+def _sum_regimes(scaled: DataFrame, anchors: list[Point], earlier: list[Point]) -> list[Row]:
+    """For each anchor that has facts: their sums, their widest gap, and how many moved since the `earlier` ones."""
+    assigned = _with_nearest(_with_nearest(scaled, "_earlier", earlier), "regime", anchors)
+    sums = {measure: f"sum({hundredths_sql(measure)})" for measure in MEASURES}
+    figures = named(units="count(*)", moved="count_if(regime != _earlier)", widest="max(_gap)", **sums)
+    return sorted(assigned.groupBy("regime").agg(*figures).collect())
+
+
+def _farthest_point(scaled: DataFrame, anchors: list[Point]) -> Point:
+    """Where to start a regime that is missing."""
+    return _with_nearest(scaled, "regime", anchors).agg(F.max(F.struct("_gap", *_SCALED))).first()[0][1:]
+
+
 def _mean_point(sums: Row, scaling: Scaling) -> Point:
     means = {measure: sums[measure] / (100 * sums.units) for measure in MEASURES}
     deviations = scaling.deviations
@@ -102,19 +116,14 @@ def fit_regimes(facts: DataFrame, count: int = 5, seed: int = 42, unsettled_shar
     if not scaling.rows:
         return Regimes(scaling, [], [], [])
     scaled = _with_scaled(facts, scaling)
-    sums = [F.count("*").alias("units"), *(F.sum(hundredths(measure)).alias(measure) for measure in MEASURES)]
-    checks = [F.expr("count_if(regime != _earlier) AS moved"), F.max("_gap").alias("widest")]
     anchors, fitted = _starting_centres(scaled, scaling.rows, count, seed), None
     while True:
-        earlier = _with_nearest(scaled, "_earlier", fitted.anchors if fitted else anchors[:1])
-        assigned = _with_nearest(earlier, "regime", anchors)
-        groups = sorted(assigned.groupBy("regime").agg(*sums, *checks).collect())
+        groups = _sum_regimes(scaled, anchors, fitted.anchors if fitted else anchors[:1])
         if fitted and sum(group.moved for group in groups) <= unsettled_share * scaling.rows:
             return fitted
         used = [anchors[group.regime] for group in groups]
         if len(groups) < count and any(group.widest for group in groups):
-            farthest = assigned.agg(F.max(F.struct("_gap", *_SCALED))).first()[0]
-            anchors, fitted = [*used, tuple(farthest[1:])], None
+            anchors, fitted = [*used, _farthest_point(scaled, used)], None
         else:
             anchors = [_mean_point(group, scaling) for group in groups]
             fitted = Regimes(scaling, used, anchors, [group.units for group in groups])

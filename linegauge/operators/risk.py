@@ -36,6 +36,8 @@ def _terms(values: Collection[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class RiskModel:
+    """`weights` belong to the standardised measures, and then to their magnitudes."""
+
     scaling: Scaling
     intercept: float
     weights: list[float]

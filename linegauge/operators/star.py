@@ -21,6 +21,8 @@ EVERY_LINE = -1
 
 
 class Star(NamedTuple):
+    """Facts and their dimensions. Most analyses do without the operators."""
+
     facts: DataFrame
     dates: DataFrame
     machines: DataFrame
@@ -51,6 +53,7 @@ def within_dates(frame: DataFrame, start: date | None, end: date | None) -> Data
 
 
 def on_line(frame: DataFrame, line: int | None) -> DataFrame:
+    """Rows of one line, or all rows if none is chosen."""
     return frame if line in (None, EVERY_LINE) else frame.where(F.col("assembly_line") == line)
 
 
@@ -61,6 +64,7 @@ def date_dimension(cleaned: DataFrame) -> DataFrame:
 
 
 def operator_dimension(cleaned: DataFrame) -> DataFrame:
+    """One row for each operator, with the shift and experience that the badge suggests."""
     badge = F.col("operator_id")
     attributes = {"shift": operator_shift(badge), "experience_level": operator_experience(badge)}
     return cleaned.select(badge).distinct().withColumns(attributes)
@@ -73,7 +77,7 @@ def new_machines(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     some lines can never credit its units to the wrong machines.
     """
     line = F.col("assembly_line").cast("smallint").alias("assembly_line")
-    unseen = cleaned.select(line).join(stored, "assembly_line", "left_anti").distinct()
+    unseen = cleaned.select(line).distinct().join(stored, "assembly_line", "left_anti")
     highest = F.coalesce(stored.agg(F.max("machine_id")).scalar(), F.lit(0))
     # The window holds distinct smallint values only.
     return unseen.select(

@@ -35,6 +35,7 @@ def summed_totals() -> list[Column]:
 
 
 def figures(*names: str) -> list[Column]:
+    """The named KPIs of each row of totals."""
     return named(**{name: FIGURES[name] for name in names})
 
 

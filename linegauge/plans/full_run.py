@@ -23,6 +23,8 @@ _SIZES = {
 
 @dataclass(frozen=True)
 class FullRun:
+    """What each stage of a run returned."""
+
     warehouse: Warehouse
     load: LoadResult
     detection: DetectionResult

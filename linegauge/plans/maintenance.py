@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.operators.engines import copied_passes, reloaded_facts
-from linegauge.runtime import Written, materialize
+from linegauge.runtime import MOST_BROADCAST_KEYS, Written, materialize
 from linegauge.schemas import BIGINT, FACT_PRODUCTION, TableSpec, extended
 from linegauge.sources.table import MONTHS_TOUCHED, Table
 from linegauge.sources.warehouse import Warehouse
 
 REMOVED_FACTS = TableSpec("removed_facts", extended(FACT_PRODUCTION.schema, kept_production_id=BIGINT))
 
-MOST_BROADCAST_IDS = 2_000_000
-
 
 def _in_full_files(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Even ranges of dates for each task. The second sort key lets a very busy day span several."""
@@ -22,7 +20,7 @@ def _in_full_files(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def _without(facts: DataFrame, removed: Written) -> DataFrame:
     """A short list is broadcast, which leaves the facts where they are. A long one needs a shuffle."""
     ids = removed.frame.select("production_id")
-    if removed.rows <= MOST_BROADCAST_IDS:
+    if removed.rows <= MOST_BROADCAST_KEYS:
         return facts.join(F.broadcast(ids), "production_id", "left_anti")
     return _in_full_files(facts.join(ids, "production_id", "left_anti"), FACT_PRODUCTION)
 

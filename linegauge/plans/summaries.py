@@ -50,10 +50,12 @@ _DAY_AND_LINE = ["date_id", "assembly_line"]
 
 
 def rebuild_kpi_cube(warehouse: Warehouse) -> None:
+    """Replace `kpi_cube`, from which a dashboard can answer without touching the facts."""
     warehouse.table(KPI_CUBE).replace(kpi_cube(machine_days(warehouse.star())))
 
 
 def rebuild_daily_summary(warehouse: Warehouse) -> None:
+    """Replace `daily_summary` by the totals of all stored facts."""
     facts, machines = warehouse.require(FACT_PRODUCTION, DIM_MACHINE)
     totals = with_machine(totals_by(facts.read(), "machine_id", "date_id"), machines.read())
     warehouse.table(DAILY_SUMMARY).replace(roll_up(totals, *_DAY_AND_LINE))

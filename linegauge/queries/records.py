@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.functions import times
-from linegauge.operators import cleaning, kpis, quality
+from linegauge.operators import cleaning, feed_kpis, quality
 from linegauge.operators.ordering import with_rank
 from linegauge.plans.quality import RAW_QUARANTINE, quarantine_records
 from linegauge.queries.trial import trial_warehouse
@@ -58,7 +58,7 @@ def feed_missing_percentages(spark: SparkSession, folder: str) -> DataFrame:
 
 def defect_rate_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """Lines ranked by the defect rate of their uncleaned feed records."""
-    ranked = with_rank(kpis.defect_rates(read_feed(spark, folder)), "defect_rate_pct", "assembly_line")
+    ranked = with_rank(feed_kpis.defect_rates(read_feed(spark, folder)), "defect_rate_pct", "assembly_line")
     return ranked.withColumn("position", F.expr("int(position)"))
 
 
@@ -70,9 +70,9 @@ def align_to_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_completion_time(spark: SparkSession, folder: str) -> DataFrame:
     """When each unit of the feed is finished, and whether that overruns the working day."""
-    return kpis.with_completion(read_feed(spark, folder)).select("arrival_seq", "completed_at", "overruns")
+    return feed_kpis.with_completion(read_feed(spark, folder)).select("arrival_seq", "completed_at", "overruns")
 
 
 def shift_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of the feed for each line and working shift."""
-    return kpis.shift_kpis(cleaning.clean_feed(read_feed(spark, folder))).drop("avg_torque")
+    return feed_kpis.shift_kpis(cleaning.clean_feed(read_feed(spark, folder))).drop("avg_torque")

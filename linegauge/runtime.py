@@ -60,6 +60,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def checkpointed_and_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """As `checkpointed`, with the number of rows from the same pass."""
     observation = Observation()
     stored = checkpointed(frame.observe(observation, *named(rows="count(*)")))
     return stored, observation.get["rows"]

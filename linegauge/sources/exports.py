@@ -71,9 +71,8 @@ def read_exports(spark: SparkSession, location: str, split_above: int = LARGEST_
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Exports as they land in a folder. Their header must be the nine raw fields, in order."""
-    files.require_input(spark, folder)
     options = {**CSV_DIALECT, "enforceSchema": False, "multiLine": True, "maxFilesPerTrigger": files_per_batch}
-    records = spark.readStream.schema(RAW_EXPORT).options(**options).csv(folder)
+    records = files.arrivals(spark, folder).schema(RAW_EXPORT).options(**options).csv(folder)
     return records.select(F.col(_PATH).alias("file_id"), *RAW_FIELDS)
 
 

@@ -1,10 +1,13 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+import bisect
+import itertools
 import re
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from linegauge.errors import MissingInputError
 
@@ -28,19 +31,21 @@ def absolute(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    return len(_glob(spark, pattern))
-
-
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, pattern))
 
 
 def require_input(spark: SparkSession, location: str) -> None:
-    if not count_matches(spark, location):
+    if not _glob(spark, location):
         raise MissingInputError(location)
 
 
+def arrivals(spark: SparkSession, folder: str) -> DataStreamReader:
+    """A reader of the files that land in a folder. Unlike Spark's default it takes those with an old date too."""
+    require_input(spark, folder)
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """A file at or below a location that is neither empty nor hidden, without listing them all."""
     system, _ = _resolve(spark, location)
@@ -88,10 +93,23 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     _hadoop(spark, "FileUtil").copy(source_system, source_path, system, path, False, True, system.getConf())
 
 
+def _note(folder: str, number: int) -> str:
+    return f"{folder}/{number:010d}.json"
+
+
 def latest_note(spark: SparkSession, folder: str) -> tuple[int, str | None]:
-    """The number and text of the last note that `publish_note` left in a folder; 0 if none."""
-    number = count_matches(spark, f"{folder}/*.json")
-    return number, read_text(spark, f"{folder}/{number:010d}.json") if number else None
+    """The number and text of the last note that `publish_note` left in a folder; 0 if none.
+
+    Notes count from 1 without gaps, so a binary search finds the last without listing years of them.
+    """
+    (system, _), path = _resolve(spark, folder), _hadoop(spark, "Path")
+
+    def is_absent(number: int) -> bool:
+        return not system.exists(path(_note(folder, number)))
+
+    beyond = next(2**power for power in itertools.count() if is_absent(2**power))
+    number = bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+    return number, read_text(spark, _note(folder, number)) if number else None
 
 
 def publish_note(spark: SparkSession, folder: str, number: int, text: str) -> bool:
@@ -103,7 +121,7 @@ def publish_note(spark: SparkSession, folder: str, number: int, text: str) -> bo
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if move(spark, draft, f"{folder}/{number:010d}.json"):
+    if move(spark, draft, _note(folder, number)):
         return True
     system.delete(path, False)
     return False

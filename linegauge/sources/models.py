@@ -58,10 +58,12 @@ def _load(table: Table) -> tuple[Forest, Row]:
 
 
 def load_forest(table: Table) -> Forest | None:
+    """None if none was ever saved."""
     return _load(table)[0] if table.exists else None
 
 
 def load_detector(table: Table) -> Detector | None:
+    """None if none was ever saved."""
     if not table.exists:
         return None
     forest, fit = _load(table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.parsing import parse_text
 from linegauge.schemas import RAW_FIELDS
-from linegauge.sources.files import require_input
+from linegauge.sources.files import arrivals, require_input
 
 LARGEST_UNSPREAD_BYTES = 2**20
 
@@ -29,8 +29,7 @@ def read_upload_folder(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """As `read_upload_folder`, for files as they land."""
-    require_input(spark, folder)
-    texts = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
+    texts = arrivals(spark, folder).option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
     return texts.selectExpr(*_FILE_AS_UPLOAD)
 
 

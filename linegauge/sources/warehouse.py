@@ -13,6 +13,8 @@ from linegauge.sources.table import MONTHS_TOUCHED, Table
 
 
 class Warehouse:
+    """Opens the tables under one location. It keeps no state, so each call sees the latest writes."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")

@@ -15,7 +15,7 @@ from linegauge.sources.warehouse import Warehouse
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, **options: str | int) -> DataFrame:
     """Parquet files as they land anywhere below a folder. `options` may limit the size of a batch."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
+    return files.arrivals(spark, folder).schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
 def start_job(

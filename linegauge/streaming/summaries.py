@@ -17,7 +17,7 @@ from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD
 from linegauge.functions.times import date_id_of, utc_date
 from linegauge.operators.cleaning import clean_feed, with_possible_torque
 from linegauge.operators.drift import with_drift
-from linegauge.operators.kpis import MEAN_READING_TORQUE, RECORD_KPIS
+from linegauge.operators.feed_kpis import MEAN_READING_TORQUE, RECORD_KPIS
 from linegauge.operators.merging import overlay
 from linegauge.runtime import conform, session_setting
 from linegauge.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TIMESTAMP, TableSpec, extended, struct_of

@@ -176,7 +176,7 @@ def test_an_upsert_can_be_repeated(spark, warehouse, on_conflict, shift):
 
 @pytest.mark.parametrize("most_broadcast", [0, 100], ids=["shuffled", "broadcast"])
 def test_a_repair_keeps_the_first_of_each_set_of_copies(spark, warehouse, monkeypatch, most_broadcast):
-    monkeypatch.setattr(maintenance, "MOST_BROADCAST_IDS", most_broadcast)
+    monkeypatch.setattr(maintenance, "MOST_BROADCAST_KEYS", most_broadcast)
     copies = [fact(number, engine_id=engine(1)) for number in (5, 3, 9)]
     others = [fact(4, engine_id=engine(1), torque_value=500.01), fact(6, engine_id=engine(1), date_id=20260401)]
     warehouse.table(FACT_PRODUCTION).append(facts_of(spark, copies + others))

@@ -85,7 +85,8 @@ def test_a_day_of_work_from_the_command_line(spark, tmp_path, capsys):
     assert "machine_volume,machine_1,record_count,42\n" in Path(report).read_text()
     assert len(set(values_of(warehouse.read(DASHBOARD_FIGURES), "panel"))) == 5
 
-    assert main(["repair", location]) == main(["summarize", location]) == main(["summarize", location]) == 0
+    assert main(["repair", location]) == main(["compact", location, "--month", "202611"]) == 0
+    assert main(["summarize", location]) == main(["summarize", location]) == 0
     assert values_of(warehouse.read(KPI_CUBE).where("period = 'all'"), "units") == [41, 41]
     assert main(["dashboard", location, "--start", "2026-11-01"]) == 0
     assert "Assembly Line 1" in capsys.readouterr().out

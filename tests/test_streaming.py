@@ -1,5 +1,6 @@
 """Streaming jobs across stops. Their final results are compared with SQL in `test_queries_match_sql`."""
 
+import os
 import random
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -114,6 +115,8 @@ def test_each_csv_file_is_loaded_once_across_restarts(spark, warehouse, tmp_path
     failing_once(start, FACT_PRODUCTION)(read(spark, str(inbox))).awaitTermination()
     (inbox / "tuesday.csv").write_text(csv_text(raw(2), raw(3, engine_id="abc")))
     (inbox / "wednesday.csv").write_text(csv_text(raw(4)))
+    # A file that is restored from a backup keeps its old modification time.
+    os.utime(inbox / "wednesday.csv", (0, 1_000_000_000))
     start(read(spark, str(inbox))).awaitTermination()
     facts = warehouse.read(FACT_PRODUCTION).select("production_id", "engine_id")
     assert rows_of(facts) == [(1, engine(1)), (2, engine(1)), (3, engine(4))]

@@ -47,6 +47,12 @@ def test_a_write_that_fails_part_way_changes_nothing(open_table, units):
     assert rows_of(open_table().read()) == [(20260101, 1)]
 
 
+def test_the_latest_version_is_found(open_table):
+    for version in range(18):
+        assert open_table().version == version
+        open_table().reset()
+
+
 def test_a_marked_write_happens_once(open_table, units):
     added = [open_table().append(units((20260101, 1)), Mark("job", sequence)) for sequence in (0, 0, 1, 0)]
     assert added == [1, 0, 1, 0]
