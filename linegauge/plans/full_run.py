@@ -32,12 +32,11 @@ class FullRun:
     dashboard: Dashboard
 
     def summary(self) -> DataFrame:
-        """One row about the run, taken from what its stages wrote."""
+        """One row: what the load added, and the warehouse, log and report as they now stand."""
         rows = F.count("*")
-        logged = self.warehouse.read(PRODUCTION_ANOMALIES).where(F.col("detected_at") == self.detection.detected_at)
         figures = {
             **{name: self.warehouse.read(spec).agg(rows) for name, spec in _SIZES.items()},
-            "zscore_anomalies": logged.agg(F.count_if("zscore_anomaly")),
+            "zscore_anomalies": self.warehouse.read(PRODUCTION_ANOMALIES).agg(F.count_if("zscore_anomaly")),
             "report_rows": self.report.agg(rows),
             "drifting_machines": self.report.where("metric = 'is_drift' AND value = 1").agg(rows),
             "kpis": self.dashboard.headline.select(F.struct("defect_rate_pct", "avg_cycle_time", "total_downtime")),

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linegauge.functions.columns import named
 from linegauge.operators import screening, star
 from linegauge.operators.constraints import LINE_RANGE, fact_checks, require_passed
 from linegauge.operators.merging import unseen_rows
@@ -31,6 +32,10 @@ _COUNTS = ("records_read", "dropped_torque", "dropped_missing", "rule_breaks", "
 LOAD_REPORT = TableSpec(
     "load_report", struct_of(load_id=STRING, file_id=STRING, status=STRING, **dict.fromkeys(_COUNTS, BIGINT))
 )
+_TOTALS = {
+    "files_refused": f"count_if(status != '{screening.LOADED}')",
+    **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
+}
 
 # The steps that a load announces, in order.
 FILES_CHECKED = "files checked"
@@ -96,20 +101,26 @@ def _load(screened: DataFrame, warehouse: Warehouse, options: LoadOptions) -> Lo
     *dimensions, facts = warehouse.require(*STAR_TABLES)
     report, mark = warehouse.table(LOAD_REPORT), options.mark
     load_id = f"{mark.writer}/{mark.sequence}" if mark else uuid.uuid4().hex
-    totals = {name: f"coalesce(sum({name}), 0)" for name in _COUNTS}
-    totals["files_refused"] = f"count_if(status != '{screening.LOADED}')"
+    if report.has_seen(mark) and facts.has_seen(mark):
+        log.warning("Load %s was finished earlier, and is not repeated", load_id)
+        files = _files_of(report, load_id)
+        return LoadResult(files, **files.agg(*named(**_TOTALS)).first().asDict())
 
     records, _ = run_together(warehouse.spark, lambda: materialize(screened), facts.max_key)
     with records:
-        outcomes = report.stage(screening.file_outcomes(records.frame).withColumn("load_id", F.lit(load_id)), **totals)
-        counts = {name: outcomes.metrics[name] for name in totals}
+        outcomes = report.stage(screening.file_outcomes(records.frame).withColumn("load_id", F.lit(load_id)), **_TOTALS)
+        counts = {name: outcomes.metrics[name] for name in _TOTALS}
         options.on_progress(FILES_CHECKED)
         if counts["facts_loaded"] and not facts.has_seen(mark):
             accepted = screening.accepted_records(records.frame, outcomes.frame, counts["files_refused"])
             _write_star(accepted, counts["facts_loaded"], dimensions, facts, options)
     report.commit(outcomes, mark)
     log.info("Load %s: %s", load_id, counts)
-    return LoadResult(report.read().where(F.col("load_id") == load_id).drop("load_id"), **counts)
+    return LoadResult(_files_of(report, load_id), **counts)
+
+
+def _files_of(report: Table, load_id: str) -> DataFrame:
+    return report.read().where(F.col("load_id") == load_id).drop("load_id")
 
 
 def _write_star(cleaned: DataFrame, rows: int, dimensions: list[Table], facts: Table, options: LoadOptions) -> None:

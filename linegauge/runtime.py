@@ -5,6 +5,7 @@ Whatever several steps read is written once to the shared folder named by
 """
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,7 @@ MOST_BROADCAST_KEYS = 1_000_000
 PARQUET_OPTIONS = {"parquet.block.size": 8 * 2**20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _scratch_roots: dict[str, OwnFolder] = {}
+_changing_a_setting = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -143,19 +145,20 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     records = [dict(zip(schema.fieldNames(), row)) for row in rows]
     if not records:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-        return spark.range(1).selectExpr(*nulls).limit(0)
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting for a moment. A stream that starts meanwhile keeps it."""
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, earlier)
+    with _changing_a_setting:
+        earlier = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, earlier)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

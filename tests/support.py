@@ -95,9 +95,12 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return _without_zones(result.toArrow() if isinstance(result, DataFrame) else result)
+
+
 def _tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    table = _without_zones(result.toArrow() if isinstance(result, DataFrame) else result)
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _fetched(result).columns)))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -115,9 +118,9 @@ def _agree(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | list[tuple]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table | list[tuple]) -> None:
     """The same rows in any order. Against a table, also the same column names and types."""
-    table = _without_zones(result.toArrow())
+    table = _fetched(result)
     if isinstance(expected, pa.Table):
         assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in expected.schema]
         expected = _tuples(expected)

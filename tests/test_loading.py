@@ -105,6 +105,14 @@ def test_a_load_can_be_restarted_from_any_step(warehouse, records, last_step):
     assert [warehouse.read(spec).count() for spec in (*DIMENSIONS, LOAD_REPORT)] == [1, 1, 1, 1]
 
 
+def test_a_finished_load_is_reported_again_but_not_repeated(warehouse, records):
+    options = LoadOptions(mark=Mark("monday"))
+    load_records(records(raw(1)), warehouse, options)
+    before = versions(warehouse)
+    again = load_records(records(raw(1), raw(2)), warehouse, options)
+    assert (again.facts_loaded, again.files.count(), versions(warehouse)) == (1, 1, before)
+
+
 def test_a_load_names_what_is_missing(spark, warehouse, records, tmp_path):
     with pytest.raises(MissingTablesError, match="fact_production"):
         load_records(records(raw(1)), Warehouse(spark, str(tmp_path / "elsewhere")))

@@ -1,5 +1,8 @@
 """Every query whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from linegauge.queries import (
@@ -20,7 +23,7 @@ from linegauge.queries import (
     torque,
     torque_sql,
 )
-from tests.support import assert_same_rows, rows_of, run_sql, values_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 STATEMENTS = {
     loads.warehouse_init: loads_sql.TABLES_AFTER_RESET,
@@ -83,21 +86,33 @@ STATEMENTS = {
     streams.stream_torque_drift: streams_sql.OPERATOR_DRIFT_PER_DAY,
     streams.stream_torque_alerts: streams_sql.RUNNING_OUTLIERS,
 }
+NUMBERED_IN_ANY_ORDER = {
+    loads.load_staged_star: loads_sql.VALID_STAGED_FACTS,
+    streams.stream_etl_load: streams_sql.STREAMED_FACTS,
+}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, sample_folder, awkward_folder, empty_folder):
+    """Gives a query's result on a folder. Tiny jobs mostly wait, so it runs on all three at once."""
+    folders = sample_folder, awkward_folder, empty_folder
+
+    @cache
+    def outcomes(query):
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(lambda own: query(spark, own).toArrow(), folder) for folder in folders}
+
+    return lambda query, folder: outcomes(query)[folder].result()
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, any_folder, query):
-    assert_same_rows(query(spark, any_folder), run_sql(any_folder, STATEMENTS[query]))
+def test_query_matches_its_sql(result_of, any_folder, query):
+    assert_same_rows(result_of(query, any_folder), run_sql(any_folder, STATEMENTS[query]))
 
 
-@pytest.mark.parametrize(
-    "query, statement",
-    [(loads.load_staged_star, loads_sql.VALID_STAGED_FACTS), (streams.stream_etl_load, streams_sql.STREAMED_FACTS)],
-    ids=["staged", "streamed"],
-)
-def test_facts_numbered_in_any_order_match_their_sql(spark, any_folder, query, statement):
-    facts = query(spark, any_folder)
-    assert_same_rows(facts.drop("production_id"), run_sql(any_folder, statement))
+@pytest.mark.parametrize("query", NUMBERED_IN_ANY_ORDER)
+def test_facts_numbered_in_any_order_match_their_sql(result_of, any_folder, query):
+    facts = result_of(query, any_folder)
+    assert_same_rows(facts.drop_columns("production_id"), run_sql(any_folder, NUMBERED_IN_ANY_ORDER[query]))
     [(first,)] = rows_of(run_sql(any_folder, "SELECT coalesce(max(production_id), 0) + 1 FROM fact_production"))
-    ids = values_of(facts, "production_id")
-    assert ids == list(range(first, first + len(ids)))
+    assert sorted(facts["production_id"].to_pylist()) == list(range(first, first + len(facts)))
