@@ -7,7 +7,7 @@ from linegauge.functions.columns import named
 from linegauge.functions.numbers import DEFAULT_CONTAMINATION, DEFAULT_Z_THRESHOLD, exceeds
 from linegauge.operators.moments import fit_scaling
 from linegauge.operators.quantiles import exact_percentile, unflagged_share
-from linegauge.runtime import materialize
+from linegauge.runtime import broadcast_if_small, materialize
 
 
 def torque_outliers(facts: DataFrame, threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
@@ -23,11 +23,11 @@ def group_torque_outliers(facts: DataFrame, by: str, threshold: float = DEFAULT_
     """
     deviation = "if(min(torque_value) < max(torque_value), stddev_pop(torque_value), NULL)"
     moments = f"struct(avg(double(torque_value)) AS mean, {deviation} AS deviation)"
-    # Once stored, the figures have a known size by which Spark decides how to join them.
+    # Once stored, the figures have a known size, which decides how they are joined.
     figures = materialize(facts.rollup(by).agg(*named(_own=moments, is_plant="grouping_id() = 1"))).frame
     scores = {basis: F.expr(f"(torque_value - {basis}.mean) / {basis}.deviation") for basis in ("_own", "_plant")}
     return (
-        facts.join(figures.where("NOT is_plant").select(by, "_own"), by)
+        facts.join(broadcast_if_small(figures.where("NOT is_plant").select(by, "_own")), by)
         .withColumn("_plant", figures.where("is_plant").select("_own").scalar())
         .withColumns({"group_zscore": scores["_own"], "is_plant_outlier": exceeds(scores["_plant"], threshold)})
         .where(exceeds("group_zscore", threshold))

@@ -1,8 +1,4 @@
-"""Building the star schema from cleaned records, and joining it back together.
-
-Joins to dimensions carry no broadcast hint. Spark broadcasts a stored table when its files are
-small enough, and otherwise shuffles the join and splits the partitions of very common keys.
-"""
+"""Building the star schema from cleaned records, and joining it back together."""
 
 from datetime import date
 from typing import NamedTuple
@@ -14,6 +10,7 @@ from linegauge.functions.labels import numbered, operator_experience, operator_s
 from linegauge.functions.numbers import round_measure
 from linegauge.functions.parsing import lower_ascii
 from linegauge.functions.times import calendar_parts, date_id_of, date_key, utc_date
+from linegauge.runtime import broadcast_if_small
 from linegauge.schemas import MEASURES
 
 # The line choice that stands for every line.
@@ -38,11 +35,11 @@ class Star(NamedTuple):
 
 
 def with_machine(frame: DataFrame, machines: DataFrame) -> DataFrame:
-    return frame.join(machines, "machine_id")
+    return frame.join(broadcast_if_small(machines), "machine_id")
 
 
 def with_date(frame: DataFrame, dates: DataFrame) -> DataFrame:
-    return frame.join(dates.select("date_id", "full_date"), "date_id")
+    return frame.join(broadcast_if_small(dates.select("date_id", "full_date")), "date_id")
 
 
 def within_dates(frame: DataFrame, start: date | None, end: date | None) -> DataFrame:

@@ -10,7 +10,7 @@ from linegauge.operators.constraints import LINE_RANGE, Rule, dimension_rules, f
 from linegauge.operators.merging import first_per_key, unseen_rows
 from linegauge.operators.ordering import with_serial
 from linegauge.operators.star import Star, stored_form
-from linegauge.runtime import Written, conform, materialize, run_together, union_all
+from linegauge.runtime import Written, broadcast_if_small, conform, materialize, run_together, union_all
 from linegauge.schemas import STAGED_FACTS, STAR_TABLES, STRING, TableSpec, struct_of
 from linegauge.sources.table import Mark, Table
 from linegauge.sources.warehouse import Warehouse
@@ -34,7 +34,8 @@ def _judge_facts(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFram
     """Add `reason` and a unique `_row`. `dimensions` maps each foreign key to a frame in which it is unique."""
     rules, looked_up = [*fact_rules(numbered=False), torque_rule()], facts
     for key, dimension in dimensions.items():
-        looked_up = looked_up.join(dimension.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
+        known = dimension.selectExpr(key, f"true AS _has_{key}")
+        looked_up = looked_up.join(broadcast_if_small(known), key, "left")
         rules.append(Rule(key, "foreign_key", f"_has_{key} IS NULL"))
     judged = looked_up.select(*facts.columns, violation(rules).alias("reason"))
     return judged.withColumn("_row", F.monotonically_increasing_id())

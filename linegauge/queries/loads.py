@@ -12,7 +12,7 @@ from linegauge.plans.full_run import run_everything
 from linegauge.plans.loading import DIMENSIONS_WRITTEN, LoadOptions, LoadResult, load_uploads, run_load
 from linegauge.plans.staged_load import load_staged
 from linegauge.queries.trial import newest_facts, trial_warehouse
-from linegauge.runtime import local_frame, scratch_folder, union_all
+from linegauge.runtime import broadcast_if_small, local_frame, scratch_folder, union_all
 from linegauge.schemas import (
     DIM_DATE,
     DIM_MACHINE,
@@ -85,7 +85,8 @@ def etl_first_load(spark: SparkSession, folder: str) -> DataFrame:
     _load_archive(folder, warehouse)
     rows, columns = warehouse.read(FACT_PRODUCTION), ["production_id", "engine_id"]
     for spec in (DIM_MACHINE, DIM_OPERATOR, DIM_DATE):
-        rows, columns = rows.join(warehouse.read(spec), spec.key), columns + spec.columns
+        rows = rows.join(broadcast_if_small(warehouse.read(spec)), spec.key)
+        columns += spec.columns
     return rows.select(*columns, *READINGS)
 
 

@@ -24,6 +24,7 @@ from linegauge.functions.columns import named
 from linegauge.sources.files import OwnFolder
 
 MOST_BROADCAST_KEYS = 1_000_000
+MOST_BROADCAST_BYTES = 32 * 2**20
 
 # Row groups are kept small, so that the next step can share even a few files among many tasks.
 # No reader of these folders waits for a marker file.
@@ -131,6 +132,16 @@ def broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
     return keys.hint("broadcast") if rows <= MOST_BROADCAST_KEYS else keys
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Ask for a stored table to be broadcast if its files are small.
+
+    The limit is above Spark's own, since the other way shuffles every fact by a very uneven key.
+    Adaptive execution then splits the partitions of the most common keys.
+    """
+    size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return stored.hint("broadcast") if size <= MOST_BROADCAST_BYTES else stored
+
+
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and with its types."""
     return frame.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))

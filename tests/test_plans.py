@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from linegauge import runtime
 from linegauge.queries import anomalies, checks, production, records, torque
 from linegauge.schemas import FACT_PRODUCTION
 from linegauge.sources.inputs import read_facts
@@ -49,11 +50,18 @@ def test_figures_read_only_their_columns_and_reduce_facts_before_joining(spark,
     "query",
     [production.engine_history, checks.duplicate_keys, checks.incoming_engine_overlap, torque.machine_torque_outliers],
 )
-def test_no_key_is_gathered_in_one_task_and_nothing_is_broadcast_unchecked(spark, setting, awkward_folder, query):
+def test_no_key_is_gathered_and_nothing_is_broadcast_unchecked(spark, setting, monkeypatch, awkward_folder, query):
+    monkeypatch.setattr(runtime, "MOST_BROADCAST_BYTES", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert not re.search("Window|collect_list|Cartesian|Broadcast", plan_of(query(spark, awkward_folder)))
 
 
+@pytest.mark.parametrize("query", [torque.torque_zscore, torque.machine_torque_outliers])
+def test_facts_are_not_shuffled_to_meet_a_small_table(spark, setting, awkward_folder, query):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "hashpartitioning" not in plan_of(query(spark, awkward_folder))
+
+
 def test_a_date_range_prunes_months_and_row_groups(spark, warehouse, awkward_folder):
     warehouse.attach(awkward_folder).table(FACT_PRODUCTION).replace(read_facts(spark, awkward_folder))
     plan = plan_of(warehouse.star(date(2026, 3, 2), date(2026, 3, 5)).facts)
