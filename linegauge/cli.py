@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from linegauge.errors import LineGaugeError
+from linegauge.errors import ConstraintError, LineGaugeError
 from linegauge.operators.anomalies import DetectionSettings
 from linegauge.operators.forest import ForestSettings
 from linegauge.operators.screening import LOADED
@@ -15,7 +15,7 @@ from linegauge.plans.dashboard import build_dashboard
 from linegauge.plans.detection import run_detection
 from linegauge.plans.full_run import run_everything
 from linegauge.plans.loading import LoadOptions, run_load
-from linegauge.plans.maintenance import compact, remove_reloaded_facts
+from linegauge.plans.maintenance import audit, compact, remove_reloaded_facts
 from linegauge.plans.quality import run_quality
 from linegauge.plans.staged_load import load_staged
 from linegauge.plans.summaries import export_star, rebuild_daily_summary, rebuild_kpi_cube
@@ -125,6 +125,12 @@ def _export(warehouse: Warehouse, given: argparse.Namespace) -> None:
     print(export_star(warehouse.star(), given.output))
 
 
+def _audit(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Check every rule and key of the stored tables, and fail if one is broken."""
+    if broken := audit(warehouse).where("violations > 0").collect():
+        raise ConstraintError("; ".join("{}.{} breaks {} in {} rows".format(*finding) for finding in broken))
+
+
 def _repair(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Remove facts that were loaded more than once."""
     log.info("Removed %d facts", remove_reloaded_facts(warehouse))
@@ -149,6 +155,7 @@ _COMMANDS = {
     "run": (_run, "input", "report", "--format", "--time-format", "--run-id", *_DETECTION),
     "summarize": (_summarize,),
     "export": (_export, "output"),
+    "audit": (_audit,),
     "repair": (_repair,),
     "compact": (_compact, "--month"),
 }

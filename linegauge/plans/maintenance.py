@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linegauge.operators.constraints import audit_star, orphan_keys
 from linegauge.operators.engines import copied_passes, reloaded_facts
+from linegauge.operators.star import Star
 from linegauge.runtime import MOST_BROADCAST_KEYS, Written, materialize
-from linegauge.schemas import BIGINT, FACT_PRODUCTION, TableSpec, extended
+from linegauge.schemas import BIGINT, DIMENSIONS, FACT_PRODUCTION, PRODUCTION_ANOMALIES, TableSpec, extended
 from linegauge.sources.table import MONTHS_TOUCHED, Table
 from linegauge.sources.warehouse import Warehouse
 
@@ -29,7 +31,7 @@ def remove_reloaded_facts(warehouse: Warehouse) -> int:
     """Remove facts that are copies of earlier ones, and list them in `removed_facts`. Returns their number.
 
     The list is written first, so a repair that stops part-way loses nothing and can be run again.
-    Only the months that hold copies are rewritten.
+    Only the months that hold copies are rewritten. The anomaly log keeps its entries for removed facts.
     """
     [facts] = warehouse.require(FACT_PRODUCTION)
     listed = warehouse.table(REMOVED_FACTS)
@@ -42,6 +44,14 @@ def remove_reloaded_facts(warehouse: Warehouse) -> int:
             return removed.rows
 
 
+def audit(warehouse: Warehouse) -> DataFrame:
+    """(table_name, column_name, rule, violations) for the star tables, and for log entries whose fact is gone."""
+    star = Star(*(table.read() for table in warehouse.require(FACT_PRODUCTION, *DIMENSIONS)))
+    dangling = orphan_keys(warehouse.read(PRODUCTION_ANOMALIES), {"production_id": star.facts})
+    rule = f"'{PRODUCTION_ANOMALIES.name}'", "'production_id'", "'foreign_key'"
+    return audit_star(star).union(dangling.selectExpr(*rule, "coalesce(sum(facts), 0)"))
+
+
 def compact(table: Table, months: list[int] | None = None) -> None:
     """Rewrite a table, or some of its months, into few large files after many small appends."""
     table.rewrite(months, lambda rows: _in_full_files(rows, table.spec))

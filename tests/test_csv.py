@@ -1,3 +1,5 @@
+"""Reading and writing CSV. The files, damaged ones included, are made up for the tests."""
+
 import csv
 import io
 from pathlib import Path

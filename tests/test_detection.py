@@ -1,3 +1,5 @@
+"""The anomaly job, and the queries that must agree with it."""
+
 from datetime import UTC, datetime
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""The isolation forest against its definition, and against planted faults."""
+
 import math
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""Column expressions, value by value. The corrupted text is made up for the tests."""
+
 import math
 import re
 from datetime import date, datetime

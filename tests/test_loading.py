@@ -1,3 +1,5 @@
+"""What loads, upserts and repairs leave in a warehouse, also when they stop part-way."""
+
 import json
 from datetime import date
 from decimal import Decimal

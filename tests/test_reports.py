@@ -1,3 +1,5 @@
+"""The quality report, the dashboard and the command line."""
+
 import csv
 from datetime import date
 from pathlib import Path
@@ -10,7 +12,7 @@ from linegauge.plans.quality import run_quality
 from linegauge.plans.summaries import KPI_CUBE
 from linegauge.schemas import FACT_PRODUCTION, PRODUCTION_ANOMALIES
 from linegauge.sources.warehouse import Warehouse
-from tests.support import csv_text, day, fact, raw, rows_of, values_of, write_tables
+from tests.support import csv_text, day, fact, frame_of, raw, rows_of, values_of, write_tables
 
 
 @pytest.fixture
@@ -95,6 +97,14 @@ def test_a_day_of_work_from_the_command_line(spark, tmp_path, capsys):
     assert [line["production_id"] for line in csv.DictReader(part.read_text().splitlines())][:3] == ["42", "1", "2"]
 
 
+def test_an_audit_fails_for_a_log_entry_without_a_fact(spark, plant, caplog):
+    assert main(["audit", plant.location]) == 0
+    entries = [{"anomaly_id": 1, **fact(1)}, {"anomaly_id": 2, **fact(77)}]
+    plant.table(PRODUCTION_ANOMALIES).append(frame_of(spark, entries, PRODUCTION_ANOMALIES.schema))
+    assert main(["audit", plant.location]) == 1
+    assert caplog.messages[-1] == "production_anomalies.production_id breaks foreign_key in 1 rows"
+
+
 def test_a_failed_stage_stops_the_later_ones(plant, tmp_path):
     assert main(["run", plant.location, str(tmp_path / "absent.csv"), str(tmp_path / "report.csv")]) == 1
     assert not (tmp_path / "report.csv").exists() and not plant.table(DASHBOARD_FIGURES).exists

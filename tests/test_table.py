@@ -1,3 +1,5 @@
+"""All-or-nothing writes, and where intermediate results go."""
+
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
