@@ -30,7 +30,7 @@ class MissingTablesError(LineGaugeError):
 
 
 class ConstraintError(LineGaugeError, ValueError):
-    """Rows break a rule of the warehouse."""
+    """Rows, or a change to a table, break a rule of the warehouse."""
 
 
 class ConcurrentWriteError(LineGaugeError):

@@ -16,6 +16,7 @@ from linegauge.sources.warehouse import Warehouse
 KEEP, UPDATE = "keep", "update"
 
 # The operator dimension with one more column, which other readers of the table do not see.
+# Rewrite or compact the table through this spec, or the column is lost.
 TRACKED_OPERATORS = TableSpec(DIM_OPERATOR.name, extended(DIM_OPERATOR.schema, last_change_seq=BIGINT), "operator_id")
 
 

@@ -33,6 +33,8 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class _Content:
+    """What a version file holds. `marks` has the last sequence number of each writer."""
+
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
     max_key: int | None = None
@@ -61,6 +63,10 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def has_files(self) -> bool:
+        return self._content.has_files
+
     def has_seen(self, mark: Mark | None) -> bool:
         return mark is not None and self._content.marks.get(mark.writer, -1) >= mark.sequence
 
@@ -81,7 +87,7 @@ class Table:
 
     def max_key(self) -> int | None:
         """The highest key. Once known it is carried from version to version without a scan."""
-        if self._content.max_key is None and self._content.has_files:
+        if self._content.max_key is None and self.has_files:
             self._content = replace(self._content, max_key=self.read().agg(F.max(self.spec.key)).first()[0])
         return self._content.max_key
 
@@ -145,13 +151,15 @@ class Table:
         """Rewrite what `changes` touch as `combine(stored, changes)`. No changes write nothing."""
         if self.has_seen(mark):
             return
-        with materialize(changes, **({"months": MONTHS_TOUCHED} if self.spec.dated else {})) as incoming:
+        metrics = {"months": MONTHS_TOUCHED} if self.spec.dated else {}
+        with materialize(changes, **metrics) as incoming:
             if incoming.rows:
                 self.rewrite(incoming.metrics.get("months"), lambda rows: combine(rows, incoming.frame), mark)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not name: replaced, abandoned or still being written."""
-        folders = files.matches(self.spark, f"{self.location}/data/batch=*" + "/month_id=*" * self.spec.dated)
+        pattern = "batch=*/month_id=*" if self.spec.dated else "batch=*"
+        folders = files.matches(self.spark, f"{self.location}/data/{pattern}")
         live = set(self._content.folders)
         return [folder for folder in folders if folder[folder.rindex("batch=") :] not in live]
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegauge.errors import MissingTablesError
+from linegauge.errors import ConstraintError, MissingTablesError
 from linegauge.operators.star import Star, within_dates
 from linegauge.schemas import ANALYSED_TABLES, PRODUCTION_ANOMALIES, STAR_TABLES, TableSpec
 from linegauge.sources.inputs import table_location
@@ -49,8 +49,11 @@ class Warehouse:
 
     def attach(self, folder: str, specs: tuple[TableSpec, ...] = STAR_TABLES) -> "Warehouse":
         """Take over history kept as `NAME.parquet` in `folder`, without copying it."""
-        for spec in specs:
-            self.table(spec).attach(table_location(folder, spec.name))
+        tables = [self.table(spec) for spec in specs]
+        if filled := [table.spec.name for table in tables if table.has_files]:
+            raise ConstraintError(f"History can only be attached to empty tables, and not to {', '.join(filled)}")
+        for table in tables:
+            table.attach(table_location(folder, table.spec.name))
         return self
 
     def star(self, start: date | None = None, end: date | None = None) -> Star:

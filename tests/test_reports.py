@@ -24,8 +24,13 @@ def plant(spark, tmp_path):
         fact(3, machine_id=10, torque_value=470, downtime_minutes=10, date_id=20260501),
         fact(4, machine_id=10, torque_value=470, date_id=20260501),
     ]
-    dates, machines = [day(date(2026, month, 1)) for month in (3, 4, 5, 6)], [(1, 1, "A"), (2, 2, None), (10, 1, "A")]
-    folder = write_tables(tmp_path / "tables", fact_production=facts, dim_date=dates, dim_machine=machines)
+    folder = write_tables(
+        tmp_path / "tables",
+        fact_production=facts,
+        dim_date=[day(date(2026, month, 1)) for month in (3, 4, 5, 6)],
+        dim_machine=[(1, 1, "A"), (2, 2, None), (10, 1, "A")],
+        dim_operator=[(100, "Day", "Mid")],
+    )
     return Warehouse(spark, str(tmp_path / "plant")).attach(folder)
 
 

@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linegauge.errors import ConcurrentWriteError, ConfigurationError, MissingTablesError
+from linegauge.errors import ConcurrentWriteError, ConfigurationError, ConstraintError, MissingTablesError
 from linegauge.operators.merging import add_up
 from linegauge.plans.maintenance import compact
 from linegauge.runtime import materialize, shared_folder
 from linegauge.schemas import BIGINT, DIM_DATE, FACT_PRODUCTION, STAR_TABLES, TableSpec, struct_of
 from linegauge.sources.table import Mark, Table
 from linegauge.sources.warehouse import Warehouse
-from tests.support import frame_of, rows_of
+from tests.support import fact, facts_of, frame_of, rows_of
 
 UNITS = TableSpec("units", struct_of(date_id=BIGINT, units=BIGINT), key="date_id", dated=True)
 
@@ -120,6 +120,13 @@ def test_a_reset_leaves_typed_empty_tables_and_spares_attached_files(spark, tmp_
     assert Path(awkward_folder, "fact_production.parquet").exists()
 
 
+def test_attached_history_never_takes_the_place_of_stored_rows(spark, warehouse, awkward_folder):
+    warehouse.table(FACT_PRODUCTION).append(facts_of(spark, [fact(1)]))
+    with pytest.raises(ConstraintError, match="fact_production$"):
+        warehouse.attach(awkward_folder)
+    assert [warehouse.read(spec).count() for spec in STAR_TABLES] == [0, 0, 0, 1]
+
+
 def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):
     with materialize(spark.range(5), highest="max(id)") as stored:
         assert stored.folder.path.startswith(shared_folder(spark))
