@@ -104,6 +104,7 @@ def write_observed(
     metrics: dict[str, str],
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> Written:
     """Write Parquet and evaluate the SQL aggregates in `metrics` in the same pass.
 
@@ -113,7 +114,7 @@ def write_observed(
     rows = frame.observe(observation, *named(rows="count(*)", **metrics))
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder.path)
+    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder.path, compression=compression)
     schema = StructType([field for field in frame.schema if field.name not in partition_by])
     return Written(frame.sparkSession, folder, schema.toNullable(), observation.get)
 
@@ -132,14 +133,18 @@ def broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
     return keys.hint("broadcast") if rows <= MOST_BROADCAST_KEYS else keys
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate, which for a stored table is the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Ask for a stored table to be broadcast if its files are small.
 
     The limit is above Spark's own, since the other way shuffles every fact by a very uneven key.
     Adaptive execution then splits the partitions of the most common keys.
     """
-    size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return stored.hint("broadcast") if size <= MOST_BROADCAST_BYTES else stored
+    return stored.hint("broadcast") if estimated_bytes(stored) <= MOST_BROADCAST_BYTES else stored
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
