@@ -10,7 +10,8 @@ count estimates a high similarity as well as the samples would, in an eighth of
 3. Within a neighbourhood, pairs whose sketches pass are confirmed on the full sets. A pair that is
    already connected is skipped, and only links that connect something new are ever emitted.
 4. A large neighbourhood is worked in overlapping chunks, which connects a large group of copies in
-   linear time. Whatever is outside its largest component then meets all other members in tiles.
+   linear time. Of what is then outside its largest component, a member with too many shingles that
+   no other component has can have no further link. The few others meet all members in tiles.
 """
 
 import math
@@ -119,14 +120,14 @@ class _Steps(NamedTuple):
         return pa.table({"a": doc_ids[labels[moved]], "b": doc_ids[moved]})
 
     def with_shingles(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [shingles.tobytes() for shingles in shingle_sets(block["text"], self.shingle_words)]
-        return block.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(block["text"], self.shingle_words)]
+        return block.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
     def confirm(self, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("cell")
         doc_ids, known, sketches = shard["doc_id"].to_numpy(), shard["component_id"].to_numpy(), _sketches_of(shard)
-        shingles, bounds = from_binary(shard["shingles"], np.uint64)
-        links = []
+        sets, links = shard["shingles"].combine_chunks(), []
+        shingles, bounds = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64)
         for start, end in pairwise(run_bounds(shard["cell"].to_numpy())):
             own = shingles[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start]
             links += [(start + a, start + b) for a, b in self._new_links(*own, sketches[start:end], known[start:end])]
@@ -192,11 +193,21 @@ def _chunk_count(chunk_documents: int, where: str = "true") -> Column:
     )
 
 
+def _still_linkable(members: DataFrame, percent: int) -> DataFrame:
+    """The loose members of whose shingles enough also occur in another component. Most only share boilerplate."""
+    held = members.select("doc_id", "n_shingles", "component_id", "loose", F.explode("shingles").alias("shingle"))
+    is_wanted = F.expr("bool_or(loose) AND min(component_id) != max(component_id) AS wanted")
+    shared = store(held.groupBy("shingle").agg(is_wanted).where("wanted"))
+    counts = held.where("loose").join(_lookup(shared), "shingle").groupBy("doc_id", "n_shingles").count()
+    return members.join(_lookup(store(counts.where(f"100 * count >= {percent} * n_shingles"))), "doc_id", "left_semi")
+
+
 def _links_across_chunks(members: DataFrame, steps: _Steps, chunk_documents: int) -> DataFrame:
     """Let each member that is outside its neighbourhood's largest component meet all other members."""
     sizes = members.groupBy("neighbourhood", "component_id").count()
     largest = sizes.groupBy("neighbourhood").agg(F.expr("max(struct(count, component_id)).component_id AS largest"))
     members = members.join(_lookup(store(largest)), "neighbourhood").selectExpr("*", "component_id != largest AS loose")
+    members = members.where("NOT loose").unionByName(_still_linkable(members, steps.percent))
     grids = members.groupBy("neighbourhood").agg(
         _chunk_count(chunk_documents, "loose").alias("n_loose"),
         _chunk_count(chunk_documents, "NOT loose").alias("n_settled"),
@@ -216,7 +227,7 @@ def _links_across_chunks(members: DataFrame, steps: _Steps, chunk_documents: int
 def _components(corpus: Corpus, sets: Written, steps: _Steps, chunk_documents: int) -> Written:
     with _neighbourhoods(sets, steps, chunk_documents) as neighbourhoods:
         candidates = corpus.texts.join(_lookup(neighbourhoods), "doc_id").toDF("doc_id", "text", "neighbourhood")
-        schema = "doc_id long, neighbourhood long, shingles binary"
+        schema = "doc_id long, neighbourhood long, shingles array<long>"
         shingled = map_blocks(candidates, steps.with_shingles, schema, _BLOCK_BYTES)
         described = shingled.join(sets.frame.select("doc_id", "n_shingles", "sketch"), "doc_id")
         members = store(described, shingles="coalesce(sum(n_shingles + 32), 0)")
