@@ -22,6 +22,7 @@ from linegauge.runtime import (
 
 _SMALLEST_SHARE_BYTES = 2**18
 _SMALLEST_SPLIT_BYTES = 2**22
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(frame: DataFrame, **metrics: str) -> Written:
@@ -55,8 +56,19 @@ def group_count(frame: DataFrame, total: float, per_group: int) -> int:
     return max(4 * cores(frame), math.ceil(total / per_group))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    Spark's default suits narrow rows. With texts it ties up hundreds of megabytes outside the heap
+    of each executor. The setting has to stay, since results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3m")
+
+
 def spread(documents: DataFrame) -> DataFrame:
-    """Deal out a table that is too small for Spark to split among the cores. Text is costly for its size."""
+    """Ready a table for costly work on its texts. One that is too small for Spark to split is dealt out."""
+    use_small_batches(documents.sparkSession)
     size = estimated_bytes(documents)
     if not 2 * _SMALLEST_SHARE_BYTES <= size < cores(documents) * _SMALLEST_SPLIT_BYTES:
         return documents

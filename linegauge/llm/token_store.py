@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linegauge.llm.corpus import Corpus, blocks, cores
+from linegauge.llm.corpus import Corpus, blocks, cores, use_small_batches
 from linegauge.llm.tokens import BLOCK_BYTES, broadcast_encoder
 from linegauge.runtime import broadcast_if_small
 
@@ -51,6 +51,7 @@ def write_tokens(
     """
     spark, corpus = documents.sparkSession, Corpus.of(documents)
     encoder = broadcast_encoder(spark, tokenizer_file)
+    use_small_batches(spark)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
