@@ -5,12 +5,13 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linegauge.errors import ConstraintError, LineGaugeError
 from linegauge.operators.anomalies import DetectionSettings
 from linegauge.operators.forest import ForestSettings
 from linegauge.operators.screening import LOADED
+from linegauge.plans.archiving import archive_facts
 from linegauge.plans.dashboard import build_dashboard
 from linegauge.plans.detection import run_detection
 from linegauge.plans.full_run import run_everything
@@ -20,23 +21,20 @@ from linegauge.plans.quality import run_quality
 from linegauge.plans.staged_load import load_staged
 from linegauge.plans.summaries import export_star, rebuild_daily_summary, rebuild_kpi_cube
 from linegauge.schemas import FACT_PRODUCTION
-from linegauge.sources.exports import stream_exports
 from linegauge.sources.inputs import read_staged
 from linegauge.sources.table import Mark
-from linegauge.sources.uploads import stream_upload_folder
 from linegauge.sources.warehouse import Warehouse
-from linegauge.streaming.loading import start_load, start_upload_load
+from linegauge.streaming.loading import watch_folder
 
 log = logging.getLogger("linegauge")
 
-_ROWS_SHOWN = 400
-
 _ARGUMENTS = {
     "input": {"help": "where the input lies"},
     "report": {"help": "the CSV file of the quality report"},
     "output": {"help": "the folder to publish the export in"},
+    "archive": {"help": "the folder of the archive"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first date that stays in the warehouse"},
     "--format": {"choices": ["csv", "parquet", "uploads"], "default": "csv", "help": "the kind of input"},
-    "--uploads": {"action": "store_true", "help": "the files are small, and their headers may differ"},
     "--time-format": {"action": "append", "default": [], "help": "a pattern besides ISO 8601, like 'dd/MM/yyyy HH:mm'"},
     "--run-id": {"type": Mark, "help": "a name for this run; repeating it under that name adds nothing twice"},
     "--clear-log": {"action": "store_true", "help": "empty the anomaly log too"},
@@ -60,6 +58,13 @@ def _settings(given: argparse.Namespace) -> DetectionSettings:
     return DetectionSettings(given.threshold, given.contamination, ForestSettings(seed=given.seed))
 
 
+def _print_all(frame: DataFrame) -> None:
+    """Every row in ascending order, with tabs between the values. One partition is held at a time."""
+    print(*frame.columns, sep="\t")
+    for row in frame.orderBy(*frame.columns).toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _init(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Create the star tables, or empty them."""
     warehouse.initialize(clear_log=given.clear_log)
@@ -74,7 +79,7 @@ def _load(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Clean raw exports and load them."""
     result = run_load(warehouse.spark, given.input, warehouse.location, given.format, _load_options(given))
     if result.files_refused:
-        result.files.where(result.files.status != LOADED).show(_ROWS_SHOWN, truncate=False)
+        _print_all(result.files.where(result.files.status != LOADED))
 
 
 def _load_staged(warehouse: Warehouse, given: argparse.Namespace) -> None:
@@ -84,9 +89,8 @@ def _load_staged(warehouse: Warehouse, given: argparse.Namespace) -> None:
 
 def _watch(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Load each CSV file that lands in a folder, once."""
-    read, start = (stream_upload_folder, start_upload_load) if given.uploads else (stream_exports, start_load)
     options = LoadOptions(time_formats=tuple(given.time_format))
-    start(read(warehouse.spark, given.input), warehouse, options, given.every).awaitTermination()
+    watch_folder(warehouse.spark, given.input, warehouse.location, options, given.every).awaitTermination()
 
 
 def _detect(warehouse: Warehouse, given: argparse.Namespace) -> None:
@@ -103,8 +107,8 @@ def _dashboard(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Print the panels of the dashboard."""
     dashboard = build_dashboard(warehouse.spark, warehouse.location, given.start, given.end, given.line)
     for name, panel in vars(dashboard).items():
-        print(name)
-        panel.orderBy(*panel.columns).show(_ROWS_SHOWN, truncate=False)
+        print(f"\n{name}")
+        _print_all(panel)
 
 
 def _run(warehouse: Warehouse, given: argparse.Namespace) -> None:
@@ -136,6 +140,11 @@ def _repair(warehouse: Warehouse, _: argparse.Namespace) -> None:
     log.info("Removed %d facts", remove_reloaded_facts(warehouse))
 
 
+def _archive(warehouse: Warehouse, given: argparse.Namespace) -> None:
+    """Move the facts before a date, with their log entries, to an archive."""
+    log.info("Archived %d facts", archive_facts(warehouse.spark, warehouse.location, given.archive, given.cutoff))
+
+
 def _compact(warehouse: Warehouse, given: argparse.Namespace) -> None:
     """Rewrite the facts into few large files, and print the folders that are then unused."""
     [facts] = warehouse.require(FACT_PRODUCTION)
@@ -148,7 +157,7 @@ _COMMANDS = {
     "attach": (_attach, "input"),
     "load": (_load, "input", "--format", "--time-format", "--run-id"),
     "load-staged": (_load_staged, "input", "--run-id"),
-    "watch": (_watch, "input", "--uploads", "--time-format", "--every"),
+    "watch": (_watch, "input", "--time-format", "--every"),
     "detect": (_detect, "--run-id", *_DETECTION),
     "quality": (_quality, "report", "--threshold"),
     "dashboard": (_dashboard, "--start", "--end", "--line"),
@@ -157,6 +166,7 @@ _COMMANDS = {
     "export": (_export, "output"),
     "audit": (_audit,),
     "repair": (_repair,),
+    "archive": (_archive, "archive", "cutoff"),
     "compact": (_compact, "--month"),
 }
 

@@ -18,11 +18,6 @@ class MissingColumnsError(LineGaugeError, ValueError):
         super().__init__(f"{source} lacks required columns: {', '.join(self.columns)}")
 
 
-class MixedHeadersError(LineGaugeError, ValueError):
-    def __init__(self, location: str):
-        super().__init__(f"The files at {location} have different headers. Load them apart, or as uploads")
-
-
 class MissingTablesError(LineGaugeError):
     def __init__(self, tables: Iterable[str], location: str):
         self.tables = sorted(tables)

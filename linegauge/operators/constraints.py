@@ -15,17 +15,28 @@ from linegauge.errors import ConstraintError
 from linegauge.functions.columns import named
 from linegauge.operators.star import Star
 from linegauge.runtime import checkpointed, union_all
-from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, DIMENSIONS, FACT_PRODUCTION, MEASURES, STAGED_FACTS
+from linegauge.schemas import (
+    DIM_DATE,
+    DIM_MACHINE,
+    DIM_OPERATOR,
+    DIMENSIONS,
+    FACT_PRODUCTION,
+    MEASURES,
+    PRODUCTION_ANOMALIES,
+    STAGED_FACTS,
+)
 
 # Inclusive limits of what the warehouse stores.
 TORQUE_RANGE = (0, 1000)
 LINE_RANGE = (1, 5)
 CALENDAR_RANGES = {"day": (1, 31), "month": (1, 12), "week_number": (1, 53)}
 LONGEST_OPERATOR_TEXT = 20
+LONGEST_ANOMALY_TYPE = 32
 
 UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
-# The least magnitude that rounds to more than a stored measure can hold.
-_MEASURE_OVERFLOW = 99_999_999.995
+# The least magnitude that rounds to more than each stored number can hold.
+_SCORE_OVERFLOW = {"torque_zscore": 99_999_999.99995, "iforest_score": 999_999.9999995}
+_MEASURE_OVERFLOW = dict.fromkeys(MEASURES, 99_999_999.995)
 
 
 class Rule(NamedTuple):
@@ -50,8 +61,8 @@ def is_not_uuid(column: str) -> str:
     return f"{column} NOT RLIKE r'{UUID_PATTERN}'"
 
 
-def overflow_rules() -> list[Rule]:
-    return [Rule(m, "overflow", f"abs({m}) >= {_MEASURE_OVERFLOW}D AND NOT isnan({m})") for m in MEASURES]
+def overflow_rules(limits: Mapping[str, float] = _MEASURE_OVERFLOW) -> list[Rule]:
+    return [Rule(name, "overflow", f"abs({name}) >= {limit}D AND NOT isnan({name})") for name, limit in limits.items()]
 
 
 def _not_null(schema: StructType, *optional: str) -> list[Rule]:
@@ -179,3 +190,21 @@ def audit_star(star: Star, lines: tuple[int, int] = LINE_RANGE) -> DataFrame:
     orphans = count_violations(orphan_keys(star.facts, parents), links, weight="facts")
     findings[FACT_PRODUCTION.name] = findings[FACT_PRODUCTION.name].union(orphans)
     return union_all(found.selectExpr(f"'{name}' AS table_name", "*") for name, found in findings.items())
+
+
+def audit_log(entries: DataFrame, facts: DataFrame) -> DataFrame:
+    """(column_name, rule, violations) for every rule and key of the anomaly log, stored or not yet rounded.
+
+    Only the two scores may be missing. All entries that share an id count against the primary key.
+    """
+    rules = [
+        *_not_null(entries.select(*PRODUCTION_ANOMALIES.columns).schema, *_SCORE_OVERFLOW),
+        Rule("engine_id", "uuid", is_not_uuid("engine_id")),
+        *overflow_rules(_MEASURE_OVERFLOW | _SCORE_OVERFLOW),
+        Rule("anomaly_type", "length", f"length(anomaly_type) > {LONGEST_ANOMALY_TYPE}"),
+    ]
+    ids = entries.dropna(subset="anomaly_id").groupBy("anomaly_id").count()
+    repeated = count_violations(ids, [Rule("anomaly_id", "primary_key", "count > 1")], weight="count")
+    orphans = orphan_keys(entries, {"production_id": facts})
+    dangling = count_violations(orphans, [Rule("production_id", "foreign_key", "true")], weight="facts")
+    return union_all([count_violations(entries, rules), repeated, dangling])

@@ -1,11 +1,13 @@
 """Deciding, file by file, what a load may take. A file is loaded whole or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.functions.columns import named
+from linegauge.functions.times import utc_date
 from linegauge.operators.cleaning import (
     IMPOSSIBLE_TORQUE,
     MISSING_FIELD,
@@ -15,52 +17,90 @@ from linegauge.operators.cleaning import (
     refusal_rules,
     with_reason,
 )
-from linegauge.operators.constraints import LINE_RANGE
-from linegauge.runtime import broadcast_if_few
+from linegauge.operators.constraints import LINE_RANGE, fact_checks
+from linegauge.runtime import broadcast_if_few, materialize
+from linegauge.schemas import RAW_FIELDS, UNIT_RECORD
 
 LOADED = "loaded"
 REFUSED = "refused"
 MISSING_COLUMNS = "missing_columns"
 
-_HEADER = "header"
+_NO_RECORD = "no_record"
 
 
 def screen_records(raw: DataFrame, lines: tuple[int, int] = LINE_RANGE, time_formats: Sequence[str] = ()) -> DataFrame:
     """Typed records with the `reason` why each is dropped or breaks a rule; null if it is sound."""
-    return with_reason(parse_records(raw, time_formats), drop_rules() + refusal_rules(lines))
+    return fill_downtime(with_reason(parse_records(raw, time_formats), drop_rules() + refusal_rules(lines)))
 
 
-def uploads_as_files(screened_lines: DataFrame) -> DataFrame:
-    """Give screened upload lines a file and an order. Headers stay, so a file without records has an outcome too."""
-    origin = {"file_id": F.col("upload_id"), "source_row": F.struct("upload_id", "record_no")}
-    header_reason = F.when(F.col("is_accepted"), _HEADER).otherwise(MISSING_COLUMNS)
-    reason = F.when(F.col("record_no") == 0, header_reason).otherwise(F.col("reason"))
-    return screened_lines.withColumns({**origin, "reason": reason}).drop("upload_id", "record_no", "is_accepted")
+def lines_as_files(screened_lines: DataFrame) -> DataFrame:
+    """Give screened CSV lines a file and an order. Headers stay, so a file without records has an outcome too.
 
+    The parts in a folder `file_id=N` are one file. Where the lines have `file_id` or `source_row`
+    as fields, those come first.
+    """
+    in_folder = F.expr("nullif(regexp_extract(string(upload_id), '/file_id=([^/]+)/[^/]+$', 1), '')")
+    is_record = F.col("record_no") > 0
+    file_id, order = [in_folder, F.col("upload_id").cast("string")], ["upload_id", "record_no"]
+    if "file_id" in screened_lines.columns:
+        file_id.insert(0, F.when(is_record, F.col("file_id")))
+    if "source_row" in screened_lines.columns:
+        order.insert(0, F.expr("try_cast(source_row AS BIGINT) AS given"))
+    reason = F.when(is_record, F.col("reason")).otherwise(_NO_RECORD)
+    placed = screened_lines.withColumns(dict(file_id=F.coalesce(*file_id), source_row=F.struct(*order), reason=reason))
+    return placed.drop("upload_id", "record_no")
+
+
+def tally(screened: DataFrame) -> DataFrame:
+    """Reduce the records to one row for each file, reason, day, line and operator.
+
+    The outcomes of the files, the new dimension rows and the last check of the facts all follow
+    from these rows. `timestamp` is one of the day's times.
+    """
+    keys = "file_id", "missing_columns", "reason", "assembly_line", "operator_id", utc_date("timestamp").alias("day")
+    figures = named(records="count(*)", timestamp="min(timestamp)", **fact_checks(UNIT_RECORD))
+    return screened.groupBy(*keys).agg(*figures)
+
+
+def file_outcomes(tallies: DataFrame) -> DataFrame:
+    """Per `file_id`: its `status`, what became of its records, the facts it adds and the columns it lacks."""
+
+    def records(condition: str) -> str:
+        return f"sum(if({condition}, records, 0))"
 
-def file_outcomes(screened: DataFrame) -> DataFrame:
-    """Per `file_id`: its `status`, what became of its records, and the number of facts it adds."""
     accounts = {
-        "records_read": f"count_if(reason IS DISTINCT FROM '{_HEADER}')",
-        "dropped_torque": f"count_if(reason = '{IMPOSSIBLE_TORQUE}')",
-        "dropped_missing": f"count_if(reason = '{MISSING_FIELD}')",
-        "rule_breaks": f"count_if(reason NOT IN ('{_HEADER}', '{IMPOSSIBLE_TORQUE}', '{MISSING_FIELD}'))",
+        "records_read": records(f"reason IS DISTINCT FROM '{_NO_RECORD}'"),
+        "dropped_torque": records(f"reason = '{IMPOSSIBLE_TORQUE}'"),
+        "dropped_missing": records(f"reason = '{MISSING_FIELD}'"),
+        "rule_breaks": records(f"reason NOT IN ('{_NO_RECORD}', '{IMPOSSIBLE_TORQUE}', '{MISSING_FIELD}')"),
     }
-    verdicts = {"is_readable": f"count_if(reason = '{MISSING_COLUMNS}') = 0", "sound": "count_if(reason IS NULL)"}
-    files = screened.groupBy("file_id").agg(*named(**accounts, **verdicts))
+    # A file that was listed but gave no line has no header.
+    lacks = f"coalesce(max(missing_columns), '{','.join(sorted(RAW_FIELDS))}')"
+    files = tallies.groupBy("file_id").agg(*named(**accounts, lacks=lacks, sound=records("reason IS NULL")))
     return files.selectExpr(
         "file_id",
-        f"if(is_readable, if(rule_breaks = 0, '{LOADED}', '{REFUSED}'), '{MISSING_COLUMNS}') AS status",
-        *(f"if(is_readable, {name}, NULL) AS {name}" for name in accounts),
-        "if(rule_breaks = 0, sound, 0) AS facts_loaded",
+        f"if(lacks = '', if(rule_breaks = 0, '{LOADED}', '{REFUSED}'), '{MISSING_COLUMNS}') AS status",
+        *(f"if(lacks = '', {name}, NULL) AS {name}" for name in accounts),
+        "if(lacks = '' AND rule_breaks = 0, sound, 0) AS facts_loaded",
+        "lacks AS missing_columns",
     )
 
 
-def accepted_records(screened: DataFrame, outcomes: DataFrame, most_refused: int) -> DataFrame:
-    """The cleaned records of the files that are not refused. `most_refused` bounds the number that are."""
+def accepted(screened: DataFrame, outcomes: DataFrame, files_refused: int) -> DataFrame:
+    """The sound records, or their tallies, of the files that are loaded."""
     sound = screened.where("reason IS NULL")
-    if most_refused:
+    if files_refused:
         file_id = F.col("file_id").cast(sound.schema["file_id"].dataType)
-        refused = outcomes.where(f"status = '{REFUSED}'").select(file_id.alias("refused_id"))
-        sound = sound.join(broadcast_if_few(refused, most_refused), F.expr("file_id <=> refused_id"), "left_anti")
-    return fill_downtime(sound).drop("reason", "file_id")
+        refused = outcomes.where(f"status != '{LOADED}'").select(file_id.alias("refused_id"))
+        sound = sound.join(broadcast_if_few(refused, files_refused), F.expr("file_id <=> refused_id"), "left_anti")
+    return sound
+
+
+@contextmanager
+def loadable_records(raw: DataFrame) -> Iterator[DataFrame]:
+    """The cleaned records that a load of `raw` would take, for use within the block."""
+    with (
+        materialize(screen_records(raw.select("file_id", F.lit("").alias("missing_columns"), *RAW_FIELDS))) as screened,
+        materialize(file_outcomes(tally(screened.frame)).where(f"status != '{LOADED}'")) as refused,
+    ):
+        yield accepted(screened.frame, refused.frame, refused.rows)

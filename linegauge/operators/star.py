@@ -16,6 +16,8 @@ from linegauge.schemas import MEASURES
 # The line choice that stands for every line.
 EVERY_LINE = -1
 
+_MOST_LISTED_MACHINES = 1000
+
 
 class Star(NamedTuple):
     """Facts and their dimensions. Most analyses do without the operators."""
@@ -29,6 +31,21 @@ class Star(NamedTuple):
     def dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.dates, self.machines, self.operators
 
+    def on_line(self, line: int | None) -> "Star":
+        """The machines of one line and their facts, or all if none is chosen.
+
+        The machines' ids become a filter of the scan, or a semi-join if there are very many.
+        """
+        if line in (None, EVERY_LINE):
+            return self
+        machines = self.machines.where(F.col("assembly_line") == line)
+        ids = [machine_id for (machine_id,) in machines.select("machine_id").head(_MOST_LISTED_MACHINES + 1)]
+        if len(ids) <= _MOST_LISTED_MACHINES:
+            facts = self.facts.where(F.col("machine_id").isin(ids))
+        else:
+            facts = self.facts.join(broadcast_if_small(machines), "machine_id", "left_semi")
+        return self._replace(facts=facts, machines=machines)
+
     def joined(self) -> DataFrame:
         """Facts that have their machine and date, with the line, description and full date."""
         return with_date(with_machine(self.facts, self.machines), self.dates)
@@ -49,11 +66,6 @@ def within_dates(frame: DataFrame, start: date | None, end: date | None) -> Data
     return later if end is None else later.where(day <= F.lit(end))
 
 
-def on_line(frame: DataFrame, line: int | None) -> DataFrame:
-    """Rows of one line, or all rows if none is chosen."""
-    return frame if line in (None, EVERY_LINE) else frame.where(F.col("assembly_line") == line)
-
-
 def date_dimension(cleaned: DataFrame) -> DataFrame:
     """One row for each UTC date on which there is a record. Gaps are not filled."""
     days = cleaned.select(utc_date("timestamp").alias("full_date")).distinct()
@@ -105,8 +117,6 @@ def fact_rows(cleaned: DataFrame, machines: DataFrame) -> DataFrame:
     return keyed.select("*", date_id_of()).drop("assembly_line", "timestamp")
 
 
-def build_star(cleaned: DataFrame, stored_machines: DataFrame) -> Star:
-    """Facts, not yet rounded or numbered, with the dimension rows that they need."""
-    machines = stored_machines.unionByName(new_machines(cleaned, stored_machines))
-    facts = fact_rows(cleaned, machines)
-    return Star(facts, date_dimension(cleaned), machines, operator_dimension(cleaned))
+def needed_dimensions(cleaned: DataFrame, stored_machines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The dates, new machines and operators that the facts of some records refer to."""
+    return date_dimension(cleaned), new_machines(cleaned, stored_machines), operator_dimension(cleaned)

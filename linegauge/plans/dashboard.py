@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from linegauge.operators import kpis
 from linegauge.operators.histogram import DEFAULT_BINS, histograms
-from linegauge.operators.star import on_line
 from linegauge.operators.totals import machine_days
 from linegauge.runtime import checkpointed, union_all
 from linegauge.schemas import DOUBLE, STRING, TableSpec, struct_of
@@ -60,8 +59,7 @@ def build_dashboard(
     follow, and for the histogram.
     """
     warehouse = Warehouse(spark, warehouse_location)
-    in_range = warehouse.star(start, end)
-    chosen = in_range._replace(machines=on_line(in_range.machines, line))
+    chosen = warehouse.star(start, end).on_line(line)
     totals = checkpointed(machine_days(chosen, fastest="min(cycle_time_seconds)", slowest="max(cycle_time_seconds)"))
     fastest, slowest = totals.agg(F.min("fastest"), F.max("slowest")).first()
     return Dashboard(

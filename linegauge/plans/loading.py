@@ -1,41 +1,52 @@
 """The load: raw records into the star schema.
 
-Text is parsed once, into the shared folder. Files are judged from that copy, and only then are
-the dimensions and facts of the accepted ones written. Dimensions become visible first and the
-facts last, all at once, so a load that stops anywhere can simply be started again.
+Text is parsed once, into the shared folder, and tallied in one scan. Files are judged, facts are
+checked and dimensions are derived from those tallies, all before anything is written. Dimensions
+become visible first and the facts last, all at once, so a load that stops anywhere can simply be
+started again.
 """
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linegauge.errors import MissingColumnsError
 from linegauge.functions.columns import named
 from linegauge.operators import screening, star
-from linegauge.operators.constraints import LINE_RANGE, fact_checks, require_passed
+from linegauge.operators.constraints import LINE_RANGE, require_passed
 from linegauge.operators.merging import unseen_rows
 from linegauge.operators.ordering import with_serial
-from linegauge.runtime import materialize, run_together
-from linegauge.schemas import BIGINT, STAR_TABLES, STRING, TableSpec, struct_of
-from linegauge.sources.exports import read_exports
+from linegauge.runtime import Written, materialize, run_together
+from linegauge.schemas import BIGINT, RAW_FIELDS, STAR_TABLES, STRING, TableSpec, struct_of
+from linegauge.sources.exports import LARGEST_UNSPLIT_BYTES, ORIGIN_FIELDS, export_lines
+from linegauge.sources.files import require_input
 from linegauge.sources.inputs import read_raw_archive
 from linegauge.sources.table import Mark, Table
-from linegauge.sources.uploads import read_upload_folder, upload_lines
+from linegauge.sources.uploads import upload_lines
 from linegauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _COUNTS = ("records_read", "dropped_torque", "dropped_missing", "rule_breaks", "facts_loaded")
 LOAD_REPORT = TableSpec(
-    "load_report", struct_of(load_id=STRING, file_id=STRING, status=STRING, **dict.fromkeys(_COUNTS, BIGINT))
+    "load_report",
+    struct_of(load_id=STRING, file_id=STRING, status=STRING, **dict.fromkeys(_COUNTS, BIGINT), missing_columns=STRING),
 )
 _TOTALS = {
     "files_refused": f"count_if(status != '{screening.LOADED}')",
     **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
 }
+_CHECKS = {
+    "null_columns": "max(null_columns)",
+    "rows_with_null": "sum(rows_with_null)",
+    "torque_out_of_range": "sum(torque_out_of_range)",
+}
+_FIRST_INCOMPLETE_FILE = "min(if(header_fields > 0 AND missing_columns != '', array(file_id, missing_columns), NULL))"
 
 # The steps that a load announces, in order.
 FILES_CHECKED = "files checked"
@@ -48,12 +59,14 @@ class LoadOptions:
     """`lines` are the lowest and highest line to accept, and `time_formats` are allowed besides ISO 8601.
 
     Loading the same records twice appends them twice, unless both loads have the same `mark`.
+    CSV files of more than `split_above` bytes are shared among tasks.
     """
 
     lines: tuple[int, int] = LINE_RANGE
     mark: Mark | None = None
     time_formats: tuple[str, ...] = ()
     on_progress: Callable[[str], None] = log.info
+    split_above: int = LARGEST_UNSPLIT_BYTES
 
 
 @dataclass(frozen=True)
@@ -76,69 +89,97 @@ def run_load(
     input_format: str = "csv",
     options: LoadOptions = LoadOptions(),
 ) -> LoadResult:
-    """Load `csv` exports, a `parquet` archive of exports, or a folder of `uploads`."""
+    """Load `csv` exports, `uploads`, or a `parquet` archive of exports.
+
+    Each CSV file is taken by its own header. If that of an export lacks columns the load fails,
+    naming them, while an upload is reported and the others go on. An empty file is reported.
+    """
     warehouse = Warehouse(spark, warehouse_location)
+    require_input(spark, input_location)
+    if input_format == "parquet":
+        return load_records(read_raw_archive(spark, input_location), warehouse, options)
     if input_format == "uploads":
-        return load_uploads(read_upload_folder(spark, input_location), warehouse, options)
-    readers = {"csv": read_exports, "parquet": read_raw_archive}
-    if input_format not in readers:
+        return load_files([input_location], warehouse, options)
+    if input_format != "csv":
         raise ValueError(f"Unknown input format: {input_format}")
-    return load_records(readers[input_format](spark, input_location), warehouse, options)
+    with export_lines(spark, [input_location], RAW_FIELDS + ORIGIN_FIELDS, options.split_above) as lines:
+        return _load(screening.lines_as_files(_screened(lines, options)), warehouse, options, strict=True)
 
 
 def load_records(raw: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> LoadResult:
     """Load the nine raw fields as text, with a `file_id`. Facts are numbered in `source_row` order."""
-    return _load(screening.screen_records(raw, options.lines, options.time_formats), warehouse, options)
+    return _load(_screened(raw, options).withColumn("missing_columns", F.lit("")), warehouse, options)
 
 
 def load_uploads(uploads: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> LoadResult:
     """Load rows of (upload_id, content), each of which is a CSV file with its own header."""
-    lines = screening.screen_records(upload_lines(uploads), options.lines, options.time_formats)
-    return _load(screening.uploads_as_files(lines), warehouse, options)
+    return _load(screening.lines_as_files(_screened(upload_lines(uploads), options)), warehouse, options)
+
+
+def load_files(locations: Sequence[str], warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> LoadResult:
+    """As `load_uploads`, for the files at or below some locations."""
+    with export_lines(warehouse.spark, locations, split_above=options.split_above) as lines:
+        return _load(screening.lines_as_files(_screened(lines, options)), warehouse, options)
 
 
-def _load(screened: DataFrame, warehouse: Warehouse, options: LoadOptions) -> LoadResult:
+def _screened(raw: DataFrame, options: LoadOptions) -> DataFrame:
+    return screening.screen_records(raw, options.lines, options.time_formats)
+
+
+def _load(screened: DataFrame, warehouse: Warehouse, options: LoadOptions, strict: bool = False) -> LoadResult:
     *dimensions, facts = warehouse.require(*STAR_TABLES)
     report, mark = warehouse.table(LOAD_REPORT), options.mark
     load_id = f"{mark.writer}/{mark.sequence}" if mark else uuid.uuid4().hex
     if report.has_seen(mark) and facts.has_seen(mark):
-        log.warning("Load %s was finished earlier, and is not repeated", load_id)
-        files = _files_of(report, load_id)
-        return LoadResult(files, **files.agg(*named(**_TOTALS)).first().asDict())
-
-    records, _ = run_together(warehouse.spark, lambda: materialize(screened), facts.max_key)
-    with records:
-        outcomes = report.stage(screening.file_outcomes(records.frame).withColumn("load_id", F.lit(load_id)), **_TOTALS)
+        files = report.read().where(F.col("load_id") == load_id).drop("load_id")
+        earlier = LoadResult(files, **files.agg(*named(**_TOTALS)).first().asDict())
+        if earlier.facts_loaded:
+            log.warning("Load %s was finished earlier, and is not repeated", load_id)
+            return earlier
+
+    metrics = {"incomplete": _FIRST_INCOMPLETE_FILE} if strict else {}
+    records, _ = run_together(warehouse.spark, lambda: materialize(screened, **metrics), facts.max_key)
+    with records, materialize(screening.tally(records.frame)) as tallies:
+        if incomplete := records.metrics.get("incomplete"):
+            raise MissingColumnsError(incomplete[1].split(","), incomplete[0])
+        outcomes = report.stage(screening.file_outcomes(tallies.frame).withColumn("load_id", F.lit(load_id)), **_TOTALS)
         counts = {name: outcomes.metrics[name] for name in _TOTALS}
-        options.on_progress(FILES_CHECKED)
-        if counts["facts_loaded"] and not facts.has_seen(mark):
-            accepted = screening.accepted_records(records.frame, outcomes.frame, counts["files_refused"])
-            _write_star(accepted, counts["facts_loaded"], dimensions, facts, options)
-    report.commit(outcomes, mark)
+        try:
+            options.on_progress(FILES_CHECKED)
+            if counts["facts_loaded"] and not facts.has_seen(mark):
+                _write_star(records, tallies, outcomes, dimensions, facts, options)
+        except BaseException:
+            outcomes.folder.remove()
+            raise
+    if report.has_seen(mark):
+        # An earlier try under this name loaded nothing, so its outcome gives way to this one.
+        report.replace(report.read().where(F.col("load_id") != load_id).unionByName(outcomes.frame))
+    else:
+        report.commit(outcomes, mark)
     log.info("Load %s: %s", load_id, counts)
-    return LoadResult(_files_of(report, load_id), **counts)
+    return LoadResult(outcomes.frame.drop("load_id"), **counts)
 
 
-def _files_of(report: Table, load_id: str) -> DataFrame:
-    return report.read().where(F.col("load_id") == load_id).drop("load_id")
+def _write_star(
+    records: Written, tallies: Written, outcomes: Written, dimensions: list[Table], facts: Table, options: LoadOptions
+) -> None:
+    refused, rows = outcomes.metrics["files_refused"], outcomes.metrics["facts_loaded"]
+    cleaned, members = (screening.accepted(own.frame, outcomes.frame, refused) for own in (records, tallies))
+    _, machines, _ = dimensions
+    needed = star.needed_dimensions(members, machines.read())
 
+    def check_and_stage() -> list[Written]:
+        require_passed(members.agg(*named(**_CHECKS)).first().asDict())
+        unseen = (unseen_rows(own, table.read(), table.spec.key) for table, own in zip(dimensions, needed))
+        return run_together(facts.spark, *(partial(table.stage, own) for table, own in zip(dimensions, unseen)))
 
-def _write_star(cleaned: DataFrame, rows: int, dimensions: list[Table], facts: Table, options: LoadOptions) -> None:
-    dates, machines, operators = dimensions
-    numbered, new_dates, new_machines, new_operators = run_together(
+    additions, numbered = run_together(
         facts.spark,
+        check_and_stage,
         lambda: with_serial(cleaned, "production_id", ["source_row"], facts.next_key(), rows),
-        lambda: dates.stage(unseen_rows(star.date_dimension(cleaned), dates.read(), "date_id")),
-        lambda: machines.stage(star.new_machines(cleaned, machines.read())),
-        lambda: operators.stage(unseen_rows(star.operator_dimension(cleaned), operators.read(), "operator_id")),
     )
-    keyed = star.fact_rows(numbered, machines.read().unionByName(new_machines.frame))
-    new_facts = facts.stage(keyed.withColumns(star.stored_form()), **fact_checks(facts.spec.schema))
-    require_passed(new_facts.metrics)
-
-    dates.commit(new_dates)
-    machines.commit(new_machines)
-    operators.commit(new_operators)
+    for table, added in zip(dimensions, additions):
+        table.commit(added)
     options.on_progress(DIMENSIONS_WRITTEN)
-    facts.commit(new_facts, options.mark)
+    facts.append(star.fact_rows(numbered, machines.read()).withColumns(star.stored_form()), options.mark)
     options.on_progress(FACTS_WRITTEN)

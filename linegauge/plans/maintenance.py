@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.operators.constraints import audit_star, orphan_keys
+from linegauge.operators.constraints import audit_log, audit_star
 from linegauge.operators.engines import copied_passes, reloaded_facts
 from linegauge.operators.star import Star
-from linegauge.runtime import MOST_BROADCAST_KEYS, Written, materialize
+from linegauge.runtime import MOST_BROADCAST_KEYS, Written, broadcast_if_few, materialize
 from linegauge.schemas import BIGINT, DIMENSIONS, FACT_PRODUCTION, PRODUCTION_ANOMALIES, TableSpec, extended
 from linegauge.sources.table import MONTHS_TOUCHED, Table
 from linegauge.sources.warehouse import Warehouse
@@ -27,11 +27,20 @@ def _without(facts: DataFrame, removed: Written) -> DataFrame:
     return _in_full_files(facts.join(ids, "production_id", "left_anti"), FACT_PRODUCTION)
 
 
+def _pass_on_entries(log: Table, months: list[int], removed: Written) -> None:
+    heirs = broadcast_if_few(removed.frame.select("production_id", "kept_production_id"), removed.rows)
+    [touched] = log.read(months).join(heirs, "production_id").selectExpr(MONTHS_TOUCHED).first()
+    heir = F.coalesce("kept_production_id", "production_id")
+    if touched:
+        log.rewrite(touched, lambda rows: rows.join(heirs, "production_id", "left").withColumn("production_id", heir))
+
+
 def remove_reloaded_facts(warehouse: Warehouse) -> int:
     """Remove facts that are copies of earlier ones, and list them in `removed_facts`. Returns their number.
 
     The list is written first, so a repair that stops part-way loses nothing and can be run again.
-    Only the months that hold copies are rewritten. The anomaly log keeps its entries for removed facts.
+    Only the months that hold copies are rewritten. Log entries of a removed fact pass to the copy
+    that stays, and its id is never given out again.
     """
     [facts] = warehouse.require(FACT_PRODUCTION)
     listed = warehouse.table(REMOVED_FACTS)
@@ -40,16 +49,16 @@ def remove_reloaded_facts(warehouse: Warehouse) -> int:
             return 0
         with materialize(reloaded_facts(facts.read(copied.metrics["months"]), copied.frame)) as removed:
             listed.append(removed.frame.join(listed.read(), REMOVED_FACTS.columns, "left_anti"))
+            _pass_on_entries(warehouse.table(PRODUCTION_ANOMALIES), copied.metrics["months"], removed)
             facts.rewrite(copied.metrics["months"], lambda rows: _without(rows, removed))
             return removed.rows
 
 
 def audit(warehouse: Warehouse) -> DataFrame:
-    """(table_name, column_name, rule, violations) for the star tables, and for log entries whose fact is gone."""
+    """(table_name, column_name, rule, violations) for every rule and key of the star tables and the anomaly log."""
+    entries = warehouse.read(PRODUCTION_ANOMALIES)
     star = Star(*(table.read() for table in warehouse.require(FACT_PRODUCTION, *DIMENSIONS)))
-    dangling = orphan_keys(warehouse.read(PRODUCTION_ANOMALIES), {"production_id": star.facts})
-    rule = f"'{PRODUCTION_ANOMALIES.name}'", "'production_id'", "'foreign_key'"
-    return audit_star(star).union(dangling.selectExpr(*rule, "coalesce(sum(facts), 0)"))
+    return audit_star(star).union(audit_log(entries, star.facts).select(F.lit(PRODUCTION_ANOMALIES.name), "*"))
 
 
 def compact(table: Table, months: list[int] | None = None) -> None:

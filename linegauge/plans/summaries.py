@@ -11,7 +11,6 @@ from linegauge.operators.merging import add_up
 from linegauge.operators.ordering import with_serial
 from linegauge.operators.star import Star, rounded_measures, with_machine
 from linegauge.operators.totals import TOTALS, machine_days, roll_up, totals_by
-from linegauge.runtime import materialize
 from linegauge.schemas import (
     BIGINT,
     DIM_MACHINE,
@@ -63,13 +62,8 @@ def rebuild_daily_summary(warehouse: Warehouse) -> None:
 
 def merge_into_daily_summary(raw: DataFrame, warehouse: Warehouse, mark: Mark | None = None) -> None:
     """Add the facts that loading `raw` would append. Only the months they fall in are rewritten."""
-    dated = screening.screen_records(raw).select("*", date_id_of())
-    with (
-        materialize(dated.drop("source_row", "engine_id", "operator_id", "timestamp")) as screened,
-        materialize(screening.file_outcomes(screened.frame).where("rule_breaks > 0")) as refused,
-    ):
-        accepted = screening.accepted_records(screened.frame, refused.frame, refused.rows)
-        changes = totals_by(accepted.withColumns(rounded_measures()), *_DAY_AND_LINE)
+    with screening.loadable_records(raw) as records:
+        changes = totals_by(records.select("*", date_id_of()).withColumns(rounded_measures()), *_DAY_AND_LINE)
         warehouse.table(DAILY_SUMMARY).merge(changes, partial(add_up, keys=_DAY_AND_LINE), mark)
 
 

@@ -1,6 +1,7 @@
 """Trial runs of the jobs that fill and change a warehouse, with what each leaves behind."""
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from linegauge.functions.columns import named
 from linegauge.operators.totals import figures
 from linegauge.plans import maintenance, summaries
+from linegauge.plans.archiving import archive_facts
+from linegauge.plans.detection import run_detection
 from linegauge.plans.full_run import run_everything
 from linegauge.plans.loading import DIMENSIONS_WRITTEN, LoadOptions, LoadResult, load_uploads, run_load
 from linegauge.plans.staged_load import load_staged
 from linegauge.queries.trial import newest_facts, trial_warehouse
 from linegauge.runtime import broadcast_if_small, local_frame, scratch_folder, union_all
 from linegauge.schemas import (
+    ANALYSED_TABLES,
     DIM_DATE,
     DIM_MACHINE,
     DIM_OPERATOR,
@@ -23,6 +27,7 @@ from linegauge.schemas import (
     READINGS,
     STAR_TABLES,
     STRING,
+    TableSpec,
     struct_of,
 )
 from linegauge.sources.exports import write_exports
@@ -30,6 +35,12 @@ from linegauge.sources.inputs import read_raw, read_staged, read_star, read_tabl
 from linegauge.sources.table import Mark
 from linegauge.sources.warehouse import Warehouse
 
+_CONTROL_TOTALS = {
+    "max_production_id": "max(production_id)",
+    "torque_sum": "sum(torque_value)",
+    "downtime_sum": "sum(downtime_minutes)",
+}
+
 
 class _DrillStop(Exception):
     """Ends a load where a failure would hurt most."""
@@ -93,7 +104,7 @@ def etl_first_load(spark: SparkSession, folder: str) -> DataFrame:
 def etl_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the uploaded files into an empty warehouse: what became of each."""
     load = load_uploads(read_table(spark, folder, "csv_files"), trial_warehouse(spark, folder).initialize())
-    return load.files.selectExpr("bigint(file_id) AS upload_id", "* EXCEPT (file_id)")
+    return load.files.selectExpr("bigint(file_id) AS upload_id", "* EXCEPT (file_id, missing_columns)")
 
 
 def etl_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,13 +118,7 @@ def etl_restart(spark: SparkSession, folder: str) -> DataFrame:
     with suppress(_DrillStop):
         _load_archive(folder, warehouse, LoadOptions(mark=mark, on_progress=stop_before_facts))
     _load_archive(folder, warehouse, LoadOptions(mark=mark))
-    totals = named(
-        facts="count(*)",
-        distinct_ids="count(DISTINCT production_id)",
-        max_production_id="max(production_id)",
-        torque_sum="sum(torque_value)",
-        downtime_sum="sum(downtime_minutes)",
-    )
+    totals = named(facts="count(*)", distinct_ids="count(DISTINCT production_id)", **_CONTROL_TOTALS)
     days = warehouse.read(FACT_PRODUCTION).groupBy("date_id").agg(*totals)
     date_rows = warehouse.read(DIM_DATE).groupBy("date_id").agg(*named(date_rows="count(*)"))
     return days.join(date_rows, "date_id", "left").fillna(0, "date_rows")
@@ -149,6 +154,22 @@ def remove_reloaded_facts(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(maintenance.REMOVED_FACTS).select("production_id", "engine_id", "kept_production_id")
 
 
+def archive_old_facts(spark: SparkSession, folder: str, cutoff: date = date(2026, 5, 1)) -> DataFrame:
+    """Log the anomalies, then archive the facts before a date: what each store holds for each day."""
+    live, archive = trial_warehouse(spark, folder, *ANALYSED_TABLES), trial_warehouse(spark, folder)
+    run_detection(spark, live.location)
+    archive_facts(spark, live.location, archive.location, cutoff)
+
+    def per_day(spec: TableSpec, **aggregates: str) -> DataFrame:
+        stores = {"live": live, "archive": archive}
+        rows = union_all(store.read(spec).withColumn("store", F.lit(name)) for name, store in stores.items())
+        return rows.groupBy("store", "date_id").agg(*named(**aggregates))
+
+    entries = per_day(PRODUCTION_ANOMALIES, zscore_entries="count_if(zscore_anomaly)")
+    days = per_day(FACT_PRODUCTION, facts="count(*)", **_CONTROL_TOTALS)
+    return days.join(entries, ["store", "date_id"], "left").fillna(0, "zscore_entries")
+
+
 def star_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the facts with their machine and date as CSV, and read the export back."""
     location = scratch_folder(spark, "star-export").path

@@ -139,3 +139,15 @@ SELECT date_id, assembly_line, count(*) AS units, count(*) FILTER (defect_flag)
     CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS action
 FROM all_facts GROUP BY date_id, assembly_line
 """
+
+DAYS_PER_STORE = f"""
+WITH flagged AS (
+    SELECT production_id FROM {JOINED}
+    QUALIFY abs(torque_value - avg(torque_value) OVER ()) > 3 * stddev_pop(torque_value) OVER () + 1e-9
+)
+SELECT if(full_date < '2026-05-01', 'archive', 'live') AS store, date_id, count(*) AS facts,
+    max(production_id) AS max_production_id, sum(torque_value)::DECIMAL(20,2) AS torque_sum,
+    sum(downtime_minutes)::DECIMAL(20,2) AS downtime_sum,
+    count(*) FILTER (production_id IN (FROM flagged)) AS zscore_entries
+FROM fact_production LEFT JOIN dim_date USING (date_id) GROUP BY 1, 2
+"""

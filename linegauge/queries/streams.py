@@ -4,17 +4,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linegauge.operators.anomalies import LABELS
-from linegauge.operators.star import with_machine
 from linegauge.plans.dimensions import TRACKED_OPERATORS
-from linegauge.queries.trial import trial_warehouse
-from linegauge.schemas import DIM_MACHINE, DIM_OPERATOR, FACT_PRODUCTION, READINGS, STAR_TABLES, TableSpec
+from linegauge.queries.trial import facts_with_lines, trial_warehouse
+from linegauge.schemas import DIM_OPERATOR, FACT_PRODUCTION, STAR_TABLES, TableSpec
+from linegauge.sources.exports import stream_exports, write_exports
 from linegauge.sources.inputs import read_feed, read_raw, read_table
-from linegauge.streaming import alerts, feed, loading, scoring, summaries
-from linegauge.streaming.replay import in_order_of, replay, scattered_by
+from linegauge.streaming import alerts, feed, incidents, loading, scoring, summaries
+from linegauge.streaming.replay import deliver, in_order_of, replay, scattered_by
 
 
 def _replay_feed(
@@ -26,12 +25,16 @@ def _replay_feed(
 
 
 def stream_etl_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the exports as they land: the new facts, each with its line."""
-    exports, warehouse = read_raw(spark, folder), trial_warehouse(spark, folder, *STAR_TABLES)
-    is_new = F.col("production_id") >= warehouse.table(FACT_PRODUCTION).next_key()
-    replay(exports, in_order_of(exports, "file_id"), partial(loading.start_load, warehouse=warehouse))
-    facts = with_machine(warehouse.read(FACT_PRODUCTION).where(is_new), warehouse.read(DIM_MACHINE))
-    return facts.select("production_id", "engine_id", "assembly_line", "operator_id", "date_id", *READINGS)
+    """Load the archived exports as they land, as the CSV files they came in: the new facts, each with its line."""
+    raw, warehouse = read_raw(spark, folder), trial_warehouse(spark, folder, *STAR_TABLES)
+    exports = raw.withColumn("delivery", in_order_of(raw, "file_id"))
+    first_id = warehouse.table(FACT_PRODUCTION).next_key()
+    deliver(
+        spark,
+        lambda waiting: write_exports(exports, waiting, "delivery"),
+        lambda landing: loading.start_load(stream_exports(spark, landing, files_per_batch=None), warehouse),
+    )
+    return facts_with_lines(warehouse, first_id)
 
 
 def stream_operator_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +51,7 @@ def stream_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_drop_resent(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct record of the feed, once."""
-    return _replay_feed(spark, folder, feed.start_dropping_resent, feed.DISTINCT_FEED).drop("fingerprint")
+    return _replay_feed(spark, folder, feed.start_dropping_resent, feed.DISTINCT_FEED).drop("slot", "fingerprint")
 
 
 def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +74,11 @@ def stream_torque_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _replay_feed(spark, folder, alerts.start_torque_alerts, alerts.TORQUE_ALERTS)
 
 
+def stream_torque_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's runs of torque outliers that no pause of over half an hour interrupts."""
+    return _replay_feed(spark, folder, incidents.start_torque_incidents, incidents.TORQUE_INCIDENTS, FACT_PRODUCTION)
+
+
 def stream_forest_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable feed record, labelled by detectors that were fitted on the stored facts."""
     labelled = _replay_feed(spark, folder, scoring.start_labelling, scoring.LABELLED_FEED, FACT_PRODUCTION)

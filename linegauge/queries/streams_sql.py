@@ -59,3 +59,20 @@ WINDOW earlier AS (PARTITION BY assembly_line ORDER BY arrival_seq ROWS BETWEEN
 QUALIFY history_units >= 30 AND abs(torque_zscore) > 3
     AND min(torque_value) OVER earlier < max(torque_value) OVER earlier
 """
+
+INCIDENTS_PER_LINE = f"""
+WITH outliers AS (
+    SELECT arrival_seq, assembly_line, "timestamp", abs(torque_value - mean) / deviation AS zscore
+    FROM (SELECT avg(torque_value) AS mean, stddev_pop(torque_value) AS deviation FROM fact_production), {_POSSIBLE}
+        AND "timestamp" IS NOT NULL AND assembly_line IS NOT NULL AND deviation > 1e-9 AND zscore > 3
+), pauses AS (
+    SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY assembly_line ORDER BY "timestamp") AS pause
+    FROM outliers
+), numbered AS (
+    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY assembly_line ORDER BY "timestamp") AS n
+    FROM pauses
+)
+SELECT assembly_line, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS outliers,
+    max(zscore) AS peak_zscore
+FROM numbered GROUP BY assembly_line, n
+"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linegauge.operators.star import with_machine
 from linegauge.runtime import scratch_folder
-from linegauge.schemas import FACT_PRODUCTION, TableSpec
+from linegauge.schemas import DIM_MACHINE, FACT_PRODUCTION, READINGS, TableSpec
 from linegauge.sources.warehouse import Warehouse
 
 
@@ -17,3 +18,10 @@ def newest_facts(warehouse: Warehouse, count: int) -> DataFrame:
     """The facts that were appended last. Loads number them without gaps."""
     facts = warehouse.table(FACT_PRODUCTION)
     return facts.read().where(F.col("production_id") >= facts.next_key() - count)
+
+
+def facts_with_lines(warehouse: Warehouse, first_id: int) -> DataFrame:
+    """The facts from an id on, each with its line in place of its machine."""
+    facts = warehouse.read(FACT_PRODUCTION).where(F.col("production_id") >= first_id)
+    lined = with_machine(facts, warehouse.read(DIM_MACHINE))
+    return lined.select("production_id", "engine_id", "assembly_line", "operator_id", "date_id", *READINGS)

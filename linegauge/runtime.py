@@ -109,12 +109,17 @@ def write_observed(
     """Write Parquet and evaluate the SQL aggregates in `metrics` in the same pass.
 
     They are taken in the final stage, where Spark counts a task once however often it is retried.
+    A write that fails leaves no folder behind.
     """
     observation = Observation()
     rows = frame.observe(observation, *named(rows="count(*)", **metrics))
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder.path, compression=compression)
+    try:
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder.path, compression=compression)
+    except Exception:
+        folder.remove()
+        raise
     schema = StructType([field for field in frame.schema if field.name not in partition_by])
     return Written(frame.sparkSession, folder, schema.toNullable(), observation.get)
 

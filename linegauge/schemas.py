@@ -59,12 +59,13 @@ def _facts(measure: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. A `dated` one is partitioned by month and sorted by `date_id` in each file."""
+    """A stored table. A `dated` one is partitioned by month and each file sorted by `date_id`, then by `order`."""
 
     name: str
     schema: T.StructType
     key: str | None = None
     dated: bool = False
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -122,7 +123,6 @@ STAR_TABLES = (*DIMENSIONS, FACT_PRODUCTION)
 ANALYSED_TABLES = (FACT_PRODUCTION, DIM_DATE, DIM_MACHINE)
 
 # What comes in, and the one extract that goes out.
-RAW_EXPORT = struct_of(**dict.fromkeys(RAW_FIELDS, STRING))
 RAW_PRODUCTION = struct_of(source_row=BIGINT, file_id=BIGINT, **dict.fromkeys(RAW_FIELDS, STRING))
 CSV_FILES = struct_of(upload_id=BIGINT, file_name=STRING, content=STRING)
 UNIT_RECORD = struct_of(

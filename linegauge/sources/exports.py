@@ -1,85 +1,129 @@
-"""The plant's CSV exports: files of any size that share one header.
+"""CSV files on disk: any number, of any size, each with a header of its own.
 
-For small files whose headers differ from one to the next, see `uploads`.
+A small file is read whole, like an upload. A large one is read line by line in many tasks, and
+the lines that belong together are joined afterwards. Both ways use the patterns of `uploads`, so
+the size of a file changes the plan and never a record.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegauge.errors import MixedHeadersError
-from linegauge.operators.cleaning import require_columns
-from linegauge.runtime import local_frame
-from linegauge.schemas import RAW_EXPORT, RAW_FIELDS, RAW_PRODUCTION
+from linegauge.functions.columns import named
+from linegauge.runtime import broadcast_if_small, estimated_bytes, local_frame, materialize
+from linegauge.schemas import RAW_FIELDS, STRING, struct_of
 from linegauge.sources import files
 from linegauge.sources.csv_output import CSV_DIALECT
+from linegauge.sources.uploads import CLOSING_LINE, INNER_LINE, OPENING_LINE, take_fields, upload_lines, with_layout
 
-# A larger file is split among tasks, unless a quoted field in it runs over several lines.
-LARGEST_UNSPLIT_BYTES = 256 * 2**20
+LARGEST_UNSPLIT_BYTES = 8 * 2**20
 _RECORDS_PER_PART = 1_000_000
 
-_PATH = "_metadata.file_path"
+# Columns by which an export may say itself which delivery a record belongs to, and its place there.
+ORIGIN_FIELDS = ("file_id", "source_row")
 
+_PATH = "_metadata.file_path AS upload_id"
+_HAS_TEXT = r"record NOT IN ('', '\r')"
+# Null for a line that changes nothing, whether or not a quoted field is open.
+_QUOTING = rf"""if(contains(record, '"') AND record NOT RLIKE r'\A{INNER_LINE}\z',
+    struct(record RLIKE r'\A{OPENING_LINE}\z' AS opens, record RLIKE r'\A{CLOSING_LINE}\z' AS closes), NULL)"""
 
-def _files_with_unfinished_lines(lines: DataFrame) -> list[str]:
-    unfinished = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return [path for (path,) in unfinished.select(_PATH).distinct().collect()]
 
+def _multi_line_records(lines: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record that has several.
 
-def _require_one_header(spark: SparkSession, location: str) -> None:
-    starts = spark.read.text(location).where("_metadata.file_block_start = 0 AND value != ''")
-    numbered = starts.selectExpr(_PATH, "value", "monotonically_increasing_id() AS row")
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "row")).drop("file_path").distinct()
-    if headers.count() > 1:
-        raise MixedHeadersError(location)
+    Nearly all are settled within their block. Only lines at a block's ends, and those next to one
+    that could both open and close a field, are put in order for their whole file.
+    """
+    in_block = "OVER (PARTITION BY upload_id, block ORDER BY line)"
+    in_file = "OVER (PARTITION BY upload_id ORDER BY line)"
+    marked = lines.where("quoting IS NOT NULL").selectExpr("upload_id", "block", "line", "quoting.*")
+    marked = marked.selectExpr(
+        "*",
+        f"lag(struct(line, opens, closes)) {in_block} AS before",
+        f"lag(opens AND closes, 1, true) {in_block} AS follows_doubt",
+        f"lead(opens AND closes, 1, true) {in_block} AS precedes_doubt",
+    )
+    settled = marked.where("closes AND before.opens AND NOT follows_doubt").select("upload_id", "before.line", "line")
+    # A line that could do both turns the state over. Any other says for certain what it is.
+    doubtful = (
+        marked.where("follows_doubt OR precedes_doubt OR opens AND closes")
+        .selectExpr("*", f"count_if(opens AND closes) {in_file} AS turns")
+        .selectExpr("*", f"last(if(opens AND closes, NULL, int(opens) + turns), true) {in_file} AS certain")
+        .selectExpr("*", f"lag(if((coalesce(certain, 0) + turns) % 2 = 1, line, NULL)) {in_file} AS open_since")
+        .where("closes AND follows_doubt AND open_since IS NOT NULL")
+    )
+    return settled.union(doubtful.select("upload_id", "open_since", "line")).toDF("upload_id", "first", "last")
+
+
+def _lines_of_large_files(texts: DataFrame, fields: Sequence[str], scratch: ExitStack) -> DataFrame:
+    """The lines are stored once, so that their numbers hold whatever becomes of an executor."""
+    placed = texts.selectExpr(_PATH, "_metadata.file_block_start AS block", "value AS record")
+    placed = placed.selectExpr("*", "monotonically_increasing_id() AS row", f"{_HAS_TEXT} AS has_text")
+    stored = materialize(placed.selectExpr("*", f"{_QUOTING} AS quoting"), opened="bool_or(quoting.opens)")
+    lines = scratch.enter_context(stored).frame
+
+    def lookup(frame: DataFrame) -> DataFrame:
+        return broadcast_if_small(scratch.enter_context(materialize(frame)).frame)
+
+    extent = named(size="count(*)", first_row="min(row)", first_text="min(if(has_text, row, NULL))")
+    blocks = (
+        lines.groupBy("upload_id", "block")
+        .agg(*extent)
+        .selectExpr("*", "sum(size) OVER (PARTITION BY upload_id ORDER BY block) - size - first_row AS shift")
+        .selectExpr("upload_id", "block", "shift - min(first_text + shift) OVER (PARTITION BY upload_id) AS shift")
+    )
+    records = lines.join(lookup(blocks), ["upload_id", "block"]).selectExpr("*", "row + shift AS line")
+    if stored.metrics["opened"]:
+        members = lookup(_multi_line_records(records).selectExpr("*", "explode(sequence(first, last)) AS line"))
+        whole = named(record=r"array_join(sort_array(collect_list(struct(line, record))).record, '\n')")
+        joined = records.join(members, ["upload_id", "line"]).groupBy("upload_id", "first").agg(*whole)
+        single = records.join(members, ["upload_id", "line"], "left_anti")
+        records = single.select("upload_id", "line", "record").union(joined)
+    records = records.where(_HAS_TEXT).selectExpr("upload_id", "line AS record_no", "record")
+    layouts = with_layout(records.where("record_no = 0"), F.col("record"), fields).drop("record_no", "record")
+    readable = records.join(lookup(layouts), "upload_id").where("record_no = 0 OR missing_columns = ''")
+    return take_fields(readable, fields)
+
+
+@contextmanager
+def export_lines(
+    spark: SparkSession,
+    locations: Sequence[str],
+    fields: Sequence[str] = RAW_FIELDS,
+    split_above: int = LARGEST_UNSPLIT_BYTES,
+) -> Iterator[DataFrame]:
+    """`upload_lines` for all files at or below the locations, for use within the block.
+
+    `upload_id` is a file's path, and `record_no` rises but may have gaps. Since Spark reads no
+    empty file, each file also has one row that holds nothing but its path.
+    """
 
+    def read(**options) -> DataFrame:
+        return spark.read.text(list(locations), recursiveFileLookup=True, **options)
 
-def _with_origin(records: DataFrame) -> DataFrame:
-    """Unless the export says otherwise, a record's file is its path and its order its place there."""
-    place = F.struct(_PATH, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    source_row = F.col("source_row").try_cast("long") if "source_row" in records.columns else place
-    file_id = F.col("file_id" if "file_id" in records.columns else _PATH)
-    return records.select(source_row.alias("source_row"), file_id.alias("file_id"), *RAW_FIELDS)
+    whole, is_large = read(wholetext=True), F.col("_metadata.file_size") > split_above
+    lines = upload_lines(whole.where(~is_large).selectExpr(_PATH, "value AS content"), fields)
+    listed = [(path.replace(":///", ":/", 1),) for path in whole.inputFiles()]
+    with ExitStack() as scratch:
+        if estimated_bytes(whole) > split_above and not (large := read(lineSep="\n").where(is_large)).isEmpty():
+            lines = lines.unionByName(_lines_of_large_files(large, fields, scratch))
+        paths = local_frame(spark, listed, struct_of(upload_id=STRING)).coalesce(1)
+        yield lines.unionByName(paths, allowMissingColumns=True)
 
 
-def read_exports(spark: SparkSession, location: str, split_above: int = LARGEST_UNSPLIT_BYTES) -> DataFrame:
-    """The nine raw fields as text, taken by name, with `file_id` and `source_row`.
+def stream_exports(spark: SparkSession, folder: str, files_per_batch: int | None = 1000) -> DataFrame:
+    """The files that land at or below a folder, as a stream for `start_load`. None puts no limit on a batch."""
+    reader = files.arrivals(spark, folder).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).text(folder)
 
-    Fails if the location is absent or the header lacks required columns, naming them. A file whose
-    header differs from the others fails the job that reads it. An empty folder gives no rows.
-    """
-    files.require_input(spark, location)
-    first = files.first_data_file(spark, location)
-    if first is None:
-        return local_frame(spark, [], RAW_PRODUCTION)
-    header = spark.read.options(**CSV_DIALECT).csv(files.literal(first))
-    require_columns(header)
-    # Spark checks each file's header while it reads, but cannot if it had to number blank or repeated names.
-    has_numbered_names = any(name.endswith(str(place)) for place, name in enumerate(header.columns))
-    if has_numbered_names:
-        _require_one_header(spark, location)
-
-    def read(multi_line: bool) -> DataFrame:
-        options = {**CSV_DIALECT, "enforceSchema": has_numbered_names, "multiLine": multi_line}
-        return spark.read.schema(header.schema).options(**options).csv(location)
-
-    whole, is_large = read(multi_line=True), F.col("_metadata.file_size") > split_above
-    if whole.where(is_large).isEmpty():
-        return _with_origin(whole)
-    is_split = is_large & ~F.col(_PATH).isin(_files_with_unfinished_lines(spark.read.text(location).where(is_large)))
-    return _with_origin(whole.where(~is_split)).unionByName(_with_origin(read(multi_line=False).where(is_split)))
-
-
-def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Exports as they land in a folder. Their header must be the nine raw fields, in order."""
-    options = {**CSV_DIALECT, "enforceSchema": False, "multiLine": True, "maxFilesPerTrigger": files_per_batch}
-    records = files.arrivals(spark, folder).schema(RAW_EXPORT).options(**options).csv(folder)
-    return records.select(F.col(_PATH).alias("file_id"), *RAW_FIELDS)
-
-
-def write_exports(raw: DataFrame, folder: str) -> None:
-    """Issue archived raw records as exports again, in a new folder.
+
+def write_exports(raw: DataFrame, folder: str, *by: str) -> None:
+    """Issue archived raw records as exports again, in a new folder with subfolders for the columns `by`.
 
     Each export is a `file_id=N` folder of parts, so that a large one is written and read by many
     tasks. The `source_row` column keeps the order of the records.
     """
-    raw.write.options(**CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_PART).partitionBy("file_id").csv(folder)
+    raw.write.options(**CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_PART).partitionBy(*by, "file_id").csv(folder)

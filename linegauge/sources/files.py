@@ -4,7 +4,6 @@ import bisect
 import itertools
 import re
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -46,21 +45,6 @@ def arrivals(spark: SparkSession, folder: str) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def first_data_file(spark: SparkSession, location: str) -> str | None:
-    """A file at or below a location that is neither empty nor hidden, without listing them all."""
-    system, _ = _resolve(spark, location)
-
-    def data_files(entries) -> Iterator[str]:
-        for entry in entries:
-            path = entry.getPath()
-            if entry.isDirectory():
-                yield from data_files(e for e in system.listStatus(path) if e.getPath().getName()[0] not in "._")
-            elif entry.getLen():
-                yield path.toString()
-
-    return next(data_files(_glob(spark, location)), None)
-
-
 def literal(path: str) -> str:
     """A pattern that matches just this path."""
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)

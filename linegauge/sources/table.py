@@ -23,6 +23,10 @@ MONTH_ID = "coalesce(date_id div 100, 0)"
 # An aggregate: the months of some dated rows. The calendar bounds their number.
 MONTHS_TOUCHED = f"collect_set({MONTH_ID})"
 
+# So many small batches of one month are merged into one, and so are as many of those in turn.
+MERGED_AT_ONCE = 12
+SMALL_BATCH_ROWS = 1_000_000
+
 
 class Mark(NamedTuple):
     """Names one write of one writer, so that repeating it after a failure has no effect."""
@@ -33,17 +37,35 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class _Content:
-    """What a version file holds. `marks` has the last sequence number of each writer."""
+    """What a version file holds.
+
+    `marks` has the last sequence number of each writer, and `small` says for each folder of few
+    rows how often those have been merged.
+    """
 
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
     max_key: int | None = None
     marks: dict[str, int] = field(default_factory=dict)
+    small: dict[str, int] = field(default_factory=dict)
 
     @property
     def has_files(self) -> bool:
         return bool(self.folders or self.attached)
 
+    def folders_of(self, months: Collection[int] | None) -> list[str]:
+        endings = "" if months is None else tuple(f"/month_id={month}" for month in months)
+        return [folder for folder in self.folders if folder.endswith(endings)]
+
+    def without(self, folders: Collection[str]) -> "_Content":
+        gone = set(folders)
+        small = {folder: merges for folder, merges in self.small.items() if folder not in gone}
+        return replace(self, folders=[folder for folder in self.folders if folder not in gone], small=small)
+
+    def including(self, folders: list[str], rows: int, merges: int = 0) -> "_Content":
+        small = dict.fromkeys(folders, merges) if rows < SMALL_BATCH_ROWS else {}
+        return replace(self, folders=self.folders + folders, small=self.small | small)
+
 
 class Table:
     """One version of a table. It moves on only with its own writes.
@@ -76,18 +98,21 @@ class Table:
         if content.attached:
             rows = self.spark.read.schema(self.spec.schema).parquet(content.attached)
             parts.append(rows if months is None else rows.where(F.expr(MONTH_ID).isin(*months)))
-        if content.folders:
+        if folders := content.folders_of(months):
             data = f"{self.location}/data"
             schema = extended(self.spec.schema, batch=STRING, month_id=BIGINT)
             reader = self.spark.read.schema(schema).option("basePath", data)
-            rows = reader.parquet(*(f"{data}/{folder}" for folder in content.folders))
+            rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
             rows = rows if months is None else rows.where(F.col("month_id").isin(*months))
             parts.append(rows.drop("batch", "month_id"))
         return union_all(parts) if parts else local_frame(self.spark, [], self.spec.schema)
 
     def max_key(self) -> int | None:
-        """The highest key. Once known it is carried from version to version without a scan."""
-        if self._content.max_key is None and self.has_files:
+        """The highest key that the table has held since its last reset, even if that row is gone.
+
+        Once known it is carried from version to version without a scan.
+        """
+        if self._content.max_key is None and self.has_files and self.spec.key:
             self._content = replace(self._content, max_key=self.read().agg(F.max(self.spec.key)).first()[0])
         return self._content.max_key
 
@@ -117,20 +142,23 @@ class Table:
         if not self.spec.dated:
             return write_observed(rows, folder, metrics)
         rows = rows.withColumn("month_id", F.expr(MONTH_ID))
-        return write_observed(rows, folder, {**metrics, "months": MONTHS_TOUCHED}, ["month_id"], ["date_id"])
+        order = ["date_id", *self.spec.order]
+        return write_observed(rows, folder, {**metrics, "months": MONTHS_TOUCHED}, ["month_id"], order)
 
     def commit(self, batch: Written, mark: Mark | None = None) -> int:
         """Show a staged batch beside the stored rows. Returns the number of rows added."""
         if self.has_seen(mark) or not batch.rows:
             batch.folder.remove()
             return 0
-        return self._add(self._content, batch, mark)
+        self._add(self._content, batch, mark)
+        self._merge_small_batches()
+        return batch.rows
 
     def append(self, frame: DataFrame, mark: Mark | None = None) -> int:
         return 0 if self.has_seen(mark) else self.commit(self.stage(frame), mark)
 
     def replace(self, frame: DataFrame, mark: Mark | None = None) -> int:
-        return 0 if self.has_seen(mark) else self._add(_Content(), self.stage(frame), mark)
+        return 0 if self.has_seen(mark) else self._add(_Content(max_key=self.max_key()), self.stage(frame), mark)
 
     def rewrite(
         self, months: Collection[int] | None, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None
@@ -141,9 +169,8 @@ class Table:
         """
         if months is None or self._content.attached or self.has_seen(mark):
             return self.replace(change(self.read()), mark)
-        endings = tuple(f"/month_id={month}" for month in months)
-        others = [folder for folder in self._content.folders if not folder.endswith(endings)]
-        return self._add(_Content(others), self.stage(change(self.read(months))), mark)
+        others = replace(self._content.without(self._content.folders_of(months)), max_key=self.max_key())
+        return self._add(others, self.stage(change(self.read(months))), mark)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark | None = None
@@ -164,14 +191,32 @@ class Table:
         return [folder for folder in folders if folder[folder.rindex("batch=") :] not in live]
 
     def _add(self, kept: _Content, batch: Written, mark: Mark | None) -> int:
-        name, highest = batch.folder.name, batch.metrics.get("max_key")
+        name = batch.folder.name
         added = [f"{name}/month_id={month}" for month in batch.metrics["months"]] if self.spec.dated else [name]
-        if kept.has_files:
-            highest = None if None in (highest, kept.max_key) else max(highest, kept.max_key)
+        keys = {kept.max_key, batch.metrics.get("max_key")} - {None}
+        highest = None if kept.has_files and kept.max_key is None else max(keys, default=None)
         marks = {**self._content.marks, **({mark.writer: mark.sequence} if mark else {})}
-        self._publish(replace(kept, folders=kept.folders + added, max_key=highest, marks=marks))
+        self._publish(replace(kept.including(added, batch.rows), max_key=highest, marks=marks))
         return batch.rows
 
+    def _merge_small_batches(self) -> None:
+        """Keep the number of folders logarithmic in the number of small appends, as a stream makes them."""
+        peers: dict[tuple[str, int], list[str]] = {}
+        for folder, merges in self._content.small.items():
+            peers.setdefault((folder.partition("/")[2], merges), []).append(folder)
+        for (month, merges), folders in peers.items():
+            if len(folders) >= MERGED_AT_ONCE:
+                data = f"{self.location}/data"
+                # The files are taken as they are, with any column that this spec does not name.
+                rows = self.spark.read.parquet(*(f"{data}/{folder}" for folder in folders), mergeSchema=True)
+                merged, layout = files.OwnFolder(self.spark, data, "batch="), ()
+                if self.spec.dated:
+                    rows = rows.withColumn("month_id", F.expr(MONTH_ID))
+                    layout = ["month_id"], ["date_id", *self.spec.order]
+                written = write_observed(rows.coalesce(1), merged, {}, *layout)
+                name = f"{merged.name}/{month}".rstrip("/")
+                self._publish(self._content.without(folders).including([name], written.rows, merges + 1))
+
     def _publish(self, content: _Content) -> None:
         text = json.dumps(asdict(content))
         if not files.publish_note(self.spark, f"{self.location}/versions", self.version + 1, text):

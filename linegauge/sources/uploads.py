@@ -1,91 +1,95 @@
-"""CSV files from shop-floor terminals: many small ones, each with a header of its own.
+"""CSV text, with each file taken by a header of its own.
 
-Spark's CSV source gives all files of a read one layout. Uploads are therefore taken as rows of
-(upload_id, content) and cut up with built-in string functions. Only the lines of an unusually
-large upload are shuffled, so that the work on its fields is not left to one task.
+Spark's CSV source gives all files of a read one layout and one line ending, and lets an unclosed
+quote swallow the rest of a file. Files are therefore cut up with built-in string functions.
+
+Every line ends in LF or CRLF. A line that ends inside a quoted field goes on to the line that
+properly closes the field. If none does, it is a record by itself and hides nothing after it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.functions.parsing import parse_text
 from linegauge.schemas import RAW_FIELDS
-from linegauge.sources.files import arrivals, require_input
-
-LARGEST_UNSPREAD_BYTES = 2**20
-
-_FILE_AS_UPLOAD = ("_metadata.file_path AS upload_id", "value AS content")
 
-# Quotes count only at the start of a field, so a stray one cannot swallow the records after it.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_QUOTED = r'(?:"[^"\n]*+")'
+_SOUND_FIELD = rf'(?:{_QUOTED}++|[^",\n]*+)'
+_END_OF_FIELD = rf'[^"\n]*+"{_QUOTED}*+'
+# The first, a middle and the last line of a record that has line breaks in its fields.
+OPENING_LINE = rf'(?=[^"\n]*+")(?:{_SOUND_FIELD},)*+{_QUOTED}*+"[^"\n]*+'
+INNER_LINE = rf'(?:{_END_OF_FIELD},{OPENING_LINE}|(?:[^"\n]++|"")*+)'
+CLOSING_LINE = rf"{_END_OF_FIELD}(?:,{_SOUND_FIELD})*+\r?+"
 
+_RECORD = (
+    r"\G(?:\A\x{FEFF})?+(?:\r?\n)*+(?!\r?\z)"
+    rf"({OPENING_LINE}\n(?:{INNER_LINE}\n)*+{CLOSING_LINE}(?=\n|\z)|[^\n]++)"
+)
+# Quotes count only at the start of a field.
+_FIELD = r'\G((?:"[^"]*+")*+[^,]*+),'
 
-def read_upload_folder(spark: SparkSession, location: str) -> DataFrame:
-    """One row for each file that is not empty, with its path as `upload_id`."""
-    require_input(spark, location)
-    return spark.read.text(location, wholetext=True).selectExpr(*_FILE_AS_UPLOAD)
 
-
-def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """As `read_upload_folder`, for files as they land."""
-    texts = arrivals(spark, folder).option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
-    return texts.selectExpr(*_FILE_AS_UPLOAD)
-
-
-def _fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def _fields(record: str) -> Column:
+    bare = F.expr(rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})")
+    quoted = F.regexp_extract_all(F.concat(bare, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(F.col(record).contains('"'), quoted).otherwise(F.split(bare, ","))
 
 
 def _unquoted(field: str) -> str:
     return f"""if({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def _with_header(uploads: DataFrame) -> DataFrame:
-    fields = _fields(F.nullif(F.regexp_extract("content", _RECORD, 1), F.lit("")))
-    names = F.expr(f"coalesce(transform(_header, name -> {_unquoted('name')}), array())")
-    return uploads.withColumn("_header", fields).withColumn("_header", names)
+def with_layout(files: DataFrame, header: Column, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """Add `header_fields`, the `missing_columns` in one text, and the place of each field as `_NAME`."""
+    names = f"coalesce(transform(_names, name -> {_unquoted('name')}), array())"
+    layout = {
+        "header_fields": F.array_size("_names"),
+        "missing_columns": F.array_join(F.array_except(F.lit(sorted(RAW_FIELDS)), "_names"), ","),
+        **{f"_{field}": F.expr(f"int(array_position(_names, '{field}')) - 1") for field in fields},
+    }
+    split = files.withColumn("_names", header).withColumn("_names", _fields("_names"))
+    return split.withColumn("_names", F.expr(names)).withColumns(layout).drop("_names")
 
 
-def _missing_columns() -> Column:
-    return F.array_except(F.lit(sorted(RAW_FIELDS)), "_header")
+def take_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Cut each `record` up by the layout of its file."""
+    return (
+        records.withColumn("_fields", _fields("record"))
+        .withColumns({field: F.expr(_unquoted(f"get(_fields, _{field})")) for field in fields})
+        .withColumns({field: parse_text(field) for field in fields})
+        .selectExpr("upload_id", "header_fields", "missing_columns", "bigint(record_no) AS record_no", *fields)
+    )
+
+
+def _first_record() -> Column:
+    return F.nullif(F.regexp_extract("content", _RECORD, 1), F.lit(""))
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Per upload: the size of its header, the required names it lacks, and whether it has them all."""
-    missing = F.array_join(_missing_columns(), ",").alias("missing_columns")
-    checked = _with_header(uploads).select("upload_id", F.array_size("_header").alias("header_fields"), missing)
+    checked = with_layout(uploads, _first_record()).select("upload_id", "header_fields", "missing_columns")
     return checked.withColumn("is_accepted", F.col("missing_columns") == "")
 
 
-def _split_into_lines(uploads: DataFrame) -> DataFrame:
-    """Each line still as text, with the places of the nine raw fields in it."""
-    lines = F.when(F.col("is_accepted"), F.regexp_extract_all("content", F.lit(_RECORD), 1))
-    places = {f"_{field}": F.expr(f"int(array_position(_header, '{field}')) - 1") for field in RAW_FIELDS}
-    numbered = F.posexplode(F.coalesce(lines, F.lit([""]))).alias("record_no", "_line")
-    checked = _with_header(uploads).withColumns({"is_accepted": F.array_size(_missing_columns()) == 0, **places})
-    return checked.select("upload_id", "is_accepted", *places, numbered)
-
-
-def upload_lines(uploads: DataFrame, spread_above: int = LARGEST_UNSPREAD_BYTES) -> DataFrame:
-    """Every upload's header as `record_no` 0, followed by its records if it `is_accepted`.
+def upload_lines(uploads: DataFrame, fields: Sequence[str] = RAW_FIELDS, spread_above: int | None = None) -> DataFrame:
+    """For rows of (upload_id, content): the header as `record_no` 0, then the records if no column is missing.
 
     Fields are taken by header name, the first if a name repeats. They stay untrimmed text, and
-    are null if they are absent or a missing token.
+    are null if they are absent or a missing token. With `spread_above`, the records of uploads of
+    more bytes are shared among tasks, at the price of a shuffle.
     """
-    is_large = F.octet_length("content") > spread_above
-    spread = _split_into_lines(uploads.where(is_large)).repartition("upload_id", "record_no")
-    return (
-        _split_into_lines(uploads.where(~is_large))
-        .unionByName(spread)
-        .withColumn("_fields", _fields(F.col("_line")))
-        .withColumns({field: F.expr(_unquoted(f"get(_fields, _{field})")) for field in RAW_FIELDS})
-        .withColumns({field: parse_text(field) for field in RAW_FIELDS})
-        .selectExpr("upload_id", "is_accepted", "bigint(record_no) AS record_no", *RAW_FIELDS)
-    )
+    records = F.when(F.col("missing_columns") == "", F.regexp_extract_all("content", F.lit(_RECORD), 1))
+    numbered = F.posexplode(F.coalesce(records, F.lit([""]))).alias("record_no", "record")
+    files = with_layout(uploads.select("upload_id", "content"), _first_record(), fields)
+    lines = files.withColumn("size", F.octet_length("content")).select("*", numbered)
+    if spread_above is not None:
+        lines = lines.repartition("upload_id", F.when(F.col("size") > spread_above, F.col("record_no")))
+    return take_fields(lines, fields)
 
 
-def upload_records(uploads: DataFrame, spread_above: int = LARGEST_UNSPREAD_BYTES) -> DataFrame:
+def upload_records(uploads: DataFrame, spread_above: int | None = None) -> DataFrame:
     """The records of the uploads whose header has all nine raw fields, numbered from 1 in each."""
-    return upload_lines(uploads, spread_above).where("record_no > 0").drop("is_accepted")
+    lines = upload_lines(uploads, spread_above=spread_above)
+    return lines.where("record_no > 0").drop("header_fields", "missing_columns")

@@ -1,5 +1,8 @@
 """Turning the live feed into tables: cleaned, or with resent records taken out."""
 
+import heapq
+from itertools import batched, chain, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,14 +14,23 @@ from linegauge.operators import cleaning
 from linegauge.operators.merging import add_up
 from linegauge.runtime import Written, broadcast_if_few, materialize, run_together
 from linegauge.schemas import BIGINT, RAW_FIELDS, STRING, UNIT_FEED, UNIT_RECORD, TableSpec, extended, struct_of
-from linegauge.sources.table import MONTHS_TOUCHED, Mark
+from linegauge.sources.table import MONTHS_TOUCHED, Mark, Table
 from linegauge.sources.warehouse import Warehouse
 from linegauge.streaming.runner import start_job
 
 CLEANED_FEED = TableSpec("cleaned_feed", extended(UNIT_FEED, date_id=BIGINT), dated=True)
 FEED_AUDIT = TableSpec("feed_audit", struct_of(line_label=STRING, **dict.fromkeys(cleaning.AUDIT_COUNTS, BIGINT)))
-# A record without a time is kept under date_id 0.
-DISTINCT_FEED = TableSpec("distinct_feed", extended(UNIT_RECORD, date_id=BIGINT, fingerprint=BIGINT), dated=True)
+# Records without a time are kept under the date_ids 0 to 99, by their fingerprint.
+DISTINCT_FEED = TableSpec(
+    "distinct_feed",
+    extended(UNIT_RECORD, date_id=BIGINT, slot=BIGINT, fingerprint=BIGINT),
+    dated=True,
+    order=("slot",),
+)
+
+# A record's place in the order of the table: its minute, or without a time a part of its fingerprint.
+_SLOT = "coalesce(unix_seconds(timestamp) div 60, pmod(fingerprint, 10000))"
+_MOST_RANGES = 64
 
 
 def start_cleaning(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -39,26 +51,39 @@ def start_cleaning(feed: DataFrame, warehouse: Warehouse, every: str | None = No
     return start_job(judged, warehouse, "cleaning", clean, every)
 
 
-def _not_among(arrived: Written, stored: DataFrame) -> DataFrame:
-    """Fingerprints narrow the stored rows down to likely copies, and the fields themselves decide."""
-    new = arrived.frame
-    suspects = stored.join(broadcast_if_few(new.select("fingerprint"), arrived.rows), "fingerprint", "left_semi")
-    is_copy = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in ("fingerprint", *RAW_FIELDS)))
-    return new.alias("new").join(suspects.alias("old"), is_copy, "left_anti")
+def _near(table: Table, rows: Written) -> DataFrame:
+    """The stored rows around the slots of some others, by a filter that skips folders, row groups and pages."""
+    slots = sorted(rows.metrics["slots"])
+    gaps = (gap for gap in pairwise(slots) if gap[1] - gap[0] > 1)
+    widest = sorted(heapq.nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [*slots[:1], *chain.from_iterable(widest), *slots[-1:]]
+    ranges = [f"slot BETWEEN {first} AND {last}" for first, last in batched(edges, 2)]
+    # Rows that were stored before there were slots have none.
+    return table.read(rows.metrics["months"]).where(" OR ".join([*ranges, "slot IS NULL"]))
+
+
+def _with_fingerprints(stored: DataFrame, wanted: Written) -> DataFrame:
+    return stored.join(broadcast_if_few(wanted.frame.select("fingerprint"), wanted.rows), "fingerprint", "left_semi")
 
 
 def start_dropping_resent(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each distinct record to `distinct_feed` once, however late a copy of it comes.
 
     No watermark can bound that, so the table itself is the memory and nothing piles up in a state
-    store. A copy has the date of its original, and so a batch reads only the dates that it holds.
+    store. A copy has the time of its original, so a batch probes only the stored fingerprints around
+    its own minutes. Whole rows are read only around the hits, and their fields decide.
     """
-    keys = date_id_of(), F.xxhash64(*RAW_FIELDS).alias("fingerprint")
+    where = {"months": MONTHS_TOUCHED, "slots": "collect_set(slot)"}
+    is_copy = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in ("fingerprint", *RAW_FIELDS)))
 
     def pass_on(batch: DataFrame, mark: Mark) -> None:
-        table, records = warehouse.table(DISTINCT_FEED), batch.distinct().select("*", *keys).fillna(0, "date_id")
-        with materialize(records, months=MONTHS_TOUCHED, dates="collect_set(date_id)") as arrived:
-            stored = table.read(arrived.metrics["months"]).where(F.col("date_id").isin(arrived.metrics["dates"]))
-            table.append(_not_among(arrived, stored), mark)
+        table = warehouse.table(DISTINCT_FEED)
+        records = batch.distinct().withColumn("fingerprint", F.xxhash64(*RAW_FIELDS)).withColumn("slot", F.expr(_SLOT))
+        records = records.withColumn("date_id", F.coalesce(date_id_of(), F.expr("slot div 100")))
+        with materialize(records, **where) as arrived:
+            probed = _with_fingerprints(_near(table, arrived).select("date_id", "slot", "fingerprint"), arrived)
+            with materialize(probed, **where) as hits:
+                suspects = _with_fingerprints(_near(table, hits), hits)
+                table.append(arrived.frame.alias("new").join(suspects.alias("old"), is_copy, "left_anti"), mark)
 
     return start_job(feed.select(*RAW_FIELDS), warehouse, "distinct", pass_on, every)

@@ -2,44 +2,53 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linegauge.operators.cleaning import require_columns
 from linegauge.plans.dimensions import apply_operator_changes
-from linegauge.plans.loading import LoadOptions, load_records, load_uploads
-from linegauge.schemas import DIM_OPERATOR, RAW_FIELDS
+from linegauge.plans.loading import LoadOptions, load_files
+from linegauge.schemas import DIM_OPERATOR, STAR_TABLES
+from linegauge.sources import files
+from linegauge.sources.exports import stream_exports
 from linegauge.sources.table import Mark
 from linegauge.sources.warehouse import Warehouse
-from linegauge.streaming.runner import start_job
+from linegauge.streaming.runner import files_of_batch, has_started, start_job
+
+_LOAD = "load"
 
 
 def start_load(
     exports: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions(), every: str | None = None
 ) -> StreamingQuery:
-    """Load each export once, by the rules of the batch load. A file must arrive within one batch.
+    """Load each file of `stream_exports` once, with the reader and the rules of the batch load.
 
-    Every file's outcome goes to the load report.
+    Every file's outcome goes to the load report. One that is empty, lacks columns or is refused
+    does not hold up the others. The parts of an export must arrive within one batch.
     """
-    require_columns(exports, ["file_id", *RAW_FIELDS])
+    warehouse.require(*STAR_TABLES)
 
-    def load(batch: DataFrame, mark: Mark) -> None:
-        records = batch.select(F.monotonically_increasing_id().alias("source_row"), "file_id", *RAW_FIELDS)
-        load_records(records, warehouse, replace(options, mark=mark))
+    def load(_: DataFrame, mark: Mark) -> None:
+        landed = files_of_batch(warehouse, _LOAD, mark.sequence)
+        load_files([files.literal(path) for path in landed], warehouse, replace(options, mark=mark))
 
-    return start_job(exports, warehouse, "load", load, every)
+    return start_job(exports, warehouse, _LOAD, load, every)
 
 
-def start_upload_load(
-    uploads: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions(), every: str | None = None
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    warehouse_location: str,
+    options: LoadOptions = LoadOptions(),
+    every: str | None = None,
 ) -> StreamingQuery:
-    """As `start_load`, for uploads. One with a faulty header is reported and does not hold up the others."""
-
-    def load(batch: DataFrame, mark: Mark) -> None:
-        load_uploads(batch, warehouse, replace(options, mark=mark))
+    """Load the backlog of a landing folder as one batch, and then start loading files as they arrive.
 
-    return start_job(uploads, warehouse, "uploads", load, every)
+    Both share one record of progress, so no file is loaded twice at the handover or after a restart.
+    """
+    warehouse = Warehouse(spark, warehouse_location)
+    if not has_started(warehouse, _LOAD):
+        start_load(stream_exports(spark, folder, files_per_batch=None), warehouse, options).awaitTermination()
+    return start_load(stream_exports(spark, folder), warehouse, options, every)
 
 
 def start_operator_updates(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,19 +25,25 @@ def scattered_by(column: str, deliveries: int = DEFAULT_DELIVERIES) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(deliveries))
 
 
-def replay(frame: DataFrame, delivery: Column, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Deliver the rows, unchanged, in ascending order of `delivery`.
+def deliver(spark: SparkSession, write: Callable[[str], None], start: Callable[[str], StreamingQuery]) -> None:
+    """Let `write` fill a folder with subfolders `delivery=N`, and land those in a second folder in ascending order.
 
-    The job is started for each delivery and stops after it, just as it does on a schedule.
+    The job is started on that folder for each delivery and stops after it, just as it does on a schedule.
     """
-    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession, "replay")
+    folder = scratch_folder(spark, "replay")
     waiting, arrived = f"{folder.path}/waiting", f"{folder.path}/arrived"
     try:
-        frame.withColumn("delivery", delivery).write.options(**PARQUET_OPTIONS).partitionBy("delivery").parquet(waiting)
+        write(waiting)
         numbered = {int(path.rsplit("=", 1)[1]): path for path in files.matches(spark, f"{waiting}/delivery=*")}
         for number in sorted(numbered):
             if not files.move(spark, numbered[number], f"{arrived}/{number}"):
                 raise OSError(f"Could not deliver {numbered[number]}")
-            start(read_arrivals(spark, arrived, frame.schema)).awaitTermination()
+            start(arrived).awaitTermination()
     finally:
         folder.remove()
+
+
+def replay(frame: DataFrame, delivery: Column, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Deliver the rows, unchanged and as Parquet, in ascending order of `delivery`."""
+    spark, writer = frame.sparkSession, frame.withColumn("delivery", delivery).write.options(**PARQUET_OPTIONS)
+    deliver(spark, writer.partitionBy("delivery").parquet, lambda at: start(read_arrivals(spark, at, frame.schema)))

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,30 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType, **option
     return files.arrivals(spark, folder).schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.location}/_streams/{name}"
+
+
+def has_started(warehouse: Warehouse, name: str) -> bool:
+    return bool(files.matches(warehouse.spark, files.literal(_checkpoint(warehouse, name))))
+
+
+def files_of_batch(warehouse: Warehouse, name: str, number: int) -> list[str]:
+    """The paths in a batch of a job that reads one folder.
+
+    They come from the job's checkpoint, because an empty file gives the batch no row.
+    """
+    spark, checkpoint = warehouse.spark, _checkpoint(warehouse, name)
+
+    def last_entry(batch: int) -> int:
+        return json.loads(files.read_text(spark, f"{checkpoint}/offsets/{batch}").splitlines()[-1])["logOffset"]
+
+    first, last = last_entry(number - 1) + 1 if number else 0, last_entry(number)
+    logs = [f"{files.literal(checkpoint)}/sources/0/{{{entry},{entry}.compact}}" for entry in range(first, last + 1)]
+    listed = spark.read.schema("path string, batchId long").json(logs).where(f"batchId >= {first}")
+    return sorted({unquote(path) for path, _ in listed.collect()})
+
+
 def start_job(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -31,7 +56,7 @@ def start_job(
     The job runs at the interval `every`, such as "1 minute". Without one it takes what has
     arrived and stops. Its checkpoint lies in the warehouse, beside the tables it belongs to.
     """
-    checkpoint = f"{warehouse.location}/_streams/{name}"
+    checkpoint = _checkpoint(warehouse, name)
 
     @cache
     def writer() -> str:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,37 @@ from pyspark.sql import functions as F
 
 from linegauge.errors import MissingColumnsError, MissingInputError
 from linegauge.functions.parsing import MISSING_TOKENS
+from linegauge.plans.loading import LOAD_REPORT, LoadOptions, run_load
 from linegauge.queries import loads, records
 from linegauge.queries.shared_sql import CLEANING, IS_UUID, overflows
-from linegauge.schemas import CSV_FILES, MEASURES, RAW_FIELDS, STRING, struct_of
+from linegauge.schemas import CSV_FILES, FACT_PRODUCTION, MEASURES, RAW_FIELDS, STRING, struct_of
 from linegauge.sources.csv_output import current_csv_folder, publish_csv_folder, read_csv
-from linegauge.sources.exports import read_exports
+from linegauge.sources.exports import export_lines
 from linegauge.sources.uploads import upload_records
-from tests.support import HEADER, assert_same_rows, csv_text, frame_of, raw, rows_of, run_sql, values_of, write_tables
+from linegauge.streaming.loading import watch_folder
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    csv_text,
+    engine,
+    frame_of,
+    raw,
+    rows_of,
+    run_sql,
+    values_of,
+    write_tables,
+)
+
+
+def read_exports(spark, folder: Path, split_above: int = 10**6) -> list:
+    """The records in the order of files and lines, each with the task that cut it up."""
+    with export_lines(spark, [str(folder)], split_above=split_above) as lines:
+        found = lines.where("record_no > 0").selectExpr("*", "spark_partition_id() AS task").collect()
+    return sorted(found, key=lambda row: (row.upload_id, row.record_no))
+
+
+def fields_of(*rows) -> list[tuple]:
+    return [tuple(row[field] for field in RAW_FIELDS) for row in rows]
 
 
 def read_uploads_in_python(folder: str) -> dict[int, tuple[list[str], list[dict]]]:
@@ -82,7 +107,7 @@ def test_the_records_of_a_large_upload_are_spread_over_tasks(spark, setting):
 
 def test_export_fields_are_taken_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text(raw(1, note='"x\ny"'), columns=("note", *RAW_FIELDS[::-1])))
-    assert rows_of(read_exports(spark, str(tmp_path)).select(*RAW_FIELDS)) == [tuple(raw(1)[f] for f in RAW_FIELDS)]
+    assert fields_of(*read_exports(spark, tmp_path)) == fields_of(raw(1))
 
 
 @pytest.mark.parametrize("split_above", [0, 10**6], ids=["split", "whole"])
@@ -97,36 +122,67 @@ def test_export_fields_are_taken_by_name(spark, tmp_path):
 )
 def test_exports_from_other_tools_are_read(spark, tmp_path, text, split_above):
     (tmp_path / "[a] b.csv").write_bytes(text.encode())
-    exports = read_exports(spark, str(tmp_path), split_above)
-    assert rows_of(exports.select(*RAW_FIELDS)) == [tuple(raw(1)[field] for field in RAW_FIELDS)]
+    assert fields_of(*read_exports(spark, tmp_path, split_above)) == fields_of(raw(1))
 
 
-def test_absent_exports_and_columns_are_named(spark, tmp_path):
+def test_absent_exports_and_the_columns_that_any_one_lacks_are_named(spark, warehouse, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
-        read_exports(spark, str(tmp_path / "nowhere"))
-    (tmp_path / "a.csv").write_text(HEADER.replace("timestamp", "time").replace("engine_id", "Engine_ID"))
-    with pytest.raises(MissingColumnsError, match="engine_id, timestamp$"):
-        read_exports(spark, str(tmp_path))
+        run_load(spark, str(tmp_path / "nowhere"), warehouse.location)
+    (tmp_path / "a.csv").write_text(csv_text(raw(1)))
+    (tmp_path / "b.csv").write_text(HEADER.replace("timestamp", "time").replace("engine_id", "Engine_ID"))
+    with pytest.raises(MissingColumnsError, match="b.csv lacks required columns: engine_id, timestamp$"):
+        run_load(spark, str(tmp_path / "*.csv"), warehouse.location)
+    assert not list(Path(warehouse.location).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("extra, error", [((), "header does not conform"), (("",), "different headers")])
-def test_an_export_with_another_layout_is_never_read_by_position(spark, tmp_path, extra, error):
-    (tmp_path / "a.csv").write_text(csv_text(raw(1), columns=extra + RAW_FIELDS))
+@pytest.mark.parametrize("split_above", [0, 10**6], ids=["split", "whole"])
+@pytest.mark.parametrize("extra", [(), ("",)])
+def test_an_export_with_another_layout_is_never_read_by_position(spark, tmp_path, extra, split_above):
+    (tmp_path / "a.csv").write_text(csv_text(raw(1)))
     (tmp_path / "b.csv").write_text(csv_text(raw(2), columns=extra + RAW_FIELDS[::-1]))
-    with pytest.raises(Exception, match=error):
-        read_exports(spark, str(tmp_path)).collect()
+    assert fields_of(*read_exports(spark, tmp_path, split_above)) == fields_of(raw(1), raw(2))
 
 
-@pytest.mark.parametrize("note, is_split", [('"a,""b"', True), ('"a\nb"', False)])
-def test_a_large_export_is_split_unless_a_field_spans_lines(spark, setting, tmp_path, note, is_split):
+@pytest.mark.parametrize("note", ['"a,""b"', '"a\nb"', '"\n"', '5" bolt', '"never closed'])
+def test_a_large_export_is_split_whatever_its_quotes(spark, setting, tmp_path, note):
     setting("spark.sql.files.maxPartitionBytes", 4096)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     lines = [raw(number, operator_id=str(number), note=note) for number in range(500)]
     (tmp_path / "large.csv").write_text(csv_text(*lines, columns=(*RAW_FIELDS, "note")))
     (tmp_path / "small.csv").write_text(csv_text(raw(1, operator_id="500", note='"\n"'), columns=(*RAW_FIELDS, "note")))
-    exports = read_exports(spark, str(tmp_path), split_above=1000).selectExpr("*", "spark_partition_id() AS task")
-    found = sorted(exports.collect(), key=lambda row: row.source_row)
+    found = read_exports(spark, tmp_path, split_above=1000)
     assert [int(row.operator_id) for row in found] == list(range(501))
-    assert (len({row.task for row in found[:500]}) > 1) == is_split
+    assert len({row.task for row in found[:500]}) > 1
+
+
+def test_the_size_of_a_file_never_changes_a_record_however_damaged_it_is(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 700)
+    draw, parts = random.Random(6), ['"', '""', ",", "\n", "\r\n", "\r", "x", ',"', '",']
+    for number in range(6):
+        noise = draw.choices(parts, [number, 1, 2, 5, 1, 1, 3, 2, 2], k=2000)
+        (tmp_path / f"{number}.csv").write_bytes(("\n" * 200 * number + HEADER + "\n" + "".join(noise)).encode())
+    split, whole = (fields_of(*read_exports(spark, tmp_path, split_above)) for split_above in (0, 10**6))
+    assert split == whole and any("\n" in (record[0] or "") for record in whole)
+
+
+@pytest.mark.parametrize("split_above", [0, 10**6], ids=["split", "whole"])
+@pytest.mark.parametrize("way", ["csv", "uploads", "stream"])
+def test_no_way_of_loading_loses_a_record_or_a_file(spark, warehouse, tmp_path, way, split_above):
+    inbox, options = tmp_path / "in box", LoadOptions(split_above=split_above)
+    inbox.mkdir()
+    mixed = csv_text(*map(raw, range(10))).replace("\n", "\r\n").replace("\r\n", "\n", 4)
+    unclosed = csv_text(raw(10), raw(11, torque_value='"500'), *(raw(n, defect_flag='"True"') for n in range(12, 110)))
+    reordered = csv_text(raw(110, note="x"), columns=("note", *RAW_FIELDS[::-1]))
+    for name, text in {"a": mixed, "b": unclosed, "c [1] 100%": reordered, "d +": ""}.items():
+        (inbox / f"{name}.csv").write_bytes(text.encode())
+    if way == "stream":
+        watch_folder(spark, str(inbox), warehouse.location, options).awaitTermination()
+    else:
+        run_load(spark, str(inbox), warehouse.location, way, options)
+    assert values_of(warehouse.read(FACT_PRODUCTION), "engine_id") == [engine(n) for n in range(111) if n != 11]
+    report = warehouse.read(LOAD_REPORT).select("file_id", "status", "records_read", "facts_loaded")
+    outcomes = [("loaded", 10, 10), ("loaded", 100, 99), ("loaded", 1, 1), ("missing_columns", None, 0)]
+    assert [row[1:] for row in rows_of(report)] == outcomes
 
 
 def test_a_published_folder_takes_the_place_of_the_earlier_one(spark, tmp_path):

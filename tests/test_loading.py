@@ -3,28 +3,34 @@
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from linegauge.errors import ConstraintError, MissingColumnsError, MissingTablesError
+from linegauge.operators import screening
 from linegauge.operators.cleaning import clean_records
 from linegauge.operators.constraints import check_facts, orphan_keys
-from linegauge.operators.star import build_star
+from linegauge.operators.star import fact_rows, needed_dimensions
 from linegauge.plans import dimensions, loading, maintenance
+from linegauge.plans.archiving import archive_facts
+from linegauge.plans.detection import run_detection
 from linegauge.plans.loading import LOAD_REPORT, LoadOptions, load_records, run_load
 from linegauge.plans.quality import RAW_QUARANTINE, quarantine_records
 from linegauge.plans.staged_load import STAGED_QUARANTINE, load_staged
 from linegauge.schemas import (
+    DIM_DATE,
     DIM_MACHINE,
     DIM_OPERATOR,
     DIMENSIONS,
     FACT_PRODUCTION,
+    PRODUCTION_ANOMALIES,
     RAW_PRODUCTION,
     STAGED_FACTS,
     STAR_TABLES,
 )
 from linegauge.sources.inputs import read_staged
-from linegauge.sources.table import Mark
+from linegauge.sources.table import Mark, Table
 from linegauge.sources.warehouse import Warehouse
 from tests.support import (
     csv_text,
@@ -115,6 +121,37 @@ def test_a_finished_load_is_reported_again_but_not_repeated(warehouse, records):
     assert (again.facts_loaded, again.files.count(), versions(warehouse)) == (1, 1, before)
 
 
+def test_a_corrected_file_under_the_same_name_is_reported_as_loaded(warehouse, records):
+    options = LoadOptions(mark=Mark("monday"))
+    assert load_records(records(raw(1, assembly_line="6")), warehouse, options).files_refused == 1
+    for _ in range(2):
+        result = load_records(records(raw(1)), warehouse, options)
+        assert (result.facts_loaded, values_of(result.files, "status")) == (1, ["loaded"])
+    assert rows_of(warehouse.read(LOAD_REPORT).select("status", "facts_loaded")) == [("loaded", 1)]
+    assert warehouse.read(FACT_PRODUCTION).count() == 1
+
+
+def test_facts_that_fail_the_last_check_leave_nothing_in_the_warehouse(warehouse, records, monkeypatch):
+    monkeypatch.setattr(screening, "drop_rules", list)
+    with pytest.raises(ConstraintError, match="torque outside"):
+        load_records(records(raw(1, torque_value="1001")), warehouse)
+    assert not list(Path(warehouse.location).rglob("batch=*"))
+
+
+def test_a_repair_frees_no_id_and_leaves_every_log_entry_with_its_engine(spark, warehouse, records):
+    units = [raw(number, torque_value=str(500 + number * (number % 7))) for number in range(80)]
+    first, later = records(*units[:40]), records(*units[40:])
+    load_records(first, warehouse)
+    load_records(first, warehouse)
+    logged = run_detection(spark, warehouse.location).logged
+    assert maintenance.remove_reloaded_facts(warehouse) == 40
+    maintenance.compact(warehouse.table(FACT_PRODUCTION))
+    load_records(later, warehouse)
+    facts = warehouse.read(FACT_PRODUCTION)
+    assert values_of(facts, "production_id") == [*range(1, 41), *range(81, 121)]
+    assert warehouse.read(PRODUCTION_ANOMALIES).join(facts, FACT_PRODUCTION.columns).count() == logged > 0
+
+
 def test_a_load_names_what_is_missing(spark, warehouse, records, tmp_path):
     with pytest.raises(MissingTablesError, match="fact_production"):
         load_records(records(raw(1)), Warehouse(spark, str(tmp_path / "elsewhere")))
@@ -125,10 +162,10 @@ def test_a_load_names_what_is_missing(spark, warehouse, records, tmp_path):
 
 def test_the_star_can_be_built_without_a_warehouse(spark, records):
     cleaned = clean_records(records(raw(1, assembly_line="4"), raw(2, operator_id="7", torque_value="")))
-    star = build_star(cleaned, frame_of(spark, [(8, 1, None)], DIM_MACHINE.schema))
-    assert rows_of(star.facts.select("machine_id", "operator_id", "date_id")) == [(9, 100, 20261102)]
-    assert rows_of(star.dates) == [tuple(day(date(2026, 11, 2)).values())]
-    assert rows_of(star.operators) == [(100, "Evening", "Junior")]
+    dates, machines, operators = needed_dimensions(cleaned, frame_of(spark, [(8, 1, None)], DIM_MACHINE.schema))
+    assert rows_of(fact_rows(cleaned, machines).select("machine_id", "operator_id", "date_id")) == [(9, 100, 20261102)]
+    assert rows_of(dates) == [tuple(day(date(2026, 11, 2)).values())]
+    assert rows_of(operators) == [(100, "Evening", "Junior")]
 
 
 def test_the_strict_gate_says_what_is_wrong(spark):
@@ -194,3 +231,29 @@ def test_a_repair_keeps_the_first_of_each_set_of_copies(spark, warehouse, monkey
     assert values_of(warehouse.read(FACT_PRODUCTION), "production_id") == [3, 4, 6]
     removed = warehouse.read(maintenance.REMOVED_FACTS)
     assert rows_of(removed.select("production_id", "kept_production_id")) == [(5, 3), (9, 3)]
+
+
+def test_archiving_that_stops_after_every_write_loses_nothing_and_frees_no_id(spark, warehouse, tmp_path, monkeypatch):
+    def publish_and_fail(table, content, publish=Table._publish):
+        publish(table, content)
+        raise InterruptedError
+
+    facts, archive = [fact(1, date_id=20260302), fact(2), fact(3)], Warehouse(spark, str(tmp_path / "archive"))
+    entries = [{"anomaly_id": row["production_id"], **row} for row in facts]
+    days = [day(date(2026, 3, 1)), day(date(2026, 3, 2))]
+    for spec, rows in {FACT_PRODUCTION: facts, PRODUCTION_ANOMALIES: entries, DIM_DATE: days}.items():
+        warehouse.table(spec).append(frame_of(spark, rows, spec.schema))
+    monkeypatch.setattr(Table, "_publish", publish_and_fail)
+    for _ in range(4):
+        with pytest.raises(InterruptedError):
+            archive_facts(spark, warehouse.location, archive.location, date(2026, 3, 2))
+        held = [
+            [values_of(store.read(spec), "production_id") for spec in (FACT_PRODUCTION, PRODUCTION_ANOMALIES)]
+            for store in (warehouse, archive)
+        ]
+        assert all(set(logged) <= set(stored) for stored, logged in held)
+    assert held == [[[1], [1]], [[2, 3], [2, 3]]]
+    assert archive_facts(spark, warehouse.location, archive.location, date(2026, 3, 2)) == 0
+    assert [warehouse.table(spec).next_key() for spec in (FACT_PRODUCTION, PRODUCTION_ANOMALIES)] == [4, 4]
+    with pytest.raises(ConstraintError, match="another place"):
+        archive_facts(spark, warehouse.location, f"{warehouse.location}/", date(2027, 1, 1))

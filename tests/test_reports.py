@@ -1,7 +1,7 @@
 """The quality report, the dashboard and the command line."""
 
 import csv
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -102,12 +102,37 @@ def test_a_day_of_work_from_the_command_line(spark, tmp_path, capsys):
     assert [line["production_id"] for line in csv.DictReader(part.read_text().splitlines())][:3] == ["42", "1", "2"]
 
 
-def test_an_audit_fails_for_a_log_entry_without_a_fact(spark, plant, caplog):
+def test_an_audit_finds_each_fault_of_the_log(spark, plant, caplog):
+    def entry(anomaly_id: int, production_id: int, **fields) -> dict:
+        labels = {"zscore_anomaly": True, "iforest_anomaly": False, "anomaly_type": "zscore"}
+        context = {"assembly_line": 1, "full_date": date(2026, 3, 1), "detected_at": datetime(2026, 3, 2)}
+        return {"anomaly_id": anomaly_id, **fact(production_id), **labels, **context, **fields}
+
+    plant.table(PRODUCTION_ANOMALIES).append(frame_of(spark, [entry(1, 1)], PRODUCTION_ANOMALIES.schema))
     assert main(["audit", plant.location]) == 0
-    entries = [{"anomaly_id": 1, **fact(1)}, {"anomaly_id": 2, **fact(77)}]
+    entries = [entry(1, 2), entry(2, 77), entry(3, 1, engine_id="abc"), entry(4, 1, detected_at=None)]
+    entries.append(entry(5, 1, anomaly_type="x" * 33))
     plant.table(PRODUCTION_ANOMALIES).append(frame_of(spark, entries, PRODUCTION_ANOMALIES.schema))
     assert main(["audit", plant.location]) == 1
-    assert caplog.messages[-1] == "production_anomalies.production_id breaks foreign_key in 1 rows"
+    assert caplog.messages[-1].split("; ") == [
+        "production_anomalies.detected_at breaks not_null in 1 rows",
+        "production_anomalies.engine_id breaks uuid in 1 rows",
+        "production_anomalies.anomaly_type breaks length in 1 rows",
+        "production_anomalies.anomaly_id breaks primary_key in 2 rows",
+        "production_anomalies.production_id breaks foreign_key in 1 rows",
+    ]
+
+
+def test_every_day_and_every_refused_file_is_printed(warehouse, tmp_path, capsys):
+    days = [str(date(2025, 1, 1) + timedelta(number)) for number in range(411)]
+    (tmp_path / "days.csv").write_text(csv_text(*(raw(1, timestamp=when) for when in days)))
+    for number in range(405):
+        (tmp_path / f"{number}.csv").write_text(csv_text(raw(1, assembly_line="6")))
+    assert main(["load", warehouse.location, str(tmp_path / "*.csv")]) == 0
+    assert capsys.readouterr().out.count("\trefused\t") == 405
+    assert main(["dashboard", warehouse.location]) == 0
+    trend = capsys.readouterr().out.split("torque_trend\n")[1].split("\n\n")[0]
+    assert [line.split("\t")[0] for line in trend.splitlines()] == ["full_date", *days]
 
 
 def test_a_failed_stage_stops_the_later_ones(plant, tmp_path):

@@ -14,18 +14,19 @@ from linegauge.plans.dimensions import TRACKED_OPERATORS
 from linegauge.plans.loading import LOAD_REPORT
 from linegauge.queries import streams, streams_sql
 from linegauge.queries.shared_sql import FEED_CLEANING
-from linegauge.schemas import FACT_PRODUCTION, UNIT_FEED
+from linegauge.schemas import FACT_PRODUCTION, RAW_FIELDS, UNIT_FEED
 from linegauge.sources.exports import stream_exports
 from linegauge.sources.inputs import read_table
 from linegauge.sources.table import Table
-from linegauge.sources.uploads import stream_upload_folder
 from linegauge.sources.warehouse import Warehouse
-from linegauge.streaming import alerts, feed, loading, scoring, summaries
+from linegauge.streaming import alerts, feed, incidents, loading, scoring, summaries
 from linegauge.streaming.replay import in_order_of, replay
 from tests.support import (
     assert_same_rows,
     csv_text,
     engine,
+    fact,
+    facts_of,
     frame_of,
     raw,
     rows_of,
@@ -81,8 +82,9 @@ def replay_with_failures(spark, tmp_path, awkward_folder, failing_once):
         (summaries.start_sliding_torque, summaries.LIVE_TORQUE_WINDOWS, streams_sql.TORQUE_PER_WINDOW),
         (summaries.start_operator_drift, summaries.LIVE_OPERATOR_DRIFT, streams_sql.OPERATOR_DRIFT_PER_DAY),
         (alerts.start_torque_alerts, alerts.TORQUE_ALERTS, streams_sql.RUNNING_OUTLIERS),
+        (incidents.start_torque_incidents, incidents.TORQUE_INCIDENTS, streams_sql.INCIDENTS_PER_LINE),
     ],
-    ids=["audit", "cleaned", "distinct", "daily", "sliding", "drift", "alerts"],
+    ids=["audit", "cleaned", "distinct", "daily", "sliding", "drift", "alerts", "incidents"],
 )
 def test_a_replayed_batch_counts_once(replay_with_failures, awkward_folder, start, spec, statement):
     expected = run_sql(awkward_folder, statement)
@@ -102,15 +104,12 @@ def test_labelling_resumes_with_its_model_and_logs_each_anomaly_once(replay_with
     assert warehouse.table(scoring.FEED_DETECTOR).version == 1
 
 
-@pytest.mark.parametrize(
-    "read, load",
-    [(stream_exports, loading.start_load), (stream_upload_folder, loading.start_upload_load)],
-    ids=["exports", "uploads"],
-)
-def test_each_csv_file_is_loaded_once_across_restarts(spark, warehouse, tmp_path, failing_once, read, load):
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_each_csv_file_is_loaded_once_across_restarts(spark, warehouse, tmp_path, failing_once, files_per_batch):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    start = partial(load, warehouse=warehouse)
+    start = partial(loading.start_load, warehouse=warehouse)
+    read = partial(stream_exports, files_per_batch=files_per_batch)
     (inbox / "monday.csv").write_text(csv_text(raw(1), raw(1)))
     failing_once(start, FACT_PRODUCTION)(read(spark, str(inbox))).awaitTermination()
     (inbox / "tuesday.csv").write_text(csv_text(raw(2), raw(3, engine_id="abc")))
@@ -124,6 +123,29 @@ def test_each_csv_file_is_loaded_once_across_restarts(spark, warehouse, tmp_path
     assert [status for _, status in outcomes] == ["loaded", "refused", "loaded"]
 
 
+def test_a_stream_goes_on_past_faulty_headers_and_names_what_they_lack(spark, warehouse, tmp_path, setting):
+    setting("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    texts = [csv_text(raw(1), columns=RAW_FIELDS[:-1]), "", csv_text(raw(2, note="x"), columns=(*RAW_FIELDS, "note"))]
+    for number, text in enumerate(texts):
+        (inbox / f"{number}.csv").write_text(text)
+        loading.watch_folder(spark, str(inbox), warehouse.location).awaitTermination()
+    assert values_of(warehouse.read(FACT_PRODUCTION), "engine_id") == [engine(2)]
+    outcomes = rows_of(warehouse.read(LOAD_REPORT).select("file_id", "missing_columns"))
+    assert [lacks for _, lacks in outcomes] == ["timestamp", ",".join(sorted(RAW_FIELDS)), ""]
+
+
+def test_a_batch_looks_only_at_stored_records_around_its_own_minutes(spark, warehouse, monkeypatch):
+    looked_at, near = [], feed._near
+    monkeypatch.setattr(feed, "_near", lambda *given: looked_at.append(near(*given).count()) or near(*given))
+    day = [unit(number, timestamp=datetime(2026, 12, 21) + timedelta(minutes=number)) for number in range(1000)]
+    later = [{**day[5], "arrival_seq": 1000}, {**day[900], "arrival_seq": 1001, "operator_id": 7}]
+    start = partial(feed.start_dropping_resent, warehouse=warehouse)
+    replay(frame_of(spark, day + later, UNIT_FEED), F.expr("arrival_seq div 1000"), start)
+    assert looked_at == [0, 0, 2, 1] and warehouse.read(feed.DISTINCT_FEED).count() == 1001
+
+
 def test_alerts_are_the_same_when_a_busy_line_is_cut_into_many_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ordering, "LARGEST_BLOCK_ROWS", 100)
     draw = random.Random(11)
@@ -134,6 +156,20 @@ def test_alerts_are_the_same_when_a_busy_line_is_cut_into_many_blocks(spark, tmp
     assert_same_rows(streams.stream_torque_alerts(spark, folder), expected)
 
 
+def test_a_late_outlier_joins_two_incidents_and_later_facts_do_not_move_the_baseline(spark, warehouse):
+    def add_facts_and_start(stream):
+        facts = warehouse.table(FACT_PRODUCTION)
+        spread = 400 if facts.has_files else 10
+        facts.append(facts_of(spark, [fact(1, torque_value=500 + s * spread) for s in (1, -1)]))
+        return incidents.start_torque_incidents(stream, warehouse)
+
+    times = [datetime(2026, 12, 21) + timedelta(seconds=after) for after in (0, 3600, 5400.000001, 1800)]
+    records = [unit(number, timestamp=at, torque_value=540 + 10 * number) for number, at in enumerate(times)]
+    replay(frame_of(spark, records, UNIT_FEED), F.expr("arrival_seq div 3"), add_facts_and_start)
+    expected = [(1, times[0], times[1], 3, 7.0), (1, times[2], times[2], 1, 6.0)]
+    assert rows_of(warehouse.read(incidents.TORQUE_INCIDENTS)) == expected
+
+
 def test_a_day_that_was_given_up_on_is_not_corrected(spark, warehouse):
     monday = datetime(2026, 12, 21, 8)
     moments = [monday, monday + timedelta(days=9), monday + timedelta(days=9), monday]

@@ -105,6 +105,30 @@ def test_compaction_keeps_the_rows_in_fewer_sorted_files(open_table, units):
     assert pq.ParquetFile(stored).read()["date_id"].to_pylist() == sorted(date_id for date_id, _ in rows)
 
 
+def test_many_small_appends_leave_few_folders(open_table, units, monkeypatch):
+    monkeypatch.setattr("linegauge.sources.table.MERGED_AT_ONCE", 3)
+    table, rows = open_table(), [(20260130 - number, number) for number in range(20)]
+    for number, row in enumerate(rows):
+        table.append(units(row), Mark("stream", number))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+    assert rows_of(open_table().read()) == sorted(rows) and open_table().has_seen(Mark("stream", 19))
+
+
+def test_reading_a_month_lists_only_its_folders(open_table, units):
+    table = open_table()
+    table.append(units((20260101, 1), (20260201, 1)))
+    assert [Path(file).parent.name for file in table.read([202602]).inputFiles()] == ["month_id=202602"]
+
+
+def test_only_a_reset_frees_the_keys_of_removed_rows(open_table, units):
+    open_table().append(units((20260101, 1), (20260201, 1)))
+    open_table().rewrite([202602], lambda rows: rows.limit(0))
+    open_table().replace(units())
+    assert open_table().max_key() == 20260201
+    open_table().reset()
+    assert open_table().max_key() is None
+
+
 def test_missing_tables_are_named(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.table(DIM_DATE).create()
