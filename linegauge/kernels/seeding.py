@@ -1,29 +1,33 @@
-"""Starting centres for k-means from a sample (Arthur and Vassilvitskii, "k-means++", SODA 2007)."""
+"""Starting centres for k-means (Bahmani and others, "Scalable k-means++", VLDB 2012)."""
 
 import numpy as np
 
-_MOST_STEPS = 100
-_SETTLED_SHARE = 0.001
 
+def nearest(points, centres):
+    """Each point's nearest centre and its squared distance to it. No point affects another's last digit."""
+    members, gaps = np.zeros(len(points), int), np.full(len(points), np.inf)
+    columns = np.ascontiguousarray(points.T)
+    for number, centre in enumerate(centres):
+        own = sum((column - value) ** 2 for column, value in zip(columns, centre))
+        members[own < gaps] = number
+        np.minimum(gaps, own, out=gaps)
+    return members, gaps
 
-def _spread_out(points, count, random):
-    centres = [points[random.integers(len(points))]]
-    gaps = ((points - centres[0]) ** 2).sum(axis=1)
-    while len(centres) < count and gaps.any():
-        centres.append(points[random.choice(len(points), p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
+
+def _spread_out(points, weights, count, random):
+    centres, chances = [], weights
+    while len(centres) < count and chances.any():
+        centres.append(points[random.choice(len(points), p=chances / chances.sum())])
+        chances = weights * nearest(points, centres)[1]
     return np.array(centres)
 
 
-def seed_centres(points, count, random):
-    """At most `count` centres, and the sum of the points' squared distances to them."""
-    centres, members = _spread_out(points, count, random), np.full(len(points), -1)
-    for _ in range(_MOST_STEPS):
-        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        is_used = np.bincount(nearest) > 0
-        earlier, members = members, (np.cumsum(is_used) - 1)[nearest]
-        sums = np.column_stack([np.bincount(members, column) for column in points.T])
-        centres = sums / np.bincount(members)[:, None]
-        if np.mean(members != earlier) <= _SETTLED_SHARE:
-            break
-    return centres, float(((points - centres[members]) ** 2).sum())
+def seed_centres(points, weights, count, random):
+    """The weighted sum of the points' squared distances to at most `count` centres, and those centres."""
+    centres, cost = _spread_out(points, weights, count, random), np.inf
+    while True:
+        members, gaps = nearest(points, centres)
+        if weights @ gaps >= cost:
+            return float(cost), sorted(map(tuple, centres.tolist()))
+        cost, groups = weights @ gaps, (members == number for number in np.unique(members))
+        centres = np.array([np.average(points[own], axis=0, weights=weights[own]) for own in groups])

@@ -1,10 +1,13 @@
 """Operating regimes: k-means over the standardised measures.
 
-Several tasks each search a sample for good starting centres. From the best of those, a few
-passes over all facts are enough. A pass is one aggregate with a row per regime, and its sums are
-exact, so the regimes do not depend on how the facts are partitioned.
+Starting centres come from k-means||. In each of a few rounds every fact may be drawn as a
+candidate, the likelier the farther it lies from the candidates so far, so even a handful of
+far-off facts is found. The facts are then summed up by candidate, and those sums are clustered.
+From there a few passes over all facts are enough. Draws are hashes and sums are exact, so the
+regimes do not depend on how the facts are partitioned.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,16 +17,18 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.columns import named
 from linegauge.functions.numbers import hundredths_sql, uniform_draw
-from linegauge.kernels.seeding import seed_centres
+from linegauge.kernels.seeding import nearest, seed_centres
 from linegauge.operators.moments import Scaling, fit_scaling
 from linegauge.runtime import local_frame
-from linegauge.schemas import BIGINT, DOUBLE, INT, MEASURES, TableSpec, struct_of
+from linegauge.schemas import BIGINT, DOUBLE, INT, MEASURES, TableSpec, extended, struct_of
 
 REGIME_CENTRES = TableSpec("regime_centres", struct_of(regime=INT, units=BIGINT, **dict.fromkeys(MEASURES, DOUBLE)))
 
-TRIALS = 8
-SAMPLE_ROWS = 30_000
+ROUNDS = 3
+CANDIDATES_PER_REGIME = 24
+TRIALS = 64
 _SCALED = [f"_z_{measure}" for measure in MEASURES]
+_SUMS = {"units": "count(*)", **{measure: f"sum({hundredths_sql(measure)})" for measure in MEASURES}}
 
 Point = tuple[float, ...]
 
@@ -41,8 +46,8 @@ def _with_nearest(scaled: DataFrame, name: str, centres: list[Point]) -> DataFra
     """Add the number of the nearest centre, and `_gap`, the squared distance to it."""
     gaps = {f"_gap_{number}": F.expr(_gap_sql(centre)) for number, centre in enumerate(centres)}
     choices = " ".join(f"WHEN {gap} THEN {number}" for number, gap in enumerate(gaps))
-    nearest = scaled.withColumns(gaps).withColumn("_gap", F.least(*gaps, F.lit(np.inf)))
-    return nearest.withColumn(name, F.expr(f"CASE _gap {choices} END")).drop(*gaps)
+    measured = scaled.withColumns(gaps).withColumn("_gap", F.least(*gaps, F.lit(np.inf)))
+    return measured.withColumn(name, F.expr(f"CASE _gap {choices} END")).drop(*gaps)
 
 
 @dataclass(frozen=True)
@@ -72,27 +77,37 @@ class Regimes:
         return local_frame(spark, rows, REGIME_CENTRES.schema)
 
 
-def _starting_centres(scaled: DataFrame, rows: int, count: int, seed: int) -> list[Point]:
-    columns = list(_SCALED)
+def _with_candidate(scaled: DataFrame, candidates: list[Point]) -> DataFrame:
+    """Add the nearest `candidate` and `_gap`. There are too many candidates for one expression."""
+    columns, centres = list(_SCALED), np.array(candidates)
 
-    def search(sample: pa.Table) -> pa.Table:
-        ordered = sample.sort_by("production_id")
-        random = np.random.default_rng([seed % 2**64, sample["trial"][0].as_py()])
-        centres, cost = seed_centres(np.column_stack([ordered[name] for name in columns]), count, random)
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members, gaps = nearest(np.column_stack([batch[name] for name in columns]), centres)
+            yield batch.append_column("candidate", pa.array(members)).append_column("_gap", pa.array(gaps))
 
-    sample = scaled.where(uniform_draw(seed, "production_id") < SAMPLE_ROWS / rows)
-    trials = sample.select("production_id", *columns, F.expr(f"explode(sequence(0, {TRIALS - 1})) AS trial"))
-    found = trials.repartitionById(TRIALS, "trial").groupBy("trial")
-    best = min(found.applyInArrow(search, "cost double, centres array<array<double>>").collect())
-    return sorted(tuple(centre) for centre in best.centres)
+    return scaled.mapInArrow(measure, extended(scaled.schema, candidate=BIGINT, _gap=DOUBLE))
+
+
+def _starting_centres(scaled: DataFrame, scaling: Scaling, count: int, seed: int) -> list[Point]:
+    candidates = [(0.0,) * len(MEASURES)]
+    for number in range(ROUNDS):
+        # The shortest of these waits are a draw in proportion to the gaps, for which no total is needed.
+        wait = -F.log1p(-uniform_draw(seed, F.lit(number), "production_id")) / F.col("_gap")
+        apart = _with_candidate(scaled.select("production_id", *_SCALED), candidates).where("_gap > 0")
+        drawn = apart.orderBy(wait, *_SCALED).limit(CANDIDATES_PER_REGIME * count).select(*_SCALED)
+        candidates += map(tuple, drawn.collect())
+    assigned = _with_candidate(scaled.select(*MEASURES, *_SCALED), candidates)
+    cells = sorted(assigned.groupBy("candidate").agg(*named(**_SUMS)).collect())
+    points, weights = np.array([_mean_point(cell, scaling) for cell in cells]), np.array([cell.units for cell in cells])
+    random = np.random.default_rng(seed % 2**64)
+    return min(seed_centres(points, weights, count, random) for _ in range(TRIALS))[1]
 
 
 def _sum_regimes(scaled: DataFrame, anchors: list[Point], earlier: list[Point]) -> list[Row]:
     """For each anchor that has facts: their sums, their widest gap, and how many moved since the `earlier` ones."""
     assigned = _with_nearest(_with_nearest(scaled, "_earlier", earlier), "regime", anchors)
-    sums = {measure: f"sum({hundredths_sql(measure)})" for measure in MEASURES}
-    figures = named(units="count(*)", moved="count_if(regime != _earlier)", widest="max(_gap)", **sums)
+    figures = named(**_SUMS, moved="count_if(regime != _earlier)", widest="max(_gap)")
     return sorted(assigned.groupBy("regime").agg(*figures).collect())
 
 
@@ -116,7 +131,7 @@ def fit_regimes(facts: DataFrame, count: int = 5, seed: int = 42, unsettled_shar
     if not scaling.rows:
         return Regimes(scaling, [], [], [])
     scaled = _with_scaled(facts, scaling)
-    anchors, fitted = _starting_centres(scaled, scaling.rows, count, seed), None
+    anchors, fitted = _starting_centres(scaled, scaling, count, seed), None
     while True:
         groups = _sum_regimes(scaled, anchors, fitted.anchors if fitted else anchors[:1])
         if fitted and sum(group.moved for group in groups) <= unsettled_share * scaling.rows:
