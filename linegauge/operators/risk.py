@@ -1,12 +1,14 @@
 """How likely a unit is to fail inspection, judged by its measures alone.
 
-The model is a logistic regression on each standardised measure and on its magnitude, so that
-too low a reading can be as risky as too high a one. Training facts are scanned once, into counts
-on a fine grid of the measures, and the regression iterates over those counts.
+The model is a logistic regression on each measure's departure from its median and on the size
+of that departure, so that too low a reading can be as risky as too high a one. Centre and unit
+come from exact medians of all training facts, which wild readings cannot move. The facts are
+counted in narrow bins of that unit, and the regression iterates over those counts.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,20 +16,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.functions.columns import named
-from linegauge.operators.moments import Scaling, fit_scaling
+from linegauge.operators.quantiles import exact_percentiles
 from linegauge.runtime import materialize
+from linegauge.schemas import MEASURES
 
-# Beyond this many deviations a reading is simply "far off", so that a few cannot bend the fit.
-_FAR_OFF = 4.0
-_GRID_STEP = 0.25
+# For normal readings, the standard deviation is this many median departures.
+_DEVIATION_PER_MEDIAN = 1.4826
+# Departures level off smoothly toward this many deviations, so that a few cannot bend the fit.
+_FAR_OFF = 6.0
+_BINS_PER_DEVIATION = 4
 # A mild pull toward "no effect", as strong as this many facts. It keeps small fits finite.
 _PRIOR_FACTS = 10.0
 # Sums are merged in the order in which tasks finish. Rounding the weights hides that.
 _WEIGHT_DECIMALS = 6
 
 
-def _bounded(scaling: Scaling) -> dict[str, str]:
-    return {m: f"least(greatest({scaling.standardized_sql(m)}, -{_FAR_OFF}), {_FAR_OFF})" for m in scaling.features}
+def _medians(facts: DataFrame, values: list[str]) -> list[float]:
+    """The median of each expression, or 1 where it is never known."""
+    stacked = facts.selectExpr(f"posexplode(array({', '.join(values)}))")
+    found = exact_percentiles(stacked, F.col("col"), Fraction(1, 2), F.col("pos"))
+    return [found.get(place, 1.0) for place in range(len(values))]
+
+
+def _departures(facts: DataFrame) -> dict[str, str]:
+    """Readings right at the median do not count toward the unit, since downtime is mostly none."""
+    centres = _medians(facts, [f"double({measure})" for measure in MEASURES])
+    gaps = [f"(double({measure}) - {centre!r}D)" for measure, centre in zip(MEASURES, centres)]
+    usual = _medians(facts, [f"nullif(abs{gap}, 0)" for gap in gaps])
+    return {
+        measure: f"({_FAR_OFF}D * tanh({gap} / {_FAR_OFF * _DEVIATION_PER_MEDIAN * unit!r}D))"
+        for measure, gap, unit in zip(MEASURES, gaps, usual)
+    }
 
 
 def _terms(values: Collection[str]) -> list[str]:
@@ -36,31 +55,31 @@ def _terms(values: Collection[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """`weights` belong to the standardised measures, and then to their magnitudes."""
+    """`departures` are SQL for each measure. `weights` belong to them, and then to their magnitudes."""
 
-    scaling: Scaling
+    departures: dict[str, str]
     intercept: float
     weights: list[float]
 
     def risk(self) -> Column:
-        terms = _terms(_bounded(self.scaling).values())
+        terms = _terms(self.departures.values())
         effects = (f"{weight!r}D * {term}" for weight, term in zip(self.weights, terms))
         return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(effects)})))")
 
 
 def fit_risk_model(facts: DataFrame) -> RiskModel | None:
     """None unless the facts hold both sound and defective units."""
-    scaling = fit_scaling(facts)
-    grid = {name: f"rint({value} / {_GRID_STEP}) * {_GRID_STEP}" for name, value in _bounded(scaling).items()}
-    counts = facts.groupBy(*named(**grid, label="double(defect_flag)")).count()
-    with materialize(counts, mixed="min(label) < max(label)") as cells:
+    departures = _departures(facts)
+    bins = {name: f"rint({own} * {_BINS_PER_DEVIATION}) / {_BINS_PER_DEVIATION}" for name, own in departures.items()}
+    counts = facts.groupBy(*named(**bins, label="double(defect_flag)")).count()
+    with materialize(counts, mixed="min(label) < max(label)", facts="sum(count)") as cells:
         if not cells.metrics["mixed"]:
             return None
-        features = array_to_vector(F.array(*map(F.expr, _terms(scaling.features))))
-        learner = LogisticRegression(weightCol="count", regParam=_PRIOR_FACTS / scaling.rows, tol=1e-4)
+        features = array_to_vector(F.array(*map(F.expr, _terms(MEASURES))))
+        learner = LogisticRegression(weightCol="count", regParam=_PRIOR_FACTS / cells.metrics["facts"], tol=1e-4)
         fitted = learner.fit(cells.frame.withColumn("features", features))
     intercept, *weights = (round(float(value), _WEIGHT_DECIMALS) for value in (fitted.intercept, *fitted.coefficients))
-    return RiskModel(scaling, intercept, weights)
+    return RiskModel(departures, intercept, weights)
 
 
 def with_risk(facts: DataFrame, model: RiskModel | None) -> DataFrame:

@@ -12,6 +12,7 @@ from linegauge.operators.risk import fit_risk_model, with_risk
 from linegauge.queries import anomalies, production
 from linegauge.queries.anomalies_sql import FARTHEST_FACTS, STANDARDIZED_MEASURES
 from linegauge.queries.shared_sql import JOINED
+from linegauge.schemas import MEASURES
 from linegauge.sources.inputs import read_facts
 from tests.support import fact, facts_of, rows_of, run_sql, values_of
 
@@ -79,14 +80,21 @@ def test_regimes_do_not_depend_on_the_order_of_the_facts(spark, awkward_folder):
 @pytest.mark.parametrize(
     "rare, sizes", [([], [2000]), ([510, 900], [1, 1, 2000]), ([1, 2, 510, 700, 900], [1, 1, 1, 2, 2000])]
 )
-def test_points_that_the_sample_missed_still_get_regimes(spark, monkeypatch, rare, sizes):
-    monkeypatch.setattr(regimes, "SAMPLE_ROWS", 50)
+def test_rare_points_get_regimes_of_their_own(spark, rare, sizes):
     facts = [fact(number, torque_value=value) for number, value in enumerate([500.1] * 2000 + rare)]
     centres = regimes.fit_regimes(facts_of(spark, facts)).describe(spark)
     assert values_of(centres, "units") == sizes
     assert centres.where("units = 2000").first().torque_value == pytest.approx(500.1)
 
 
+@pytest.mark.parametrize("overheated", [(0, 1, 2), (77_777, 150_001, 299_999)])
+def test_three_far_off_facts_among_very_many_get_their_own_regime(spark, overheated):
+    spread = {name: f"100 + pmod(xxhash64(id, '{name}'), 1000) / 100" for name in MEASURES}
+    spread["temperature_celsius"] += f" + if(id IN {overheated}, 5000, 0)"
+    measures = (f"CAST({value} AS DECIMAL(10,2)) AS {name}" for name, value in spread.items())
+    assert min(regimes.fit_regimes(spark.range(300_000).selectExpr("id AS production_id", *measures)).sizes) == 3
+
+
 def area_under_curve(score: pd.Series, label: pd.Series) -> float:
     return (score.rank()[label].mean() - (label.sum() + 1) / 2) / (~label).sum()
 
@@ -102,6 +110,17 @@ def test_risk_is_calibrated_and_beats_torque_alone_on_later_facts(spark, sample_
     assert area_under_curve(scored.risk, scored.defect_flag) > by_torque
 
 
+def test_two_wild_training_facts_do_not_spoil_the_risk(spark, sample_folder):
+    facts = read_facts(spark, sample_folder)
+    wild = facts_of(spark, [fact(0, **dict.fromkeys(MEASURES, sign * 10**6)) for sign in (1, -1)])
+    training = facts.where("date_id < 20260801").union(wild)
+    scored = with_risk(facts.where("date_id >= 20260801"), fit_risk_model(training)).toArrow().to_pandas()
+    defect_share, mean_torque = training.selectExpr("avg(int(defect_flag))", "double(avg(torque_value))").first()
+    assert scored.risk.mean() == pytest.approx(defect_share, abs=0.02)
+    by_torque = area_under_curve((scored.torque_value.astype(float) - mean_torque).abs(), scored.defect_flag)
+    assert area_under_curve(scored.risk, scored.defect_flag) > by_torque
+
+
 def test_the_risk_model_does_not_depend_on_the_order_of_the_facts(spark, awkward_folder):
     facts = read_facts(spark, awkward_folder)
     assert fit_risk_model(facts) == fit_risk_model(facts.repartition(5, "torque_value"))
