@@ -1,6 +1,7 @@
 """Finding unusual units: by the z-score of their torque, and by an isolation forest."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -96,18 +97,31 @@ def _score_and_cut(
     return stored, exact_percentiles(stored.frame, F.col("raw_score"), unflagged_share(contamination), slot)
 
 
+@contextmanager
+def fitted_with_scores(
+    facts: DataFrame,
+    keep: Sequence[str],
+    settings: DetectionSettings = DetectionSettings(),
+    key: Sequence[str] = ("production_id",),
+) -> Iterator[tuple[Detector | None, DataFrame]]:
+    """Both detectors, None without facts, and the columns `keep` with the forest's scores until the block ends."""
+    forest = fit_forest(facts, settings.forest, key)
+    if forest is None:
+        yield None, _without_rows(facts.select(*keep))
+        return
+    scores, cutoffs = _score_and_cut(facts, keep, F.lit(0), [forest], settings.contamination)
+    with scores:
+        yield Detector(forest, cutoffs[0], settings.threshold), _with_forest_flag(scores.frame, cutoffs[0])
+
+
 def fit_detector(
     facts: DataFrame,
     settings: DetectionSettings = DetectionSettings(),
     key: Sequence[str] = ("production_id",),
 ) -> Detector | None:
     """Fit both detectors for use on later records; None without facts."""
-    forest = fit_forest(facts, settings.forest, key)
-    if forest is None:
-        return None
-    scores, cutoffs = _score_and_cut(facts, [], F.lit(0), [forest], settings.contamination)
-    scores.folder.remove()
-    return Detector(forest, cutoffs[0], settings.threshold)
+    with fitted_with_scores(facts, [], settings, key) as (detector, _):
+        return detector
 
 
 def _fit_and_score(

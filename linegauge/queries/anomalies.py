@@ -30,10 +30,10 @@ def anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the anomaly job: every fact with its labels, and its id in the log if it was flagged."""
     warehouse = trial_warehouse(spark, folder, *ANALYSED_TABLES)
     labelled = run_detection(spark, warehouse.location).labelled
-    logged = warehouse.read(PRODUCTION_ANOMALIES).select("production_id", "anomaly_id")
     as_logged = [F.col(label).cast(PRODUCTION_ANOMALIES.schema[label].dataType) for label in LABELS]
-    facts = labelled.select("production_id", "machine_id", "assembly_line", "full_date", *as_logged)
-    return facts.join(logged, "production_id", "left")
+    columns = "production_id", "machine_id", "assembly_line", "full_date", *as_logged
+    logged = warehouse.read(PRODUCTION_ANOMALIES).select(*columns, "anomaly_id")
+    return logged.unionByName(labelled.where("anomaly_type = 'none'").select(*columns), allowMissingColumns=True)
 
 
 def anomaly_log(spark: SparkSession, folder: str, detected_at: datetime = _TWO_MORNINGS[0]) -> DataFrame:

@@ -1,10 +1,13 @@
 """The anomaly job, and the queries that must agree with it."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from linegauge import runtime
+from linegauge.operators import anomalies as detectors
 from linegauge.operators.anomalies import LABELS
 from linegauge.plans.detection import DAILY_ANOMALY_COUNTS, run_detection
 from linegauge.queries import anomalies, streams
@@ -82,6 +85,23 @@ def test_the_log_holds_whole_facts_once_per_marked_run_and_survives_a_reset(spar
     assert warehouse.initialize(clear_log=True).read(PRODUCTION_ANOMALIES).isEmpty()
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 10**6], ids=["scored again", "broadcast"])
+def test_the_job_stores_only_narrow_scores_and_only_while_it_runs(
+    spark, tmp_path, awkward_folder, labelled, monkeypatch, most_broadcast
+):
+    stored = []
+    monkeypatch.setattr(runtime, "MOST_BROADCAST_KEYS", most_broadcast)
+    monkeypatch.setattr(detectors, "materialize", lambda rows: stored.append(runtime.materialize(rows)) or stored[-1])
+    warehouse = Warehouse(spark, str(tmp_path)).attach(awkward_folder)
+    for _ in range(2):
+        run_detection(spark, warehouse.location, mark=Mark("night"))
+    [scores] = stored
+    assert scores.schema.fieldNames() == ["full_date", "production_id", "torque_value", "raw_score"]
+    assert not Path(scores.folder.path.removeprefix("file:")).exists()
+    entries = rows_of(warehouse.read(PRODUCTION_ANOMALIES).select("anomaly_id", "production_id"))
+    assert entries == list(labelled[["anomaly_id", "production_id"]].dropna().itertuples(index=False))
+
+
 @pytest.mark.parametrize("facts", [[], [fact(1), fact(2)]], ids=["no facts", "no anomalies"])
 def test_nothing_is_written_without_anomalies(spark, tmp_path, facts):
     folder = write_tables(tmp_path / "tables", **{**awkward.TABLES, "fact_production": facts})
