@@ -7,6 +7,7 @@ is an aggregate that is reduced before it is shuffled. Nothing uses a window per
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linegauge import runtime
 from linegauge.functions.parsing import lower_ascii
 from linegauge.operators.star import with_date
 from linegauge.schemas import FACT_PRODUCTION
@@ -59,11 +60,18 @@ def engine_history(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def engine_overlap(cleaned: DataFrame, facts: DataFrame) -> DataFrame:
-    """Incoming engines that are already stored or that arrive more than once, whatever their case."""
+    """Incoming engines that are already stored or that arrive more than once, whatever their case.
+
+    Unless the delivery is huge, its ids are broadcast as hashes and only their facts are shuffled.
+    """
     engine = lower_ascii("engine_id").alias("engine_id")
     incoming = cleaned.groupBy(engine).agg(
         F.count("*").alias("incoming_records"), F.min("source_row").alias("first_source_row")
     )
+    incoming, engines = runtime.checkpointed_and_counted(incoming)
+    if engines <= runtime.MOST_BROADCAST_KEYS:
+        wanted = F.broadcast(incoming.select(F.xxhash64("engine_id").alias("wanted")))
+        facts = facts.join(wanted, F.xxhash64(lower_ascii("engine_id")) == F.col("wanted"), "left_semi")
     stored = facts.groupBy(engine).agg(
         F.count("*").alias("stored_facts"), F.max("production_id").alias("last_production_id")
     )

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from linegauge import runtime
+from linegauge.plans.dashboard import build_dashboard
 from linegauge.queries import anomalies, checks, production, records, torque
 from linegauge.schemas import FACT_PRODUCTION
 from linegauge.sources.inputs import read_facts
@@ -24,11 +25,8 @@ def plan_of(frame) -> str:
     [records.csv_scan, records.clean_production, records.unit_completion_time, anomalies.standardize_features],
 )
 def test_row_by_row_work_needs_neither_a_shuffle_nor_python(spark, awkward_folder, query):
-    result = query(spark, awkward_folder)
-    result.toArrow()
-    # The plan as it ran. Spark has by then dropped the branch for large uploads, of which there are none.
-    executed = plan_of(result).split("== Initial Plan ==")[0]
-    assert "Scan parquet" in executed and not re.search("Exchange|Python|Arrow", executed)
+    plan = plan_of(query(spark, awkward_folder))
+    assert len(re.findall(r"\) Scan parquet", plan)) == 1 and not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_cleaning_parses_each_field_once(spark, awkward_folder):
@@ -52,6 +50,7 @@ def test_figures_read_only_their_columns_and_reduce_facts_before_joining(spark,
 )
 def test_no_key_is_gathered_and_nothing_is_broadcast_unchecked(spark, setting, monkeypatch, awkward_folder, query):
     monkeypatch.setattr(runtime, "MOST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(runtime, "MOST_BROADCAST_KEYS", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert not re.search("Window|collect_list|Cartesian|Broadcast", plan_of(query(spark, awkward_folder)))
 
@@ -67,3 +66,14 @@ def test_a_date_range_prunes_months_and_row_groups(spark, warehouse, awkward_fol
     plan = plan_of(warehouse.star(date(2026, 3, 2), date(2026, 3, 5)).facts)
     assert re.search(r"PartitionFilters: .*month_id#\d+L = 202603", plan)
     assert "GreaterThanOrEqual(date_id,20260302), LessThanOrEqual(date_id,20260305)" in plan
+
+
+def test_only_the_facts_of_incoming_engines_are_aggregated(spark, awkward_folder):
+    plan = plan_of(checks.incoming_engine_overlap(spark, awkward_folder))
+    assert re.search(r"HashAggregate \(\d+\)\n(.*Project.*\n)*.*BroadcastHashJoin LeftSemi", plan)
+
+
+def test_a_line_of_the_dashboard_reaches_the_scan_of_the_facts(spark, warehouse, awkward_folder, monkeypatch):
+    monkeypatch.setattr("linegauge.plans.dashboard.checkpointed", lambda totals: totals)
+    dashboard = build_dashboard(spark, warehouse.attach(awkward_folder).location, line=1)
+    assert re.search(r"PushedFilters: .*In\(machine_id.*\nReadSchema: .*torque_value", plan_of(dashboard.torque_trend))
