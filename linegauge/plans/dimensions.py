@@ -1,5 +1,6 @@
 """Keeping the dimensions current apart from a load. Repeating any of these changes nothing."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,17 @@ KEEP, UPDATE = "keep", "update"
 TRACKED_OPERATORS = TableSpec(DIM_OPERATOR.name, extended(DIM_OPERATOR.schema, last_change_seq=BIGINT), "operator_id")
 
 
-def upsert(table: Table, rows: DataFrame, on_conflict: str = KEEP) -> None:
+def upsert(table: Table, rows: DataFrame, on_conflict: str = KEEP, order_by: Sequence[str] = ()) -> None:
     """Insert rows with new keys, and `keep` or `update` the stored rows of the other keys.
 
-    `rows` must hold each key once. If there are none, nothing is written.
+    `rows` must hold each key once. If there are none, nothing is written. An update spares a
+    stored row whose `order_by` is higher.
     """
     rows, key = conform(rows, table.spec.schema), table.spec.key
     if on_conflict == KEEP:
         table.append(unseen_rows(rows, table.read(), key))
     elif on_conflict == UPDATE:
-        table.merge(rows, partial(overlay, keys=[key]))
+        table.merge(rows, partial(overlay, keys=[key], order_by=order_by))
     else:
         raise ValueError(f"on_conflict must be {KEEP!r} or {UPDATE!r}")
 
@@ -64,7 +66,4 @@ def apply_operator_changes(changes: DataFrame, warehouse: Warehouse) -> None:
     """
     [table] = warehouse.require(TRACKED_OPERATORS)
     newest = last_per_key(valid_rows(changes, operator_rules()), ["operator_id"], ["change_seq"])
-    table.merge(
-        newest.withColumnRenamed("change_seq", "last_change_seq"),
-        partial(overlay, keys=["operator_id"], order_by=["last_change_seq"]),
-    )
+    upsert(table, newest.withColumnRenamed("change_seq", "last_change_seq"), UPDATE, ["last_change_seq"])

@@ -1,5 +1,7 @@
 """Labelling feed records with both detectors as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +27,8 @@ from linegauge.sources.table import Mark
 from linegauge.sources.warehouse import Warehouse
 from linegauge.streaming.runner import start_job
 
+log = logging.getLogger(__name__)
+
 _LABELLED = extended(
     UNIT_FEED,
     date_id=BIGINT,
@@ -56,7 +60,10 @@ class _Labeller:
 
     def __call__(self, records: DataFrame, mark: Mark) -> None:
         labelled = self.warehouse.table(LABELLED_FEED)
-        if self.detector is None or labelled.has_seen(mark):
+        if self.detector is None:
+            log.warning("Batch %d is passed over unlabelled: there were no facts to fit a model on", mark.sequence)
+            return
+        if labelled.has_seen(mark):
             return
         if self.refit_growth is not None and self.since_fit > self.refit_growth * self.detector.fitted_rows:
             self._refit(labelled.read())
