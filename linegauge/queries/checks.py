@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from linegauge.operators import constraints
 from linegauge.operators.cleaning import clean_records
+from linegauge.operators.distributions import distribution_shift
 from linegauge.operators.engines import engine_overlap
-from linegauge.operators.star import Star
+from linegauge.operators.screening import loadable_records
+from linegauge.operators.star import rounded_measures, with_machine
+from linegauge.plans.detection import run_detection
+from linegauge.plans.maintenance import audit
 from linegauge.plans.quality import run_quality
 from linegauge.queries.trial import trial_warehouse
 from linegauge.runtime import union_all
-from linegauge.schemas import DIM_MACHINE, DIMENSIONS, FACT_PRODUCTION
+from linegauge.schemas import DIM_MACHINE, DIMENSIONS, FACT_PRODUCTION, STAR_TABLES
 from linegauge.sources.inputs import STAGED_TABLES, read_facts, read_raw, read_staged, read_table
 
 
@@ -50,10 +54,21 @@ def incoming_engine_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return engine_overlap(clean_records(read_raw(spark, folder)), read_facts(spark, folder))
 
 
+def measure_distribution_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line and measure, how far what the exports would add departs from the stored facts."""
+    stored = with_machine(read_facts(spark, folder), read_table(spark, folder, DIM_MACHINE.name))
+    with loadable_records(read_raw(spark, folder)) as incoming:
+        return distribution_shift(stored, incoming.withColumns(rounded_measures()))
+
+
 def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stored rows break each rule and key, which matters for history that was attached and not loaded."""
-    tables = (read_table(spark, folder, spec.name) for spec in (FACT_PRODUCTION, *DIMENSIONS))
-    return constraints.audit_star(Star(*tables))
+    """How many rows of the star tables, and of the log after the anomaly job, break each rule and key.
+
+    That matters for history that was attached and not loaded.
+    """
+    warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
+    run_detection(spark, warehouse.location)
+    return audit(warehouse)
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

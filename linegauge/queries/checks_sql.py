@@ -2,8 +2,17 @@
 
 import string
 
-from linegauge.queries.shared_sql import CLEANING, DEFECT_RATE, IS_UUID, counted, overflows, peer_zscore
-from linegauge.schemas import DIM_DATE, DIM_MACHINE, DIM_OPERATOR, DIMENSIONS, FACT_PRODUCTION, MEASURES, STAR_TABLES
+from linegauge.queries.shared_sql import ACCEPTANCE, CLEANING, DEFECT_RATE, IS_UUID, counted, overflows, peer_zscore
+from linegauge.schemas import (
+    DIM_DATE,
+    DIM_MACHINE,
+    DIM_OPERATOR,
+    DIMENSIONS,
+    FACT_PRODUCTION,
+    MEASURES,
+    PRODUCTION_ANOMALIES,
+    STAR_TABLES,
+)
 
 _STAGED = {
     "staged_facts": FACT_PRODUCTION,
@@ -52,6 +61,17 @@ def _violations(table: str, column: str, rule: str, count: str) -> str:
 
 VIOLATIONS_PER_RULE = " UNION ALL ".join(_violations(*names, counted(test)) for *names, test in _RULES)
 
+_SCORES = ("torque_zscore", "iforest_score")
+_LOG_RULES = [
+    *((column, "not_null") for column in PRODUCTION_ANOMALIES.columns if column not in _SCORES),
+    *((column, "overflow") for column in (*MEASURES, *_SCORES)),
+    ("engine_id", "uuid"),
+    ("anomaly_type", "length"),
+    ("anomaly_id", "primary_key"),
+    ("production_id", "foreign_key"),
+]
+
+# A log that the anomaly job wrote breaks no rule, as long as the engine ids of the facts are sound.
 STORED_VIOLATIONS = " UNION ALL ".join(
     [
         *(_violations(_STAGED[table].name, column, rule, counted(test)) for table, column, rule, test in _RULES),
@@ -61,6 +81,7 @@ STORED_VIOLATIONS = " UNION ALL ".join(
             _violations("fact_production", t.key, "foreign_key", counted(f"{t.key} NOT IN (FROM {t.name} SELECT #1)"))
             for t in DIMENSIONS
         ),
+        *(f"SELECT '{PRODUCTION_ANOMALIES.name}', '{column}', '{rule}', 0" for column, rule in _LOG_RULES),
     ]
 )
 
@@ -115,3 +136,20 @@ UNION ALL SELECT 'machine_volume', entity, 'record_count', units FROM machines
 UNION ALL SELECT 'machine_torque_drift', entity, 'zscore', zscore FROM machines
 UNION ALL SELECT 'machine_torque_drift', entity, 'is_drift', (abs(zscore) > 3)::INT FROM machines
 """
+
+DISTANCES_FROM_HISTORY = f"""
+WITH {ACCEPTANCE}, sides AS (
+    SELECT 1 AS stored, assembly_line, {", ".join(MEASURES)} FROM fact_production JOIN dim_machine USING (machine_id)
+    UNION ALL SELECT 0, assembly_line, {", ".join(MEASURES)} FROM accepted
+), gaps AS (
+    SELECT assembly_line, measure, value,
+        sum(stored) OVER whole::BIGINT AS stored_units, sum(1 - stored) OVER whole::BIGINT AS incoming_units,
+        abs(sum(1 - stored) OVER so_far * stored_units - sum(stored) OVER so_far * incoming_units) AS gap
+    FROM (UNPIVOT sides ON {", ".join(MEASURES)} INTO NAME measure VALUE value)
+    WINDOW whole AS (PARTITION BY assembly_line, measure),
+        so_far AS (PARTITION BY assembly_line, measure ORDER BY value)
+)
+SELECT assembly_line, measure, stored_units, incoming_units, gap / nullif(stored_units * incoming_units, 0) AS distance,
+    CASE WHEN distance IS NOT NULL THEN value END AS at_value
+FROM gaps QUALIFY row_number() OVER (PARTITION BY assembly_line, measure ORDER BY gap DESC, value) = 1
+"""

@@ -33,6 +33,7 @@ STATEMENTS = {
     loads.etl_repeat_load: loads_sql.SIZES_OVER_TWO_LOADS,
     loads.end_to_end_run: loads_sql.RUN_SUMMARY,
     loads.remove_reloaded_facts: loads_sql.RELOADED_FACTS,
+    loads.archive_old_facts: loads_sql.DAYS_PER_STORE,
     loads.star_csv_export: loads_sql.FACTS_IN_ORDER,
     loads.daily_summary_merge: loads_sql.MERGED_DAILY_SUMMARY,
     dimensions.refresh_dim_date: dimensions_sql.REFRESHED_DATES,
@@ -55,6 +56,7 @@ STATEMENTS = {
     checks.foreign_key_orphans: checks_sql.ORPHAN_KEYS,
     checks.duplicate_keys: checks_sql.REPEATED_KEYS,
     checks.incoming_engine_overlap: checks_sql.RETURNING_ENGINES,
+    checks.measure_distribution_shift: checks_sql.DISTANCES_FROM_HISTORY,
     checks.warehouse_integrity: checks_sql.STORED_VIOLATIONS,
     checks.quality_job: checks_sql.QUALITY_REPORT,
     production.dashboard_metrics: production_sql.DASHBOARD_FIGURES,
@@ -85,6 +87,7 @@ STATEMENTS = {
     streams.stream_sliding_torque: streams_sql.TORQUE_PER_WINDOW,
     streams.stream_torque_drift: streams_sql.OPERATOR_DRIFT_PER_DAY,
     streams.stream_torque_alerts: streams_sql.RUNNING_OUTLIERS,
+    streams.stream_torque_incidents: streams_sql.INCIDENTS_PER_LINE,
 }
 NUMBERED_IN_ANY_ORDER = {
     loads.load_staged_star: loads_sql.VALID_STAGED_FACTS,
