@@ -71,7 +71,7 @@ def write_tokens(
     texts = corpus.rows.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id")
     tokens = ordered.withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, _TOKENS)
-    tokens.write.options(**_ORC_OPTIONS).orc(f"{location}/tokens")
+    tokens.write.options(**_ORC_OPTIONS).option("orc.stripe.size", stripe_bytes).orc(f"{location}/tokens")
 
     # One row for each file, so one task can add them up.
     sizes = _read(spark, location).groupBy("shard").agg(F.sum("n_tokens").alias("size"))

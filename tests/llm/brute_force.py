@@ -57,7 +57,7 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda found: 12 <= len(digits(found)) <= 19 and luhn(found)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     ]
-    spans = [(kind, *m.span()) for kind, pattern, holds in rules for m in re.finditer(pattern, text or "") if holds(m[0])]
+    spans = [(kind, *m.span()) for kind, form, holds in rules for m in re.finditer(form, text or "") if holds(m[0])]
     return sorted(spans, key=lambda span: span[1])
 
 

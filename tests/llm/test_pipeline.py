@@ -44,7 +44,10 @@ def test_no_documents_give_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
 
-@pytest.mark.parametrize("name, rows", zip(dict(corpus_pipeline.STAGES), (5, 3, 4, 8, 8)))
+# Five rows have letters, and there are four ids. Documents 1 and 2 are near copies and hold benchmark text.
+@pytest.mark.parametrize(
+    "name, rows", [("language_id", 5), ("near_dedup", 3), ("decontamination", 2), ("pii", 8), ("packing", 8)]
+)
 def test_a_stage_takes_null_and_repeated_ids_and_clashing_columns(spark, odd_corpus, untidy_documents, name, rows):
     result = dict(corpus_pipeline.STAGES)[name](spark, untidy_documents.where("NOT text <=> 'aa'"), odd_corpus)
     assert result.toArrow().num_rows == rows
