@@ -14,7 +14,7 @@ again, by whole windows, and by then each part has left only the first of its co
 """
 
 from collections.abc import Iterable
-from itertools import pairwise
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -71,6 +71,10 @@ class _Fragments(NamedTuple):
     def take(self, rows: np.ndarray) -> "_Fragments":
         return _Fragments(*(column.take(rows) for column in self))
 
+    def kinds(self) -> np.ndarray:
+        """Equal numbers for equal texts, counted in order of first appearance."""
+        return self.texts.dictionary_encode().indices.to_numpy()
+
     def lengths(self) -> np.ndarray:
         return np.diff(from_binary(self.texts)[1])
 
@@ -81,8 +85,8 @@ def _joined(parts: Iterable[_Fragments]) -> _Fragments:
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each value, the index of the nearest strictly smaller one before it, or -1."""
-    least = [np.concatenate([[-1], np.unique(values, return_inverse=True)[1]]).astype(np.int32)]
+    """For each of some small integers, the index of the nearest strictly smaller one before it, or -1."""
+    least = [np.concatenate([[-1], values - values.min()]).astype(np.int32)]
     for level in range(len(values).bit_length() - 1):
         wider = np.full_like(least[0], -1)
         wider[2**level :] = np.minimum(least[-1][2**level :], least[-1][: -(2**level)])
@@ -93,12 +97,12 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return nearest - 1
 
 
-def longest_previous_factors(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For each row of bytes, its longest common prefix with a row of a smaller `doc_id`."""
+def longest_previous_factors(windows: np.ndarray, doc_ranks: np.ndarray) -> np.ndarray:
+    """For each row of bytes, its longest common prefix with a row of a document of lower rank."""
     count, depth = windows.shape
     order = np.argsort(windows.view(f"S{depth}").ravel())
-    windows, doc_ids = windows.take(order, axis=0), doc_ids[order]
-    before, after = previous_smaller(doc_ids), count - 1 - previous_smaller(doc_ids[::-1])[::-1]
+    windows, doc_ranks = windows.take(order, axis=0), doc_ranks[order]
+    before, after = previous_smaller(doc_ranks), count - 1 - previous_smaller(doc_ranks[::-1])[::-1]
     differs = np.ones((count, depth + 1), bool)
     factors = np.zeros(count, np.int64)
     for neighbour in (before, after):
@@ -149,24 +153,15 @@ class _Steps(NamedTuple):
 
     def sort_shard(self, shard: pa.Table) -> pa.Table:
         first, later = self._first_and_later(self._unpacked(shard))
-        is_split = shard["parts"][0].as_py() > 1
-        results, matched = [_NO_ROWS, self._removals(later)], []
-        _, order, lane_bounds = by_target(first.keys)
-        for start, end in pairwise(lane_bounds):
-            lane = first.take(order[start:end])
-            data, bounds = from_binary(lane.texts)
-            sizes = np.diff(bounds) - self.window + 1
-            windows = sliding_window_view(data, self.window)[ranges(bounds[:-1], sizes)]
-            rows, starts = np.repeat(order[start:end], sizes), ranges(lane.starts, sizes)
-            is_copy = longest_previous_factors(windows, first.doc_ids[rows]) == self.window
-            matched.append(merge_spans(rows[is_copy], starts[is_copy], starts[is_copy] + 1))
-            if is_split:
-                rest = ~is_copy
-                keys = windows[rest] @ mix(np.arange(1, self.window + 1, dtype=np.uint64))
-                undecided = _Fragments(keys, first.doc_ids[rows[rest]], starts[rest], to_binary(windows[rest]))
-                results.append(self._packed(undecided))
-        rows, starts, ends = map(np.concatenate, zip(*matched))
-        results.append(self._marks(first.doc_ids[rows], starts, ends - starts))
+        sizes, is_copy = first.lengths() - self.window + 1, self._have_earlier_match(first)
+        rows, starts = np.repeat(np.arange(len(sizes)), sizes), ranges(first.starts, sizes)
+        matched, begins, ends = merge_spans(rows[is_copy], starts[is_copy], starts[is_copy] + 1)
+        results = [_NO_ROWS, self._removals(later), self._marks(first.doc_ids[matched], begins, ends - begins)]
+        if shard["parts"][0].as_py() > 1:
+            windows = self._windows(first)[~is_copy]
+            keys = reduce(lambda key, byte: mix(key) + byte, windows.T, np.zeros(len(windows), np.uint64))
+            undecided = _Fragments(keys, first.doc_ids[rows[~is_copy]], starts[~is_copy], to_binary(windows))
+            results.append(self._packed(undecided))
         return pa.concat_tables(results, promote_options="default")
 
     def cut(self, marked: MarkedBlocks) -> pa.Table:
@@ -188,10 +183,26 @@ class _Steps(NamedTuple):
         texts = to_binary(data[ranges(firsts, lengths)], bounds_of(lengths))
         return _Fragments(keys[chosen], block["doc_id"].to_numpy()[rows], firsts - bounds[rows], texts)
 
+    def _windows(self, fragments: _Fragments) -> np.ndarray:
+        data, bounds = from_binary(fragments.texts)
+        return sliding_window_view(data, self.window)[ranges(bounds[:-1], np.diff(bounds) - self.window + 1)]
+
+    def _have_earlier_match(self, fragments: _Fragments) -> np.ndarray:
+        """For each suffix, whether its factor fills the window. What a document repeats is sorted only once."""
+        _, one_of_each, kinds = np.unique(fragments.kinds(), return_index=True, return_inverse=True)
+        distinct = fragments.take(one_of_each)
+        sizes, doc_ranks = distinct.lengths() - self.window + 1, np.unique(distinct.doc_ids, return_inverse=True)[1]
+        bounds, factors = bounds_of(sizes), np.zeros(sizes.sum(), np.int16)
+        _, order, lane_bounds = by_target(distinct.keys)
+        for lane in np.split(order, lane_bounds[1:-1]):
+            own = longest_previous_factors(self._windows(distinct.take(lane)), np.repeat(doc_ranks[lane], sizes[lane]))
+            factors[ranges(bounds[lane], sizes[lane])] = own
+        return factors[ranges(bounds[kinds], sizes[kinds])] == self.window
+
     @staticmethod
     def _first_and_later(fragments: _Fragments) -> tuple[_Fragments, _Fragments]:
         """Of equal fragments, only those of the earliest document have to be sorted."""
-        kinds = fragments.texts.dictionary_encode().indices.to_numpy()
+        kinds = fragments.kinds()
         earliest = np.full(len(kinds), np.iinfo(np.int64).max)
         np.minimum.at(earliest, kinds, fragments.doc_ids)
         is_later = fragments.doc_ids > earliest[kinds]
@@ -209,10 +220,11 @@ class _Steps(NamedTuple):
         shards, order, bounds = by_target(shards)
         fragments = fragments.take(order)
         data, text_bounds = from_binary(fragments.texts)
+        is_distinct = np.diff(np.maximum.accumulate(fragments.kinds()), prepend=-1)
         columns = {
             "target": shards,
             "doc_ids": to_binary(fragments.doc_ids, bounds),
-            "suffixes": np.diff(text_bounds[bounds] - bounds * (self.window - 1)),
+            "suffixes": np.diff(bounds_of(is_distinct * (np.diff(text_bounds) - self.window + 1))[bounds]),
             "lanes": to_binary(lanes[order].astype(np.uint8), bounds),
             "starts": to_binary(fragments.starts.astype(np.int32), bounds),
             "lengths": to_binary(np.diff(text_bounds).astype(np.uint16), bounds),

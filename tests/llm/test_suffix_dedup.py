@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linegauge.llm import queries
+from linegauge.llm import queries, suffix_dedup
+from linegauge.llm.corpus import store
 from linegauge.llm.suffix_dedup import longest_previous_factors, previous_smaller, remove_later_copies
 from tests.llm import brute_force
 from tests.llm.corpora import column_of, documents_of, prose
@@ -57,5 +58,13 @@ def test_a_passage_in_every_document_is_split_over_shards_and_stays_in_the_first
     assert [row[0] for row in result if not row[2]] == [2]
 
 
+def test_a_very_long_text_of_one_word_needs_no_further_round(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(suffix_dedup, "store", lambda rows, **metrics: steps.append(1) or store(rows, **metrics))
+    result = remove_later_copies(documents_of(spark, {1: "word " * 500_000, 2: "word " * 400_000 + "end"}))
+    assert rows_of(result.selectExpr("doc_id", "length(kept)")) == [(1, 2_500_000), (2, 3)]
+    assert len(steps) == 2
+
+
 def test_null_and_repeated_ids_and_clashing_columns(untidy_documents, tidy_texts):
     assert digests(remove_later_copies(untidy_documents)) == brute_force.later_copies(tidy_texts)
