@@ -1,62 +1,117 @@
 """Turn texts into token ids inside tasks, with the `tokenizers` library."""
 
+import codecs
 import json
 import os
+import re
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from linegauge.llm.arrays import block_slices, bounds_of, from_binary, to_binary
+from linegauge.llm.arrays import block_slices, bounds_of, from_binary, mix, ranges, to_binary
 from linegauge.llm.corpus import broadcast_value
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**20
 
-_MOST_REMEMBERED_WORDS = 2**19 + 2**18
-_WORDS_PER_CALL = 128
+_WORDS_PER_TEXT = 32
+_BYTES_PER_CALL = 2**14
+_LETTERS = r"^ ?[^\PL\x{10000}-\x{10FFFF}]+$"
+
+# Tables by byte: the first bytes of characters that are surely neither white space nor the start of
+# a special token, and the punctuation that ends a word.
+_VISIBLE = bytes(0x21 <= byte < 0xF5 and byte not in b"<\x7f\xc2\xe1\xe2\xe3" for byte in range(256))
+_STOPS = bytes(byte in b".,;:!?" for byte in range(256))
+
+# How byte-level vocabularies spell bytes: printable Latin-1 as itself, the others in order from U+0100.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _byte_table(members: set[int]) -> bytes:
-    return bytes(byte in members for byte in range(256))
+def _padded(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Rows of one width that end in their length. A row that leaves no room for it ends in the width."""
+    sizes = np.minimum(np.diff(bounds), width)
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[bounds[:-1]]
+    rows *= np.tri(width + 1, width, -1, values.dtype).take(sizes, axis=0)
+    rows[:, -1] = sizes
+    return rows
+
+
+class _WordMemory:
+    """The ids of recent short words, in a table of fixed size. A word takes over the slot that its hash names."""
+
+    _WORD_BYTES, _IDS = 24, 10
+
+    def __init__(self, slots: int):
+        self._words = np.zeros((slots, self._WORD_BYTES // 8), np.uint64)
+        self._ids = np.zeros((slots, self._IDS), np.uint32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct, non-empty words. Those that are not remembered go to `encode`."""
+        padded = _padded(*from_binary(words), self._WORD_BYTES)
+        keys = padded.view(np.uint64)
+        slots = ((mix(mix(mix(keys[:, 0]) + keys[:, 1]) + keys[:, 2]) >> 32) % len(self._words)).astype(np.int64)
+        is_new = np.bitwise_or.reduce((self._words.take(slots, axis=0) ^ keys).T.copy()) != 0
+        new, new_ids = np.flatnonzero(is_new), encode(words.filter(is_new))
+        found = self._ids.take(slots, axis=0)
+        sizes = found[:, -1] * ~is_new
+        known_ids = to_binary(found.take(ranges(np.arange(len(words)) * self._IDS, sizes)), bounds_of(sizes))
+
+        rows = _padded(*from_binary(new_ids, np.uint32), self._IDS)
+        fitting = np.flatnonzero((padded[new, -1] < self._WORD_BYTES) & (rows[:, -1] < self._IDS))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        self._words[taken], self._ids[taken] = keys[new[fitting[first]]], rows[fitting[first]]
+        places = np.where(is_new, len(words) + np.cumsum(is_new) - 1, np.arange(len(words)))
+        return pa.concat_arrays([known_ids, new_ids]).take(places)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    texts, encoded = texts.cast(pa.string()).fill_null(""), [pa.array([], pa.binary())]
+    for rows in block_slices(texts, _BYTES_PER_CALL):
+        encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        encoded.append(to_binary(ids, bounds_of([len(encoding) for encoding in encodings])))
+    return pa.concat_arrays(encoded)
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
+    return (
+        (splitter.get("type"), splitter.get("use_regex", True), model.get("type")) == ("ByteLevel", True, "BPE")
+        and not (splitter.get("add_prefix_space") or settings["normalizer"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and [token for token in model["vocab"] if _BYTE_CHARACTERS[0] in token] == [_BYTE_CHARACTERS[0]]
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token["content"]) for token in added)
+    )
 
 
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, but faster.
 
     A plain byte-level tokenizer never merges across the white space before a word or the
-    punctuation after one. Texts are cut there, and only words not met before go to the tokenizer.
+    punctuation after one. Texts are cut there, and only words not met lately go to the tokenizer.
     Any other kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._definition = definition
-        settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._cuts_at_words = (
-            (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space"))
-            == ("ByteLevel", True, False)
-            and settings["normalizer"] is None
-            and settings["model"].get("type") == "BPE"
-            and not any(map(settings["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-            and not any(set(token["content"]) & set(" \n.,;:!?") for token in added)
-        )
-        # First bytes of characters that are surely no white space: that also begins with C2 and E1 to E3.
-        visible = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
-        self._opens_word = _byte_table(visible - {token["content"].encode()[0] for token in added})
-        self._words = self._word_ids = pa.array([], pa.binary())
+    def __init__(self, definition: str, remembered_words: int = 2**20):
+        self._definition, self._remembered_words = definition, remembered_words
+        self._cuts_at_words = _is_plain_byte_level(json.loads(definition))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _whole(self) -> Tokenizer:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
@@ -65,58 +120,49 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        added = self._tokenizer.get_added_tokens_decoder()
-        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
-        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    def _merges_only(self) -> Tokenizer:
+        return Tokenizer(self._whole.model)
+
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory(self._remembered_words)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts, each followed by `end_id`, and their bounds. Null is empty."""
-        ids, bounds = self._by_words(texts) if self._cuts_at_words else from_binary(self._each(texts), np.uint32)
+        if self._cuts_at_words:
+            ids, bounds = self._by_words(*from_binary(texts))
+        else:
+            ids, bounds = from_binary(_encode_each(self._whole, texts), np.uint32)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _each(self, texts: pa.Array) -> pa.Array:
-        texts, encoded = texts.cast(pa.string()).fill_null(""), [pa.array([], pa.binary())]
-        for rows in block_slices(texts, 2**16):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-            encoded.append(to_binary(ids, bounds_of([len(encoding) for encoding in encodings])))
-        return pa.concat_arrays(encoded)
-
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Where a space or line feed comes before a visible character. One entry longer than the data."""
-        starts = np.zeros(len(data) + 1, bool)
-        is_visible = np.frombuffer(data.tobytes().translate(self._opens_word), bool)
-        starts[: len(data[1:])] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & is_visible[1:]
-        return starts
-
-    def _new_words(self, words: pa.Array) -> pa.Array:
-        """Words that begin at a cut in any context are encoded many at a time, and told apart by their bytes."""
-        data, bounds = from_binary(words)
-        joinable = self._word_starts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
-        data, bounds = from_binary(words.filter(joinable))
-        ids, _ = from_binary(self._each(to_binary(data, np.append(bounds[::_WORDS_PER_CALL], len(data)))), np.uint32)
-        joined = to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
-        both = pa.concat_arrays([self._each(words.filter(~joinable)), joined])
-        return both.take(np.argsort(np.argsort(joinable, kind="stable")))
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = from_binary(texts)
-        cuts = self._word_starts(data)
-        is_punctuation = np.frombuffer(data.tobytes().translate(_byte_table(set(b".,;:!?"))), bool)
-        cuts[1:-1] |= is_punctuation[1:] & ((data[:-1] | 0x20) - ord("a") < 26)
+    def _by_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        following = np.append(data, np.uint8(0))
+        following[bounds] = 0
+        next_in_text = following[1:-1].tobytes()
+        opens_word, ends_word = (np.frombuffer(next_in_text.translate(table), bool) for table in (_VISIBLE, _STOPS))
+        opens_line, cuts = (data[:-1] == ord("\n")) & opens_word, np.zeros(len(data) + 1, bool)
+        cuts[:-2] = (data[:-1] == ord(" ")) & opens_word | opens_line
+        cuts[1:-1] |= ((data[:-1] | 0x20) - ord("a") < 26) & ends_word | opens_line
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, to_binary(data, edges)]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._new_words(encoded.dictionary[known:])])
-        ids, word_bounds = from_binary(word_ids.take(encoded.indices[known:]), np.uint32)
-        # Common words are met first, so it is the later ones that make room.
-        kept = len(word_ids) if len(word_ids) <= _MOST_REMEMBERED_WORDS else _MOST_REMEMBERED_WORDS * 3 // 4
-        self._words, self._word_ids = encoded.dictionary[:kept], word_ids[:kept]
+        words = to_binary(data, edges).dictionary_encode()
+        word_ids = self._memory.ids_of(words.dictionary, self._new_words)
+        ids, word_bounds = from_binary(word_ids.take(words.indices), np.uint32)
         return ids, word_bounds[np.searchsorted(edges, bounds)]
 
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        """Runs of letters need no splitting. They are merged many at a time, kept apart by zero bytes."""
+        is_run = np.asarray(pc.match_substring_regex(words.view(pa.string()), _LETTERS))
+        data, bounds = from_binary(words.filter(is_run))
+        spelled, _ = codecs.charmap_decode(np.insert(data, bounds[1:], 0), "strict", _BYTE_CHARACTERS)
+        edges = [*(bounds + np.arange(len(bounds)))[::_WORDS_PER_TEXT].tolist(), len(spelled)]
+        texts = pa.array([spelled[start:end] for start, end in pairwise(edges)])
+        ids, _ = from_binary(_encode_each(self._merges_only, texts), np.uint32)
+        is_gap = ids == self._whole.token_to_id(_BYTE_CHARACTERS[0])
+        runs = to_binary(ids[~is_gap], np.append(0, np.flatnonzero(is_gap) - np.arange(len(bounds) - 1)))
+        both = pa.concat_arrays([runs, _encode_each(self._whole, words.filter(~is_run))])
+        return both.take(np.where(is_run, np.cumsum(is_run), len(runs) + np.cumsum(~is_run)) - 1)
+
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None) -> Broadcast:
     """An `Encoder` that each worker keeps from task to task. Its size is that of the vocabulary."""

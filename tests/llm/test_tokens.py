@@ -15,7 +15,7 @@ from pyarrow import orc
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from linegauge.llm import packing, queries, tokens
+from linegauge.llm import packing, queries
 from linegauge.llm.packing import OpenWindows, Piece, pack_documents, pieces_of
 from linegauge.llm.token_store import read_tokens, write_tokens
 from linegauge.llm.tokens import Encoder, default_tokenizer_file
@@ -43,9 +43,10 @@ def test_cutting_at_words_never_changes_an_id(encoder, texts):
     assert encoded(encoder, texts) == [[*token_ids(text), 7] for text in texts]
 
 
-def test_a_full_memory_of_words_changes_no_id(encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "_MOST_REMEMBERED_WORDS", 40)
-    for text in (prose(100, seed) for seed in (1, 2, 1)):
+def test_a_full_memory_of_words_changes_no_id():
+    encoder = Encoder(Path(default_tokenizer_file()).read_text(), remembered_words=40)
+    long_words = " ".join("a" * size + end for size in range(19, 26) for end in ("b", "c", "\0"))
+    for text in (prose(100, 1), long_words, long_words, prose(100, 2, "fr"), prose(100, 1)):
         assert encoded(encoder, [text]) == [[*token_ids(text), 7]]
 
 
