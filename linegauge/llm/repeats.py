@@ -148,8 +148,10 @@ def mark_repeats(
         repeated = _find_equal(keys)[0] | (places < 0)
         return pack_marks(doc_ids[repeated], np.maximum(places, ~places)[repeated], n_blocks)
 
-    dealt = (
-        corpus.texts.mapInArrow(from_texts, schema) if marks is None else revisit(corpus, marks, from_marked, schema)
-    )
+    if marks is None:
+        # Which copy of a key is spare follows from the order of the rows, so a retry must see the same order.
+        dealt = corpus.texts.sortWithinPartitions("doc_id").mapInArrow(from_texts, schema)
+    else:
+        dealt = revisit(corpus, marks, from_marked, schema)
     found = dealt.groupBy("target").applyInArrow(keep_repeated, MARKS)
     return store(found, marks="coalesce(sum(length(marks) DIV 8), 0)")
