@@ -1,8 +1,8 @@
 """Identify languages in two steps: first the family, then the language within it.
 
-Both steps are votes of one-versus-one linear support vector machines over hashed n-grams of the
-whole text. A machine that only has to tell two relatives apart can spend all its weight on the
-few features in which they differ.
+Both steps use linear support vector machines over hashed n-grams of the whole text. Each family
+has one against all others. Within a family there is one for each pair of languages, which can spend
+all its weight on the few features in which those two differ.
 """
 
 from collections.abc import Mapping, Sequence
@@ -85,6 +85,25 @@ def _fit_svm(positive: list[_Example], negative: list[_Example]) -> np.ndarray:
     return weights
 
 
+class _OneVersusRest(NamedTuple):
+    """A row of weights for each class."""
+
+    classes: list[str]
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: Mapping[str, list[_Example]]) -> "_OneVersusRest":
+        classes = sorted(examples)
+        rests = ([example for other in classes if other != own for example in examples[other]] for own in classes)
+        return cls(classes, np.array([_fit_svm(examples[own], rest) for own, rest in zip(classes, rests)]))
+
+    def vote(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class with the highest score, and half its lead. A single class has its score as the margin."""
+        scores = np.einsum("tf,cf->tc", features, self.weights)
+        best = np.sort(scores, axis=1)[:, -2:]
+        return scores.argmax(axis=1), (best[:, 1] - best[:, 0]) / 2 if len(self.classes) > 1 else best[:, 0]
+
+
 class _OneVersusOne(NamedTuple):
     """A row of weights for each pair of classes, in the order of `combinations`."""
 
@@ -109,9 +128,9 @@ class _OneVersusOne(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The vote among families, and for each family the vote among its languages."""
+    """The choice among families, and for each family the vote among its languages."""
 
-    families: _OneVersusOne
+    families: _OneVersusRest
     languages: list[_OneVersusOne]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -175,7 +194,7 @@ def fit_language_model(
     relatives: dict[str, dict[str, list[_Example]]] = {}
     for lang, examples in _examples(labelled, sample_size).items():
         relatives.setdefault(family_of.get(lang, lang), {})[lang] = examples
-    top = _OneVersusOne.fit({family: sum(members.values(), []) for family, members in relatives.items()})
+    top = _OneVersusRest.fit({family: sum(members.values(), []) for family, members in relatives.items()})
     return LanguageModel(top, [_OneVersusOne.fit(relatives[family]) for family in top.classes])
 
 
