@@ -15,6 +15,8 @@ count estimates a high similarity as well as the samples would, in an eighth of
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -40,6 +42,8 @@ _STANDARD_ERRORS = 5.5
 _BLOCK_BYTES = 2**20
 _MEMBERS_PER_SHARD = 2**14
 _SHINGLES_PER_CHUNK = 2**19
+# The size of some members in shingles, with an allowance for their other columns.
+_VOLUME = "sum(n_shingles + 32)"
 _PERMUTATIONS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> 32).astype(np.uint32) | 1
 
 
@@ -162,77 +166,51 @@ def _lookup(stored: Written) -> DataFrame:
     return broadcast_if_few(stored.frame, stored.rows)
 
 
-def _neighbourhoods(sets: Written, steps: _Steps, chunk_documents: int) -> Written:
-    entries = sets.frame.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-    with store(sizes.where("size > 1")) as buckets, store(entries.join(buckets.frame, "bucket")) as members:
-        crowded = members.frame.where(F.col("size") > chunk_documents).selectExpr("first AS a", "doc_id AS b")
-        n_shards = group_count(entries, members.rows, _MEMBERS_PER_SHARD)
+class _Search(NamedTuple):
+    """The Spark jobs, in order. What they store on the way is removed when `scratch` closes."""
+
+    corpus: Corpus
+    steps: _Steps
+    chunk_documents: int
+    scratch: ExitStack
+
+    def groups(self) -> DataFrame:
+        schema = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"
+        sketched = self._store(map_blocks(self.corpus.texts, self.steps.sketch, schema, _BLOCK_BYTES)).frame
+        shared_by_copies = (F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
+        by_set = sketched.where("digest IS NOT NULL").groupBy("digest")
+        sets = self._store(by_set.agg(F.min("doc_id").alias("doc_id"), *shared_by_copies)).frame
+        components = self._confirmed_components(self._members(sets, self._neighbourhoods(sets)))
+        groups = sets.join(_lookup(components), "doc_id", "left")
+        groups = groups.selectExpr("digest", "coalesce(component_id, doc_id) AS component_id")
+        return sketched.join(groups, "digest", "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
+        )
+
+    def _neighbourhoods(self, sets: DataFrame) -> Written:
+        entries = sets.select("doc_id", F.explode("bands").alias("bucket"))
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+        sharing = self._store(entries.join(self._store(sizes.where("size > 1")).frame, "bucket"))
+        is_crowded = F.col("size") > self.chunk_documents
+        n_shards = group_count(entries, sharing.rows, _MEMBERS_PER_SHARD)
         compared = (
-            members.frame.where(F.col("size") <= chunk_documents)
-            .join(sets.frame, "doc_id")
+            sharing.frame.where(~is_crowded)
+            .join(sets, "doc_id")
             .select("bucket", "doc_id", "sketch", F.pmod(F.xxhash64("bucket"), F.lit(n_shards)).alias("shard"))
-            .groupBy("shard")
-            .applyInArrow(lambda shard: steps.compare_sketches(shard), LINKS)
+            .transform(_links_by_shard, self.steps.compare_sketches)
         )
-        return connected_components(compared.union(crowded).distinct())
-
-
-def _confirmed(cells: DataFrame, n_shingles: int, steps: _Steps) -> DataFrame:
-    n_shards = group_count(cells, n_shingles, _SHINGLES_PER_CHUNK)
-    shard = F.pmod("cell", F.lit(n_shards)).alias("shard")
-    by_shard = cells.select(shard, "cell", "doc_id", "component_id", "sketch", "shingles").groupBy("shard")
-    return by_shard.applyInArrow(lambda rows: steps.confirm(rows), LINKS)
-
-
-def _chunk_count(chunk_documents: int, where: str = "true") -> Column:
-    """How many chunks keep both the documents and the shingles of a chunk bounded."""
-    return F.expr(
-        f"""ceil(greatest(count_if({where}) / {chunk_documents},
-        least(count_if({where}), sum(IF({where}, n_shingles, 0)) / {_SHINGLES_PER_CHUNK})))"""
-    )
-
-
-def _still_linkable(members: DataFrame, percent: int) -> DataFrame:
-    """The loose members of whose shingles enough also occur in another component. Most only share boilerplate."""
-    held = members.select("doc_id", "n_shingles", "component_id", "loose", F.explode("shingles").alias("shingle"))
-    is_wanted = F.expr("bool_or(loose) AND min(component_id) != max(component_id) AS wanted")
-    shared = store(held.groupBy("shingle").agg(is_wanted).where("wanted"))
-    counts = held.where("loose").join(_lookup(shared), "shingle").groupBy("doc_id", "n_shingles").count()
-    return members.join(_lookup(store(counts.where(f"100 * count >= {percent} * n_shingles"))), "doc_id", "left_semi")
-
-
-def _links_across_chunks(members: DataFrame, steps: _Steps, chunk_documents: int) -> DataFrame:
-    """Let each member that is outside its neighbourhood's largest component meet all other members."""
-    sizes = members.groupBy("neighbourhood", "component_id").count()
-    largest = sizes.groupBy("neighbourhood").agg(F.expr("max(struct(count, component_id)).component_id AS largest"))
-    members = members.join(_lookup(store(largest)), "neighbourhood").selectExpr("*", "component_id != largest AS loose")
-    members = members.where("NOT loose").unionByName(_still_linkable(members, steps.percent))
-    grids = members.groupBy("neighbourhood").agg(
-        _chunk_count(chunk_documents, "loose").alias("n_loose"),
-        _chunk_count(chunk_documents, "NOT loose").alias("n_settled"),
-        F.sum("n_shingles").alias("volume"),
-    )
-    grids = store(grids.where("n_loose > 0"), shingles="coalesce(sum(2 * n_loose * volume), 0)")
-    cells = (
-        members.join(_lookup(grids), "neighbourhood")
-        .selectExpr("*", "IF(loose, 0, n_loose) + pmod(xxhash64(doc_id), IF(loose, n_loose, n_settled)) AS own")
-        .selectExpr("*", "explode(sequence(0, n_loose - 1 + IF(loose, n_settled, 0))) AS other")
-        .selectExpr("*", "xxhash64(neighbourhood, least(own, other), greatest(own, other)) AS cell")
-    )
-    # A loose chunk meets at least one other chunk, and its own pairs are compared there.
-    return _confirmed(cells.where("own != other"), grids.metrics["shingles"], steps)
-
-
-def _components(corpus: Corpus, sets: Written, steps: _Steps, chunk_documents: int) -> Written:
-    with _neighbourhoods(sets, steps, chunk_documents) as neighbourhoods:
-        candidates = corpus.texts.join(_lookup(neighbourhoods), "doc_id").toDF("doc_id", "text", "neighbourhood")
+        return self._connect(compared.union(sharing.frame.where(is_crowded).select("first", "doc_id")).distinct())
+
+    def _members(self, sets: DataFrame, neighbourhoods: Written) -> Written:
+        texts = self.corpus.texts.join(_lookup(neighbourhoods), "doc_id").toDF("doc_id", "text", "neighbourhood")
         schema = "doc_id long, neighbourhood long, shingles array<long>"
-        shingled = map_blocks(candidates, steps.with_shingles, schema, _BLOCK_BYTES)
-        described = shingled.join(sets.frame.select("doc_id", "n_shingles", "sketch"), "doc_id")
-        members = store(described, shingles="coalesce(sum(n_shingles + 32), 0)")
-    chunks = members.frame.groupBy("neighbourhood").agg(_chunk_count(chunk_documents).alias("chunks"))
-    with members, store(chunks.where("chunks > 1")) as large:
+        shingled = map_blocks(texts, self.steps.with_shingles, schema, _BLOCK_BYTES)
+        described = shingled.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        return self._store(described, volume=f"coalesce({_VOLUME}, 0)")
+
+    def _confirmed_components(self, members: Written) -> Written:
+        chunks = members.frame.groupBy("neighbourhood").agg(self._chunk_count().alias("chunks"))
+        large = self._store(chunks.where("chunks > 1"))
         # A member of a large neighbourhood goes to two chunks, which ties the chunks together.
         choices = "transform(array(1, 2), draw -> pmod(xxhash64(doc_id, draw), coalesce(2 * chunks, 1)))"
         cells = (
@@ -240,33 +218,76 @@ def _components(corpus: Corpus, sets: Written, steps: _Steps, chunk_documents: i
             .selectExpr("*", f"explode(array_distinct({choices})) AS chunk")
             .selectExpr("*", "xxhash64(neighbourhood, chunk) AS cell", "doc_id AS component_id")
         )
-        within = connected_components(_confirmed(cells, members.metrics["shingles"], steps))
+        within = self._connect(self._links_within(cells, members.metrics["volume"]))
         if not large.rows:
             return within
-        with within:
-            labelled = (
-                members.frame.join(_lookup(large), "neighbourhood", "left_semi")
-                .join(_lookup(within), "doc_id", "left")
-                .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            )
-            return connected_components(_links_across_chunks(labelled, steps, chunk_documents).union(within.frame))
+        labelled = (
+            members.frame.join(_lookup(large), "neighbourhood", "left_semi")
+            .join(_lookup(within), "doc_id", "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        )
+        return self._connect(self._links_across_chunks(labelled).union(within.frame))
+
+    def _links_across_chunks(self, members: DataFrame) -> DataFrame:
+        """Let the loose members, those outside their neighbourhood's largest component, meet all others."""
+        sizes = members.groupBy("neighbourhood", "component_id").count()
+        largest = sizes.groupBy("neighbourhood").agg(F.expr("max(struct(count, component_id)).component_id AS largest"))
+        members = members.join(_lookup(self._store(largest)), "neighbourhood")
+        members = members.selectExpr("*", "component_id != largest AS loose")
+        members = members.where("NOT loose").unionByName(self._still_linkable(members))
+        grids = members.groupBy("neighbourhood").agg(
+            self._chunk_count("loose").alias("n_loose"),
+            self._chunk_count("NOT loose").alias("n_settled"),
+            F.expr(f"{_VOLUME} AS volume"),
+        )
+        grids = self._store(grids.where("n_loose > 0"), volume="coalesce(sum(2 * n_loose * volume), 0)")
+        cells = (
+            members.join(_lookup(grids), "neighbourhood")
+            .selectExpr("*", "IF(loose, 0, n_loose) + pmod(xxhash64(doc_id), IF(loose, n_loose, n_settled)) AS own")
+            .selectExpr("*", "explode(sequence(0, n_loose - 1 + IF(loose, n_settled, 0))) AS other")
+            .selectExpr("*", "xxhash64(neighbourhood, least(own, other), greatest(own, other)) AS cell")
+        )
+        # A loose chunk meets at least one other chunk, and its own pairs are compared there.
+        return self._links_within(cells.where("own != other"), grids.metrics["volume"])
+
+    def _still_linkable(self, members: DataFrame) -> DataFrame:
+        """The loose members of whose shingles enough also occur in another component. Most only share boilerplate."""
+        held = members.select("doc_id", "n_shingles", "component_id", "loose", F.explode("shingles").alias("shingle"))
+        is_wanted = F.expr("bool_or(loose) AND min(component_id) != max(component_id) AS wanted")
+        shared = self._store(held.groupBy("shingle").agg(is_wanted).where("wanted"))
+        counts = held.where("loose").join(_lookup(shared), "shingle").groupBy("doc_id", "n_shingles").count()
+        linkable = self._store(counts.where(f"100 * count >= {self.steps.percent} * n_shingles"))
+        return members.join(_lookup(linkable), "doc_id", "left_semi")
+
+    def _links_within(self, cells: DataFrame, volume: int) -> DataFrame:
+        shard = F.pmod("cell", F.lit(group_count(cells, volume, _SHINGLES_PER_CHUNK))).alias("shard")
+        rows = cells.select(shard, "cell", "doc_id", "component_id", "sketch", "shingles")
+        return _links_by_shard(rows, self.steps.confirm)
+
+    def _chunk_count(self, where: str = "true") -> Column:
+        """How many chunks keep both the documents and the shingles of a chunk bounded."""
+        return F.expr(
+            f"""ceil(greatest(count_if({where}) / {self.chunk_documents},
+            least(count_if({where}), sum(IF({where}, n_shingles, 0)) / {_SHINGLES_PER_CHUNK})))"""
+        )
+
+    def _store(self, frame: DataFrame, **metrics: str) -> Written:
+        return self.scratch.enter_context(store(frame, **metrics))
+
+    def _connect(self, links: DataFrame) -> Written:
+        return self.scratch.enter_context(connected_components(links))
+
+
+def _links_by_shard(rows: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return rows.groupBy("shard").applyInArrow(lambda shard: step(shard), LINKS)
 
 
-def _groups(corpus: Corpus, shingle_words: int, percent: int, chunk_documents: int) -> DataFrame:
+@contextmanager
+def _groups(corpus: Corpus, shingle_words: int, percent: int, chunk_documents: int) -> Iterator[DataFrame]:
     if shingle_words < 1 or not 50 <= percent <= 100:
         raise ValueError("A shingle has at least one word, and odd sketches need a similarity of 50 to 100 percent")
-    steps = _Steps(shingle_words, percent)
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"
-    sketched = store(map_blocks(corpus.texts, steps.sketch, schema, _BLOCK_BYTES)).frame
-    shared_by_copies = (F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
-    by_set = sketched.where("digest IS NOT NULL").groupBy("digest")
-    sets = store(by_set.agg(F.min("doc_id").alias("doc_id"), *shared_by_copies))
-    components = _components(corpus, sets, steps, chunk_documents)
-    groups = sets.frame.join(_lookup(components), "doc_id", "left")
-    groups = groups.selectExpr("digest", "coalesce(component_id, doc_id) AS component_id")
-    return sketched.join(groups, "digest", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
-    )
+    with ExitStack() as scratch:
+        yield _Search(corpus, _Steps(shingle_words, percent), chunk_documents, scratch).groups()
 
 
 def group_near_duplicates(
@@ -283,7 +304,8 @@ def group_near_duplicates(
     an id are left out, and rows that share one count once, with their greatest text. Other
     columns are ignored, and no rows give no rows.
     """
-    return _groups(Corpus.of(documents), shingle_words, percent, chunk_documents)
+    with _groups(Corpus.of(documents), shingle_words, percent, chunk_documents) as groups:
+        return store(groups).frame
 
 
 def drop_near_duplicates(
@@ -291,4 +313,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group of `group_near_duplicates`, with all its columns."""
     corpus = Corpus.of(documents)
-    return corpus.without(_groups(corpus, shingle_words, percent, chunk_documents).where("doc_id != component_id"))
+    with _groups(corpus, shingle_words, percent, chunk_documents) as groups:
+        return corpus.without(groups.where("doc_id != component_id"))

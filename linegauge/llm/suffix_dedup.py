@@ -269,6 +269,8 @@ def remove_later_copies(documents: DataFrame, min_bytes: int = 50, shard_suffixe
         )
         outcome = dealt.groupBy("target", "part").applyInArrow(lambda shard: steps.sort_shard(shard), _STEP)
         done.append(store(outcome, suffixes="sum(suffixes)"))
-    removals = union_all(step.frame for step in done).where("marks IS NOT NULL")
+    removals = store(union_all(step.frame.select("target", "doc_ids", "marks").dropna() for step in done))
+    for step in done:
+        step.folder.remove()
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return revisit(corpus, removals, steps.cut, schema)
+    return revisit(corpus, removals.frame, steps.cut, schema)
