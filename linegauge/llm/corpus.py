@@ -113,7 +113,7 @@ class Corpus:
     @property
     def texts(self) -> DataFrame:
         """Just `doc_id` and `text`, with null text made empty."""
-        return spread(self.rows).selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
+        return spread(self.rows).selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
     def without(self, unwanted: DataFrame) -> DataFrame:
         """The rows, with all their columns, whose `doc_id` is not in `unwanted`."""

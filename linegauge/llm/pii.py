@@ -204,7 +204,7 @@ def _fit_made_up(count: int) -> SemiCrf:
     return _fit(made_up_examples(count))
 
 
-def fit_personal_data_model(labelled: DataFrame | None = None, sample_size: int = 1000) -> SemiCrf:
+def fit_personal_data_model(labelled: DataFrame | None = None, sample_size: int = 1800) -> SemiCrf:
     """Train on `sample_size` made-up sentences and on at most as many of `labelled`, drawn by hash.
 
     `labelled` has a sentence in `text` and its `spans`, each with `kind`, `start` and `end`. Rows

@@ -63,7 +63,31 @@ _DECOYS = [
     "## @ ##.##",
     "@~",
     "version ##.#.####.##",
+    "~ [@~](https://~.com/~)",
+    "by @~ in ~.~",
+    "@~.~(~)",
+    "https://~.~/~/~/" + "%" * 40 + "/~.~",
+    "https://~.~/~?~=" + "*" * 22,
+    "~=#########, ~=##########",
+    "~(##########)",
+    "~=####.###, ~=####.###",
+    "+#.######",
+    "#." + "#" * 15,
+    "0." + "#" * 16,
+    "if ~.name is None",
+    '~["&#&&"]',
+    "##########.#",
+    "0x%%%%",
+    "#e###",
+    "~#~",
+    "~#######",
+    "'" + "%" * 16 + "'",
+    "(C) 19##-20## & & &",
+    "Name: ~ ^^^^",
 ]
+# Further decoys are strung together from these, so that a form never seen counts as nothing.
+_SCRAPS = ["~", "~", "&", "^^^", "#", "##", "####", "#######", "#~", "#*****", "%%%%%%%%", " @", "@ "]
+_JOINTS = [*" " * 5, *"./-_=:,()[]'\"+<>", "", ", ", ": ", "://"]
 
 _ALPHABETS = {
     "#": string.digits,
@@ -100,10 +124,12 @@ def _filler(draw: random.Random) -> str:
 def made_up_examples(count: int, seed: int = 0) -> Iterator[LabelledText]:
     """Short texts with one or two entities or decoys, and the kind, start and end of each entity."""
     draw = random.Random(seed)
-    forms = [(kind, form) for kind, some in _FORMS.items() for form in some] + [(None, form) for form in _DECOYS]
+    forms = [(kind, form) for kind, some in _FORMS.items() for form in some]
+    forms += [(None, form) for form in _DECOYS] + [(None, None)] * len(_DECOYS)
     for number in range(count):
         text, spans = _filler(draw), []
         for kind, form in [forms[number % len(forms)], *draw.sample(forms, draw.random() < 0.2)]:
+            form = form or "".join(draw.choice(_SCRAPS) + draw.choice(_JOINTS) for _ in range(draw.randint(1, 8)))
             lead, rest = _filled(form if "{" in form else f"{{{form}}}", draw).split("{")
             entity, trail = rest.split("}")
             if kind:
