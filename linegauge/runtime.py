@@ -4,8 +4,11 @@ Whatever several steps read is written once to the shared folder named by
 `spark.checkpoint.dir`, so a lost executor never forces earlier steps to run again.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,7 +34,7 @@ MOST_BROADCAST_BYTES = 32 * 2**20
 PARQUET_OPTIONS = {"parquet.block.size": 8 * 2**20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _scratch_roots: dict[str, OwnFolder] = {}
-_changing_a_setting = threading.RLock()
+_setting_locks = defaultdict(threading.RLock)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="linegauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -173,7 +177,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting for a moment. A stream that starts meanwhile keeps it."""
-    with _changing_a_setting:
+    with _setting_locks[name]:
         earlier = spark.conf.get(name)
         spark.conf.set(name, value)
         try:
