@@ -42,9 +42,8 @@ _TOTALS = {
     **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
 }
 _CHECKS = {
-    "null_columns": "max(null_columns)",
-    "rows_with_null": "sum(rows_with_null)",
-    "torque_out_of_range": "sum(torque_out_of_range)",
+    name: f"{total}(if(reason IS NULL, {name}, NULL))"
+    for name, total in {"null_columns": "max", "rows_with_null": "sum", "torque_out_of_range": "sum"}.items()
 }
 _FIRST_INCOMPLETE_FILE = "min(if(header_fields > 0 AND missing_columns != '', array(file_id, missing_columns), NULL))"
 
@@ -139,9 +138,10 @@ def _load(screened: DataFrame, warehouse: Warehouse, options: LoadOptions, stric
 
     metrics = {"incomplete": _FIRST_INCOMPLETE_FILE} if strict else {}
     records, _ = run_together(warehouse.spark, lambda: materialize(screened, **metrics), facts.max_key)
-    with records, materialize(screening.tally(records.frame)) as tallies:
+    with records, materialize(screening.tally(records.frame), **_CHECKS) as tallies:
         if incomplete := records.metrics.get("incomplete"):
             raise MissingColumnsError(incomplete[1].split(","), incomplete[0])
+        require_passed(tallies.metrics)
         outcomes = report.stage(screening.file_outcomes(tallies.frame).withColumn("load_id", F.lit(load_id)), **_TOTALS)
         counts = {name: outcomes.metrics[name] for name in _TOTALS}
         try:
@@ -167,16 +167,11 @@ def _write_star(
     cleaned, members = (screening.accepted(own.frame, outcomes.frame, refused) for own in (records, tallies))
     _, machines, _ = dimensions
     needed = star.needed_dimensions(members, machines.read())
-
-    def check_and_stage() -> list[Written]:
-        require_passed(members.agg(*named(**_CHECKS)).first().asDict())
-        unseen = (unseen_rows(own, table.read(), table.spec.key) for table, own in zip(dimensions, needed))
-        return run_together(facts.spark, *(partial(table.stage, own) for table, own in zip(dimensions, unseen)))
-
-    additions, numbered = run_together(
+    unseen = [unseen_rows(own, table.read(), table.spec.key) for table, own in zip(dimensions, needed)]
+    numbered, *additions = run_together(
         facts.spark,
-        check_and_stage,
         lambda: with_serial(cleaned, "production_id", ["source_row"], facts.next_key(), rows),
+        *(partial(table.stage, own) for table, own in zip(dimensions, unseen)),
     )
     for table, added in zip(dimensions, additions):
         table.commit(added)
