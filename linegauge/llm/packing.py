@@ -25,7 +25,7 @@ ID_BYTES = 4
 _PIECE = pa.struct((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset"))
 _SEQUENCES = pa.schema({"sequence_id": pa.int64(), "open": pa.bool_(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)})
 
-_PARTITIONS_PER_MERGE = 32
+_PARTITIONS_PER_MERGE = 4
 _SEQUENCES_PER_BATCH = 256
 # A sequence id holds its partition above these bits and a count below. The highest of them marks a merge.
 _COUNT_BITS = 33
