@@ -60,10 +60,11 @@ def test_a_passage_in_every_document_is_split_over_shards_and_stays_in_the_first
 
 def test_a_very_long_text_of_one_word_needs_no_further_round(spark, monkeypatch):
     steps = []
-    monkeypatch.setattr(suffix_dedup, "store", lambda rows, **metrics: steps.append(1) or store(rows, **metrics))
+    monkeypatch.setattr(suffix_dedup, "store", lambda rows, **own: steps.append(store(rows, **own)) or steps[-1])
     result = remove_later_copies(documents_of(spark, {1: "word " * 500_000, 2: "word " * 400_000 + "end"}))
     assert rows_of(result.selectExpr("doc_id", "length(kept)")) == [(1, 2_500_000), (2, 3)]
-    assert len(steps) == 2
+    sent, left_undecided = (step.metrics["suffixes"] for step in steps if "suffixes" in step.metrics)
+    assert sent < 20_000 and left_undecided is None
 
 
 def test_null_and_repeated_ids_and_clashing_columns(untidy_documents, tidy_texts):
