@@ -3,7 +3,12 @@
 I-Match (Chowdhury and others, 2002) ignores terms that are too common or too rare to say what a
 document is about, and hashes the sorted set of the rest. One changed term still changes that hash,
 so it is repeated on random subsets of the lexicon (Kolcz and others, 2004): a subset that lacks the
-changed terms keeps its signature. The smaller a subset, the heavier the edit that it survives.
+changed terms keeps its signature.
+
+A few wide subsets survive the change of a term or two. For heavier edits the lexicon is also dealt
+into disjoint parts, and each part is halved again and again. A text signs the smallest of those
+nested subsets that still holds enough of its terms. So what an edit costs depends on the share of
+the terms that it changes, and a long text is as robust as a short one.
 """
 
 import math
@@ -14,10 +19,13 @@ from pyspark.sql import functions as F
 from linegauge.llm.corpus import Corpus, store
 from linegauge.runtime import Written, broadcast_if_few
 
-# Each of the 8 bytes of a term's hash is one random draw. Subsets keep the terms whose draw is below a limit.
-_DRAWS = 8
-_LIMITS = (128, 32, 8, 2)
-SIGNATURES = 1 + _DRAWS * len(_LIMITS)
+# Each low byte of a term's hash is one random draw. A wide subset keeps the two thirds whose draw is below the limit.
+_WIDE_SUBSETS = 4
+_WIDE_LIMIT = 171
+# The highest bits of the hash name the term's part, and the others are its rank there.
+_RANK_BITS = 58
+_PARTS = 2 ** (64 - _RANK_BITS)
+SIGNATURES = 1 + _WIDE_SUBSETS + _PARTS
 
 
 def _distinct_terms() -> Column:
@@ -38,31 +46,55 @@ def build_lexicon(documents: DataFrame, min_idf: float = math.log(5), max_idf: f
     return store(counts.select("term", idf.alias("idf")).where(F.col("idf").between(min_idf, max_idf)))
 
 
-def fingerprint_documents(documents: DataFrame, lexicon: Written) -> DataFrame:
-    """`doc_id` and `signatures`: first that of the whole lexicon, then those of its subsets.
+def _wide_signatures() -> str:
+    """The signatures of `terms` in the whole lexicon and in its wide subsets."""
+    draws = (f"shiftright(term, {8 * draw}) & 255" for draw in range(_WIDE_SUBSETS))
+    subsets = ", ".join(f"filter(terms, term -> {draw} < {_WIDE_LIMIT})" for draw in draws)
+    signed = f"transform(array({subsets}), subset -> IF(size(subset) > 0, xxhash64(subset), NULL))"
+    return f"concat(array(IF(size(terms) > 0, xxhash64(terms), whole)), {signed})"
+
+
+def _with_parts(documents: DataFrame) -> DataFrame:
+    """Add `parts`, a map of the terms in each part. They lie side by side in the sorted `terms`."""
+    goes_on = f"shiftright(term ^ get(terms, place + 1), {_RANK_BITS}) = 0"
+    ends = f"array_compact(transform(terms, (term, place) -> IF({goes_on}, NULL, place + 1)))"
+    first = "coalesce(get(ends, number - 1), 0)"
+    entry = f"struct(shiftright(terms[beyond - 1], {_RANK_BITS}), slice(terms, {first} + 1, beyond - {first}))"
+    parts = f"map_from_entries(transform(ends, (beyond, number) -> {entry}))"
+    return documents.withColumn("ends", F.expr(ends)).withColumn("parts", F.expr(parts))
+
+
+def _narrow_signatures(min_terms: int) -> str:
+    """For each of all parts, the signature of the terms whose rank has no more bits than the last needed one's."""
+    needed = f"get(part, {min_terms - 1})"
+    is_kept = f"coalesce(term <= {needed} OR term ^ {needed} < {needed} & {2**_RANK_BITS - 1}, true)"
+    signed = f"IF(part IS NULL, NULL, xxhash64(filter(part, term -> {is_kept})))"
+    names = f"sequence({-_PARTS // 2}L, {_PARTS // 2 - 1}L)"
+    return f"map_values(map_zip_with(map_from_arrays({names}, {names}), parts, (name, same, part) -> {signed}))"
+
+
+def fingerprint_documents(documents: DataFrame, lexicon: Written, min_terms: int = 2) -> DataFrame:
+    """`doc_id` and `signatures`: that of the whole lexicon, those of its wide subsets, then one for each part.
+
+    A part is halved for as long as `min_terms` terms of the text remain. More terms make a chance
+    agreement rarer, and fewer survive heavier edits.
 
     A subset with no term of the text gives null. A text with no term of the lexicon at all is
     signed by its own hash, so that it is like its copies only. Null text is empty, and a text of
     any length is read whole. Rows without an id are left out, and rows that share one count once,
     with their greatest text. Other columns are ignored, and no rows give no rows.
     """
+    if min_terms < 1:
+        raise ValueError("A signature rests on at least one term")
     texts = Corpus.of(documents).texts.select("doc_id", F.xxhash64("text").alias("whole"), "text")
     words = texts.select("doc_id", "whole", F.posexplode_outer(_distinct_terms()).alias("place", "word"))
     known = broadcast_if_few(lexicon.frame.select("term"), lexicon.rows)
     kept = words.join(known, F.xxhash64("word") == F.col("term"), "left")
     # The first word of each text goes on in any case, so that no text is lost.
     kept = kept.where("term IS NOT NULL OR coalesce(place, 0) = 0")
-    subsets = kept.groupBy("doc_id", "whole").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    larger, names = ["terms"] * _DRAWS, []
-    for limit in _LIMITS:
-        smaller = {
-            f"below_{limit}_{draw}": F.expr(f"filter({terms}, term -> shiftright(term, {8 * draw}) & 255 < {limit})")
-            for draw, terms in enumerate(larger)
-        }
-        subsets, larger, names = subsets.withColumns(smaller), list(smaller), [*names, *smaller]
-    signatures = ["IF(size(terms) > 0, xxhash64(terms), whole)"]
-    signatures += [f"IF(size({name}) > 0, xxhash64({name}), NULL)" for name in names]
-    return subsets.selectExpr("doc_id", f"array({', '.join(signatures)}) AS signatures")
+    terms = kept.groupBy("doc_id", "whole").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    signatures = f"concat({_wide_signatures()}, {_narrow_signatures(min_terms)})"
+    return _with_parts(terms).selectExpr("doc_id", f"{signatures} AS signatures")
 
 
 def likeness(signatures: str | Column, others: str | Column) -> Column:

@@ -45,6 +45,44 @@ def test_likeness_ignores_order_and_noise_and_falls_with_the_edit(spark):
     assert 1 == same > light > heavy > unrelated == 0
 
 
+def test_texts_of_any_length_stay_like_a_version_with_a_foreign_half(spark):
+    vocabulary, lengths = [f"term{number}" for number in range(40_000)], [20, 200, 2_000, 20_000]
+    lexicon = build_lexicon(documents_of(spark, dict.fromkeys([0, 1], " ".join(vocabulary))), min_idf=0)
+
+    def signed(shift: float, name: str):
+        texts = {length: " ".join(vocabulary[int(shift * length) :][:length]) for length in lengths}
+        return fingerprint_documents(documents_of(spark, texts), lexicon).toDF("doc_id", name)
+
+    versions = signed(0, "own").join(signed(0.05, "light"), "doc_id")
+    versions = versions.join(signed(0.5, "half"), "doc_id").join(signed(1, "other"), "doc_id")
+    found = rows_of(versions.select(*(likeness("own", name).alias(name) for name in ("light", "half", "other"))))
+    assert len(found) == len(lengths)
+    assert all(1 > light > 0.5 > half > other == 0 for light, half, other in found)
+
+
+@pytest.mark.parametrize("min_terms", [1, 2, 5])
+def test_each_signature_is_equal_exactly_where_the_terms_of_its_subset_are(spark, sample_folder, min_terms):
+    def subsets_of(terms: set[int]) -> list[frozenset]:
+        subsets = [{term for term in terms if term >> 8 * draw & 255 < 171} for draw in range(4)]
+        for part in range(-32, 32):
+            ranks, limit = {term % 2**58 for term in terms if term >> 58 == part}, 2**57
+            while len(half := {rank for rank in ranks if rank < limit}) >= min_terms:
+                ranks, limit = half, limit // 2
+            subsets.append(ranks)
+        return list(map(frozenset, subsets))
+
+    documents = read_documents(spark, sample_folder)
+    lexicon = build_lexicon(documents)
+    band = {term for term, _ in rows_of(lexicon.frame)}
+    hashes = F.transform(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), lambda word: F.xxhash64(word))
+    expected = {d: subsets_of(band & set(own or [])) for d, own in documents.select("doc_id", hashes).collect()}
+    found = dict(rows_of(fingerprint_documents(documents, lexicon, min_terms)))
+    for place in range(SIGNATURES - 1):
+        subsets, signatures = {d: expected[d][place] for d in expected}, {d: found[d][place + 1] for d in found}
+        assert classes(signatures) == classes(subsets)
+        assert all((signatures[doc_id] is None) == (not subset) for doc_id, subset in subsets.items())
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, odd_corpus, monkeypatch, setting):
     documents = read_documents(spark, odd_corpus)
     lexicon = build_lexicon(documents)
