@@ -3,26 +3,48 @@
 import math
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
+from typing import NamedTuple
 
 _WIDEST = 2**62
 
 
+class Clipping(NamedTuple):
+    """The range still allowed, the passes that removed something, and the figures of the last pass."""
+
+    low: int = -_WIDEST
+    high: int = _WIDEST
+    rounds: int = 0
+    kept: int = 0
+    removed: int = 0
+    mean: float = 0.0
+    deviation: float = 0.0
+
+    def narrowed(self, sums, threshold):
+        """One more pass, given the count, sum and sum of squares of the values in the range."""
+        units, total, squares = map(int, sums)
+        spread, lost = units * squares - total**2, max(self.kept - units, 0)
+        reach = math.isqrt(math.floor(threshold**2 * spread))
+        return Clipping(
+            low=max(self.low, -((reach - total) // units)),
+            high=min(self.high, (total + reach) // units),
+            rounds=self.rounds + (lost > 0),
+            kept=units,
+            removed=self.removed + lost,
+            mean=total / units,
+            deviation=math.sqrt(spread) / units,
+        )
+
+
 def clip(sums_within, threshold):
     """Narrow a range to `threshold` deviations about its mean until that removes nothing.
 
     `sums_within(low, high)` gives the count, sum and sum of squares of the values in an inclusive
-    range, and `threshold` is a Fraction of at least 1. Returns the passes that removed something,
-    the counts kept and removed, and the mean and deviation of the kept values.
+    range, and `threshold` is a Fraction of at least 1.
     """
-    low, high, counts = -_WIDEST, _WIDEST, []
-    while True:
-        units, total, squares = sums_within(low, high)
-        spread = units * squares - total**2
-        if counts and units == counts[-1]:
-            return len(counts) - 1, units, counts[0] - units, total / units, math.sqrt(spread) / units
-        counts.append(units)
-        reach = math.isqrt(math.floor(threshold**2 * spread))
-        low, high = max(low, -((reach - total) // units)), min(high, (total + reach) // units)
+    before, now = None, Clipping()
+    while now != before:
+        before, now = now, now.narrowed(sums_within(now.low, now.high), threshold)
+    return now
 
 
 def range_sums(values, counts):

@@ -1,8 +1,8 @@
 """Torque limits per machine that outliers do not inflate.
 
 Facts are scanned once, into a count for each machine and distinct torque. Loads accept only
-100,001 different torques, so a machine's counts fit in one task however many facts it has. A
-machine of attached history that has many more is clipped by repeated aggregates instead.
+100,001 different torques, so a machine's counts fit in one task however many facts it has.
+Machines of attached history that have many more are clipped together, by one aggregate a pass.
 """
 
 from fractions import Fraction
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from linegauge.functions.numbers import DEFAULT_Z_THRESHOLD, hundredths
-from linegauge.kernels.clipping import clip, range_sums
-from linegauge.runtime import local_frame, materialize
+from linegauge.kernels.clipping import Clipping, clip, range_sums
+from linegauge.runtime import Written, broadcast_if_few, conform, materialize
 from linegauge.schemas import BIGINT, DOUBLE, INT, struct_of
 
 MOST_VALUES_IN_A_TASK = 1_000_000
 
-_CLIPPED = struct_of(machine_id=BIGINT, rounds=INT, kept=BIGINT, removed=BIGINT, mean=DOUBLE, deviation=DOUBLE)
+_CLIPPED = struct_of(
+    machine_id=BIGINT, low=BIGINT, high=BIGINT, rounds=INT, kept=BIGINT, removed=BIGINT, mean=DOUBLE, deviation=DOUBLE
+)
 
 
 def _clip_in_tasks(counts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -33,14 +35,26 @@ def _clip_in_tasks(counts: DataFrame, threshold: Fraction) -> DataFrame:
     return counts.groupBy("machine_id").applyInArrow(clip_machine, _CLIPPED)
 
 
-def _clip_by_aggregates(counts: DataFrame, threshold: Fraction) -> tuple:
+def _clip_by_aggregates(counts: DataFrame, machines: DataFrame, threshold: Fraction) -> Written:
     steps, count = F.col("steps").cast("decimal(11,0)"), F.col("count").cast("decimal(14,0)")
-    sums = F.sum(count), F.sum(count * steps), F.sum(count * steps * steps)
+    sums = F.array(F.sum(count), F.sum(count * steps), F.sum(count * steps * steps)).alias("sums")
+    schema = to_arrow_schema(_CLIPPED)
 
-    def sums_within(low: int, high: int) -> list[int]:
-        return [int(total) for total in counts.where(F.col("steps").between(low, high)).agg(*sums).first()]
+    def narrow(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = batch.to_pylist()
+        for row in rows:
+            row |= Clipping(*map(row.get, Clipping._fields)).narrowed(row["sums"], threshold)._asdict()
+        return pa.RecordBatch.from_pylist(rows, schema)
 
-    return clip(sums_within, threshold)
+    unclipped = machines.withColumns({name: F.lit(value) for name, value in Clipping()._asdict().items()})
+    ranges, kept_before = materialize(conform(unclipped, _CLIPPED), kept="sum(kept)"), None
+    while ranges.metrics["kept"] != kept_before:
+        with ranges as before:
+            within = counts.join(broadcast_if_few(before.frame, before.rows), "machine_id")
+            summed = within.where("steps BETWEEN low AND high").groupBy(*_CLIPPED.names).agg(sums)
+            ranges = materialize(summed.mapInArrow(lambda batches: map(narrow, batches), _CLIPPED), kept="sum(kept)")
+        kept_before = before.metrics["kept"]
+    return ranges
 
 
 def clipped_limits(
@@ -56,13 +70,15 @@ def clipped_limits(
     exact_threshold = Fraction(str(threshold))
     counted = facts.groupBy("machine_id", hundredths("torque_value").alias("steps")).count()
     stored = materialize(counted, span="max(steps) - min(steps) + 1")
-    counts, wide = stored.frame, []
+    counts = stored.frame
     if min(stored.rows, stored.metrics["span"] or 0) > most_values:
         too_wide = counts.groupBy("machine_id").count().where(F.col("count") > most_values)
-        for machine, _ in too_wide.toLocalIterator():
-            wide.append((machine, *_clip_by_aggregates(counts.where(counts.machine_id == machine), exact_threshold)))
-        counts = counts.where(~counts.machine_id.isin([figures[0] for figures in wide]))
-    clipped = _clip_in_tasks(counts, exact_threshold).unionByName(local_frame(facts.sparkSession, wide, _CLIPPED))
+        wide = _clip_by_aggregates(counts, too_wide, exact_threshold)
+        others = counts.join(broadcast_if_few(wide.frame, wide.rows), "machine_id", "left_anti")
+        clipped = _clip_in_tasks(others, exact_threshold).unionByName(wide.frame)
+    else:
+        clipped = _clip_in_tasks(counts, exact_threshold)
     mean, deviation = F.col("mean") / 100, F.col("deviation") / 100
     limits = {"lower_limit": mean - threshold * deviation, "upper_limit": mean + threshold * deviation}
-    return clipped.withColumns({"mean_torque": mean, "stddev_torque": deviation, **limits}).drop("mean", "deviation")
+    described = clipped.withColumns({"mean_torque": mean, "stddev_torque": deviation, **limits})
+    return described.drop("low", "high", "mean", "deviation")

@@ -121,3 +121,23 @@ def test_a_machine_too_varied_for_one_task_gets_the_same_limits(spark):
     expected = [(machine, *clip_in_python(values)) for machine, values in machines.items()]
     assert [row[1] for row in expected] == [3, 0]
     assert_same_rows(clipped_limits(facts_of(spark, rows), most_values=10), expected)
+
+
+def test_more_varied_machines_take_no_more_jobs(spark):
+    values, context, jobs = [*range(-30, 30), 400, 3000, -90_000], spark.sparkContext, []
+    for n_machines in (2, 12):
+        machines = {machine: [value + machine for value in values] for machine in range(n_machines)}
+        rows = [fact(0, machine_id=machine, torque_value=value) for machine, own in machines.items() for value in own]
+        context.setLocalProperty("spark.jobGroup.id", f"limits of {n_machines}")
+        limits = clipped_limits(facts_of(spark, rows), most_values=10)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert_same_rows(limits, [(machine, *clip_in_python(own)) for machine, own in machines.items()])
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"limits of {n_machines}")))
+    assert 0 < jobs[1] <= jobs[0]
+
+
+def test_machines_that_are_only_varied_together_are_clipped_in_tasks(spark):
+    machines = {machine: [100 * machine + step for step in range(8)] for machine in range(3)}
+    rows = [fact(0, machine_id=machine, torque_value=value) for machine, values in machines.items() for value in values]
+    expected = [(machine, *clip_in_python(values)) for machine, values in machines.items()]
+    assert_same_rows(clipped_limits(facts_of(spark, rows), most_values=10), expected)
