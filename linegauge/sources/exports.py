@@ -20,6 +20,9 @@ from linegauge.sources.uploads import CLOSING_LINE, INNER_LINE, OPENING_LINE, ta
 
 LARGEST_UNSPLIT_BYTES = 8 * 2**20
 _RECORDS_PER_PART = 1_000_000
+_LISTING_TASKS_PER_CORE = 2
+# Opening a file takes about as long as parsing so many bytes of CSV.
+_OPEN_COST_BYTES = 16 * 2**10
 
 # Columns by which an export may say itself which delivery a record belongs to, and its place there.
 ORIGIN_FIELDS = ("file_id", "source_row")
@@ -88,6 +91,25 @@ def _lines_of_large_files(texts: DataFrame, fields: Sequence[str], scratch: Exit
     return take_fields(readable, fields)
 
 
+def _many_files_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose reads suit very many small files. The caller's settings stay as they are.
+
+    By default Spark starts a task for each path that it lists, and fills a task that reads as if
+    every file had 4 MB. It also caches each listing on the driver, though a load needs it once.
+    """
+    session = spark.newSession()
+    suited = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.hive.filesourcePartitionFileCacheSize": 0,
+    }
+    for name, value in (spark.conf.getAll | suited).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def export_lines(
     spark: SparkSession,
@@ -100,24 +122,34 @@ def export_lines(
     `upload_id` is a file's path, and `record_no` rises but may have gaps. Since Spark reads no
     empty file, each file also has one row that holds nothing but its path.
     """
+    session = _many_files_session(spark)
 
     def read(**options) -> DataFrame:
-        return spark.read.text(list(locations), recursiveFileLookup=True, **options)
+        return session.read.text(files.path_list(spark, locations), recursiveFileLookup=True, **options)
 
     whole, is_large = read(wholetext=True), F.col("_metadata.file_size") > split_above
     lines = upload_lines(whole.where(~is_large).selectExpr(_PATH, "value AS content"), fields)
-    listed = [(path.replace(":///", ":/", 1),) for path in whole.inputFiles()]
+    listed = [(path,) for path in files.files_of(whole)]
     with ExitStack() as scratch:
-        if estimated_bytes(whole) > split_above and not (large := read(lineSep="\n").where(is_large)).isEmpty():
-            lines = lines.unionByName(_lines_of_large_files(large, fields, scratch))
+        # Files are ruled out by size while the scan is planned, so this neither lists nor reads any.
+        if estimated_bytes(whole) > split_above and whole.where(is_large).rdd.getNumPartitions():
+            lines = lines.unionByName(_lines_of_large_files(read(lineSep="\n").where(is_large), fields, scratch))
         paths = local_frame(spark, listed, struct_of(upload_id=STRING)).coalesce(1)
-        yield lines.unionByName(paths, allowMissingColumns=True)
+        yield paths.unionByName(lines, allowMissingColumns=True)
+
 
+def stream_exports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The files that land at or below a folder, as a stream for `start_load`.
 
-def stream_exports(spark: SparkSession, folder: str, files_per_batch: int | None = 1000) -> DataFrame:
-    """The files that land at or below a folder, as a stream for `start_load`. None puts no limit on a batch."""
-    reader = files.arrivals(spark, folder).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).text(folder)
+    A batch takes all files that are waiting, unless one of the two limits leaves some for the next.
+    """
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = files.arrivals(_many_files_session(spark), folder).option("recursiveFileLookup", True)
+    landed = reader.options(**{name: limit for name, limit in limits.items() if limit}).text(folder)
+    # Joined to one row without columns, the stream belongs to the caller's session and shows in `spark.streams`.
+    return spark.range(1, numPartitions=1).drop("id").crossJoin(landed)
 
 
 def write_exports(raw: DataFrame, folder: str, *by: str) -> None:

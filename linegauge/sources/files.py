@@ -4,8 +4,9 @@ import bisect
 import itertools
 import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from linegauge.errors import MissingInputError
@@ -50,6 +51,18 @@ def literal(path: str) -> str:
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
 
 
+def path_list(spark: SparkSession, paths: Sequence[str]) -> Sequence[str]:
+    """Paths to give to a reader. They reach the JVM in one call, where a Python list takes a call for each."""
+    java = spark._jvm.java
+    return java.util.Collections.list(java.util.StringTokenizer("\0".join(paths), "\0"))
+
+
+def files_of(frame: DataFrame) -> list[str]:
+    """`inputFiles` in one call however many there are, and spelled as in `_metadata.file_path`."""
+    joined = frame.sparkSession._jvm.scala.collection.mutable.ArraySeq.make(frame._jdf.inputFiles()).mkString("\0")
+    return [path.replace(":///", ":/", 1) for path in joined.split("\0") if path]
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = _resolve(spark, location)
     stream = system.open(path)

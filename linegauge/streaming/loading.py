@@ -15,6 +15,8 @@ from linegauge.sources.warehouse import Warehouse
 from linegauge.streaming.runner import files_of_batch, has_started, start_job
 
 _LOAD = "load"
+# A load runs the same jobs however little it holds, so a batch is bounded by its bytes and not by its files.
+_BYTES_PER_BATCH = 2**30
 
 
 def start_load(
@@ -47,8 +49,8 @@ def watch_folder(
     """
     warehouse = Warehouse(spark, warehouse_location)
     if not has_started(warehouse, _LOAD):
-        start_load(stream_exports(spark, folder, files_per_batch=None), warehouse, options).awaitTermination()
-    return start_load(stream_exports(spark, folder), warehouse, options, every)
+        start_load(stream_exports(spark, folder), warehouse, options).awaitTermination()
+    return start_load(stream_exports(spark, folder, bytes_per_batch=_BYTES_PER_BATCH), warehouse, options, every)
 
 
 def start_operator_updates(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

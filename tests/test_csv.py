@@ -155,6 +155,14 @@ def test_a_large_export_is_split_whatever_its_quotes(spark, setting, tmp_path, n
     assert len({row.task for row in found[:500]}) > 1
 
 
+def test_many_small_exports_share_a_few_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number:03}.csv").write_text(csv_text(raw(number)))
+    found = read_exports(spark, tmp_path)
+    assert [row.engine_id for row in found] == [engine(number) for number in range(400)]
+    assert 1 < len({row.task for row in found}) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_the_size_of_a_file_never_changes_a_record_however_damaged_it_is(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", 700)
     draw, parts = random.Random(6), ['"', '""', ",", "\n", "\r\n", "\r", "x", ',"', '",']

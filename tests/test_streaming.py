@@ -136,6 +136,33 @@ def test_a_stream_goes_on_past_faulty_headers_and_names_what_they_lack(spark, wa
     assert [lacks for _, lacks in outcomes] == ["timestamp", ",".join(sorted(RAW_FIELDS)), ""]
 
 
+def test_a_flood_of_small_files_is_one_load_with_fewer_tasks_than_files(spark, warehouse, tmp_path):
+    inbox, count, settings = tmp_path / "inbox", 1100, spark.conf.getAll
+    inbox.mkdir()
+    loading.watch_folder(spark, str(inbox), warehouse.location).awaitTermination()
+    for number in range(count):
+        (inbox / str(number)).mkdir()
+        (inbox / str(number) / "export.csv").write_text(csv_text(raw(number)))
+    query = loading.watch_folder(spark, str(inbox), warehouse.location)
+    assert query.id in [active.id for active in spark.streams.active]
+    query.awaitTermination()
+    assert values_of(warehouse.read(FACT_PRODUCTION), "engine_id") == [engine(number) for number in range(count)]
+    assert values_of(warehouse.read(LOAD_REPORT).groupBy("load_id").count(), "count") == [count]
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) < count / 4
+    assert spark.conf.getAll == settings
+
+
+def test_files_beyond_the_bytes_of_a_batch_wait_for_the_next(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    sizes = [(inbox / f"{number}.csv").write_text(csv_text(raw(number))) for number in range(3)]
+    loading.start_load(stream_exports(spark, str(inbox), bytes_per_batch=sum(sizes) - 1), warehouse).awaitTermination()
+    assert values_of(warehouse.read(FACT_PRODUCTION), "engine_id") == [engine(number) for number in range(3)]
+    assert values_of(warehouse.read(LOAD_REPORT).groupBy("load_id").count(), "count") == [1, 2]
+
+
 def test_a_batch_looks_only_at_stored_records_around_its_own_minutes(spark, warehouse, monkeypatch):
     looked_at, near = [], feed._near
     monkeypatch.setattr(feed, "_near", lambda *given: looked_at.append(near(*given).count()) or near(*given))
